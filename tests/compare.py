@@ -44,11 +44,12 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """A result has the columns, types and rows that the SQL defines."""
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
+    """A result has the columns, types and rows that the SQL defines. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
     assert _columns(actual) == _columns(expected), f"found {_columns(actual)}, expected {_columns(expected)}"
     assert_same_rows(actual, expected)
+    return actual.num_rows
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

@@ -1,0 +1,170 @@
+"""The command line. Cluster and catalog settings come from Spark's own configuration."""
+
+import argparse
+import dataclasses
+import json
+import logging
+import os
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import SparkSession
+
+from tollbook.functions.clock import HOUR, floor_moment
+from tollbook.interval import Interval
+from tollbook.jobs.hourly import RunReport, backfill, run_hour
+from tollbook.jobs.late import replace_late_hours
+from tollbook.jobs.resumable import ResumableRun
+from tollbook.plans.directory import ready_made_queries
+from tollbook.sinks.archive import LogArchive
+from tollbook.sinks.catalog import TABLE_FORMATS, Namespace
+from tollbook.sources.jdbc import JdbcLog
+from tollbook.sources.logs import FrameLog, LogSource
+from tollbook.streaming.activity import SessionStream, SilenceStream
+from tollbook.streaming.alerts import AlertStream
+from tollbook.streaming.metrics import LateStatusStream, LineStatusStream, MetricsStream, SlidingTrafficStream
+from tollbook.streaming.runner import file_stream
+
+log = logging.getLogger(__name__)
+
+# The password is no argument, because arguments show in process lists.
+PASSWORD_VARIABLE = "TOLLBOOK_JDBC_PASSWORD"
+
+STREAM_JOBS = {
+    "metrics": MetricsStream,
+    "lines": LineStatusStream,
+    "late-status": LateStatusStream,
+    "sliding-traffic": SlidingTrafficStream,
+    "alerts": AlertStream,
+    "silences": SilenceStream,
+    "sessions": SessionStream,
+}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code. A session that was already running is left running."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tollbook").setLevel(logging.INFO)
+    running = SparkSession.getActiveSession()
+    spark = running or _new_session(args)
+    try:
+        if report := args.run(spark, args):
+            print(json.dumps(dataclasses.asdict(report)))
+        return 0
+    except Exception:
+        log.exception("%s failed", args.command)
+        return 1
+    finally:
+        if not running:
+            spark.stop()
+
+
+def _new_session(args: argparse.Namespace) -> SparkSession:
+    builder = SparkSession.builder.appName(f"tollbook {args.command}")
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    # Spark's default catalog forgets its tables when the process ends.
+    if getattr(args, "table_format", None) == "parquet":
+        builder = builder.enableHiveSupport()
+    return builder.getOrCreate()
+
+
+def _hourly(spark: SparkSession, args: argparse.Namespace) -> RunReport:
+    source, namespace = _source(spark, args), _namespace(spark, args)
+    run_time = args.run_time or floor_moment(datetime.now(UTC), HOUR)
+    if args.resumable:
+        return ResumableRun(source, namespace, Interval.before(run_time), run_time).finish()
+    return run_hour(source, namespace, run_time)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> RunReport:
+    return backfill(_source(spark, args), _namespace(spark, args), Interval(args.start, args.end))
+
+
+def _late_hours(spark: SparkSession, args: argparse.Namespace) -> RunReport:
+    late_logs, run_time = spark.read.parquet(args.late_rows), args.run_time or datetime.now(UTC)
+    return replace_late_hours(_source(spark, args), late_logs, _namespace(spark, args), run_time)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = STREAM_JOBS[args.job](_namespace(spark, args))
+    stream = file_stream(spark, args.landing, job.input_columns)
+    job.start(stream, args.checkpoint, args.every).awaitTermination()
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    result = ready_made_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output, compression="zstd")
+    else:
+        result.show()
+
+
+def _source(spark: SparkSession, args: argparse.Namespace) -> LogSource:
+    if args.jdbc_url:
+        login = {"user": args.jdbc_user, "password": os.environ.get(PASSWORD_VARIABLE)}
+        return JdbcLog(
+            spark, args.jdbc_url, args.jdbc_table, driver=args.jdbc_driver, connections=args.connections, **login
+        )
+    if args.archive:
+        return LogArchive(spark, args.archive)
+    return FrameLog(spark.table(args.table) if args.table else spark.read.parquet(args.parquet))
+
+
+def _namespace(spark: SparkSession, args: argparse.Namespace) -> Namespace:
+    return Namespace(spark, args.namespace, args.table_format, args.location)
+
+
+def _time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def _parser() -> argparse.ArgumentParser:
+    source = argparse.ArgumentParser(add_help=False)
+    kinds = source.add_mutually_exclusive_group(required=True)
+    kinds.add_argument("--jdbc-url", help=f"read a database; the password comes from ${PASSWORD_VARIABLE}")
+    kinds.add_argument("--parquet", help="read Parquet files")
+    kinds.add_argument("--table", help="read a catalog table")
+    kinds.add_argument("--archive", help="read a log archive")
+    source.add_argument("--jdbc-table", default="access_logs")
+    source.add_argument("--jdbc-user")
+    source.add_argument("--jdbc-driver", help="the JDBC class, if the URL does not identify it")
+    source.add_argument("--connections", type=int, default=8, help="parallel reads of the database")
+
+    target = argparse.ArgumentParser(add_help=False)
+    target.add_argument("--namespace", required=True, help="such as metrics or lake.metrics")
+    target.add_argument("--table-format", choices=TABLE_FORMATS, default="parquet")
+    target.add_argument("--location", help="the folder of a namespace that has to be created")
+
+    parser = argparse.ArgumentParser(prog="tollbook", epilog="Times are ISO 8601, in UTC unless they say otherwise.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    hourly = commands.add_parser("hourly", parents=[source, target], help="roll up one hour")
+    hourly.add_argument("--run-time", type=_time, help="the end of the hour; by default the last full hour")
+    hourly.add_argument("--resumable", action="store_true", help="make retries safe, with tables by hour")
+    hourly.set_defaults(run=_hourly)
+
+    fill = commands.add_parser("backfill", parents=[source, target], help="build a range of whole hours")
+    fill.add_argument("--start", type=_time, help="by default the start of the log")
+    fill.add_argument("--end", type=_time, help="by default the end of the log")
+    fill.set_defaults(run=_backfill)
+
+    late = commands.add_parser("late-hours", parents=[source, target], help="redo the hours with late rows")
+    late.add_argument("--late-rows", required=True, help="Parquet files with the rows that the source lacks")
+    late.add_argument("--run-time", type=_time, help="by default now")
+    late.set_defaults(run=_late_hours)
+
+    stream = commands.add_parser("stream", parents=[target], help="keep tables current from landing files")
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--landing", required=True, help="the folder in which Parquet files arrive")
+    stream.add_argument("--checkpoint", required=True, help="a shared folder, the same on every start")
+    stream.add_argument("--every", help='such as "1 minute"; by default stop when all files are read')
+    stream.set_defaults(run=_stream)
+
+    query = commands.add_parser("query", help="run a ready-made query on a dataset")
+    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="%(choices)s")
+    query.add_argument("data_dir")
+    query.add_argument("--output", help="a new folder for the result; by default its first rows are shown")
+    query.set_defaults(run=_query)
+    return parser

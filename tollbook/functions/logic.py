@@ -1,5 +1,6 @@
-"""Small helpers for conditions and conditional sums."""
+"""Small helpers for conditions, conditional sums and literals."""
 
+import json
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -23,3 +24,8 @@ def sum_if(column: str, condition: Column) -> Column:
 def share_margin(part: Column, whole: Column, share: Fraction) -> Column:
     """A number with the sign of `part / whole - share`, in integers so that the threshold itself is exact."""
     return part * share.denominator - whole * share.numerator
+
+
+def array_literal(values: Sequence, element_type: str) -> Column:
+    """A constant array. It reaches Spark as one text, whereas `lit` makes a call for every element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

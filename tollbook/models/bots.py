@@ -1,6 +1,5 @@
 """Telling bots from people by their requests, learned from labelled addresses."""
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +16,9 @@ def score_visitors(logs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every address from 0 to 1, higher for a likelier bot. Held-out labels are shown, never used."""
     visitors = describe_visitors(logs)
     behaviour = visitors.drop("remote_addr", "requests", "product").columns
-    claim = FeatureHasher(inputCols=["product"], outputCol="claim", numFeatures=_PRODUCT_SLOTS)
-    features = VectorAssembler(inputCols=[*behaviour, "claim"], outputCol="features")
-    examples = (
-        features.transform(claim.transform(visitors))
-        .select("remote_addr", "requests", "features")
-        .join(labels, "remote_addr", "left")
-    )
-    scored = fit_and_score(examples, F.when(~F.col("held_out"), F.col("is_bot")))
+    slot = F.pmod(F.hash("product"), F.lit(_PRODUCT_SLOTS))
+    labelled = visitors.withColumn("product", slot).join(labels, "remote_addr", "left")
+    scored = fit_and_score(labelled, F.when(~F.col("held_out"), F.col("is_bot")), behaviour, "product")
     return scored.select("remote_addr", "requests", "is_bot", "held_out", "score")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.clock import DAY, EPOCH, HOUR, period_number, period_start
+from tollbook.functions.logic import array_literal
 from tollbook.interval import Interval
 from tollbook.workspace import checkpoint
 
@@ -39,7 +40,7 @@ def forecast_next_day(logs: DataFrame, start: datetime, history_days: int = 28)
     totals = hourly.where((ahead > too_old) & (ahead < 0)).groupBy("ahead").sum("count")
     hours = _hours_to_learn_from(dict(totals.collect()))
     counts = F.col("counts")
-    history = F.transform(F.lit(hours), lambda hour: F.coalesce(counts[hour], F.lit(0)))
+    history = F.transform(array_literal(hours, "bigint"), lambda hour: F.coalesce(counts[hour], F.lit(0)))
     return (
         hourly.groupBy("http_route")
         .agg(F.map_from_entries(F.collect_list(F.struct("ahead", "count"))).alias("counts"))

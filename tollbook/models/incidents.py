@@ -2,7 +2,6 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +25,11 @@ def score_windows(logs: DataFrame, tickets: DataFrame, cutoff: datetime) -> Data
     requests after its window nor on tickets that start after the cutoff.
     """
     windows = checkpoint(_symptoms(logs))
-    labelled = _with_labels(windows, tickets).withColumn("features", array_to_vector(F.array(*_features())))
-    is_example = (shift("window_start", WINDOW) <= instant(cutoff)) & (F.col("first_ticket_at") < instant(cutoff))
-    scored = fit_and_score(labelled, F.when(is_example, F.col("in_incident")))
+    features = _features()
+    labelled = _with_labels(windows, tickets).withColumns(features)
+    is_past = shift("window_start", WINDOW) <= instant(cutoff)
+    was_watched = F.col("first_ticket_at") < instant(cutoff)
+    scored = fit_and_score(labelled, F.when(is_past & was_watched, F.col("in_incident")), list(features))
     return scored.where(F.col("window_start") >= instant(cutoff)).select(
         "http_route", "window_start", "requests", "in_incident", "score"
     )
@@ -61,18 +62,20 @@ def _with_labels(windows: DataFrame, tickets: DataFrame) -> DataFrame:
     )
 
 
-def _features() -> list[Column]:
+def _features() -> dict[str, Column]:
     """Errors and slowness relative to the route's own past, so that the model carries over to other routes."""
     by_time = Window.partitionBy("http_route").orderBy(period_number("window_start", WINDOW))
     past = by_time.rangeBetween(-(NORMAL_SPAN // WINDOW), -1)
     normal_latency = F.try_divide(F.sum("log_latency").over(past), F.sum("timed").over(past))
-    features = [F.try_divide(F.sum("errors").over(past), F.sum("requests").over(past))]
-    for span in RECENT_SPANS:
-        recent = by_time.rangeBetween(1 - span // WINDOW, 0)
+    features = {"normal_error_rate": F.try_divide(F.sum("errors").over(past), F.sum("requests").over(past))}
+    for length in (span // WINDOW for span in RECENT_SPANS):
+        recent = by_time.rangeBetween(1 - length, 0)
         requests, errors, timed, log_latency = (
             F.sum(name).over(recent) for name in ("requests", "errors", "timed", "log_latency")
         )
         # One normal request is added to each, which keeps a single unlucky one from looking like an outage.
         error_rate = errors / (requests + 1)
-        features += [error_rate, F.sqrt(error_rate), (log_latency - timed * normal_latency) / (timed + 1)]
-    return [F.coalesce(feature, F.lit(0.0)) for feature in features]
+        features[f"error_rate_{length}"] = error_rate
+        features[f"root_error_rate_{length}"] = F.sqrt(error_rate)
+        features[f"slowness_{length}"] = (log_latency - timed * normal_latency) / (timed + 1)
+    return {name: F.coalesce(feature, F.lit(0.0)) for name, feature in features.items()}

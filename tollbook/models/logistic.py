@@ -1,18 +1,24 @@
 """Logistic regression, shared by the classifiers."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollbook.functions.logic import array_literal
 from tollbook.workspace import checkpoint_with
 
 
-def fit_and_score(rows: DataFrame, label: Column, penalty: float = 0.01) -> DataFrame:
-    """Learn the boolean `label` from the vector `features`, and add its probability to all rows as `score`.
+def fit_and_score(
+    rows: DataFrame, label: Column, numbers: Sequence[str], category: str | None = None, penalty: float = 0.01
+) -> DataFrame:
+    """Learn the boolean `label`, and add its probability to all rows as `score`.
 
-    Rows with a null label are scored but not learned from. Without examples of both classes there is
-    nothing to learn, and every row gets their smoothed base rate.
+    The features are the columns `numbers` and, optionally, a `category` of small whole numbers. Rows with
+    a null label are scored but not learned from. Without examples of both classes there is nothing to
+    learn, and every row gets their smoothed base rate.
     """
     rows, seen = checkpoint_with(
         rows.withColumn("label", label.cast("double")),
@@ -21,5 +27,18 @@ def fit_and_score(rows: DataFrame, label: Column, penalty: float = 0.01) -> Data
     )
     if not 0 < seen["positives"] < seen["examples"]:
         return rows.withColumn("score", F.lit((seen["positives"] + 1) / (seen["examples"] + 2)))
-    model = LogisticRegression(regParam=penalty).fit(rows.where(F.col("label").isNotNull()))
-    return model.transform(rows).withColumn("score", vector_to_array(F.col("probability"))[1])
+
+    examples, inputs = rows.where(F.col("label").isNotNull()), list(numbers)
+    if category:
+        encoder = OneHotEncoder(inputCol=category, outputCol="indicators", dropLast=False)
+        examples, inputs = encoder.fit(examples).transform(examples), [*numbers, "indicators"]
+    examples = VectorAssembler(inputCols=inputs, outputCol="features").transform(examples)
+    model = LogisticRegression(regParam=penalty).fit(examples)
+
+    # As a plain expression the model stays in generated code, and no vector is built for the scored rows.
+    weights = model.coefficients.toArray().tolist()
+    log_odds = sum((F.col(name) * weight for name, weight in zip(numbers, weights)), F.lit(model.intercept))
+    if category:
+        by_category = array_literal(weights[len(numbers) :], "double")
+        log_odds += F.coalesce(F.get(by_category, F.col(category)), F.lit(0.0))
+    return rows.withColumn("score", 1 / (1 + F.exp(-log_odds)))

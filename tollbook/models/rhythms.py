@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.clock import hour_of_day
+from tollbook.functions.logic import array_literal
 from tollbook.workspace import checkpoint
 
 _HOURS = range(24)
@@ -52,6 +53,6 @@ def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
 
 
 def _distance_from(centres: list[list[float]]) -> Column:
-    own_centre = F.lit(centres).cast("array<array<double>>")[F.col("cluster")]
+    own_centre = F.get(array_literal(centres, "array<double>"), F.col("cluster"))
     squares = F.zip_with("profile", own_centre, lambda share, mean: (share - mean) * (share - mean))
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

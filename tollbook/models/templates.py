@@ -9,13 +9,14 @@ from tollbook.functions.text import bare_path, endpoint
 from tollbook.workspace import checkpoint, checkpoint_with
 
 # How many different values of one kind make a place in a path a variable. A token has digits in it, a slug
-# is several words, and a name is one. Fixed endpoints are mostly names, so those need the most evidence.
-MIN_VALUES = {"token": 3, "slug": 5, "name": 20}
-# A name with this share of the requests to its place stays literal, whatever scanners try beside it.
-LANDMARK_SHARE = 0.05
+# is several words, a file is one word with an extension, and a name is one without. Fixed endpoints are
+# mostly names, so those need the most evidence.
+MIN_VALUES = {"token": 3, "slug": 5, "file": 5, "name": 20}
+# A name with this multiple of its place's mean requests stays literal, whatever scanners try beside it.
+LANDMARK_FACTOR = 3
 
 _EXTENSION = r"(?<=.)\.[A-Za-z][A-Za-z0-9]{1,4}\z"
-_NAME = r"\A(?:[\p{L}\p{M}]++|[vV][0-9]{1,2})\z"
+_WORD = r"\A(?:[\p{L}\p{M}]++|[vV][0-9]{1,2})\z"
 _FIXED = r"\A(?:\.*+|\{[a-z]++\})\z"
 _PERCENT_ESCAPE = "%[0-9A-Fa-f]{2}"
 
@@ -67,10 +68,10 @@ def _variable_segments(templates: DataFrame, min_values: Mapping[str, int]) -> D
     values = segments.groupBy("place", "kind", "text").agg(F.sum("requests").alias("requests"))
     crowded = (
         values.groupBy("place", "kind")
-        .agg(F.count("*").alias("values"), F.sum("requests").alias("total"))
+        .agg(F.count("*").alias("values"), F.avg("requests").alias("mean"))
         .where(F.col("values") >= needed)
     )
-    is_landmark = (F.col("kind") == "name") & (F.col("requests") > F.col("total") * LANDMARK_SHARE)
+    is_landmark = (F.col("kind") == "name") & (F.col("requests") > F.col("mean") * LANDMARK_FACTOR)
     variables = values.join(crowded, ["place", "kind"]).where(~is_landmark)
     return (
         segments.join(variables, ["place", "text"], "left_semi")
@@ -82,5 +83,6 @@ def _variable_segments(templates: DataFrame, min_values: Mapping[str, int]) -> D
 def _kind(text: Column) -> Column:
     """Null for what cannot vary: empty segments, dots and placeholders."""
     stem = F.regexp_replace(F.regexp_replace(text, _EXTENSION, ""), _PERCENT_ESCAPE, "x")
-    kind = F.when(stem.rlike(_NAME), "name").when(stem.rlike("[0-9]"), "token").otherwise("slug")
+    word = F.when(text.rlike(_EXTENSION), "file").otherwise("name")
+    kind = F.when(stem.rlike(_WORD), word).when(stem.rlike("[0-9]"), "token").otherwise("slug")
     return F.when(~stem.rlike(_FIXED), kind)
