@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_dataset
+from tollbook.operators.joins import BROADCAST_LIMIT_SETTING
 from tollbook.plans.common import new_namespace
 from tollbook.sinks.catalog import Namespace
 
@@ -35,6 +36,17 @@ def namespace(spark: SparkSession) -> Namespace:
     return new_namespace(spark, "test")
 
 
+@pytest.fixture
+def nothing_fits_a_broadcast(spark: SparkSession) -> Iterator[None]:
+    """Joins run as they would if both of their sides were large."""
+    settings = ("spark.sql.autoBroadcastJoinThreshold", BROADCAST_LIMIT_SETTING)
+    for setting in settings:
+        spark.conf.set(setting, "-1")
+    yield
+    for setting in settings:
+        spark.conf.unset(setting)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.compare import assert_same_rows
-from tollbook.operators.joins import join_intervals
+from tollbook.operators.joins import BROADCAST_LIMIT_SETTING, join_intervals
 from tollbook.operators.reliability import ticket_intervals
 from tollbook.plans.directory import ready_made_queries
 from tollbook.sources.dataset import access_logs, read_table
@@ -24,13 +24,6 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.fixture
-def no_automatic_broadcasts(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
@@ -55,12 +48,14 @@ def test_rankings_are_cut_before_the_shuffle_too(spark, small_data, plan_of, nam
     assert (steps(plan, "Scan"), steps(plan, "WindowGroupLimit")) == (1, 2)
 
 
-@pytest.mark.usefixtures("no_automatic_broadcasts")
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
 def test_intervals_are_broadcast_only_while_they_are_small(spark, awkward_data, plan_of):
     logs = access_logs(spark, awkward_data).select("timestamp", "http_route")
     tickets = ticket_intervals(read_table(spark, awkward_data, "incident_labels"))
+    spark.conf.set(BROADCAST_LIMIT_SETTING, str(2**20))
     small = join_intervals(logs, tickets, on=["http_route"])
-    large = join_intervals(logs, tickets, on=["http_route"], broadcast_limit_bytes=100)
+    spark.conf.set(BROADCAST_LIMIT_SETTING, "100")
+    large = join_intervals(logs, tickets, on=["http_route"])
     assert steps(plan_of(small), "BroadcastHashJoin") == 1
     assert steps(plan_of(large), "SortMergeJoin") == 1
     assert_same_rows(small, large)

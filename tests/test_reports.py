@@ -6,6 +6,7 @@ from tests.compare import assert_same_rows
 from tests.rows import at, frame, request
 from tollbook.functions.clock import MINUTE, WINDOW, shift
 from tollbook.operators import latency, quality, reliability, traffic, visitors
+from tollbook.operators.quantiles import exact_percentiles
 from tollbook.operators.rollups import Rollups, route_metrics, status_metrics
 
 
@@ -47,6 +48,23 @@ def test_percentiles_are_exact_when_all_values_share_one_bin(spark):
     assert_same_rows(latency.hourly_percentiles(frame(spark, rows)), expected, tolerance=0)
 
 
+def test_percentiles_are_narrowed_until_few_enough_values_are_left_to_sort(spark):
+    crowds = {
+        "nested": [100 + n * 10.0**-exponent for exponent in (1, 5, 9, 13) for n in range(40)],
+        "tied": [0.0] * 30 + [15000.0] * 70,
+        "extreme": [5e-324 * n for n in range(200, 230)] + [1.7e308 - 1e300 * n for n in range(30)],
+        None: [7.0],
+    }
+    rows = [request("00:00", route, response_time_ms=value) for route, values in crowds.items() for value in values]
+    wanted = {"least": 1, "median": 50, "also_median": 50, "tail": 95, "greatest": 100}
+    expected = [
+        (route, len(values), *(sorted(values)[(len(values) * share + 99) // 100 - 1] for share in wanted.values()))
+        for route, values in crowds.items()
+    ]
+    found = exact_percentiles(frame(spark, rows), ["http_route"], "response_time_ms", wanted, most_sorted=3)
+    assert_same_rows(found, expected, tolerance=0)
+
+
 def test_concurrency_counts_requests_from_earlier_hours_but_not_those_that_just_ended(spark):
     rows = [
         request("00:30", response_time_ms=7_200_000.0),

@@ -5,11 +5,13 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.rows import at, frame, request
+from tollbook.functions.clock import instant
 from tollbook.interval import Interval
 from tollbook.operators.rollups import sum_by
 from tollbook.sinks.archive import LogArchive
-from tollbook.sinks.catalog import HourlyTable, Namespace, Table
+from tollbook.sinks.catalog import Namespace, Table
 from tollbook.sinks.incremental import Batch, IncrementalTable, SideTable
+from tollbook.sinks.partitioned import BY_DAY, BY_HOUR, TimeTable
 from tollbook.workspace import new_folder
 
 
@@ -53,7 +55,7 @@ def test_a_namespace_can_name_its_catalog(spark, namespace):
 
 
 def test_replacing_hours_leaves_the_others_and_can_empty_one(spark, namespace):
-    table = HourlyTable(namespace, "counts")
+    table = TimeTable(namespace, "counts", BY_HOUR)
     table.append(counts(spark, {"00:00": 1, "01:00": 2, "01:05": 3, "02:00": 4}))
     table.replace_partitions(counts(spark, {"01:10": 5}), including=["2024-01-01T02"])
     assert_same_rows(table.read(), counts(spark, {"00:00": 1, "01:10": 5}))
@@ -70,8 +72,19 @@ def test_a_table_that_an_overwrite_would_wipe_is_refused(spark, namespace):
     assert_same_rows(table.read(), rows)
 
 
-def test_batches_are_merged_once_per_feed(spark, namespace):
-    table = IncrementalTable(namespace, "counts")
+def test_a_merge_leaves_the_files_of_other_days(spark, namespace):
+    table = IncrementalTable(namespace, "counts", BY_DAY)
+    table.merge(Batch("a", 0), counts(spark, {"23:55": 1, "2024-01-02": 2}), add_up)
+    first_day = {file for file in table.read().inputFiles() if "utc_day=2024-01-01" in file}
+    table.upsert(Batch("a", 1), counts(spark, {"2024-01-02": 5, "2024-01-02 00:05": 6}), ["window_start"])
+    assert first_day and first_day < set(table.read().inputFiles())
+    assert_same_rows(table.read(), counts(spark, {"23:55": 1, "2024-01-02": 5, "2024-01-02 00:05": 6}))
+    assert_same_rows(table.read(since=instant(at("2024-01-02 00:01"))), counts(spark, {"2024-01-02 00:05": 6}))
+
+
+@pytest.mark.parametrize("grain", [BY_HOUR, BY_DAY], ids=["by hour", "by day"])
+def test_batches_are_merged_once_per_feed(spark, namespace, grain):
+    table = IncrementalTable(namespace, "counts", grain)
     table.merge(Batch("a", 0), counts(spark, {"00:00": 1, "05:00": 1}), add_up)
     for batch in (Batch("a", 1), Batch("a", 1), Batch("a", 0), Batch("b", 0)):
         table.merge(batch, counts(spark, {"00:00": 10, "01:00": 10}), add_up)
@@ -89,10 +102,10 @@ def test_a_merge_that_dies_while_publishing_is_finished_and_not_repeated(spark,
                 super().replace_partitions(rows, including)
             raise InterruptedError
 
-    table, batch = IncrementalTable(namespace, "counts"), counts(spark, {"00:00": 10, "01:00": 10})
+    table, batch = IncrementalTable(namespace, "counts", BY_HOUR), counts(spark, {"00:00": 10, "01:00": 10})
     table.replace_partitions(counts(spark, {"00:00": 1, "01:00": 2}))
     with pytest.raises(InterruptedError):
-        Dying(namespace, "counts").merge(Batch("a", 0), batch, add_up)
+        Dying(namespace, "counts", BY_HOUR).merge(Batch("a", 0), batch, add_up)
     table.merge(Batch("a", 0), batch, add_up)
     assert_same_rows(table.read(), counts(spark, {"00:00": 11, "01:00": 12}))
 

@@ -8,10 +8,12 @@ from tests.rows import at, frame, request
 from tollbook.plans import streams
 from tollbook.schema import LATE_LOG_COLUMNS, LINE_COLUMNS
 from tollbook.sinks.incremental import Batch
+from tollbook.sinks.partitioned import BY_DAY, BY_HOUR
 from tollbook.sources.dataset import read_table
 from tollbook.streaming.activity import SessionStream, SilenceStream
 from tollbook.streaming.alerts import AlertStream
-from tollbook.streaming.metrics import LateStatusStream, LineStatusStream, MetricsStream
+from tollbook.streaming.lag import ArrivalLagStream
+from tollbook.streaming.metrics import LateStatusStream, LineStatusStream, MetricsStream, SlidingTrafficStream
 from tollbook.streaming.runner import file_stream, replay
 from tollbook.workspace import new_folder
 
@@ -25,18 +27,20 @@ def errors(time, count=3):
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "sql"),
+    ("job", "grain", "table", "sql"),
     [
-        (AlertStream, "access_logs", streams.STREAM_ROUTE_ALERT_STATES_SQL),
-        (SessionStream, "access_logs", streams.STREAM_VISITOR_SESSIONS_SQL),
-        (SilenceStream, "access_logs", streams.STREAM_SILENT_ROUTES_SQL),
-        (LineStatusStream, "log_lines", streams.STREAM_LINES_TO_STATUS_METRICS_SQL),
+        (AlertStream, BY_HOUR, "access_logs", streams.STREAM_ROUTE_ALERT_STATES_SQL),
+        (SessionStream, BY_HOUR, "access_logs", streams.STREAM_VISITOR_SESSIONS_SQL),
+        (SilenceStream, BY_HOUR, "access_logs", streams.STREAM_SILENT_ROUTES_SQL),
+        (SilenceStream, BY_DAY, "access_logs", streams.STREAM_SILENT_ROUTES_SQL),
+        (SlidingTrafficStream, BY_DAY, "access_logs", streams.STREAM_SLIDING_ROUTE_TRAFFIC_SQL),
+        (LineStatusStream, BY_DAY, "log_lines", streams.STREAM_LINES_TO_STATUS_METRICS_SQL),
     ],
-    ids=["alerts", "sessions", "silences", "lines"],
+    ids=["alerts", "sessions", "silences by hour", "silences by day", "sliding traffic", "lines"],
 )
-def test_rows_dealt_to_batches_at_random_give_the_same_result(spark, namespace, awkward_data, job, table, sql):
+def test_rows_dealt_to_batches_at_random_give_the_same_result(spark, namespace, awkward_data, job, grain, table, sql):
     deliveries = read_table(spark, awkward_data, table).randomSplit([0.1, 0.3, 0.6], seed=3)
-    assert_matches_sql(replay(job(namespace), spark, deliveries), awkward_data, sql)
+    assert_matches_sql(replay(job(namespace, grain), spark, deliveries), awkward_data, sql)
 
 
 def test_a_stream_that_dies_between_its_two_tables_resumes_exactly(spark, namespace, awkward_data, monkeypatch):
@@ -56,6 +60,27 @@ def test_a_stream_that_dies_between_its_two_tables_resumes_exactly(spark, namesp
     assert_matches_sql(restarted.result(), awkward_data, streams.STREAM_METRICS_JOB_SQL)
 
 
+def test_arrival_lag_resumes_after_dying_between_its_write_and_its_commit(spark, namespace):
+    class Dying(ArrivalLagStream):
+        def apply(self, batch, rows):
+            super().apply(batch, rows)
+            raise InterruptedError
+
+    def deliver(job, *arrivals):
+        rows = frame(spark, (request("00:00", None, arrived_at=at(time)) for time in arrivals), job.input_columns)
+        rows.write.parquet(f"{folder}/in", mode="append")
+        job.drain(file_stream(spark, f"{folder}/in", job.input_columns), f"{folder}/state")
+
+    folder, job = new_folder(spark, "stream"), ArrivalLagStream(namespace)
+    with pytest.raises(StreamingQueryException):
+        deliver(Dying(namespace), "01:00")
+    deliver(job, "01:30", "20:00")
+    expected = [(at("01:00"), None, 2, 4500.0, 5400.0), (at("20:00"), None, 1, 72000.0, 72000.0)]
+    assert_same_rows(job.result(), expected)
+    # The watermark has passed the first hour, so only the second is still in Spark's state.
+    assert spark.read.format("statestore").load(f"{folder}/state").count() == 1
+
+
 def test_a_late_request_joins_two_sessions_even_if_one_ends_hours_later(spark, namespace):
     job = SessionStream(namespace)
     feed(job, spark, 0, map(request, ["00:50", "01:50", "02:20", "02:50", "03:20", "03:50", "04:20"]))

@@ -60,6 +60,11 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """The signed distance between two instants, in seconds with their fraction."""
+    return micros_between(earlier, later) / micros(SECOND)
+
+
 def window_start(at: Column | str = "timestamp", width: timedelta = WINDOW) -> Column:
     """The metric window that holds `at`, as the column `window_start`."""
     return floor_time(at, width).alias("window_start")
@@ -80,9 +85,14 @@ def hour_of_day(at: Column | str = "timestamp") -> Column:
     return F.pmod(period_number(at, HOUR), F.lit(24)).cast("int").alias("hour_of_day")
 
 
+def day_label(at: Column | str) -> Column:
+    """The UTC date as text such as `2024-02-29`."""
+    return utc_day(at).cast("string")
+
+
 def hour_label(at: Column | str) -> Column:
     """The UTC hour as text such as `2024-02-29T07`, which sorts by time and is safe in a folder name."""
-    return F.concat(utc_day(at).cast("string"), F.lit("T"), F.lpad(hour_of_day(at).cast("string"), 2, "0"))
+    return F.concat(day_label(at), F.lit("T"), F.lpad(hour_of_day(at).cast("string"), 2, "0"))
 
 
 def from_utc_wall_clock(wall_clock: Column) -> Column:

@@ -11,8 +11,9 @@ from tollbook.jobs.hourly import RunReport, roll_up_once
 from tollbook.operators.rollups import merge_route_partials, route_partials
 from tollbook.schema import ROUTE_COLUMNS, conform
 from tollbook.sinks.catalog import Namespace
-from tollbook.sinks.incremental import Batch, IncrementalTable
+from tollbook.sinks.incremental import FIRST_LOAD, Batch, IncrementalTable
 from tollbook.sinks.metric_tables import MetricTables
+from tollbook.sinks.partitioned import BY_DAY, Grain
 from tollbook.sources.logs import LogSource
 from tollbook.workspace import checkpoint_with
 
@@ -42,13 +43,12 @@ class RouteUpserts:
     means are exact, and `late_requests`, the part of the row's requests that came late.
     """
 
-    def __init__(self, namespace: Namespace, name: str = "route_metrics") -> None:
-        self.table = IncrementalTable(namespace, name)
+    def __init__(self, namespace: Namespace, name: str = "route_metrics", grain: Grain = BY_DAY) -> None:
+        self.table = IncrementalTable(namespace, name, grain)
 
-    def store(self, logs: DataFrame) -> None:
-        """Store the first rollup of some whole hours, from the requests that came on time."""
-        none_late = F.lit(0).cast("bigint")
-        self.table.replace_partitions(route_partials(logs).withColumn("late_requests", none_late))
+    def store(self, logs: DataFrame, batch: Batch = FIRST_LOAD) -> None:
+        """Add requests that came on time. Each further load needs a batch of its own."""
+        self._merge(batch, route_partials(logs), are_late=False)
 
     def merge(self, batch: Batch, late_logs: DataFrame) -> None:
         """Merge one batch of late requests. A batch that comes again is ignored."""
@@ -65,6 +65,7 @@ class RouteUpserts:
         """The rollup of everything stored and merged so far."""
         return self.table.read().select(*ROUTE_COLUMNS, "late_requests")
 
-    def _merge(self, batch: Batch, partials: DataFrame) -> None:
-        late = partials.withColumn("late_requests", F.col("request_count"))
-        self.table.merge(batch, late, lambda rows: merge_route_partials(rows, also_sum=["late_requests"]))
+    def _merge(self, batch: Batch, partials: DataFrame, are_late: bool = True) -> None:
+        late_requests = F.col("request_count") if are_late else F.lit(0).cast("bigint")
+        rows = partials.withColumn("late_requests", late_requests)
+        self.table.merge(batch, rows, lambda both: merge_route_partials(both, also_sum=["late_requests"]))

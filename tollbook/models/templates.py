@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.text import bare_path, endpoint
+from tollbook.operators.joins import broadcast_if_small
 from tollbook.workspace import checkpoint, checkpoint_with
 
 # How many different values of one kind make a place in a path a variable. A token has digits in it, a slug
@@ -72,7 +73,7 @@ def _variable_segments(templates: DataFrame, min_values: Mapping[str, int]) -> D
         .where(F.col("values") >= needed)
     )
     is_landmark = (F.col("kind") == "name") & (F.col("requests") > F.col("mean") * LANDMARK_FACTOR)
-    variables = values.join(crowded, ["place", "kind"]).where(~is_landmark)
+    variables = values.join(broadcast_if_small(crowded), ["place", "kind"]).where(~is_landmark)
     return (
         segments.join(variables, ["place", "text"], "left_semi")
         .groupBy("id")

@@ -7,17 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.clock import floor_time, hour_start
-from tollbook.operators.joins import broadcast_if_small
+from tollbook.operators.joins import broadcast_if_small, side_by_side
 from tollbook.operators.rollups import Rollups
 from tollbook.schema import ROUTE_COLUMNS, ROUTE_KEYS, ROUTE_MEASURES, STATUS_COLUMNS, STATUS_KEYS
-from tollbook.workspace import checkpoint
 
 
 def latest_attempts(history: DataFrame) -> DataFrame:
     """Drop superseded attempts: of the writes within one clock hour, only the last one counts."""
     last_writes = history.groupBy(hour_start("processed_at")).agg(F.max("processed_at").alias("processed_at"))
-    last_writes = checkpoint(last_writes.select("processed_at"))
-    return history.join(broadcast_if_small(last_writes), "processed_at", "left_semi").select(*history.columns)
+    last_writes = broadcast_if_small(last_writes.select("processed_at"))
+    return history.join(last_writes, "processed_at", "left_semi").select(*history.columns)
 
 
 def compact(history: Rollups) -> Rollups:
@@ -59,7 +58,7 @@ def cross_check(history: Rollups) -> DataFrame:
         .when(F.col("route_requests") != F.col("status_requests"), "counts_differ")
     )
     return (
-        route.unionByName(status, allowMissingColumns=True)
+        side_by_side(route, status)
         .groupBy(*keys)
         .agg(*(F.sum(name).alias(name) for name in ("route_requests", "status_requests")))
         .withColumn("finding", finding)

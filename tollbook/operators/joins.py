@@ -1,26 +1,29 @@
-"""Joins that the log needs often: on keys that can be null, and against time intervals."""
+"""Joins that the log needs often: to lookup tables, on keys that can be null, and against time intervals."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.clock import HOUR, period_number
+from tollbook.workspace import checkpoint_with
 
-BROADCAST_LIMIT_BYTES = 32 * 2**20
+BROADCAST_LIMIT_SETTING = "spark.tollbook.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT_BYTES = 64 * 2**20
 # An interval is filed under each of its hours if it has no more than these, and under none otherwise.
 _MOST_FILED_HOURS = 7 * 24
 _ANY_HOUR = -(2**62)
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure `rows` and mark them for broadcast if they fit.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute the smaller side of a join once, measure it, and mark it for broadcast if it fits.
 
-    Larger ones are left to a shuffle join, whose hot keys adaptive execution splits. Measuring runs the
-    query, so pass a stored table or something cheap.
+    Beyond the limit in `spark.tollbook.broadcastLimitBytes` it is marked for a sort-merge join. Being stored,
+    it then gets a shuffle of its own, without which adaptive execution would not split the join's hot keys.
     """
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= limit_bytes else rows
+    rows, found = checkpoint_with(rows, size=_size_in_bytes(rows))
+    return _with_join_hint(rows, found["size"])
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,27 +33,38 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def join_intervals(
-    rows: DataFrame,
-    intervals: DataFrame,
-    on: Sequence[str] = (),
-    at: str = "timestamp",
-    broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
-) -> DataFrame:
+def side_by_side(*frames: DataFrame) -> DataFrame:
+    """Stack frames with different measures. Grouping the stack does the work of a null-safe outer join."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def join_intervals(rows: DataFrame, intervals: DataFrame, on: Sequence[str] = (), at: str = "timestamp") -> DataFrame:
     """Pair each row with every interval that has its keys `on` and holds its time.
 
-    `intervals` runs from `interval_start` (included) to `interval_end` (excluded, null for no end). Each
-    is filed under the hours it touches, which makes this an equi-join in which a row meets only the
-    intervals of its own hour. Open and very long intervals share one entry that every row looks up too.
+    `intervals` runs from `interval_start` (included) to `interval_end` (excluded, null for no end). Each is
+    filed under the hours it touches, which makes this an equi-join in which a row meets only the intervals of
+    its own hour. Open and very long intervals, if there are any, share one entry that every row looks up too.
     """
     start, end = F.col("interval_start"), F.col("interval_end")
     first, last = period_number(start, HOUR), period_number(end, HOUR)
     any_hour = F.lit(_ANY_HOUR)
     hours = F.when(last - first < _MOST_FILED_HOURS, F.sequence(first, last)).otherwise(F.array(any_hour))
     filed = intervals.where(end.isNull() | (end > start)).withColumn("_hour", F.explode(hours))
-    probes = rows.withColumn("_hour", F.explode(F.array(period_number(at, HOUR), any_hour)))
+    filed, found = checkpoint_with(filed, size=_size_in_bytes(filed), any_long=F.bool_or(F.col("_hour") == any_hour))
+    own_hour = period_number(at, HOUR)
     return (
-        probes.join(broadcast_if_small(filed, broadcast_limit_bytes), [*on, "_hour"])
+        rows.withColumn("_hour", F.explode(F.array(own_hour, any_hour)) if found["any_long"] else own_hour)
+        .join(_with_join_hint(filed, found["size"]), [*on, "_hour"])
         .where((F.col(at) >= start) & (end.isNull() | (F.col(at) < end)))
         .drop("_hour")
     )
+
+
+def _size_in_bytes(rows: DataFrame) -> Column:
+    """The size of the rows as JSON, which with its field names is more than they take in a broadcast."""
+    return F.sum(F.octet_length(F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})))
+
+
+def _with_join_hint(rows: DataFrame, size: int | None) -> DataFrame:
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES)))
+    return rows.hint("broadcast" if (size or 0) <= limit else "merge")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.clock import DAY, HOUR, floor_time, hour_start, utc_day, window_start
 from tollbook.functions.requests import has_usable_latency, in_status_class
-from tollbook.operators.joins import join_null_safe
+from tollbook.operators.joins import broadcast_if_small, join_null_safe
 from tollbook.operators.quantiles import exact_percentiles
 from tollbook.schema import ddl
 from tollbook.workspace import checkpoint_with
@@ -154,7 +154,7 @@ def size_regression(logs: DataFrame, min_samples: int = 30) -> DataFrame:
     if found["any_exact"]:
         residual = F.col("ms") - F.col("base_ms") - F.col("ms_per_kib") * F.col("kib")
         summed = (
-            join_null_safe(points, fits.where("nearly_exact"), ["http_route"])
+            join_null_safe(points, broadcast_if_small(fits.where("nearly_exact")), ["http_route"])
             .groupBy("http_route")
             .agg(F.avg(residual * residual).alias("summed"))
         )

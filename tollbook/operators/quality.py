@@ -1,15 +1,15 @@
 """Checks on the log and on the rollups made from it. Each returns a report and collects nothing."""
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import SECOND, WINDOW, hour_start, micros, micros_between, utc_day
+from tollbook.functions.clock import WINDOW, hour_start, micros, micros_between, seconds_between, utc_day
 from tollbook.functions.logic import any_of, sum_if
 from tollbook.functions.requests import domain_violations, rejection_rules
 from tollbook.functions.text import PLACEHOLDERS
+from tollbook.operators.joins import side_by_side
 from tollbook.operators.rollups import Rollups, byte_totals, latency_stats, rollup, sum_by
 from tollbook.schema import LOG_COLUMNS, ROUTE_COLUMNS, ROUTE_KEYS
 
@@ -67,7 +67,7 @@ def reconcile(logs: DataFrame, rollups: Rollups, width: timedelta = WINDOW) -> D
     from_statuses = rollups.status_metrics.select(
         rollup_hour, F.col("count").alias("status_requests"), wrong_width
     )
-    totals = sum_by(_side_by_side(from_logs, from_routes, from_statuses), ["hour_start"]).fillna(0)
+    totals = sum_by(side_by_side(from_logs, from_routes, from_statuses), ["hour_start"]).fillna(0)
     expectations = {
         "route_requests": F.col("log_requests"),
         "status_requests": F.col("log_requests"),
@@ -86,7 +86,7 @@ def reconcile(logs: DataFrame, rollups: Rollups, width: timedelta = WINDOW) -> D
 
 def status_code_coverage(logs: DataFrame, status_rollup: DataFrame) -> DataFrame:
     """One row per status code of either side, null included, saying which side has it."""
-    sides = _side_by_side(
+    sides = side_by_side(
         logs.select("status_code", F.lit(True).alias("is_log")),
         status_rollup.select("status_code", F.lit(False).alias("is_log")),
     )
@@ -97,8 +97,8 @@ def status_code_coverage(logs: DataFrame, status_rollup: DataFrame) -> DataFrame
 
 def late_arrivals(logs: DataFrame, late_logs: DataFrame) -> DataFrame:
     """Per hour and route with late rows: how many there are, their share, and how late they came."""
-    delay = micros_between("timestamp", "arrived_at") / micros(SECOND)
-    requests = _side_by_side(
+    delay = seconds_between("timestamp", "arrived_at")
+    requests = side_by_side(
         logs.select(hour_start(), "http_route"),
         late_logs.select(hour_start(), "http_route", delay.alias("delay")),
     )
@@ -165,11 +165,6 @@ def column_completeness(logs: DataFrame) -> DataFrame:
     )
 
 
-def _side_by_side(*frames: DataFrame) -> DataFrame:
-    """Stack frames with different measures. Grouping the stack does the work of a null-safe outer join."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
 def _breaks_a_rule() -> Column:
     return any_of(list(rejection_rules().values()))
 

@@ -1,53 +1,78 @@
-"""Exact percentiles of groups that are too large for one task."""
+"""Exact percentiles of groups that are too large for one task.
+
+No group is ever sorted whole. A search keeps, for each percentile of each group, a range of values from `low`
+to `high` that is known to hold it, and its `rank` among the range's `size` values. Every scan of the input
+counts the values in the parts of each range and keeps the part with that rank, until one value is left.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollbook.functions.logic import any_of
-from tollbook.operators.joins import join_null_safe
+from tollbook.operators.joins import broadcast_if_small, join_null_safe
 
-# Bins per factor of e. Each is 0.4% wide, and all positive doubles fill fewer than 400,000.
-_BINS_PER_E_FOLD = 256
+# The first parts are logarithmic bins. Each is 6% wide, and all doubles fill fewer than 24,000.
+_BINS_PER_E_FOLD = 16
+# A range with too many values for one task is cut into this many parts of equal width.
+_PARTS_PER_RANGE = 1024
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, int]
+    rows: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, int], most_sorted: int = 1_000_000
 ) -> DataFrame:
     """Per group, `samples` and one column per named percentile of the finite, non-negative `value`.
 
-    A percentile is the least value with at least that share of the group at or below it. No group is ever
-    sorted whole: a histogram with logarithmic bins shows which bin holds each wanted rank, and only the
-    distinct values of those bins are put in order.
+    A percentile is the least value with at least that share of the group at or below it. This takes two scans
+    of `rows`, which must return the same both times, and more only while a range exceeds `most_sorted` values.
     """
     if not all(0 < percentile <= 100 for percentile in percentiles.values()):
         raise ValueError("percentiles lie between 1 and 100")
     # The logarithm of 0 is null, which sorts first, as 0 should.
-    bin_number = F.floor(F.log(value) * _BINS_PER_E_FOLD)
-    values = rows.groupBy(*keys, value).count().withColumn("bin", bin_number)
+    values = rows.select(*keys, F.col(value).alias("value"), F.floor(F.log(value) * _BINS_PER_E_FOLD).alias("bin"))
+    low, high = F.col("low"), F.col("high")
 
-    def reaches(percentile: int, rank: Column) -> Column:
-        return rank * 100 >= F.col("samples") * percentile
+    ranges = broadcast_if_small(_first_ranges(values, keys, sorted(set(percentiles.values()))))
+    while not ranges.where((low < high) & (F.col("size") > most_sorted)).isEmpty():
+        equal_part = F.floor(F.try_divide(F.col("value") - low, high - low) * _PARTS_PER_RANGE)
+        ranges = broadcast_if_small(_narrow(ranges, values, keys, equal_part))
+    return (
+        _narrow(ranges, values, keys, F.col("value"))
+        .groupBy(*keys, "samples")
+        .agg(*(F.min(F.when(F.col("percentile") == wanted, low)).alias(name) for name, wanted in percentiles.items()))
+    )
 
-    by_bin = Window.partitionBy(*keys).orderBy("bin")
-    whole_group = by_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before, in_bin = F.col("before"), F.col("in_bin")
-    holds_rank = [~reaches(wanted, before) & reaches(wanted, before + in_bin) for wanted in percentiles.values()]
-    wanted_bins = (
+
+def _first_ranges(values: DataFrame, keys: Sequence[str], percentiles: list[int]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("bin")
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rank_rounded_up = F.call_function("div", F.col("samples") * F.col("percentile") + 99, F.lit(100))
+    return _parts_with_the_rank(
         values.groupBy(*keys, "bin")
-        .agg(F.sum("count").alias("in_bin"))
-        .withColumns({"before": F.sum(in_bin).over(by_bin) - in_bin, "samples": F.sum(in_bin).over(whole_group)})
-        .where(any_of(holds_rank))
+        .agg(*_part_measures())
+        .withColumns({"up_to": F.sum("size").over(in_order), "samples": F.sum("size").over(whole_group)})
+        .withColumn("percentile", F.explode(F.lit(percentiles)))
+        .withColumn("rank", rank_rounded_up)
     )
-    by_value = Window.partitionBy(*keys, "bin").orderBy(value)
-    least_reaching = [
-        F.min(F.when(reaches(percentile, F.col("rank")), F.col(value))).alias(name)
-        for name, percentile in percentiles.items()
-    ]
-    return (
-        join_null_safe(values, wanted_bins, [*keys, "bin"])
-        .withColumn("rank", before + F.sum("count").over(by_value))
-        .groupBy(*keys, "samples")
-        .agg(*least_reaching)
+
+
+def _narrow(ranges: DataFrame, values: DataFrame, keys: Sequence[str], part: Column) -> DataFrame:
+    """Divide each range by `part`, which rises with the value, and keep the part that holds the percentile."""
+    search = [*keys, "bin", "samples", "percentile", "rank"]
+    return _parts_with_the_rank(
+        join_null_safe(values, ranges, [*keys, "bin"])
+        .where(F.col("value").between(F.col("low"), F.col("high")))
+        .groupBy(*search, part.alias("part"))
+        .agg(*_part_measures())
+        .withColumn("up_to", F.sum("size").over(Window.partitionBy(*search).orderBy("part")))
+        .drop("part")
     )
+
+
+def _part_measures() -> list[Column]:
+    return [F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")]
+
+
+def _parts_with_the_rank(parts: DataFrame) -> DataFrame:
+    rank_in_part = F.col("rank") - (F.col("up_to") - F.col("size"))
+    return parts.withColumn("rank", rank_in_part).where(F.col("rank").between(1, F.col("size"))).drop("up_to")

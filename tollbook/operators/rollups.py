@@ -125,8 +125,17 @@ def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*sums).select(*rows.columns)
 
 
+def status_counts(partials: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The pieces of the status rollup in route partials that are also keyed by status: one per host."""
+    return partials.withColumnRenamed("request_count", "count").select(*STATUS_COLUMNS, *by)
+
+
+def merge_status_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Reduce pieces of the status rollup to one row per window, route, status and further key."""
+    return sum_by(counts, [*STATUS_KEYS, *WINDOW_BOUNDS, *by])
+
+
 def rollups_from_partials(partials: DataFrame, by: Sequence[str] = ()) -> Rollups:
     """Both rollups from route partials that are also keyed by status. The further keys `by` come last."""
-    route = merge_route_partials(partials, by)
-    counts = partials.withColumnRenamed("request_count", "count").select(*STATUS_COLUMNS, *by)
-    return Rollups(route.select(*ROUTE_COLUMNS, *by), sum_by(counts, [*STATUS_KEYS, *WINDOW_BOUNDS, *by]))
+    route = merge_route_partials(partials, by).select(*ROUTE_COLUMNS, *by)
+    return Rollups(route, merge_status_counts(status_counts(partials, by), by))

@@ -5,10 +5,19 @@ Launches come late, are skipped and are retried, so their intervals leave gaps a
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import HOUR, SECOND, floor_time, hour_start, micros, shift, window_start
+from tollbook.functions.clock import (
+    HOUR,
+    SECOND,
+    floor_time,
+    hour_start,
+    period_number,
+    period_start,
+    shift,
+    window_start,
+)
 from tollbook.operators.joins import broadcast_if_small, join_intervals
 from tollbook.schema import ROUTE_KEYS, STATUS_KEYS
 
@@ -46,32 +55,35 @@ def run_row_counts(logs: DataFrame, runs: DataFrame) -> DataFrame:
 def run_coverage(logs: DataFrame, runs: DataFrame) -> DataFrame:
     """Per hour and route, how many requests the successful launches read never, once or more often.
 
-    Each request looks up the few intervals that touch its hour and counts those that hold it, so requests
-    are neither multiplied by the join nor shuffled.
+    Each request looks up the one stretch of its hour that holds it, so the join multiplies nothing.
     """
-    intervals = with_read_interval(successful(runs))
-    hours = F.sequence(
-        F.unix_micros(hour_start("interval_start")), F.unix_micros("interval_end"), F.lit(micros(HOUR))
-    )
-    by_hour = (
-        intervals.withColumn("hour", F.explode(hours))
-        .groupBy(F.timestamp_micros("hour").alias("hour_start"), "interval_start", "interval_end")
-        .count()
-        .groupBy("hour_start")
-        .agg(F.collect_list(F.struct("interval_start", "interval_end", "count")).alias("intervals"))
-    )
-    at = F.col("timestamp")
-    holding = F.filter("intervals", lambda read: (read["interval_start"] <= at) & (at < read["interval_end"]))
-    reads = F.aggregate(holding, F.lit(0).cast("bigint"), lambda total, read: total + read["count"])
+    at, reads = F.col("timestamp"), F.coalesce("reads", F.lit(0))
+    in_stretch = (period_number(at, HOUR) == F.col("hour")) & (at >= F.col("start")) & (at < F.col("end"))
     return (
-        logs.select("timestamp", hour_start(), "http_route")
-        .join(broadcast_if_small(by_hour), "hour_start", "left")
-        .withColumn("reads", F.coalesce(reads, F.lit(0)))
-        .groupBy("hour_start", "http_route")
+        logs.join(broadcast_if_small(_stretches_read(runs)), in_stretch, "left")
+        .groupBy(hour_start(), "http_route")
         .agg(
             F.count("*").alias("requests"),
-            F.count_if(F.col("reads") == 0).alias("never_read"),
-            F.count_if(F.col("reads") == 1).alias("read_once"),
-            F.count_if(F.col("reads") > 1).alias("read_again"),
+            F.count_if(reads == 0).alias("never_read"),
+            F.count_if(reads == 1).alias("read_once"),
+            F.count_if(reads > 1).alias("read_again"),
         )
     )
+
+
+def _stretches_read(runs: DataFrame) -> DataFrame:
+    """Each `hour`, cut at the bounds of all launches into stretches from `start` to `end`, with their `reads`."""
+    hour = F.col("hour")
+    hours = F.sequence(period_number("interval_start", HOUR), period_number("interval_end", HOUR))
+    opens = F.greatest("interval_start", period_start(hour, HOUR))
+    closes = F.least("interval_end", period_start(hour + 1, HOUR))
+    in_order = Window.partitionBy(hour).orderBy("start")
+    return (
+        with_read_interval(successful(runs))
+        .withColumn("hour", F.explode(hours))
+        .select(hour, F.stack(F.lit(2), opens, F.lit(1), closes, F.lit(-1)).alias("start", "change"))
+        .groupBy(hour, "start")
+        .agg(F.sum("change").alias("change"))
+        .withColumns({"end": F.lead("start").over(in_order), "reads": F.sum("change").over(in_order)})
+        .where(F.col("reads") > 0)
+    )

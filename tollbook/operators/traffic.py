@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tollbook.functions.clock import DAY, HOUR, WINDOW, period_number, period_start, utc_day, window_start
 from tollbook.functions.requests import billable_bytes, in_status_class, is_error, usable_latency
 from tollbook.functions.text import agent_product, canonical_host, endpoint
-from tollbook.operators.joins import join_null_safe
+from tollbook.operators.joins import broadcast_if_small, join_null_safe
 from tollbook.operators.rollups import byte_totals, request_count
 from tollbook.schema import LOG_COLUMNS
 from tollbook.workspace import checkpoint
@@ -149,7 +149,7 @@ def user_agent_mix(logs: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("requests"), F.count("remote_addr").alias("visitors"))
     )
     products = checkpoint(products)
-    totals = products.groupBy(*route_day).agg(F.sum("requests").alias("total"))
+    totals = broadcast_if_small(products.groupBy(*route_day).agg(F.sum("requests").alias("total")))
     share = F.col("requests") / F.col("total")
     return join_null_safe(products, totals, route_day).select(*products.columns, share.alias("share"))
 

@@ -1,7 +1,7 @@
 """The streaming jobs, run over a dataset's stored rows.
 
-The rows arrive in two deliveries, with a stop and a restart between them. The cut lies inside a window,
-so the second delivery has to update what the first has stored.
+Some stream the dataset's files where they lie. Others get its rows in two deliveries, with a stop and a restart
+between them. That cut lies inside a window, so the second delivery has to update what the first has stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +13,20 @@ from tollbook.plans.common import (
     USABLE_MEAN_SQL,
     WINDOW_SQL,
     both_rollups_sql,
+    floor_sql,
     new_namespace,
     status_rollup_sql,
     utc,
 )
 from tollbook.plans.reliability import ERROR_WINDOWS_SQL
 from tollbook.plans.retention import PARSED_LINES_SQL
-from tollbook.sources.dataset import access_logs, late_logs, read_table
+from tollbook.sources.dataset import access_logs, late_logs, read_table, table_pattern
 from tollbook.streaming.activity import SessionStream, SilenceStream
 from tollbook.streaming.alerts import AlertStream
+from tollbook.streaming.lag import ArrivalLagStream
 from tollbook.streaming.metrics import LateStatusStream, LineStatusStream, MetricsStream, SlidingTrafficStream
-from tollbook.streaming.runner import StreamJob, replay
+from tollbook.streaming.runner import StreamJob, file_stream, replay
+from tollbook.workspace import new_folder
 
 RESTART_AT = utc("2024-02-29 12:02:30")
 
@@ -33,6 +36,12 @@ def _replay_with_restart(job: StreamJob, rows: DataFrame, arrival: str = "timest
     return replay(job, rows.sparkSession, (rows.where(half.holds(arrival)) for half in halves))
 
 
+def _stream_the_log(job: StreamJob, spark: SparkSession, data_dir: str) -> DataFrame:
+    stream = file_stream(spark, table_pattern(data_dir, "access_logs"), job.input_columns)
+    job.drain(stream, new_folder(spark, "stream"))
+    return job.result()
+
+
 def stream_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both metric tables, kept current from the log as a stream."""
     return _replay_with_restart(MetricsStream(new_namespace(spark, "live")), access_logs(spark, data_dir))
@@ -68,8 +77,7 @@ STREAM_STATUS_LATE_UPDATES_SQL = status_rollup_sql(
 
 def stream_sliding_route_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's last 15 minutes, every five minutes: request rate, error rate and latency."""
-    job = SlidingTrafficStream(new_namespace(spark, "sliding"))
-    return _replay_with_restart(job, access_logs(spark, data_dir))
+    return _stream_the_log(SlidingTrafficStream(new_namespace(spark, "sliding")), spark, data_dir)
 
 
 STREAM_SLIDING_ROUTE_TRAFFIC_SQL = f"""
@@ -103,7 +111,7 @@ STREAM_ROUTE_ALERT_STATES_SQL = f"""
 
 def stream_silent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of more than an hour in which a route received no request."""
-    return _replay_with_restart(SilenceStream(new_namespace(spark, "silences")), access_logs(spark, data_dir))
+    return _stream_the_log(SilenceStream(new_namespace(spark, "silences")), spark, data_dir)
 
 
 STREAM_SILENT_ROUTES_SQL = """
@@ -119,7 +127,7 @@ STREAM_SILENT_ROUTES_SQL = """
 
 def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's requests, grouped into sessions that end after 30 idle minutes."""
-    return _replay_with_restart(SessionStream(new_namespace(spark, "sessions")), access_logs(spark, data_dir))
+    return _stream_the_log(SessionStream(new_namespace(spark, "sessions")), spark, data_dir)
 
 
 STREAM_VISITOR_SESSIONS_SQL = f"""
@@ -132,3 +140,15 @@ STREAM_VISITOR_SESSIONS_SQL = f"""
            count(*) AS requests, {ERRORS_SQL} AS errors, sum(bytes_sent)::BIGINT AS total_bytes_sent
     FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY remote_addr ORDER BY timestamp) AS nth FROM marked)
     GROUP BY remote_addr, nth"""
+
+
+def stream_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many late rows reached the store in each hour, per route, and how late they were."""
+    job = ArrivalLagStream(new_namespace(spark, "lag"))
+    return _replay_with_restart(job, late_logs(spark, data_dir), "arrived_at")
+
+
+STREAM_ARRIVAL_LAG_SQL = f"""
+    SELECT {floor_sql("arrived_at", 3600)} AS hour_start, http_route, count(*) AS late_requests,
+           avg(delay) AS avg_delay_seconds, max(delay) AS max_delay_seconds
+    FROM (SELECT *, (epoch_us(arrived_at) - epoch_us(timestamp)) / 1e6 AS delay FROM late_logs) GROUP BY ALL"""

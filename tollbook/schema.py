@@ -38,6 +38,11 @@ ROUTE_COLUMNS = (*ROUTE_KEYS, *ROUTE_MEASURES, *WINDOW_BOUNDS)
 STATUS_COLUMNS = (*STATUS_KEYS, "count", *WINDOW_BOUNDS)
 
 
+def only(columns: dict[str, str], *names: str) -> dict[str, str]:
+    """Some of the declared columns."""
+    return {name: columns[name] for name in names}
+
+
 def ddl(columns: dict[str, str]) -> str:
     """The schema string that Spark's readers take."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

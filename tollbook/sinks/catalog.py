@@ -10,11 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import hour_label
 from tollbook.schema import ddl
 
-HOUR_COLUMN = "utc_hour"
-
 # How a table of each format is declared.
 TABLE_FORMATS = {
     "parquet": "USING parquet OPTIONS (compression 'zstd', partitionOverwriteMode 'dynamic')",
@@ -146,27 +143,3 @@ class Table:
             f"SELECT {nulls} WHERE false",
             partition=partition,
         )
-
-
-class HourlyTable(Table):
-    """A table with one partition per UTC hour of the column `at`, named in the extra column `utc_hour`."""
-
-    def __init__(self, namespace: Namespace, name: str, at: str = "window_start") -> None:
-        super().__init__(namespace, name, HOUR_COLUMN)
-        self.at = at
-
-    def read(self, hours: Collection[str] | None = None, since_hour: str | None = None) -> DataFrame:
-        """The rows of all hours, of the listed ones, or from one hour on. Other hours are not opened."""
-        rows = super().read()
-        if hours is not None:
-            rows = rows.where(F.col(HOUR_COLUMN).isin(list(hours)))
-        if since_hour is not None:
-            rows = rows.where(F.col(HOUR_COLUMN) >= since_hour)
-        return rows.drop(HOUR_COLUMN)
-
-    def hours_of(self, rows: DataFrame) -> list[str]:
-        """The partitions in which `rows` belong. Their number depends on the calendar, not on traffic."""
-        return sorted(rows.agg(F.collect_set(hour_label(self.at))).first()[0])
-
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(HOUR_COLUMN, hour_label(self.at))

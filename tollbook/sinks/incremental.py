@@ -1,19 +1,20 @@
 """Tables that are kept current batch by batch, with each batch applied exactly once."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import hour_label
-from tollbook.sinks.catalog import HourlyTable, Namespace, Table
+from tollbook.operators.joins import join_null_safe
+from tollbook.sinks.catalog import Namespace, Table
+from tollbook.sinks.partitioned import TimeTable
 from tollbook.workspace import cached, unique_name
 
 log = logging.getLogger(__name__)
 
-# Table properties: each feed's last batch, and the new rows and emptied hours of a rewrite under way.
+# Table properties: each feed's last batch, and the new rows and emptied partitions of a rewrite under way.
 _APPLIED = "tollbook.applied"
 _STAGED = "tollbook.staged"
 _EMPTIED = "tollbook.emptied"
@@ -31,6 +32,9 @@ class Batch(NamedTuple):
         return f"{self.feed}-{self.number}"
 
 
+FIRST_LOAD = Batch("on_time", 0)
+
+
 class SideTable(Table):
     """Rows that batches set aside. Each batch owns one partition, so writing it again doubles nothing."""
 
@@ -42,10 +46,10 @@ class SideTable(Table):
         self.replace_partitions(rows.withColumn("batch", F.lit(batch.tag)))
 
 
-class IncrementalTable(HourlyTable):
-    """An hourly table into which batches are merged.
+class IncrementalTable(TimeTable):
+    """A table into which batches are merged.
 
-    A merge reads and rewrites only the hours that its batch touches, so its cost does not grow with the
+    A merge reads and rewrites only the partitions that its batch touches, so its cost does not grow with the
     table, and a row can be any amount late. The table is the whole state. It takes one writer at a time.
 
     Parquet cannot replace several partitions atomically. So the new content is first written to a staging
@@ -54,20 +58,16 @@ class IncrementalTable(HourlyTable):
     """
 
     def merge(self, batch: Batch, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Update the stored keys that `rows` has and insert the others.
+        """Add `rows` to what is stored. `combine` reduces rows with the table's columns to one per key."""
+        self._update(batch, rows, lambda stored: combine(stored.unionByName(rows)))
 
-        `combine` reduces rows with the table's columns to one per key.
-        """
-        self.ensure(rows)
-        if self.has_applied(batch):
-            return
-        with cached(rows):
-            if hours := self.hours_touched_by(rows):
-                self.rewrite(batch, hours, combine(self.read(hours).unionByName(rows)))
+    def upsert(self, batch: Batch, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Replace the stored rows whose keys `rows` has, and insert the others. The keys must include `at`."""
+        self._update(batch, rows, lambda stored: join_null_safe(stored, rows, keys, "left_anti").unionByName(rows))
 
-    def hours_touched_by(self, rows: DataFrame) -> list[str]:
-        """The hours whose content can change when `rows` are merged in."""
-        return self.hours_of(rows)
+    def partitions_touched_by(self, rows: DataFrame) -> list[str]:
+        """The partitions whose content can change when `rows` are merged in."""
+        return self.partitions_of(rows)
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether the table includes a batch. First finishes any rewrite that was interrupted."""
@@ -78,18 +78,26 @@ class IncrementalTable(HourlyTable):
         applied = properties.get(f"{_APPLIED}.{batch.feed}")
         return applied is not None and batch.number <= int(applied)
 
-    def rewrite(self, batch: Batch, hours: Collection[str], rows: DataFrame) -> None:
-        """Make `rows` the content of `hours` and record the batch. `rows` may be read from this table."""
+    def rewrite(self, batch: Batch, partitions: Collection[str], rows: DataFrame) -> None:
+        """Make `rows` the content of `partitions` and record the batch. `rows` may be read from this table."""
         staged = Table(self.namespace, unique_name(f"{self.name}_staged"))
         filled = Observation()
-        staged.append(rows.observe(filled, F.collect_set(hour_label(self.at)).alias("hours")))
-        emptied = sorted(set(hours) - set(filled.get["hours"]))
+        staged.append(rows.observe(filled, F.collect_set(self.partition()).alias("partitions")))
+        emptied = sorted(set(partitions) - set(filled.get["partitions"]))
         self.set_properties(
             {f"{_APPLIED}.{batch.feed}": str(batch.number), _STAGED: staged.name, _EMPTIED: " ".join(emptied)}
         )
         self._publish(staged, emptied)
         self.spark.sql("DROP TABLE IDENTIFIER(:table) PURGE", {"table": staged.full_name})
 
+    def _update(self, batch: Batch, rows: DataFrame, updated: Callable[[DataFrame], DataFrame]) -> None:
+        self.ensure(rows)
+        if self.has_applied(batch):
+            return
+        with cached(rows):
+            if partitions := self.partitions_touched_by(rows):
+                self.rewrite(batch, partitions, updated(self.read(partitions)))
+
     def _publish(self, staged: Table, emptied: list[str]) -> None:
         self.replace_partitions(staged.read(), including=emptied)
         self.set_properties({_STAGED: "", _EMPTIED: ""})

@@ -1,12 +1,15 @@
 """The pair of tables that holds the rollups."""
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tollbook.operators.rollups import Rollups, route_metrics, stamp, status_metrics
 from tollbook.schema import LOG_COLUMNS, ddl
-from tollbook.sinks.catalog import HOUR_COLUMN, HourlyTable, Namespace, Table
+from tollbook.sinks.catalog import Namespace, Table
+from tollbook.sinks.partitioned import BY_HOUR, TimeTable
+from tollbook.workspace import concurrently
 
 
 class MetricTables:
@@ -38,18 +41,19 @@ class MetricTables:
         return [table.append(rows) for table, rows in zip(self, rollups, strict=True)]
 
     def replace_hours(self, rollups: Rollups) -> list[int]:
-        """Replace the hours that the rollups cover. Returns the two row counts."""
+        """Replace the hours that the rollups cover, in both tables at once. Returns the two row counts."""
         self.require_by_hour()
-        return [table.replace_partitions(rows) for table, rows in zip(self, rollups, strict=True)]
+        writes = (partial(table.replace_partitions, rows) for table, rows in zip(self, rollups, strict=True))
+        return concurrently(self.namespace.spark, *writes)
 
     def require_by_hour(self) -> None:
         """Raise unless hours can be replaced in both tables."""
         for table in self:
-            if not isinstance(table, HourlyTable):
+            if not isinstance(table, TimeTable):
                 raise ValueError(f"{table.full_name} is not partitioned by hour")
 
     def _open(self, name: str, by_hour: bool) -> Table:
         plain = Table(self.namespace, name)
         if plain.exists():
-            by_hour = HOUR_COLUMN in plain.read().columns
-        return HourlyTable(self.namespace, name) if by_hour else plain
+            by_hour = BY_HOUR.column in plain.read().columns
+        return TimeTable(self.namespace, name, BY_HOUR) if by_hour else plain

@@ -11,6 +11,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_pattern(data_dir: str, name: str) -> str:
+    """A glob that matches just one table. A file stream takes it even if the table is a single file."""
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log store: one row per request."""
     return conform(read_table(spark, data_dir, "access_logs"))

@@ -10,19 +10,21 @@ from tollbook.functions.logic import any_of
 from tollbook.interval import hour_ranges
 from tollbook.operators.sessions import LONGEST_PAUSE, session_pieces, silences, spell_pieces, stitch
 from tollbook.operators.visitors import SESSION_GAP
+from tollbook.schema import LOG_COLUMNS, only
 from tollbook.sinks.catalog import Namespace
 from tollbook.sinks.incremental import Batch, IncrementalTable
+from tollbook.sinks.partitioned import BY_DAY, BY_HOUR, Grain
 from tollbook.streaming.runner import StreamJob
 
 
 class SpellTable(IncrementalTable):
-    """One row per spell of activity, filed under the hour in which it ends so far.
+    """One row per spell of activity, filed under the time at which it ends so far.
 
     A new piece can extend a stored spell at either end, or join two of them.
     """
 
-    def __init__(self, namespace: Namespace, name: str, key: str, gap: timedelta) -> None:
-        super().__init__(namespace, name, at="last_at")
+    def __init__(self, namespace: Namespace, name: str, grain: Grain, key: str, gap: timedelta) -> None:
+        super().__init__(namespace, name, grain, at="last_at")
         self.key = key
         self.gap = gap
 
@@ -30,23 +32,30 @@ class SpellTable(IncrementalTable):
         """Stitch a batch's `spell_pieces` into the stored spells."""
         self.merge(batch, pieces, lambda both: stitch(both, self.key, self.gap))
 
-    def hours_touched_by(self, rows: DataFrame) -> list[str]:
-        """The pieces' own hours, and those of the stored spells that come within the gap of these hours."""
-        own_hours = self.hours_of(rows)
+    def partitions_touched_by(self, rows: DataFrame) -> list[str]:
+        """The pieces' own partitions, and those of the stored spells that come within the gap of their hours."""
         # A piece begins up to one gap before the hour in which it ends, and reaches back one more.
-        is_near = [
-            (F.col("last_at") >= shift(instant(hours.start), -2 * self.gap))
-            & (F.col("first_at") <= shift(instant(hours.end), self.gap))
+        reaches = [
+            (shift(instant(hours.start), -2 * self.gap), shift(instant(hours.end), self.gap))
             for hours in hour_ranges(rows, "last_at")
         ]
-        return sorted({*own_hours, *self.hours_of(self.read().where(any_of(is_near)))})
+        if not reaches:
+            return []
+        is_near = any_of([(F.col("last_at") >= start) & (F.col("first_at") <= end) for start, end in reaches])
+        earliest, _ = reaches[0]
+        return self.partitions_of(self.read(since=earliest).where(is_near).unionByName(rows))
 
 
 class SessionStream(StreamJob):
-    """Keeps `visitor_sessions`: an address's requests with no more than `gap` between them."""
+    """Keeps `visitor_sessions`: an address's requests with no more than `gap` between them.
 
-    def __init__(self, namespace: Namespace, gap: timedelta = SESSION_GAP) -> None:
-        self.sessions = SpellTable(namespace, "visitor_sessions", "remote_addr", gap)
+    This table grows with the traffic and not with the number of routes, so it is divided by hour by default.
+    """
+
+    input_columns = only(LOG_COLUMNS, "timestamp", "status_code", "bytes_sent", "remote_addr")
+
+    def __init__(self, namespace: Namespace, grain: Grain = BY_HOUR, gap: timedelta = SESSION_GAP) -> None:
+        self.sessions = SpellTable(namespace, "visitor_sessions", grain, "remote_addr", gap)
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
         self.sessions.extend(batch, session_pieces(rows, self.sessions.gap))
@@ -62,8 +71,10 @@ class SilenceStream(StreamJob):
     open silence grows with every batch, so its length is worked out when it is read.
     """
 
-    def __init__(self, namespace: Namespace, longest_pause: timedelta = LONGEST_PAUSE) -> None:
-        self.activity = SpellTable(namespace, "route_activity", "http_route", longest_pause)
+    input_columns = only(LOG_COLUMNS, "timestamp", "http_route")
+
+    def __init__(self, namespace: Namespace, grain: Grain = BY_DAY, longest_pause: timedelta = LONGEST_PAUSE) -> None:
+        self.activity = SpellTable(namespace, "route_activity", grain, "http_route", longest_pause)
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
         self.activity.extend(batch, spell_pieces(rows, "http_route", self.activity.gap))

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import hour_label
 from tollbook.operators.joins import join_null_safe
 from tollbook.operators.reliability import FIRING, alert_changes, error_windows
 from tollbook.operators.rollups import sum_by
+from tollbook.schema import LOG_COLUMNS, only
 from tollbook.sinks.catalog import Namespace
 from tollbook.sinks.incremental import Batch, IncrementalTable
+from tollbook.sinks.partitioned import BY_DAY, Grain
 from tollbook.streaming.runner import StreamJob
-from tollbook.workspace import cached
+from tollbook.workspace import cached, checkpoint_with
 
 
 class AlertStream(StreamJob):
@@ -18,20 +19,21 @@ class AlertStream(StreamJob):
 
     A route's state is that of its last stored change. Its counts are kept in `route_error_windows`. A
     batch re-evaluates each of its routes from the first window it touches, so a late row can add, move or
-    withdraw an earlier change. Only hours whose changes differ are rewritten.
+    withdraw an earlier change. Only partitions whose changes differ are rewritten.
     """
 
-    def __init__(self, namespace: Namespace) -> None:
-        self.windows = IncrementalTable(namespace, "route_error_windows")
-        self.changes = IncrementalTable(namespace, "route_alert_changes")
+    input_columns = only(LOG_COLUMNS, "timestamp", "http_route", "status_code")
+
+    def __init__(self, namespace: Namespace, grain: Grain = BY_DAY) -> None:
+        self.windows = IncrementalTable(namespace, "route_error_windows", grain)
+        self.changes = IncrementalTable(namespace, "route_alert_changes", grain)
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
         with cached(error_windows(rows.where(F.col("timestamp").isNotNull()))) as counts:
             self.windows.merge(batch, counts, lambda both: sum_by(both, ["http_route", "window_start"]))
             self.changes.ensure(alert_changes(counts))
             if not self.changes.has_applied(batch):
-                with cached(self._restart_points(counts)) as points:
-                    self._reevaluate(batch, points)
+                self._reevaluate(batch, self._restart_points(counts))
 
     def result(self) -> DataFrame:
         return self.changes.read()
@@ -50,20 +52,23 @@ class AlertStream(StreamJob):
         )
 
     def _reevaluate(self, batch: Batch, points: DataFrame) -> None:
-        first_hour = points.agg(hour_label(F.min("restart_at"))).first()[0]
-        if first_hour is None:
+        points, found = checkpoint_with(points, earliest=F.min(F.unix_micros("restart_at")))
+        if found["earliest"] is None:
             return
+        earliest = F.timestamp_micros(F.lit(found["earliest"]))
 
         def since_restart(table: IncrementalTable) -> DataFrame:
-            rows = join_null_safe(table.read(since_hour=first_hour), points, ["http_route"])
+            rows = join_null_safe(table.read(since=earliest), points, ["http_route"])
             return rows.where(F.col("window_start") >= F.col("restart_at")).drop("restart_at")
 
         stale = since_restart(self.changes).withColumn("copies", F.lit(-1))
         fresh = alert_changes(since_restart(self.windows)).withColumn("copies", F.lit(1))
-        with cached(_net(stale.unionByName(fresh))) as difference:
-            if hours := self.changes.hours_of(difference):
-                stored = self.changes.read(hours).withColumn("copies", F.lit(1))
-                self.changes.rewrite(batch, hours, _net(stored.unionByName(difference)).drop("copies"))
+        difference, differing = checkpoint_with(
+            _net(stale.unionByName(fresh)), partitions=F.collect_set(self.changes.partition())
+        )
+        if partitions := list(differing["partitions"]):
+            stored = self.changes.read(partitions).withColumn("copies", F.lit(1))
+            self.changes.rewrite(batch, partitions, _net(stored.unionByName(difference)).drop("copies"))
 
 
 def _net(changes: DataFrame) -> DataFrame:

@@ -10,42 +10,37 @@ from tollbook.functions.requests import is_error, usable_latency
 from tollbook.operators.rollups import (
     Rollups,
     merge_route_partials,
+    merge_status_counts,
     rollup,
-    rollups_from_partials,
     route_partials,
+    status_counts,
     status_metrics,
     sum_by,
     with_window_end,
 )
-from tollbook.schema import (
-    LATE_LOG_COLUMNS,
-    LINE_COLUMNS,
-    ROUTE_COLUMNS,
-    STATUS_KEYS,
-    WINDOW_BOUNDS,
-)
-from tollbook.sinks.catalog import HourlyTable, Namespace
-from tollbook.sinks.incremental import Batch, IncrementalTable, SideTable
+from tollbook.schema import LATE_LOG_COLUMNS, LINE_COLUMNS, LOG_COLUMNS, ROUTE_COLUMNS, STATUS_KEYS, WINDOW_BOUNDS, only
+from tollbook.sinks.catalog import Namespace
+from tollbook.sinks.incremental import FIRST_LOAD, Batch, IncrementalTable, SideTable
+from tollbook.sinks.partitioned import BY_DAY, BY_HOUR, Grain, TimeTable
 from tollbook.sources.lines import is_accepted, parse_lines
 from tollbook.streaming.runner import StreamJob
-from tollbook.workspace import cached
-
-
-def _merge_status_counts(rows: DataFrame) -> DataFrame:
-    return sum_by(rows, [*STATUS_KEYS, *WINDOW_BOUNDS])
+from tollbook.workspace import cached, concurrently
 
 
 class MetricsStream(StreamJob):
     """Keeps `route_metrics` and `status_metrics` current, with one row per window and key."""
 
-    def __init__(self, namespace: Namespace) -> None:
-        self.route = IncrementalTable(namespace, "route_metrics")
-        self.status = IncrementalTable(namespace, "status_metrics")
+    def __init__(self, namespace: Namespace, grain: Grain = BY_DAY) -> None:
+        self.route = IncrementalTable(namespace, "route_metrics", grain)
+        self.status = IncrementalTable(namespace, "status_metrics", grain)
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
         with cached(route_partials(rows, by=["status_code"])) as partials:
-            self.route.merge(batch, merge_route_partials(partials), merge_route_partials)
-            self.status.merge(batch, rollups_from_partials(partials).status_metrics, _merge_status_counts)
+            concurrently(
+                rows.sparkSession,
+                lambda: self.route.merge(batch, partials.drop("status_code"), merge_route_partials),
+                lambda: self.status.merge(batch, status_counts(partials), merge_status_counts),
+            )
 
     def result(self) -> DataFrame:
         return Rollups(self.route.read().select(*ROUTE_COLUMNS), self.status.read()).stacked()
@@ -61,20 +56,23 @@ class LineStatusStream(StreamJob):
 
     input_columns = LINE_COLUMNS
 
-    def __init__(self, namespace: Namespace) -> None:
-        self.status = IncrementalTable(namespace, "status_metrics")
+    def __init__(self, namespace: Namespace, grain: Grain = BY_DAY) -> None:
+        self.status = IncrementalTable(namespace, "status_metrics", grain)
         self.quarantine = SideTable(namespace, "quarantined_lines")
-        self.seen = HourlyTable(namespace, "seen_lines", at="received_at")
+        self.seen = TimeTable(namespace, "seen_lines", BY_HOUR, at="received_at")
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
         sighting = ["line_id", "received_at", F.lit(batch.tag).alias("batch")]
         self.seen.ensure(rows.select(*sighting))
         # Leaving out this batch's own sightings makes a second attempt at it find the same new lines.
-        earlier = self.seen.read(self.seen.hours_of(rows)).where(F.col("batch") != batch.tag)
+        earlier = self.seen.read(self.seen.partitions_of(rows)).where(F.col("batch") != batch.tag)
         new_lines = rows.distinct().join(earlier, "line_id", "left_anti")
         with cached(parse_lines(new_lines, ["timestamp", *STATUS_KEYS])) as parsed:
-            self.status.merge(batch, status_metrics(parsed.where(is_accepted())), _merge_status_counts)
-            self.quarantine.put(batch, parsed.where(~is_accepted()).select(*LINE_COLUMNS, "verdict"))
+            concurrently(
+                rows.sparkSession,
+                lambda: self.status.merge(batch, status_metrics(parsed.where(is_accepted())), merge_status_counts),
+                lambda: self.quarantine.put(batch, parsed.where(~is_accepted()).select(*LINE_COLUMNS, "verdict")),
+            )
             self.seen.append(parsed.select(*sighting))
 
     def result(self) -> DataFrame:
@@ -90,20 +88,24 @@ class LateStatusStream(StreamJob):
 
     input_columns = LATE_LOG_COLUMNS
 
-    def __init__(self, namespace: Namespace, grace: timedelta = timedelta(hours=6)) -> None:
-        self.status = IncrementalTable(namespace, "status_metrics")
+    def __init__(self, namespace: Namespace, grain: Grain = BY_DAY, grace: timedelta = timedelta(hours=6)) -> None:
+        self.status = IncrementalTable(namespace, "status_metrics", grain)
         self.too_late = SideTable(namespace, "too_late_requests")
         self.grace = grace
 
-    def store(self, logs: DataFrame) -> None:
-        """Store the first rollup of some whole hours, from the requests that came on time."""
-        self.status.replace_partitions(status_metrics(logs).withColumn("late_count", F.lit(0).cast("bigint")))
+    def store(self, logs: DataFrame, batch: Batch = FIRST_LOAD) -> None:
+        """Add requests that came on time. Each further load needs a batch of its own."""
+        counts = status_metrics(logs).withColumn("late_count", F.lit(0).cast("bigint"))
+        self.status.merge(batch, counts, merge_status_counts)
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
         in_time = F.col("arrived_at") <= shift(window_start(), WINDOW + self.grace)
-        counts = status_metrics(rows.where(in_time))
-        self.status.merge(batch, counts.withColumn("late_count", F.col("count")), _merge_status_counts)
-        self.too_late.put(batch, rows.where(~in_time))
+        counts = status_metrics(rows.where(in_time)).withColumn("late_count", F.col("count"))
+        concurrently(
+            rows.sparkSession,
+            lambda: self.status.merge(batch, counts, merge_status_counts),
+            lambda: self.too_late.put(batch, rows.where(~in_time)),
+        )
 
     def result(self) -> DataFrame:
         return self.status.read()
@@ -115,10 +117,12 @@ class SlidingTrafficStream(StreamJob):
     Requests are aggregated per metric window first, and only those totals are copied into the spans.
     """
 
-    def __init__(self, namespace: Namespace, span: timedelta = timedelta(minutes=15)) -> None:
+    input_columns = only(LOG_COLUMNS, "timestamp", "http_route", "status_code", "response_time_ms")
+
+    def __init__(self, namespace: Namespace, grain: Grain = BY_DAY, span: timedelta = timedelta(minutes=15)) -> None:
         if span < WINDOW or span % WINDOW:
             raise ValueError(f"the span must be a multiple of {WINDOW}")
-        self.traffic = IncrementalTable(namespace, "route_traffic")
+        self.traffic = IncrementalTable(namespace, "route_traffic", grain)
         self.span = span
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
@@ -130,7 +134,7 @@ class SlidingTrafficStream(StreamJob):
         }
         windows = rollup(rows, ["http_route"], [total.alias(name) for name, total in sums.items()])
         starts = F.array(*(shift("window_start", -back * WINDOW) for back in range(self.span // WINDOW)))
-        spans = with_window_end(windows.select(F.explode(starts).alias("window_start"), "http_route", *sums), self.span)
+        spans = with_window_end(windows.withColumn("window_start", F.explode(starts)), self.span)
         self.traffic.merge(batch, spans, lambda both: sum_by(both, ["http_route", *WINDOW_BOUNDS]))
 
     def result(self) -> DataFrame:

@@ -10,12 +10,18 @@ from tollbook.schema import LOG_COLUMNS, ddl
 from tollbook.sinks.incremental import Batch
 from tollbook.workspace import new_folder
 
+DEFAULT_BATCH_BYTES = 2**40
+
 
 class StreamJob(ABC):
     """A job that applies each micro-batch to its tables. A batch that is delivered again changes nothing."""
 
     input_columns = LOG_COLUMNS
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """What Spark does to the stream before the batches reach `apply`. By default nothing."""
+        return stream
+
     @abstractmethod
     def apply(self, batch: Batch, rows: DataFrame) -> None:
         """Bring the tables up to date with one batch, creating them if they are missing."""
@@ -36,28 +42,36 @@ class StreamJob(ABC):
             self.apply(Batch(feed, number), rows)
 
         return (
-            stream.writeStream.foreachBatch(apply_micro_batch)
+            self.prepare(stream)
+            .writeStream.foreachBatch(apply_micro_batch)
+            .outputMode("update")
             .option("checkpointLocation", checkpoint_folder)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
 
+    def drain(self, stream: DataFrame, checkpoint_folder: str) -> None:
+        """Consume what the stream holds beyond the checkpoint, then stop."""
+        self.start(stream, checkpoint_folder).awaitTermination()
+
 
 def file_stream(
-    spark: SparkSession, folder: str, columns: dict[str, str] = LOG_COLUMNS, batch_bytes: int = 2**40
+    spark: SparkSession, path: str, columns: dict[str, str] = LOG_COLUMNS, batch_bytes: int | None = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files that land in a folder, with declared columns and a bound on each batch's size."""
-    return spark.readStream.schema(ddl(columns)).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    bound = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(ddl(columns)).options(**bound).parquet(path)
 
 
 def replay(job: StreamJob, spark: SparkSession, deliveries: Iterable[DataFrame]) -> DataFrame:
-    """Stream stored rows through a job and return its result.
+    """Stream stored rows through a job, one batch per delivery, and return its result.
 
-    Each delivery lands in a new folder's files. The job then runs until it has drained them and stops, so
-    every later delivery meets a job that was restarted from its checkpoint and tables.
+    The job stops after each delivery, so every later one meets a job that was restarted from its checkpoint
+    and tables.
     """
     folder = new_folder(spark, "replay")
+    landing = f"{folder}/landing"
     for rows in deliveries:
-        rows.select(*job.input_columns).write.parquet(f"{folder}/landing", mode="append")
-        job.start(file_stream(spark, f"{folder}/landing", job.input_columns), f"{folder}/checkpoint").awaitTermination()
+        rows.select(*job.input_columns).write.parquet(landing, mode="append")
+        job.drain(file_stream(spark, landing, job.input_columns, batch_bytes=None), f"{folder}/checkpoint")
     return job.result()
