@@ -32,6 +32,16 @@ def test_a_failure_is_exit_code_one(target):
     assert main(["hourly", "--jdbc-url", "jdbc:derby:memory:absent", *target]) == 1
 
 
+def test_a_check_fails_until_the_tables_are_repaired(log_folder, target):
+    source = ["--parquet", log_folder]
+    assert main(["backfill", *source, *target, "--end", "2024-01-01T01:00"]) == 0
+    assert [main([command, *source, *target]) for command in ("check", "repair", "check")] == [1, 0, 0]
+
+
+def test_compacting_a_missing_history_fails(target):
+    assert main(["compact", "--history", "mistyped", *target]) == 1
+
+
 def test_a_stream_drains_its_folder(log_folder, target, namespace, tmp_path):
     assert main(["stream", "sessions", *target, "--landing", log_folder, "--checkpoint", f"{tmp_path}/state"]) == 0
     assert_same_rows(Table(namespace, "visitor_sessions").read().select("requests"), [(2,), (1,)])

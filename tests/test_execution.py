@@ -29,7 +29,15 @@ def steps(plan: str, name: str) -> int:
 
 
 @pytest.mark.parametrize(
-    "name", ["route_metrics", "status_metrics", "route_health_windows", "latency_histogram", "log_domain_audit"]
+    "name",
+    [
+        "route_metrics",
+        "status_metrics",
+        "shared_input_rollups",
+        "route_health_windows",
+        "latency_histogram",
+        "log_domain_audit",
+    ],
 )
 def test_aggregations_scan_once_combine_before_their_one_shuffle_and_prune(spark, small_data, plan_of, name):
     plan = plan_of(QUERIES[name](spark, small_data))

@@ -11,6 +11,7 @@ from tollbook.jobs.hourly import RunReport, backfill, run_hour, run_interval
 from tollbook.jobs.ingest import validate_and_roll_up
 from tollbook.jobs.late import RouteUpserts, replace_late_hours
 from tollbook.jobs.maintenance import compact_history
+from tollbook.jobs.repair import repair_hours
 from tollbook.jobs.resumable import ResumableRun
 from tollbook.operators.history import compact
 from tollbook.operators.rollups import Rollups, route_metrics, status_metrics
@@ -117,6 +118,22 @@ def test_replacing_late_hours_is_repeatable_and_leaves_other_hours_files(spark,
     assert untouched < files(namespace)
 
 
+def test_a_repair_rebuilds_doubled_and_lost_hours_and_then_finds_nothing(source, namespace):
+    backfill(source, namespace, Interval(end=at("02:00")))
+    run_hour(source, namespace, at("01:00"))
+    untouched = {file for file in files(namespace) if "2024-01-01T01" in file}
+    assert repair_hours(source, namespace, at("09:00")) == RunReport(input_rows=3, route_rows=2, status_rows=3)
+    assert_tables_count_once(namespace, source.rows)
+    assert untouched and untouched < files(namespace)
+    assert repair_hours(source, namespace, at("10:00")) == RunReport()
+
+
+def test_a_repair_keeps_the_hours_that_the_log_has_let_go(spark, source, namespace):
+    backfill(source, namespace)
+    assert repair_hours(FrameLog(frame(spark, REQUESTS[2:])), namespace, at("09:00")) == RunReport()
+    assert_tables_count_once(namespace, source.rows)
+
+
 def test_upserts_do_not_depend_on_batch_boundaries_or_repeats(spark, namespace):
     rows = awkward.requests(Random(2), 200)
     table = RouteUpserts(namespace)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.rows import at, frame, request
 from tollbook.functions.clock import MINUTE, WINDOW, shift
-from tollbook.operators import latency, quality, reliability, traffic, visitors
+from tollbook.operators import changes, history, latency, quality, reliability, traffic, visitors
 from tollbook.operators.quantiles import exact_percentiles
-from tollbook.operators.rollups import Rollups, route_metrics, status_metrics
+from tollbook.operators.rollups import Rollups, route_metrics, stamp, status_metrics
 
 
 def test_reconciliation_finds_each_planted_fault(spark):
@@ -81,6 +81,37 @@ def test_a_rate_excludes_the_request_exactly_a_minute_earlier(spark):
     assert_same_rows(visitors.peak_rates(logs, limit=2), [("192.0.2.1", 4, 3, at("00:01:30"), 2)])
 
 
+def test_recovery_looks_exactly_a_minute_ahead_also_across_blocks(spark):
+    rows = [
+        *[request("00:03:30", status_code=503)] * 2,
+        request("00:03:30"),
+        request("00:04:30"),
+        request("00:10", status_code=500),
+        request("00:10:01", status_code=404),
+        request("00:10:02", "other"),
+        request("00:11:00.000001"),
+        request("00:20", status_code=500),
+    ]
+    assert_same_rows(visitors.error_recovery(frame(spark, rows)), [(at("00:00"), "a", 4, 3, 2, 60.0)])
+
+
+def test_anomalies_include_silent_and_new_routes_and_allow_for_holes_in_the_history(spark):
+    half_an_hour = [at("00:00") + n * WINDOW for n in range(6)] * 10
+    past = frame(spark, (request(time, route) for time in half_an_hour for route in ("steady", None)))
+    today = [request("2024-01-02 00:10", "steady")] * 150 + [request("2024-01-02 00:10", "new")] * 30
+    found = changes.traffic_anomalies(frame(spark, today), stamp(route_metrics(past), at("01:00")))
+    expected = [(None, 0, 120.0, "drop"), ("new", 30, 0.0, "surge")]
+    assert_same_rows(found.drop("hour_start", "score"), expected)
+
+
+def test_gaps_are_found_in_each_table_on_its_own(spark):
+    all_windows, two_windows = ["00:00", "00:05", "00:10", "00:15"], ["00:00", "00:15"]
+    stored = Rollups(
+        route_metrics(frame(spark, map(request, all_windows))), status_metrics(frame(spark, map(request, two_windows)))
+    )
+    assert_same_rows(history.gaps(stored), [("status_metrics", at("00:05"), at("00:15"), 2)])
+
+
 def test_a_baseline_carries_over_from_one_arrow_batch_to_the_next(spark):
     windows = 2 * int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) + 1
     logs = frame(spark, (request(at("00:00") + n * WINDOW, None) for n in range(windows)))

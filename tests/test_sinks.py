@@ -5,7 +5,6 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.rows import at, frame, request
-from tollbook.functions.clock import instant
 from tollbook.interval import Interval
 from tollbook.operators.rollups import sum_by
 from tollbook.sinks.archive import LogArchive
@@ -59,7 +58,7 @@ def test_replacing_hours_leaves_the_others_and_can_empty_one(spark, namespace):
     table.append(counts(spark, {"00:00": 1, "01:00": 2, "01:05": 3, "02:00": 4}))
     table.replace_partitions(counts(spark, {"01:10": 5}), including=["2024-01-01T02"])
     assert_same_rows(table.read(), counts(spark, {"00:00": 1, "01:10": 5}))
-    assert_same_rows(table.read(["2024-01-01T00"]), counts(spark, {"00:00": 1}))
+    assert_same_rows(table.read_partitions(["2024-01-01T00"]), counts(spark, {"00:00": 1}))
 
 
 def test_a_table_that_an_overwrite_would_wipe_is_refused(spark, namespace):
@@ -79,7 +78,7 @@ def test_a_merge_leaves_the_files_of_other_days(spark, namespace):
     table.upsert(Batch("a", 1), counts(spark, {"2024-01-02": 5, "2024-01-02 00:05": 6}), ["window_start"])
     assert first_day and first_day < set(table.read().inputFiles())
     assert_same_rows(table.read(), counts(spark, {"23:55": 1, "2024-01-02": 5, "2024-01-02 00:05": 6}))
-    assert_same_rows(table.read(since=instant(at("2024-01-02 00:01"))), counts(spark, {"2024-01-02 00:05": 6}))
+    assert_same_rows(table.read(Interval(at("2024-01-02 00:01"))), counts(spark, {"2024-01-02 00:05": 6}))
 
 
 @pytest.mark.parametrize("grain", [BY_HOUR, BY_DAY], ids=["by hour", "by day"])

@@ -92,6 +92,14 @@ def test_a_database_reads_open_intervals(spark, database, interval):
     assert_same_rows(database.read(interval), FrameLog(frame(spark, STORED)).read(interval))
 
 
+def test_scattered_intervals_are_read_without_what_lies_between_or_more_connections(spark, database):
+    intervals = Interval(at("11:00"), at("12:00")), Interval(at("13:00"), at("14:00"))
+    rows = replace(database, connections=3).read(*intervals)
+    assert rows.rdd.getNumPartitions() == 3
+    assert_same_rows(rows, frame(spark, [STORED[0], STORED[-1]]))
+    assert_same_rows(rows, FrameLog(frame(spark, STORED)).read(*intervals))
+
+
 def test_the_database_does_the_filtering(database):
     assert replace(database, connections=2).slices(NOON) == [
         """"timestamp" >= '2024-01-01 12:00:00' AND "timestamp" < '2024-01-01 12:30:00'""",

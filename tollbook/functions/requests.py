@@ -20,6 +20,11 @@ def is_error() -> Column:
     return in_status_class(5)
 
 
+def is_success() -> Column:
+    """Whether the request was served or redirected."""
+    return F.col("status_code").between(200, 399)
+
+
 def is_not_found() -> Column:
     """Whether the path does not exist."""
     return F.col("status_code") == NOT_FOUND

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 PLACEHOLDERS = ("", "-")
 
 UUID_PATTERN = "[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-_ID_SEGMENT = f"(?<![^/])(?:[0-9]++|{UUID_PATTERN})(?![^/])"
+_ID_SEGMENT = f"/(?:[0-9]++|{UUID_PATTERN})(?![^/])"
 
 
 def _unless_placeholder(text: Column) -> Column:
@@ -34,4 +34,6 @@ def bare_path(path: Column | str = "path") -> Column:
 
 def endpoint(path: Column | str = "path") -> Column:
     """The bare path, with `{id}` in place of every segment that is a number or a UUID."""
-    return F.regexp_replace(bare_path(path), _ID_SEGMENT, "{id}")
+    # With a slash before the first segment too, the pattern is tried at slashes only.
+    rooted = F.concat(F.lit("/"), bare_path(path))
+    return F.substr(F.regexp_replace(rooted, _ID_SEGMENT, "/{id}"), F.lit(2))

@@ -1,6 +1,6 @@
 """The stretch of time that a run reads."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Self
@@ -8,8 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import EPOCH, HOUR, SECOND, floor_moment, instant, period_number
-from tollbook.functions.logic import any_of
+from tollbook.functions.clock import EPOCH, HOUR, MICROSECOND, SECOND, floor_moment, instant, period_number
 
 
 @dataclass(frozen=True)
@@ -43,6 +42,15 @@ class Interval:
             inside &= F.col(column) < instant(self.end)
         return inside
 
+    def touches(self, partition_column: str, partition_of: Callable[[Column], Column]) -> Column:
+        """A predicate that prunes partitions, whose values must sort like the times they hold."""
+        touched = F.lit(True)
+        if self.start:
+            touched &= F.col(partition_column) >= partition_of(instant(self.start))
+        if self.end:
+            touched &= F.col(partition_column) <= partition_of(instant(self.end - MICROSECOND))
+        return touched
+
     def require_whole_hours(self) -> None:
         """Raise unless both bounds are on a UTC hour."""
         for bound in self._bounds():
@@ -64,8 +72,3 @@ def hour_ranges(rows: DataFrame, at: str = "timestamp") -> list[Interval]:
         continues = ranges and ranges[-1].end == start
         ranges.append(Interval(ranges.pop().start if continues else start, start + HOUR))
     return ranges
-
-
-def within_any(intervals: Sequence[Interval], at: str = "timestamp") -> Column:
-    """Whether one of the intervals holds a column's time."""
-    return any_of([interval.holds(at) for interval in intervals])

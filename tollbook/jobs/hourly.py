@@ -1,17 +1,17 @@
 """The scheduled job: read an interval of the log and append both rollups to their tables."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import astuple, dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tollbook.functions.clock import HOUR, WINDOW, floor_time, shift
+from tollbook.functions.clock import HOUR, WINDOW, floor_time, instant, shift
+from tollbook.functions.logic import sum_if
 from tollbook.interval import ALL_TIME, Interval
 from tollbook.operators.joins import join_intervals
-from tollbook.operators.rollups import Rollups, rollups_from_partials, route_partials
+from tollbook.operators.rollups import Rollups, is_route_row, stacked_rollups
 from tollbook.operators.schedule import successful, with_read_interval
 from tollbook.sinks.catalog import Namespace
 from tollbook.sinks.metric_tables import MetricTables
@@ -33,12 +33,11 @@ class RunReport:
 def roll_up_once(logs: DataFrame, by: Sequence[str] = (), width: timedelta = WINDOW) -> tuple[Rollups, int]:
     """Both rollups and the number of requests, from a single read of `logs`.
 
-    The partial aggregates are checkpointed instead of caching the far larger log. A lost executor thus
-    never causes a second read, in which a live source could return other rows for the second table.
+    The rollups are checkpointed instead of caching the far larger log. An executor that is lost between the
+    two writes thus causes no second read, in which a live source could return other rows for the second table.
     """
-    partials = route_partials(logs, ["status_code", *by], width)
-    partials, totals = checkpoint_with(partials, requests=F.sum("request_count"))
-    return rollups_from_partials(partials, by), totals["requests"] or 0
+    both, totals = checkpoint_with(stacked_rollups(logs, width, by), requests=sum_if("request_count", is_route_row()))
+    return Rollups.unstack(both), totals["requests"] or 0
 
 
 def run_hour(source: LogSource, namespace: Namespace, run_time: datetime) -> RunReport:
@@ -56,10 +55,10 @@ def run_interval(
     """
     namespace.ensure()
     rollups, requests = roll_up_once(source.read(interval), width=width)
-    return _append(namespace, rollups.stamped(run_time), requests)
+    return _write_unless_empty(MetricTables(namespace).append, rollups.stamped(run_time), requests)
 
 
-def replay_schedule(source: LogSource, runs: DataFrame, namespace: Namespace) -> RunReport:
+def replay_schedule(source: LogSource, runs: DataFrame, namespace: Namespace, by_hour: bool = False) -> RunReport:
     """Fill the tables as the successful launches in `runs` did, with their gaps and overlaps.
 
     All launches are computed together, in one scan of the log. A request counts once per launch that
@@ -67,8 +66,9 @@ def replay_schedule(source: LogSource, runs: DataFrame, namespace: Namespace) ->
     """
     namespace.ensure()
     launches = with_read_interval(successful(runs).select("started_at").distinct())
-    requests = join_intervals(source.read(), launches.withColumnRenamed("started_at", "processed_at"))
-    return _append(namespace, *roll_up_once(requests, by=["processed_at"]))
+    as_read = join_intervals(source.read(), launches.withColumnRenamed("started_at", "processed_at"))
+    rollups, requests = roll_up_once(as_read, by=["processed_at"])
+    return _write_unless_empty(MetricTables(namespace, by_hour).append, rollups, requests)
 
 
 def backfill(source: LogSource, namespace: Namespace, hours: Interval = ALL_TIME) -> RunReport:
@@ -78,17 +78,24 @@ def backfill(source: LogSource, namespace: Namespace, hours: Interval = ALL_TIME
     """
     hours.require_whole_hours()
     namespace.ensure()
-    tables = MetricTables(namespace, by_hour=True)
-    tables.require_by_hour()
-    rollups, requests = roll_up_once(source.read(hours))
-    if not requests:
-        return RunReport()
-    hour_end = shift(floor_time("window_start", HOUR), HOUR)
-    stamped = Rollups(*(rows.withColumn("processed_at", hour_end) for rows in rollups))
-    return RunReport(requests, *tables.replace_hours(stamped))
+    return rebuild_hours(source.read(hours), MetricTables.replaceable(namespace))
+
+
+def rebuild_hours(logs: DataFrame, tables: MetricTables, run_time: datetime | None = None) -> RunReport:
+    """Replace every hour in which `logs` has a request, so it must have all of that hour's.
+
+    Rows are stamped with `run_time`, or without one with the end of their hour.
+    """
+    rollups, requests = roll_up_once(logs)
+    processed_at = instant(run_time) if run_time else shift(floor_time("window_start", HOUR), HOUR)
+    stamped = Rollups(*(rows.withColumn("processed_at", processed_at) for rows in rollups))
+    return _write_unless_empty(tables.replace_hours, stamped, requests)
 
 
-def _append(namespace: Namespace, rollups: Rollups, requests: int) -> RunReport:
-    report = RunReport(requests, *MetricTables(namespace).append(rollups)) if requests else RunReport()
-    log.info("%s: %s", namespace.name, report)
+def _write_unless_empty(write: Callable[[Rollups], tuple[int, int]], rollups: Rollups, requests: int) -> RunReport:
+    if not requests:
+        log.warning("There are no requests to roll up, so nothing is written")
+        return RunReport()
+    report = RunReport(requests, *write(rollups))
+    log.info("Rolled up %d requests into %d route rows and %d status rows", *astuple(report))
     return report

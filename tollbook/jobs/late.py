@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.clock import utc_day
-from tollbook.interval import Interval, hour_ranges, within_any
-from tollbook.jobs.hourly import RunReport, roll_up_once
-from tollbook.operators.rollups import merge_route_partials, route_partials
-from tollbook.schema import ROUTE_COLUMNS, conform
+from tollbook.interval import hour_ranges
+from tollbook.jobs.hourly import RunReport, rebuild_hours
+from tollbook.operators.rollups import merge_route_metrics, rollup, route_measures, route_metrics
+from tollbook.schema import ROUTE_COLUMNS, ROUTE_KEYS, conform
 from tollbook.sinks.catalog import Namespace
 from tollbook.sinks.incremental import FIRST_LOAD, Batch, IncrementalTable
 from tollbook.sinks.metric_tables import MetricTables
@@ -18,22 +18,17 @@ from tollbook.sources.logs import LogSource
 from tollbook.workspace import checkpoint_with
 
 
-def replace_late_hours(
-    source: LogSource, late_logs: DataFrame, namespace: Namespace, run_time: datetime
-) -> RunReport:
+def replace_late_hours(source: LogSource, late_logs: DataFrame, namespace: Namespace, run_time: datetime) -> RunReport:
     """Recompute every hour that has a late row, from the source and the late rows, in both tables.
 
     `late_logs` must hold all late rows of those hours, and the source none of them. Other hours are
-    neither aggregated nor written, and repeating the call changes nothing.
+    neither read nor written, and repeating the call changes nothing.
     """
-    tables = MetricTables(namespace, by_hour=True)
-    tables.require_by_hour()
+    tables = MetricTables.replaceable(namespace)
     ranges = hour_ranges(late_logs)
     if not ranges:
         return RunReport()
-    on_time = source.read(Interval(ranges[0].start, ranges[-1].end)).where(within_any(ranges))
-    rollups, requests = roll_up_once(on_time.unionByName(conform(late_logs)))
-    return RunReport(requests, *tables.replace_hours(rollups.stamped(run_time)))
+    return rebuild_hours(source.read(*ranges).unionByName(conform(late_logs)), tables, run_time)
 
 
 class RouteUpserts:
@@ -48,24 +43,25 @@ class RouteUpserts:
 
     def store(self, logs: DataFrame, batch: Batch = FIRST_LOAD) -> None:
         """Add requests that came on time. Each further load needs a batch of its own."""
-        self._merge(batch, route_partials(logs), are_late=False)
+        self._merge(batch, route_metrics(logs, mergeable=True), are_late=False)
 
     def merge(self, batch: Batch, late_logs: DataFrame) -> None:
         """Merge one batch of late requests. A batch that comes again is ignored."""
-        self._merge(batch, route_partials(late_logs))
+        self._merge(batch, route_metrics(late_logs, mergeable=True))
 
     def merge_by_arrival_day(self, late_logs: DataFrame) -> None:
         """Merge one batch per complete UTC day of `arrived_at`, oldest first, from one scan of the rows."""
-        partials = route_partials(late_logs.select("*", utc_day("arrived_at")), by=["day"])
-        partials, found = checkpoint_with(partials, days=F.collect_set("day"))
+        arrivals = late_logs.select("*", utc_day("arrived_at"))
+        pieces = rollup(arrivals, [*ROUTE_KEYS, "day"], route_measures(mergeable=True))
+        pieces, found = checkpoint_with(pieces, days=F.collect_set("day"))
         for day in sorted(found["days"]):
-            self._merge(Batch("arrival_day", day.toordinal()), partials.where(F.col("day") == day).drop("day"))
+            self._merge(Batch("arrival_day", day.toordinal()), pieces.where(F.col("day") == day).drop("day"))
 
     def read(self) -> DataFrame:
         """The rollup of everything stored and merged so far."""
         return self.table.read().select(*ROUTE_COLUMNS, "late_requests")
 
-    def _merge(self, batch: Batch, partials: DataFrame, are_late: bool = True) -> None:
+    def _merge(self, batch: Batch, pieces: DataFrame, are_late: bool = True) -> None:
         late_requests = F.col("request_count") if are_late else F.lit(0).cast("bigint")
-        rows = partials.withColumn("late_requests", late_requests)
-        self.table.merge(batch, rows, lambda both: merge_route_partials(both, also_sum=["late_requests"]))
+        rows = pieces.withColumn("late_requests", late_requests)
+        self.table.merge(batch, rows, lambda both: merge_route_metrics(both, also_sum=["late_requests"]))

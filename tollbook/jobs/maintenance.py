@@ -10,11 +10,13 @@ from tollbook.sinks.catalog import Namespace, Table
 from tollbook.sinks.metric_tables import MetricTables
 
 
-def compact_history(stored: Rollups, target: Namespace) -> Rollups:
-    """Write both tables with one row per window and key, and return them as read back."""
-    tables = MetricTables(target)
-    for table, rows in zip(tables, history.compact(stored), strict=True):
-        table.create(rows)
+def compact_history(stored: Rollups, target: Namespace, by_hour: bool = False) -> Rollups:
+    """Write both tables with one row per window and key, and return them as read back.
+
+    With `by_hour`, this also moves append-only tables to the layout in which hours can be replaced.
+    """
+    tables = MetricTables(target, by_hour)
+    tables.create(history.compact(stored))
     return tables.read()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tollbook.functions.clock import instant
 from tollbook.interval import Interval
 from tollbook.jobs.hourly import RunReport, roll_up_once
-from tollbook.operators.rollups import stamp
+from tollbook.operators.rollups import ROUTE_TABLE, STATUS_TABLE, stamp
 from tollbook.sinks.catalog import Namespace, Table
 from tollbook.sinks.metric_tables import MetricTables
 from tollbook.sources.logs import LogSource
@@ -41,18 +41,17 @@ class ResumableRun:
     def writes(self) -> Iterator[RunReport]:
         """Do the outstanding writes one at a time, and report the progress after each."""
         self.namespace.ensure()
-        tables = MetricTables(self.namespace, by_hour=True)
-        tables.require_by_hour()
         entries = self._entries()
         # The status table comes last, so its entry means that the run is complete.
-        if any(table == tables.status.name for table, _ in entries):
+        if any(table == STATUS_TABLE for table, _ in entries):
             return
+        tables = MetricTables.replaceable(self.namespace)
         rollups, requests = roll_up_once(self.source.read(self.hours))
         if not requests:
             return
         route_rows = 0
         # If the source has changed since the stop, the route table is redone to keep the two in step.
-        if entries != {(tables.route.name, requests)}:
+        if entries != {(ROUTE_TABLE, requests)}:
             route_rows = tables.route.replace_partitions(stamp(rollups.route_metrics, self.run_time))
             self._enter(tables.route, requests)
             yield RunReport(requests, route_rows)

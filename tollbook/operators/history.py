@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import floor_time, hour_start
+from tollbook.functions.clock import WINDOW, floor_time, hour_start, period_number
 from tollbook.operators.joins import broadcast_if_small, side_by_side
 from tollbook.operators.rollups import Rollups
 from tollbook.schema import ROUTE_COLUMNS, ROUTE_KEYS, ROUTE_MEASURES, STATUS_COLUMNS, STATUS_KEYS
@@ -66,6 +66,23 @@ def cross_check(history: Rollups) -> DataFrame:
     )
 
 
+def gaps(history: Rollups) -> DataFrame:
+    """The stretches in which a table has no row at all, between two in which it has: the ones to backfill.
+
+    Only distinct windows are put in order, and there are 288 of those a day, whatever the traffic.
+    """
+    in_order = Window.partitionBy("metric_table").orderBy("window_start")
+    missing_windows = period_number("gap_end", WINDOW) - period_number("gap_start", WINDOW)
+    return (
+        history.stacked()
+        .groupBy("metric_table", "window_start")
+        .agg(F.max("window_end").alias("gap_start"))
+        .withColumn("gap_end", F.lead("window_start").over(in_order))
+        .where(F.col("gap_end") > F.col("gap_start"))
+        .select("metric_table", "gap_start", "gap_end", missing_windows.alias("missing_windows"))
+    )
+
+
 def _with_latency_weight(route_rows: DataFrame) -> DataFrame:
     """Stored rows do not say how many requests had a latency, so a mean weighs as much as its requests."""
     has_mean = F.col("avg_response_time_ms").isNotNull()

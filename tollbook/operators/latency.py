@@ -164,13 +164,13 @@ def size_regression(logs: DataFrame, min_samples: int = 30) -> DataFrame:
 
 
 def _combine_sweep_blocks(parts: DataFrame, width: timedelta) -> DataFrame:
-    in_order = Window.partitionBy("http_route", "block").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("block", "http_route").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     opening_level = F.sum("change").over(in_order) - F.col("change")
     best = F.max(F.struct("peak", (-F.unix_micros("peak_at")).alias("earliness")))
     return (
         parts.withColumn("block", floor_time("at", width))
         .withColumn("peak", opening_level + F.col("peak"))
-        .groupBy("http_route", F.col("block").alias("at"))
+        .groupBy(F.col("block").alias("at"), "http_route")
         .agg(
             F.sum("started").alias("started"),
             F.sum("change").alias("change"),

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import WINDOW, hour_start, micros, micros_between, seconds_between, utc_day
+from tollbook.functions.clock import WINDOW, hour_start, micros, micros_between, seconds_between, utc_day, window_start
 from tollbook.functions.logic import any_of, sum_if
 from tollbook.functions.requests import domain_violations, rejection_rules
 from tollbook.functions.text import PLACEHOLDERS
@@ -84,6 +84,19 @@ def reconcile(logs: DataFrame, rollups: Rollups, width: timedelta = WINDOW) -> D
     return report.withColumn("ok", F.col("expected") == F.col("actual"))
 
 
+def miscounted_windows(logs: DataFrame, rollups: Rollups) -> DataFrame:
+    """The windows and routes for which a rollup, added up over its pieces, has other requests than the log."""
+    keys = ["window_start", "http_route"]
+    counts = side_by_side(
+        logs.select(window_start(), "http_route", F.lit(1).alias("log_requests")),
+        rollups.route_metrics.select(*keys, F.col("request_count").alias("route_requests")),
+        rollups.status_metrics.select(*keys, F.col("count").alias("status_requests")),
+    )
+    logged = F.col("log_requests")
+    differs = (F.col("route_requests") != logged) | (F.col("status_requests") != logged)
+    return sum_by(counts, keys).fillna(0).where(differs)
+
+
 def status_code_coverage(logs: DataFrame, status_rollup: DataFrame) -> DataFrame:
     """One row per status code of either side, null included, saying which side has it."""
     sides = side_by_side(

@@ -13,35 +13,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.clock import WINDOW, instant, shift, window_start
-from tollbook.schema import (
-    ROUTE_COLUMNS,
-    ROUTE_KEYS,
-    ROUTE_MEASURES,
-    STATUS_COLUMNS,
-    STATUS_KEYS,
-    WINDOW_BOUNDS,
-)
+from tollbook.schema import ROUTE_KEYS, ROUTE_MEASURES, STATUS_COLUMNS, STATUS_KEYS, WINDOW_BOUNDS
+
+ROUTE_TABLE, STATUS_TABLE = "route_metrics", "status_metrics"
 
 
 class Rollups(NamedTuple):
-    """Both rollups of the same requests. The field names are the names of their tables."""
+    """Both rollups of the same requests."""
 
     route_metrics: DataFrame
     status_metrics: DataFrame
 
-    def stamped(self, run_time: datetime) -> "Rollups":
-        """Both with the same `processed_at`."""
-        return Rollups(*(stamp(rows, run_time) for rows in self))
+    @classmethod
+    def unstack(cls, both: DataFrame) -> "Rollups":
+        """The inverse of `stacked`."""
+        route = both.where(is_route_row()).drop("metric_table", "status_code")
+        status = both.where(~is_route_row()).withColumnRenamed("request_count", "count")
+        return cls(route, status.select(*STATUS_COLUMNS, *_stamp_of(both)))
 
     def stacked(self) -> DataFrame:
         """Both in one frame, told apart by `metric_table`, with null in the columns that one lacks."""
-        route = self.route_metrics.withColumn("metric_table", F.lit("route_metrics"))
-        status = self.status_metrics.withColumn("metric_table", F.lit("status_metrics"))
+        route = self.route_metrics.withColumn("metric_table", F.lit(ROUTE_TABLE))
+        status = self.status_metrics.withColumn("metric_table", F.lit(STATUS_TABLE))
         both = route.unionByName(status.withColumnRenamed("count", "request_count"), allowMissingColumns=True)
-        stamps = ["processed_at"] if "processed_at" in both.columns else []
-        return both.select(
-            "metric_table", *ROUTE_KEYS, "status_code", *ROUTE_MEASURES, *WINDOW_BOUNDS, *stamps
-        )
+        keys = ["metric_table", *ROUTE_KEYS, "status_code"]
+        return both.select(*keys, *ROUTE_MEASURES, *WINDOW_BOUNDS, *_stamp_of(both))
+
+    def stamped(self, run_time: datetime) -> "Rollups":
+        """Both with the same `processed_at`."""
+        return Rollups(*(stamp(rows, run_time) for rows in self))
+
+
+def is_route_row() -> Column:
+    """Whether a row of the stacked rollups belongs to the route rollup."""
+    return F.col("metric_table") == ROUTE_TABLE
 
 
 def request_count() -> list[Column]:
@@ -52,8 +57,9 @@ def request_count() -> list[Column]:
 def latency_stats() -> list[Column]:
     """The mean, least and greatest latency."""
     return [
-        F.call_function(stat, "response_time_ms").alias(f"{stat}_response_time_ms")
-        for stat in ("avg", "min", "max")
+        F.avg("response_time_ms").alias("avg_response_time_ms"),
+        F.min("response_time_ms").alias("min_response_time_ms"),
+        F.max("response_time_ms").alias("max_response_time_ms"),
     ]
 
 
@@ -62,6 +68,15 @@ def byte_totals() -> list[Column]:
     return [F.sum(size).alias(f"total_{size}") for size in ("bytes_sent", "bytes_received")]
 
 
+def route_measures(mergeable: bool = False) -> list[Column]:
+    """The route rollup's measures. To be merged exactly, it also needs the number and sum of its latencies."""
+    measures = request_count() + latency_stats() + byte_totals()
+    if mergeable:
+        latency = F.col("response_time_ms")
+        measures += [F.count(latency).alias("latency_count"), F.sum(latency).alias("latency_sum_ms")]
+    return measures
+
+
 def with_window(logs: DataFrame, width: timedelta = WINDOW) -> DataFrame:
     """Add the start of each request's half-open, epoch-aligned window. Rows without a time are left out."""
     return logs.where(F.col("timestamp").isNotNull()).select("*", window_start(width=width))
@@ -72,17 +87,15 @@ def with_window_end(windows: DataFrame, width: timedelta = WINDOW) -> DataFrame:
     return windows.withColumn("window_end", shift("window_start", width))
 
 
-def rollup(
-    logs: DataFrame, keys: Sequence[str], measures: Sequence[Column], width: timedelta = WINDOW
-) -> DataFrame:
+def rollup(logs: DataFrame, keys: Sequence[str], measures: Sequence[Column], width: timedelta = WINDOW) -> DataFrame:
     """One row per window and key that has a request: the keys, the measures, then the window's bounds."""
     grouped = with_window(logs, width).groupBy("window_start", *keys).agg(*measures)
     return with_window_end(grouped.select(*grouped.columns[1:], "window_start"), width)
 
 
-def route_metrics(logs: DataFrame, width: timedelta = WINDOW) -> DataFrame:
+def route_metrics(logs: DataFrame, width: timedelta = WINDOW, mergeable: bool = False) -> DataFrame:
     """Requests, latency and bytes per window, route and host."""
-    return rollup(logs, ROUTE_KEYS, request_count() + latency_stats() + byte_totals(), width)
+    return rollup(logs, ROUTE_KEYS, route_measures(mergeable), width)
 
 
 def status_metrics(logs: DataFrame, width: timedelta = WINDOW) -> DataFrame:
@@ -90,28 +103,40 @@ def status_metrics(logs: DataFrame, width: timedelta = WINDOW) -> DataFrame:
     return rollup(logs, STATUS_KEYS, [F.count("*").alias("count")], width)
 
 
-def stamp(rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """Add `processed_at`: the run time, or the time of the query if there is none."""
-    return rows.withColumn("processed_at", instant(run_time) if run_time else F.current_timestamp())
+def stacked_rollups(
+    logs: DataFrame, width: timedelta = WINDOW, by: Sequence[str] = (), mergeable: bool = False
+) -> DataFrame:
+    """Both rollups in the shape of `Rollups.stacked`, as two grouping sets: one scan and one shuffle.
 
+    `by` names further keys of both, which come last.
+    """
+    shared = ["window_start", "http_route", *by]
+    table = F.when(F.grouping("hostname") == 0, ROUTE_TABLE).otherwise(STATUS_TABLE)
+    both = (
+        with_window(logs, width)
+        .groupingSets([[*shared, "hostname"], [*shared, "status_code"]], *shared, "hostname", "status_code")
+        .agg(table.alias("metric_table"), *route_measures(mergeable))
+    )
+    keys = ["metric_table", *ROUTE_KEYS, "status_code"]
+    route_only = [name for name in both.columns if name not in (*keys, *shared, "request_count")]
+    return with_window_end(both, width).select(
+        *keys,
+        "request_count",
+        *(F.when(is_route_row(), F.col(name)).alias(name) for name in route_only),
+        *WINDOW_BOUNDS,
+        *by,
+    )
 
-def route_partials(logs: DataFrame, by: Sequence[str] = (), width: timedelta = WINDOW) -> DataFrame:
-    """The route rollup in a form that merges exactly: with the sum and number of each row's latencies.
 
-    `by` names further keys.
-    """
-    behind_the_mean = [
-        F.count("response_time_ms").alias("latency_count"),
-        F.sum("response_time_ms").alias("latency_sum_ms"),
-    ]
-    measures = request_count() + latency_stats() + byte_totals() + behind_the_mean
-    return rollup(logs, [*ROUTE_KEYS, *by], measures, width)
+def stamp(rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """Add `processed_at`: the run time, or the time of the query if there is none."""
+    return rows.withColumn("processed_at", instant(run_time) if run_time else F.current_timestamp())
 
 
-def merge_route_partials(partials: DataFrame, by: Sequence[str] = (), also_sum: Sequence[str] = ()) -> DataFrame:
-    """Reduce partials to one row per window, route, host and further key. The result can be merged again."""
+def merge_route_metrics(pieces: DataFrame, also_sum: Sequence[str] = ()) -> DataFrame:
+    """Reduce pieces of a mergeable route rollup to one row per window, route and host, again mergeable."""
     additive = ["request_count", "total_bytes_sent", "total_bytes_received", "latency_count", "latency_sum_ms"]
-    merged = partials.groupBy(*ROUTE_KEYS, *WINDOW_BOUNDS, *by).agg(
+    merged = pieces.groupBy(*ROUTE_KEYS, *WINDOW_BOUNDS).agg(
         *(F.sum(name).alias(name) for name in (*additive, *also_sum)),
         F.min("min_response_time_ms").alias("min_response_time_ms"),
         F.max("max_response_time_ms").alias("max_response_time_ms"),
@@ -119,23 +144,16 @@ def merge_route_partials(partials: DataFrame, by: Sequence[str] = (), also_sum:
     return merged.withColumn("avg_response_time_ms", F.try_divide("latency_sum_ms", "latency_count"))
 
 
+def merge_status_metrics(pieces: DataFrame) -> DataFrame:
+    """Reduce pieces of the status rollup to one row per window, route and status."""
+    return sum_by(pieces, [*STATUS_KEYS, *WINDOW_BOUNDS])
+
+
 def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with the sum of every other column. Columns keep their order."""
     sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*sums).select(*rows.columns)
 
 
-def status_counts(partials: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The pieces of the status rollup in route partials that are also keyed by status: one per host."""
-    return partials.withColumnRenamed("request_count", "count").select(*STATUS_COLUMNS, *by)
-
-
-def merge_status_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Reduce pieces of the status rollup to one row per window, route, status and further key."""
-    return sum_by(counts, [*STATUS_KEYS, *WINDOW_BOUNDS, *by])
-
-
-def rollups_from_partials(partials: DataFrame, by: Sequence[str] = ()) -> Rollups:
-    """Both rollups from route partials that are also keyed by status. The further keys `by` come last."""
-    route = merge_route_partials(partials, by).select(*ROUTE_COLUMNS, *by)
-    return Rollups(route, merge_status_counts(status_counts(partials, by), by))
+def _stamp_of(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name == "processed_at"]

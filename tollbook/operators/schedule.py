@@ -8,18 +8,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import (
-    HOUR,
-    SECOND,
-    floor_time,
-    hour_start,
-    period_number,
-    period_start,
-    shift,
-    window_start,
-)
+from tollbook.functions.clock import HOUR, SECOND, floor_time, hour_start, period_number, period_start, shift
+from tollbook.functions.logic import sum_if
 from tollbook.operators.joins import broadcast_if_small, join_intervals
-from tollbook.schema import ROUTE_KEYS, STATUS_KEYS
+from tollbook.operators.rollups import is_route_row, stacked_rollups
 
 
 def successful(runs: DataFrame) -> DataFrame:
@@ -36,14 +28,14 @@ def with_read_interval(runs: DataFrame, lookback: timedelta = HOUR) -> DataFrame
 def run_row_counts(logs: DataFrame, runs: DataFrame) -> DataFrame:
     """For every launch, the rows of its input and of both rollups, and whether it had nothing to write."""
     intervals = with_read_interval(runs).select("run_id", "interval_start", "interval_end")
-    groups = (
-        join_intervals(logs, intervals).groupBy("run_id", window_start(), *ROUTE_KEYS, "status_code").count()
-    )
-    # A struct is never null, so keys with null parts are counted too.
-    counts = groups.groupBy("run_id").agg(
-        F.sum("count").alias("input_rows"),
-        F.count_distinct(F.struct("window_start", *ROUTE_KEYS)).alias("route_rows"),
-        F.count_distinct(F.struct("window_start", *STATUS_KEYS)).alias("status_rows"),
+    counts = (
+        stacked_rollups(join_intervals(logs, intervals), by=["run_id"])
+        .groupBy("run_id")
+        .agg(
+            sum_if("request_count", is_route_row()).alias("input_rows"),
+            F.count_if(is_route_row()).alias("route_rows"),
+            F.count_if(~is_route_row()).alias("status_rows"),
+        )
     )
     return (
         intervals.join(counts, "run_id", "left")

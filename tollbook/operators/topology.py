@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.operators.graph import pagerank
+from tollbook.operators.joins import side_by_side
 from tollbook.operators.reliability import error_windows, is_failing
 from tollbook.operators.rollups import sum_by
 from tollbook.operators.similarity import similar_set_groups
-from tollbook.operators.visitors import route_moves, with_address
+from tollbook.operators.visitors import route_arrivals
 from tollbook.workspace import checkpoint
 
 
@@ -30,11 +31,12 @@ def outage_groups(logs: DataFrame, min_common: int = 2, min_share: Fraction = Fr
 
 def flow_rank(logs: DataFrame) -> DataFrame:
     """Each route's incoming and outgoing moves of visitors, and its PageRank in the graph of those moves."""
-    moves = checkpoint(route_moves(logs))
-    nothing = F.lit(0).cast("bigint")
-    ends = F.stack(F.lit(2), *("target", "moves", nothing), *("source", nothing, "moves"))
-    visited = with_address(logs).select("http_route").dropna().distinct().select("*", nothing, nothing)
-    routes = visited.union(moves.select(ends)).toDF("node", "moves_in", "moves_out")
-    routes = checkpoint(sum_by(routes, ["node"]))
-    scores = pagerank(routes, moves.withColumnRenamed("moves", "weight"))
-    return routes.join(scores, "node").withColumnRenamed("node", "http_route")
+    arrivals = checkpoint(route_arrivals(logs))
+    is_move = F.col("source").isNotNull()
+    moves = arrivals.where(is_move).withColumnRenamed("count", "weight")
+    ends = side_by_side(
+        arrivals.select(F.col("target").alias("node"), F.when(is_move, F.col("count")).alias("moves_in")),
+        moves.select(F.col("source").alias("node"), F.col("weight").alias("moves_out")),
+    )
+    routes = sum_by(ends, ["node"]).fillna(0)
+    return routes.join(pagerank(routes, moves), "node").withColumnRenamed("node", "http_route")

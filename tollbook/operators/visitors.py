@@ -1,18 +1,19 @@
-"""What single addresses do: volume, request rates, abuse and moves between routes.
+"""What single addresses do: volume, request rates, retries, abuse and moves between routes.
 
 One address can be a proxy with a large part of all traffic. Wherever order matters, its requests are
-therefore handled minute by minute, and only the little that crosses a minute's edge is passed on.
+therefore handled in short blocks of time, and only the little that crosses a block's edge is passed on.
 """
 
 from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import MINUTE, hour_start, micros, micros_between, period_number, shift, window_start
+from tollbook.functions.clock import MINUTE, SECOND, hour_start, micros, micros_between, period_number, window_start
 from tollbook.functions.logic import share_margin, sum_if
-from tollbook.functions.requests import billable_bytes, is_denied, is_not_found
+from tollbook.functions.requests import billable_bytes, is_denied, is_error, is_not_found, is_success
+from tollbook.operators.blocks import block_window, in_blocks
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -61,33 +62,58 @@ def top_visitors(logs: DataFrame, places: int = 20) -> DataFrame:
 def peak_rates(logs: DataFrame, limit: int = 30, span: timedelta = MINUTE) -> DataFrame:
     """Per address: its greatest number of requests in a sliding span, and how many came above `limit`.
 
-    Time is cut into blocks as long as the span. A request arrives in one block and expires in the next, so
-    the rate is the block's expiries still ahead plus its arrivals so far. Both are running sums, whereas a
-    sliding frame would be summed anew for every row.
+    A rate is the difference of two running sums, whereas a sliding frame would be summed anew for every row.
     """
-    count, nothing = F.col("count"), F.lit(0).cast("bigint")
-    arrival_and_expiry = F.stack(F.lit(2), "timestamp", count, nothing, shift("timestamp", span), nothing, count)
-    events = (
-        with_address(logs)
-        .groupBy("remote_addr", "timestamp")
-        .count()
-        .select("remote_addr", arrival_and_expiry.alias("at", "arriving", "expiring"))
-        .withColumn("block", period_number("at", span))
-    )
-    in_order = Window.partitionBy("remote_addr", "block").orderBy("at", "arriving")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    whole_block = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rate = F.sum("expiring").over(whole_block) + F.sum(F.col("arriving") - F.col("expiring")).over(so_far)
-    peak = F.max(F.struct("rate", (-F.unix_micros("at")).alias("earliness")))
+    instants = with_address(logs).groupBy("remote_addr", "timestamp").count()
+    in_order = block_window("remote_addr")
+    arrived = F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, 0))
+    expired = F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, -micros(span)))
+    peak = F.max(F.struct("rate", (-F.col("micros")).alias("earliness")))
     return (
-        events.withColumn("rate", rate)
-        .where(F.col("arriving") > 0)
+        in_blocks(instants, span)
+        .withColumn("rate", arrived - F.coalesce(expired, F.lit(0)))
+        .where(~F.col("is_copy"))
         .groupBy("remote_addr")
         .agg(
-            F.sum("arriving").alias("requests"),
+            F.sum("count").alias("requests"),
             peak["rate"].alias("peak_rate"),
             F.timestamp_micros(-peak["earliness"]).alias("peak_at"),
-            sum_if("arriving", F.col("rate") > limit).alias("over_limit"),
+            sum_if("count", F.col("rate") > limit).alias("over_limit"),
+        )
+    )
+
+
+def error_recovery(logs: DataFrame, patience: timedelta = MINUTE) -> DataFrame:
+    """Per hour and route with errors: after how many of them the caller came back, got through, and how soon.
+
+    An error is `retried` if its address sends the route a later request within `patience`, and `recovered` if
+    one of those succeeds. Errors that a retry hides hurt less than the error rate suggests, but add load.
+    """
+    instants = (
+        with_address(logs)
+        .groupBy("remote_addr", "http_route", "timestamp")
+        .agg(F.count_if(is_error()).alias("errors"), F.bool_or(is_success()).alias("succeeded"))
+    )
+    # Looking back over the reversed order is a running minimum. A frame that looks ahead is rescanned for every row.
+    latest_first = block_window("remote_addr", "http_route").orderBy(F.desc("micros"))
+    later = latest_first.rowsBetween(Window.unboundedPreceding, -1)
+
+    def wait_for(time: Column) -> Column:
+        wait = F.min(time).over(later) - F.col("micros")
+        return F.when(wait <= micros(patience), wait / micros(SECOND))
+
+    success_at = F.when(F.col("succeeded"), F.col("micros"))
+    recovered = sum_if("errors", F.col("until_success").isNotNull())
+    return (
+        in_blocks(instants, -patience)
+        .withColumns({"until_retry": wait_for(F.col("micros")), "until_success": wait_for(success_at)})
+        .where(~F.col("is_copy") & (F.col("errors") > 0))
+        .groupBy(hour_start(), "http_route")
+        .agg(
+            F.sum("errors").alias("errors"),
+            sum_if("errors", F.col("until_retry").isNotNull()).alias("retried"),
+            recovered.alias("recovered"),
+            F.try_divide(F.sum(F.col("errors") * F.col("until_success")), recovered).alias("avg_recovery_seconds"),
         )
     )
 
@@ -109,10 +135,13 @@ def abuse_windows(logs: DataFrame, min_refused: int = 10, min_share: Fraction =
     )
 
 
-def route_moves(logs: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """How often (`moves`) an address went from the route `source` straight on to another, `target`."""
+def route_arrivals(logs: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """How often (`count`) an address came to the route `target` straight from another route, `source`.
+
+    The source is null if its request before was to the same route, more than `gap` earlier, or missing.
+    """
     step = F.struct("timestamp", "http_route")
-    in_minute = Window.partitionBy("remote_addr", "minute").orderBy("timestamp", "http_route")
+    in_minute = Window.partitionBy("minute", "remote_addr").orderBy("timestamp", "http_route")
     steps = (
         logs.select("remote_addr", "timestamp", "http_route")
         .where(F.col("remote_addr").isNotNull() & F.col("http_route").isNotNull())
@@ -127,11 +156,12 @@ def route_moves(logs: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
         .where(opens_minute)
         .select("timestamp", "http_route", F.col("edge_before").alias("before"))
     )
+    source = F.col("before.http_route")
+    is_move = (source != F.col("http_route")) & (micros_between("before.timestamp", "timestamp") <= micros(gap))
     return (
-        steps.select(*across_minutes.columns)
+        steps.where(~opens_minute)
+        .select(*across_minutes.columns)
         .unionByName(across_minutes)
-        .where(F.col("before.http_route") != F.col("http_route"))
-        .where(micros_between("before.timestamp", "timestamp") <= micros(gap))
-        .groupBy(F.col("before.http_route").alias("source"), F.col("http_route").alias("target"))
-        .agg(F.count("*").alias("moves"))
+        .groupBy(F.when(is_move, source).alias("source"), F.col("http_route").alias("target"))
+        .count()
     )

@@ -127,6 +127,23 @@ HISTORY_CROSS_CHECK_SQL = """
     WHERE r.n IS DISTINCT FROM s.n"""
 
 
+def history_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of time that skipped or failed runs have left empty in each stored table."""
+    return history.gaps(metric_history(spark, data_dir))
+
+
+HISTORY_GAP_REPORT_SQL = """
+    WITH stored AS (
+        SELECT 'route_metrics' AS metric_table, window_start, window_end FROM route_history
+        UNION SELECT 'status_metrics', window_start, window_end FROM status_history
+    )
+    SELECT earlier.metric_table, earlier.window_end::TIMESTAMP AS gap_start, later.window_start::TIMESTAMP AS gap_end,
+           date_diff('minute', gap_start, gap_end) // 5 AS missing_windows
+    FROM stored AS earlier ASOF JOIN stored AS later
+        ON earlier.metric_table = later.metric_table AND earlier.window_start < later.window_start
+    WHERE gap_end > gap_start"""
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the hourly metrics undercount because rows came late, and how late they came."""
     return quality.late_arrivals(access_logs(spark, data_dir), late_logs(spark, data_dir))

@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.operators import reliability, topology
-from tollbook.plans.common import (
-    DAY_SQL,
-    ERRORS_SQL,
-    IS_ERROR_SQL,
-    USABLE_MEAN_SQL,
-    WINDOW_SQL,
-    latest_attempts_sql,
-)
+from tollbook.plans.common import ERRORS_SQL, IS_ERROR_SQL, USABLE_MEAN_SQL, WINDOW_SQL, latest_attempts_sql
 from tollbook.sources.dataset import access_logs, read_table
 
 ERROR_WINDOWS_SQL = f"""
@@ -95,30 +88,6 @@ INCIDENT_IMPACT_SQL = f"""
     GROUP BY ALL"""
 
 
-def status_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each route's daily mix of status codes has moved from its stored history."""
-    stored = read_table(spark, data_dir, "status_history")
-    return reliability.status_mix_drift(access_logs(spark, data_dir), stored)
-
-
-STATUS_MIX_DRIFT_SQL = f"""
-    WITH codes AS (
-        SELECT day, http_route, status_code, sum(today) AS today, sum(past) AS past
-        FROM (SELECT {DAY_SQL} AS day, http_route, status_code, 1 AS today, 0 AS past FROM access_logs
-              UNION ALL
-              SELECT day, seen.http_route, status_code, 0, count
-              FROM (SELECT DISTINCT {DAY_SQL} AS day, http_route FROM access_logs) AS seen
-              JOIN status_history AS kept ON kept.http_route IS NOT DISTINCT FROM seen.http_route AND count > 0)
-        GROUP BY ALL
-    )
-    SELECT day, http_route, requests::BIGINT AS requests, history_requests::BIGINT AS history_requests,
-           sum(abs(today / requests - past / nullif(history_requests, 0))) / 2 AS drift,
-           count(*) FILTER (past = 0) AS new_codes
-    FROM (SELECT *, sum(today) OVER route_day AS requests, sum(past) OVER route_day AS history_requests
-          FROM codes WINDOW route_day AS (PARTITION BY day, http_route))
-    GROUP BY ALL"""
-
-
 def outage_route_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of routes that fail together, directly or through others."""
     return topology.outage_groups(access_logs(spark, data_dir))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.interval import Interval
-from tollbook.jobs.hourly import roll_up_once
 from tollbook.operators import rollups
 from tollbook.plans.common import (
     BYTE_MEASURES_SQL,
@@ -38,8 +37,7 @@ STATUS_METRICS_SQL = status_rollup_sql()
 
 def shared_input_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both rollups from one read of the log, stacked."""
-    both, _ = roll_up_once(access_logs(spark, data_dir))
-    return both.stacked()
+    return rollups.stacked_rollups(access_logs(spark, data_dir))
 
 
 SHARED_INPUT_ROLLUPS_SQL = both_rollups_sql()

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollbook.interval import ALL_TIME, Interval
 from tollbook.jobs.hourly import backfill, replay_schedule, run_hour, run_interval
 from tollbook.jobs.late import RouteUpserts, replace_late_hours
+from tollbook.jobs.repair import repair_hours
 from tollbook.jobs.resumable import ResumableRun
 from tollbook.operators.rollups import route_metrics, status_metrics
 from tollbook.plans.common import (
@@ -136,6 +137,26 @@ METRICS_REPLACE_LATE_HOURS_SQL = both_rollups_sql(
 )
 
 
+def metrics_repair_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both tables as the schedule filled them, after the hours that it miscounted were rebuilt on 2024-03-04."""
+    namespace, source = new_namespace(spark, "repair"), log_store(spark, data_dir)
+    replay_schedule(source, read_table(spark, data_dir, "job_runs"), namespace, by_hour=True)
+    repair_hours(source, namespace, utc("2024-03-04"))
+    return MetricTables(namespace).read().stacked()
+
+
+_WINDOW_HOUR_SQL = floor_sql("window_start", 3600)
+METRICS_REPAIR_HOURS_SQL = f"""
+    WITH stored AS ({SCHEDULED_RUNS_REPLAY_SQL}),
+    rebuilt AS ({both_rollups_sql(processed_at="'2024-03-04'")}),
+    wrong AS (
+        SELECT {_WINDOW_HOUR_SQL} FROM (SELECT *, 1 AS side FROM stored UNION ALL SELECT *, -1 FROM rebuilt)
+        GROUP BY metric_table, window_start, http_route HAVING sum(side * request_count) <> 0
+    )
+    FROM stored WHERE {_WINDOW_HOUR_SQL} NOT IN (FROM wrong)
+    UNION ALL FROM rebuilt WHERE {_WINDOW_HOUR_SQL} IN (FROM wrong)"""
+
+
 def route_metrics_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored route rollup after the late rows were merged into it, one day of arrivals at a time."""
     table = RouteUpserts(new_namespace(spark, "upsert"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.operators import topology, visitors
-from tollbook.plans.common import HOUR_SQL, WINDOW_SQL
+from tollbook.plans.common import HOUR_SQL, IS_ERROR_SQL, WINDOW_SQL
 from tollbook.sources.dataset import access_logs
 
 
@@ -40,6 +40,24 @@ VISITOR_PEAK_RATES_SQL = """
     GROUP BY ALL"""
 
 
+def visitor_error_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour and route, after how many errors the caller tried again within a minute, and got through."""
+    return visitors.error_recovery(access_logs(spark, data_dir))
+
+
+VISITOR_ERROR_RECOVERY_SQL = f"""
+    WITH followed AS (
+        SELECT *, count(*) OVER next_minute AS retries,
+               min(epoch_us(timestamp)) FILTER (status_code BETWEEN 200 AND 399) OVER next_minute AS success_at
+        FROM access_logs WHERE remote_addr NOT NULL
+        WINDOW next_minute AS (PARTITION BY remote_addr, http_route ORDER BY epoch_us(timestamp)
+                               RANGE BETWEEN 1 FOLLOWING AND 60000000 FOLLOWING)
+    )
+    SELECT {HOUR_SQL} AS hour_start, http_route, count(*) AS errors, count(*) FILTER (retries > 0) AS retried,
+           count(success_at) AS recovered, avg(success_at - epoch_us(timestamp)) / 1e6 AS avg_recovery_seconds
+    FROM followed WHERE {IS_ERROR_SQL} GROUP BY ALL"""
+
+
 def visitor_abuse_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows in which an address probed for paths or guessed credentials."""
     return visitors.abuse_windows(access_logs(spark, data_dir))

@@ -1,12 +1,12 @@
 """The raw log, kept beyond the store's retention."""
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import hour_start, instant, utc_day
+from tollbook.functions.clock import hour_start, utc_day
+from tollbook.functions.logic import any_of
 from tollbook.interval import ALL_TIME, Interval
 from tollbook.operators.rollups import byte_totals
 from tollbook.schema import LOG_COLUMNS, conform, ddl
@@ -28,14 +28,10 @@ class LogArchive:
         by_day = conform(logs).select("*", utc_day()).sortWithinPartitions("day", "timestamp")
         by_day.write.parquet(self.path, mode="append", partitionBy="day", compression="zstd")
 
-    def read(self, interval: Interval = ALL_TIME) -> DataFrame:
-        """The requests of an interval. Files of other days are not opened."""
-        rows = self._files().where(interval.holds())
-        if interval.start:
-            rows = rows.where(F.col("day") >= utc_day(instant(interval.start)))
-        if interval.end:
-            rows = rows.where(F.col("day") <= utc_day(instant(interval.end - timedelta(microseconds=1))))
-        return rows.drop("day")
+    def read(self, interval: Interval = ALL_TIME, *more: Interval) -> DataFrame:
+        """The requests of the intervals. Files of other days are not opened."""
+        inside = any_of([each.touches("day", utc_day) & each.holds() for each in (interval, *more)])
+        return self._files().where(inside).drop("day")
 
     def listing(self) -> DataFrame:
         """What the archive holds: rows, first and last time, and bytes per hour."""

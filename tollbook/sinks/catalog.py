@@ -55,6 +55,10 @@ class Table:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.full_name)
 
+    def columns(self) -> list[str]:
+        """The names of the stored columns, in their order."""
+        return self.spark.table(self.full_name).columns
+
     def read(self) -> DataFrame:
         """The table as it is now, including what other sessions have written."""
         self.spark.catalog.refreshTable(self.full_name)
@@ -120,7 +124,7 @@ class Table:
 
     def _for_writing(self, rows: DataFrame, written: Observation) -> DataFrame:
         rows = self._as_stored(rows)
-        columns = self.spark.table(self.full_name).columns
+        columns = self.columns()
         if differing := set(columns) ^ set(rows.columns):
             raise ValueError(f"{self.full_name} and the new rows differ in {', '.join(sorted(differing))}")
         totals = [F.count("*").alias("rows")]

@@ -96,7 +96,7 @@ class IncrementalTable(TimeTable):
             return
         with cached(rows):
             if partitions := self.partitions_touched_by(rows):
-                self.rewrite(batch, partitions, updated(self.read(partitions)))
+                self.rewrite(batch, partitions, updated(self.read_partitions(partitions)))
 
     def _publish(self, staged: Table, emptied: list[str]) -> None:
         self.replace_partitions(staged.read(), including=emptied)

@@ -1,11 +1,12 @@
 """The pair of tables that holds the rollups."""
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable
+from typing import Self
 
 from pyspark.sql import DataFrame
 
-from tollbook.operators.rollups import Rollups, route_metrics, stamp, status_metrics
+from tollbook.interval import ALL_TIME, Interval
+from tollbook.operators.rollups import ROUTE_TABLE, STATUS_TABLE, Rollups, route_metrics, stamp, status_metrics
 from tollbook.schema import LOG_COLUMNS, ddl
 from tollbook.sinks.catalog import Namespace, Table
 from tollbook.sinks.partitioned import BY_HOUR, TimeTable
@@ -21,39 +22,59 @@ class MetricTables:
 
     def __init__(self, namespace: Namespace, by_hour: bool = False) -> None:
         self.namespace = namespace
-        self.route, self.status = (self._open(name, by_hour) for name in Rollups._fields)
+        self.route = _open(namespace, ROUTE_TABLE, by_hour)
+        self.status = _open(namespace, STATUS_TABLE, by_hour)
 
-    def __iter__(self) -> Iterator[Table]:
-        return iter((self.route, self.status))
+    @classmethod
+    def existing(cls, namespace: Namespace) -> Self:
+        """Tables that a run has created. A missing one is an error, so a mistyped name cannot pass as empty."""
+        tables = cls(namespace)
+        for table in (tables.route, tables.status):
+            if not table.exists():
+                raise ValueError(f"{table.full_name} does not exist")
+        return tables
 
-    def read(self) -> Rollups:
-        """Both tables as they are now. One that no run has created yet reads as empty."""
+    @classmethod
+    def replaceable(cls, namespace: Namespace) -> Self:
+        """Tables in which hours can be replaced. Existing plain tables are refused."""
+        tables = cls(namespace, by_hour=True)
+        for table in (tables.route, tables.status):
+            if not isinstance(table, TimeTable):
+                raise ValueError(f"{table.full_name} is not partitioned by hour; compact it into tables that are")
+        return tables
 
-        def rows(table: Table, rollup: Callable[[DataFrame], DataFrame]) -> DataFrame:
-            if table.exists():
-                return table.read()
-            return stamp(rollup(table.spark.createDataFrame([], ddl(LOG_COLUMNS))))
+    def read(self, interval: Interval = ALL_TIME) -> Rollups:
+        """The windows of both tables that start in an interval. A table that no run has created reads as empty."""
+        return Rollups(_read(self.route, route_metrics, interval), _read(self.status, status_metrics, interval))
 
-        return Rollups(rows(self.route, route_metrics), rows(self.status, status_metrics))
+    def create(self, rollups: Rollups) -> tuple[int, int]:
+        """Create both tables from the rollups. Returns the two row counts."""
+        return self.route.create(rollups.route_metrics), self.status.create(rollups.status_metrics)
 
-    def append(self, rollups: Rollups) -> list[int]:
+    def append(self, rollups: Rollups) -> tuple[int, int]:
         """Append to the route table, then to the status table. Returns the two row counts."""
-        return [table.append(rows) for table, rows in zip(self, rollups, strict=True)]
+        return self.route.append(rollups.route_metrics), self.status.append(rollups.status_metrics)
 
-    def replace_hours(self, rollups: Rollups) -> list[int]:
+    def replace_hours(self, rollups: Rollups) -> tuple[int, int]:
         """Replace the hours that the rollups cover, in both tables at once. Returns the two row counts."""
-        self.require_by_hour()
-        writes = (partial(table.replace_partitions, rows) for table, rows in zip(self, rollups, strict=True))
-        return concurrently(self.namespace.spark, *writes)
+        route_rows, status_rows = concurrently(
+            self.namespace.spark,
+            lambda: self.route.replace_partitions(rollups.route_metrics),
+            lambda: self.status.replace_partitions(rollups.status_metrics),
+        )
+        return route_rows, status_rows
+
+
+def _open(namespace: Namespace, name: str, by_hour: bool) -> Table:
+    plain = Table(namespace, name)
+    if plain.exists():
+        by_hour = BY_HOUR.column in plain.columns()
+    return TimeTable(namespace, name, BY_HOUR) if by_hour else plain
 
-    def require_by_hour(self) -> None:
-        """Raise unless hours can be replaced in both tables."""
-        for table in self:
-            if not isinstance(table, TimeTable):
-                raise ValueError(f"{table.full_name} is not partitioned by hour")
 
-    def _open(self, name: str, by_hour: bool) -> Table:
-        plain = Table(self.namespace, name)
-        if plain.exists():
-            by_hour = BY_HOUR.column in plain.read().columns
-        return TimeTable(self.namespace, name, BY_HOUR) if by_hour else plain
+def _read(table: Table, rollup: Callable[[DataFrame], DataFrame], interval: Interval) -> DataFrame:
+    if not table.exists():
+        return stamp(rollup(table.spark.createDataFrame([], ddl(LOG_COLUMNS))))
+    if isinstance(table, TimeTable):
+        return table.read(interval)
+    return table.read().where(interval.holds("window_start"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.clock import day_label, hour_label
+from tollbook.interval import ALL_TIME, Interval
 from tollbook.sinks.catalog import Namespace, Table
 
 
@@ -32,14 +33,14 @@ class TimeTable(Table):
         self.grain = grain
         self.at = at
 
-    def read(self, partitions: Collection[str] | None = None, since: Column | None = None) -> DataFrame:
-        """All rows, those of the listed partitions, or those from a time on. Other partitions are not opened."""
-        rows, partition = super().read(), F.col(self.grain.column)
-        if partitions is not None:
-            rows = rows.where(partition.isin(list(partitions)))
-        if since is not None:
-            rows = rows.where((partition >= self.grain.label(since)) & (F.col(self.at) >= since))
-        return rows.drop(self.grain.column)
+    def read(self, interval: Interval = ALL_TIME) -> DataFrame:
+        """The rows of an interval. Partitions outside it are not opened."""
+        inside = interval.holds(self.at) & interval.touches(self.grain.column, self.grain.label)
+        return super().read().where(inside).drop(self.grain.column)
+
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The rows of some partitions. The others are not opened."""
+        return super().read().where(F.col(self.grain.column).isin(list(partitions))).drop(self.grain.column)
 
     def partition(self) -> Column:
         """The partition in which a row belongs."""

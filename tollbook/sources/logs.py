@@ -5,6 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from tollbook.functions.logic import any_of
 from tollbook.interval import ALL_TIME, Interval
 from tollbook.schema import conform
 
@@ -12,8 +13,8 @@ from tollbook.schema import conform
 class LogSource(Protocol):
     """A store of requests that can be read by time."""
 
-    def read(self, interval: Interval = ALL_TIME) -> DataFrame:
-        """The requests of an interval, with the declared log columns. A failed read raises."""
+    def read(self, interval: Interval = ALL_TIME, *more: Interval) -> DataFrame:
+        """The requests of intervals that do not overlap, with the declared log columns. A failed read raises."""
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,6 @@ class FrameLog:
 
     rows: DataFrame
 
-    def read(self, interval: Interval = ALL_TIME) -> DataFrame:
-        """The requests of an interval, with the declared log columns."""
-        return conform(self.rows).where(interval.holds())
+    def read(self, interval: Interval = ALL_TIME, *more: Interval) -> DataFrame:
+        """The requests of the intervals, with the declared log columns."""
+        return conform(self.rows).where(any_of([each.holds() for each in (interval, *more)]))

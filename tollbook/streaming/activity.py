@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import instant, shift
+from tollbook.functions.clock import instant
 from tollbook.functions.logic import any_of
-from tollbook.interval import hour_ranges
+from tollbook.interval import Interval, hour_ranges
 from tollbook.operators.sessions import LONGEST_PAUSE, session_pieces, silences, spell_pieces, stitch
 from tollbook.operators.visitors import SESSION_GAP
 from tollbook.schema import LOG_COLUMNS, only
@@ -35,15 +35,13 @@ class SpellTable(IncrementalTable):
     def partitions_touched_by(self, rows: DataFrame) -> list[str]:
         """The pieces' own partitions, and those of the stored spells that come within the gap of their hours."""
         # A piece begins up to one gap before the hour in which it ends, and reaches back one more.
-        reaches = [
-            (shift(instant(hours.start), -2 * self.gap), shift(instant(hours.end), self.gap))
-            for hours in hour_ranges(rows, "last_at")
-        ]
+        reaches = [Interval(hours.start - 2 * self.gap, hours.end + self.gap) for hours in hour_ranges(rows, "last_at")]
         if not reaches:
             return []
-        is_near = any_of([(F.col("last_at") >= start) & (F.col("first_at") <= end) for start, end in reaches])
-        earliest, _ = reaches[0]
-        return self.partitions_of(self.read(since=earliest).where(is_near).unionByName(rows))
+        first_at, last_at = F.col("first_at"), F.col("last_at")
+        is_near = any_of([(last_at >= instant(reach.start)) & (first_at <= instant(reach.end)) for reach in reaches])
+        near = self.read(Interval(start=reaches[0].start)).where(is_near)
+        return self.partitions_of(near.unionByName(rows))
 
 
 class SessionStream(StreamJob):

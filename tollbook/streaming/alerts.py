@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollbook.functions.clock import EPOCH, MICROSECOND
+from tollbook.interval import Interval
 from tollbook.operators.joins import join_null_safe
 from tollbook.operators.reliability import FIRING, alert_changes, error_windows
 from tollbook.operators.rollups import sum_by
@@ -55,10 +57,10 @@ class AlertStream(StreamJob):
         points, found = checkpoint_with(points, earliest=F.min(F.unix_micros("restart_at")))
         if found["earliest"] is None:
             return
-        earliest = F.timestamp_micros(F.lit(found["earliest"]))
+        affected = Interval(start=EPOCH + found["earliest"] * MICROSECOND)
 
         def since_restart(table: IncrementalTable) -> DataFrame:
-            rows = join_null_safe(table.read(since=earliest), points, ["http_route"])
+            rows = join_null_safe(table.read(affected), points, ["http_route"])
             return rows.where(F.col("window_start") >= F.col("restart_at")).drop("restart_at")
 
         stale = since_restart(self.changes).withColumn("copies", F.lit(-1))
@@ -67,7 +69,7 @@ class AlertStream(StreamJob):
             _net(stale.unionByName(fresh)), partitions=F.collect_set(self.changes.partition())
         )
         if partitions := list(differing["partitions"]):
-            stored = self.changes.read(partitions).withColumn("copies", F.lit(1))
+            stored = self.changes.read_partitions(partitions).withColumn("copies", F.lit(1))
             self.changes.rewrite(batch, partitions, _net(stored.unionByName(difference)).drop("copies"))
 
 

@@ -9,11 +9,10 @@ from tollbook.functions.clock import WINDOW, shift, window_start
 from tollbook.functions.requests import is_error, usable_latency
 from tollbook.operators.rollups import (
     Rollups,
-    merge_route_partials,
-    merge_status_counts,
+    merge_route_metrics,
+    merge_status_metrics,
     rollup,
-    route_partials,
-    status_counts,
+    stacked_rollups,
     status_metrics,
     sum_by,
     with_window_end,
@@ -35,11 +34,12 @@ class MetricsStream(StreamJob):
         self.status = IncrementalTable(namespace, "status_metrics", grain)
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
-        with cached(route_partials(rows, by=["status_code"])) as partials:
+        with cached(stacked_rollups(rows, mergeable=True)) as both:
+            route, status = Rollups.unstack(both)
             concurrently(
                 rows.sparkSession,
-                lambda: self.route.merge(batch, partials.drop("status_code"), merge_route_partials),
-                lambda: self.status.merge(batch, status_counts(partials), merge_status_counts),
+                lambda: self.route.merge(batch, route, merge_route_metrics),
+                lambda: self.status.merge(batch, status, merge_status_metrics),
             )
 
     def result(self) -> DataFrame:
@@ -70,7 +70,7 @@ class LineStatusStream(StreamJob):
         with cached(parse_lines(new_lines, ["timestamp", *STATUS_KEYS])) as parsed:
             concurrently(
                 rows.sparkSession,
-                lambda: self.status.merge(batch, status_metrics(parsed.where(is_accepted())), merge_status_counts),
+                lambda: self.status.merge(batch, status_metrics(parsed.where(is_accepted())), merge_status_metrics),
                 lambda: self.quarantine.put(batch, parsed.where(~is_accepted()).select(*LINE_COLUMNS, "verdict")),
             )
             self.seen.append(parsed.select(*sighting))
@@ -96,14 +96,14 @@ class LateStatusStream(StreamJob):
     def store(self, logs: DataFrame, batch: Batch = FIRST_LOAD) -> None:
         """Add requests that came on time. Each further load needs a batch of its own."""
         counts = status_metrics(logs).withColumn("late_count", F.lit(0).cast("bigint"))
-        self.status.merge(batch, counts, merge_status_counts)
+        self.status.merge(batch, counts, merge_status_metrics)
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
         in_time = F.col("arrived_at") <= shift(window_start(), WINDOW + self.grace)
         counts = status_metrics(rows.where(in_time)).withColumn("late_count", F.col("count"))
         concurrently(
             rows.sparkSession,
-            lambda: self.status.merge(batch, counts, merge_status_counts),
+            lambda: self.status.merge(batch, counts, merge_status_metrics),
             lambda: self.too_late.put(batch, rows.where(~in_time)),
         )
 
