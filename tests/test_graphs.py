@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows, records_of, rows_of
 from tests.rows import frame, request
 from tollbook.operators.graph import connected_components
 from tollbook.operators.similarity import similar_set_groups
-from tollbook.operators.topology import flow_rank
+from tollbook.operators.topology import flow_rank, route_arrivals
 from tollbook.operators.visitors import SESSION_GAP
 from tollbook.sources.dataset import access_logs
 
@@ -72,6 +72,13 @@ def test_flow_rank_of_awkward_rows(spark, awkward_data):
     assert_same_rows(flow_rank(logs), flow_rank_by_solving(records_of(logs)))
 
 
+def test_hot_addresses_make_the_same_moves_when_they_are_split_by_minute(spark, awkward_data):
+    logs = access_logs(spark, awkward_data)
+    split, whole = route_arrivals(logs, most_sorted=20), route_arrivals(logs)
+    assert_same_rows(split.dropna(), whole.dropna())
+    assert_same_rows(split.select("target").distinct(), whole.select("target").distinct())
+
+
 def test_flow_rank_with_a_closed_cycle_a_dead_end_and_a_lone_route(spark):
     walks = {"1": "abab", "2": "ca", "3": "cd", "4": "e"}
     rows = [

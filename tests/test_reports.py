@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.rows import at, frame, request
 from tollbook.functions.clock import MINUTE, WINDOW, shift
-from tollbook.operators import changes, history, latency, quality, reliability, traffic, visitors
+from tollbook.functions.requests import has_usable_latency
+from tollbook.operators import history, latency, quality, reliability, traffic, visitors
 from tollbook.operators.quantiles import exact_percentiles
-from tollbook.operators.rollups import Rollups, route_metrics, stamp, status_metrics
+from tollbook.operators.rollups import Rollups, route_metrics, status_metrics
+from tollbook.sources.dataset import access_logs
 
 
 def test_reconciliation_finds_each_planted_fault(spark):
@@ -65,6 +67,13 @@ def test_percentiles_are_narrowed_until_few_enough_values_are_left_to_sort(spark
     assert_same_rows(found, expected, tolerance=0)
 
 
+def test_searching_large_groups_gives_the_same_percentiles_as_sorting_them(spark, awkward_data):
+    latencies = access_logs(spark, awkward_data).where(has_usable_latency())
+    arguments = ["http_route", "method"], "response_time_ms", {"median": 50, "tail": 99}
+    searched = exact_percentiles(latencies, *arguments, most_sorted=30)
+    assert_same_rows(searched, exact_percentiles(latencies, *arguments), tolerance=0)
+
+
 def test_concurrency_counts_requests_from_earlier_hours_but_not_those_that_just_ended(spark):
     rows = [
         request("00:30", response_time_ms=7_200_000.0),
@@ -95,15 +104,6 @@ def test_recovery_looks_exactly_a_minute_ahead_also_across_blocks(spark):
     assert_same_rows(visitors.error_recovery(frame(spark, rows)), [(at("00:00"), "a", 4, 3, 2, 60.0)])
 
 
-def test_anomalies_include_silent_and_new_routes_and_allow_for_holes_in_the_history(spark):
-    half_an_hour = [at("00:00") + n * WINDOW for n in range(6)] * 10
-    past = frame(spark, (request(time, route) for time in half_an_hour for route in ("steady", None)))
-    today = [request("2024-01-02 00:10", "steady")] * 150 + [request("2024-01-02 00:10", "new")] * 30
-    found = changes.traffic_anomalies(frame(spark, today), stamp(route_metrics(past), at("01:00")))
-    expected = [(None, 0, 120.0, "drop"), ("new", 30, 0.0, "surge")]
-    assert_same_rows(found.drop("hour_start", "score"), expected)
-
-
 def test_gaps_are_found_in_each_table_on_its_own(spark):
     all_windows, two_windows = ["00:00", "00:05", "00:10", "00:15"], ["00:00", "00:15"]
     stored = Rollups(

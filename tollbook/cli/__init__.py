@@ -11,6 +11,13 @@ from tollbook.cli.arguments import command_parser
 
 log = logging.getLogger(__name__)
 
+SESSION_SETTINGS = {
+    # Lets a long-running stream give back the space of its intermediate results.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Spark's default type for times has no Parquet statistics, so a filter on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, print its report as a line of JSON, and return its exit code.
@@ -35,8 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _new_session(args: argparse.Namespace) -> SparkSession:
-    builder = SparkSession.builder.appName(f"tollbook {args.command}")
-    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    builder = SparkSession.builder.appName(f"tollbook {args.command}").config(map=SESSION_SETTINGS)
     # Spark's default catalog forgets its tables when the process ends.
     if getattr(args, "table_format", None) == "parquet":
         builder = builder.enableHiveSupport()

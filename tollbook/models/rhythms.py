@@ -1,5 +1,8 @@
 """Clustering routes by the hours of the day in which they are used."""
 
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -7,10 +10,20 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.clock import hour_of_day
 from tollbook.functions.logic import array_literal
-from tollbook.workspace import checkpoint
+from tollbook.workspace import checkpoint_with
 
 _HOURS = range(24)
-_MOST_STARTS = 20
+_MOST_STARTS = 8
+# Clusters that explain this share of the profiles' variance end the search for a better start.
+_CLEAR_CLUSTERS = 0.3
+
+
+class _Clustering(NamedTuple):
+    """Routes with their `cluster`, the mean profile of each cluster that has any, and the variance they explain."""
+
+    routes: DataFrame
+    centres: list[list[float]]
+    explained: float
 
 
 def cluster_routes(logs: DataFrame, clusters: int = 4, min_requests: int = 50) -> DataFrame:
@@ -19,12 +32,33 @@ def cluster_routes(logs: DataFrame, clusters: int = 4, min_requests: int = 50) -
     A route's profile is its 24 shares of requests by UTC hour, so its volume plays no part. No cluster is
     empty; with fewer distinct profiles than `clusters`, each gets its own.
     """
-    hour, counts = F.col("hour_of_day"), F.col("counts")
-    profiles = checkpoint(
+    variance = sum(F.var_pop(F.col("profile")[hour]) for hour in _HOURS)
+    profiles, found = checkpoint_with(_profiles(logs, min_requests), variance=F.coalesce(variance, F.lit(0.0)))
+    wanted = profiles.select("profile").distinct().limit(clusters).count()
+
+    # From an unlucky start, k-means leaves a cluster empty or spends its clusters on outliers.
+    complete: list[_Clustering] = []
+    for seed in range(_MOST_STARTS):
+        clustering = _k_means(profiles, wanted, seed)
+        if len(clustering.centres) == wanted:
+            complete.append(clustering)
+            if wanted < 2 or clustering.explained >= _CLEAR_CLUSTERS * found["variance"]:
+                break
+    if not complete:
+        raise RuntimeError(f"k-means left a cluster empty in each of {_MOST_STARTS} starts")
+    best = max(complete, key=lambda clustering: clustering.explained)
+    distance = _distance_from(best.centres).alias("distance")
+    return best.routes.select("http_route", "requests", "peak_hour", "cluster", distance)
+
+
+def _profiles(logs: DataFrame, min_requests: int) -> DataFrame:
+    by_hour = F.array(*(F.count_if(F.col("hour_of_day") == hour) for hour in _HOURS))
+    counts = F.col("counts")
+    return (
         logs.where(F.col("http_route").isNotNull())
         .select("http_route", hour_of_day())
         .groupBy("http_route")
-        .agg(F.count("*").alias("requests"), F.array(*(F.count_if(hour == each) for each in _HOURS)).alias("counts"))
+        .agg(F.count("*").alias("requests"), by_hour.alias("counts"))
         .where(F.col("requests") >= min_requests)
         .select(
             "http_route",
@@ -33,23 +67,19 @@ def cluster_routes(logs: DataFrame, clusters: int = 4, min_requests: int = 50) -
             F.transform(counts, lambda count: count / F.col("requests")).alias("profile"),
         )
     )
-    wanted = profiles.select("profile").distinct().limit(clusters).count()
-    # k-means can leave a cluster empty, in which case another start is tried.
-    for seed in range(_MOST_STARTS):
-        assigned = _assign(profiles, wanted, seed)
-        mean_profile = F.array(*(F.avg(F.col("profile")[each]) for each in _HOURS))
-        centres = dict(assigned.groupBy("cluster").agg(mean_profile).collect())
-        if len(centres) == wanted:
-            distance = _distance_from([centres[cluster] for cluster in range(wanted)])
-            return assigned.select("http_route", "requests", "peak_hour", "cluster", distance.alias("distance"))
-    raise RuntimeError(f"k-means left a cluster empty in each of {_MOST_STARTS} starts")
-
-
-def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
-    if clusters < 2:
-        return profiles.withColumn("cluster", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    return KMeans(k=clusters, seed=seed, tol=0.0, maxIter=100, predictionCol="cluster").fit(points).transform(points)
+
+
+def _k_means(profiles: DataFrame, clusters: int, seed: int) -> _Clustering:
+    routes = profiles.withColumn("cluster", F.lit(0))
+    if clusters > 1:
+        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+        model = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=100, predictionCol="cluster").fit(points)
+        routes = model.transform(points)
+    mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
+    filled = sorted(routes.groupBy("cluster").agg(F.count("*").alias("routes"), mean_profile.alias("centre")).collect())
+    centres, sizes = [cluster.centre for cluster in filled], [cluster.routes for cluster in filled]
+    explained = np.cov(centres, rowvar=False, fweights=sizes, bias=True).trace() if len(filled) > 1 else 0.0
+    return _Clustering(routes, centres, explained)
 
 
 def _distance_from(centres: list[list[float]]) -> Column:

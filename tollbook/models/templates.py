@@ -18,6 +18,7 @@ LANDMARK_FACTOR = 3
 
 _EXTENSION = r"(?<=.)\.[A-Za-z][A-Za-z0-9]{1,4}\z"
 _WORD = r"\A(?:[\p{L}\p{M}]++|[vV][0-9]{1,2})\z"
+# What cannot vary: empty segments, dots and placeholders.
 _FIXED = r"\A(?:\.*+|\{[a-z]++\})\z"
 _PERCENT_ESCAPE = "%[0-9A-Fa-f]{2}"
 
@@ -46,25 +47,32 @@ def mine_templates(logs: DataFrame, min_values: Mapping[str, int] = MIN_VALUES)
             )
             .withColumn("id", F.monotonically_increasing_id())
         )
-        folds, found = checkpoint_with(_variable_segments(templates, min_values), templates=F.count("*"))
+        segments = checkpoint(_segments(templates))
+        folds, found = checkpoint_with(_folds(segments, min_values), templates=F.count("*"))
         if not found["templates"]:
             return templates.drop("id")
         folded = F.transform(F.split("template", "/"), lambda text, at: F.coalesce(F.col("folds")[at], text))
         paths = templates.join(folds, "id", "left").withColumn("template", F.array_join(folded, "/"))
 
 
-def _variable_segments(templates: DataFrame, min_values: Mapping[str, int]) -> DataFrame:
-    """For each template that has variables left, `folds`: their placeholders by position."""
+def _segments(templates: DataFrame) -> DataFrame:
+    """The segments that could vary, each with its kind, its place and the placeholder it would get."""
     text, position, texts = F.col("text"), F.col("position"), F.col("texts")
     placeholder = F.concat(F.lit("{"), "kind", F.lit("}"), F.regexp_extract(text, _EXTENSION, 0))
-    segments = (
+    return (
         templates.withColumn("texts", F.split("template", "/"))
         .select("*", F.posexplode(texts).alias("position", "text"))
-        .withColumn("kind", _kind(text))
-        .where(F.col("kind").isNotNull())
+        .withColumn("stem", F.regexp_replace(F.regexp_replace(text, _EXTENSION, ""), _PERCENT_ESCAPE, "x"))
+        .where(~F.col("stem").rlike(_FIXED))
+        .withColumn("kind", _kind(text, F.col("stem")))
         .withColumn("placeholder", placeholder)
         .withColumn("place", F.xxhash64("http_route", F.size(texts), F.slice(texts, 1, position), "placeholder"))
+        .select("id", "requests", "position", "text", "kind", "placeholder", "place")
     )
+
+
+def _folds(segments: DataFrame, min_values: Mapping[str, int]) -> DataFrame:
+    """For each template that has variables left, `folds`: their placeholders by position."""
     needed = F.create_map(*(F.lit(part) for entry in min_values.items() for part in entry))[F.col("kind")]
     values = segments.groupBy("place", "kind", "text").agg(F.sum("requests").alias("requests"))
     crowded = (
@@ -77,13 +85,10 @@ def _variable_segments(templates: DataFrame, min_values: Mapping[str, int]) -> D
     return (
         segments.join(variables, ["place", "text"], "left_semi")
         .groupBy("id")
-        .agg(F.map_from_entries(F.collect_list(F.struct(position, "placeholder"))).alias("folds"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("position", "placeholder"))).alias("folds"))
     )
 
 
-def _kind(text: Column) -> Column:
-    """Null for what cannot vary: empty segments, dots and placeholders."""
-    stem = F.regexp_replace(F.regexp_replace(text, _EXTENSION, ""), _PERCENT_ESCAPE, "x")
+def _kind(text: Column, stem: Column) -> Column:
     word = F.when(text.rlike(_EXTENSION), "file").otherwise("name")
-    kind = F.when(stem.rlike(_WORD), word).when(stem.rlike("[0-9]"), "token").otherwise("slug")
-    return F.when(~stem.rlike(_FIXED), kind)
+    return F.when(stem.rlike(_WORD), word).when(stem.rlike("[0-9]"), "token").otherwise("slug")

@@ -1,9 +1,10 @@
 """Finding visitors who behave unlike the rest, without any labels."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions.clock import MINUTE, hour_of_day, period_number
+from tollbook.functions.logic import sum_if
 from tollbook.functions.text import endpoint
 from tollbook.operators.rollups import sum_by
 from tollbook.operators.visitors import with_address
@@ -22,52 +23,63 @@ _LEAST_SPREAD = 0.05
 def unusual_visitors(logs: DataFrame) -> DataFrame:
     """Per address: how unusual each facet of its behaviour is, an overall `score`, and the main `reason`.
 
-    A facet is measured by the Kullback-Leibler divergence of the visitor's mix from the mean mix, to which
-    every visitor contributes equally, so that a heavy abuser cannot define what is normal. Few requests
-    always diverge, so the divergence is given in standard deviations above that of visitors of a like
-    volume. The score is the length of those excesses as a vector, and 0 for a visitor without any.
+    A facet is measured by how far the visitor's mix diverges from the population's. Few requests always
+    diverge, so this is given in standard deviations above the divergence of visitors of a like volume. The
+    score is the length of those excesses as a vector, and 0 for a visitor without any.
     """
-    own_requests = F.sum("count").over(Window.partitionBy("remote_addr", "facet"))
-    mixes = checkpoint(_facet_counts(logs).withColumn("requests", own_requests))
-    share = F.col("count") / F.col("requests")
-    normal = (
-        mixes.groupBy("facet", "slot")
-        .agg(F.sum(share).alias("mass"))
-        .withColumn("normal", F.col("mass") / F.sum("mass").over(Window.partitionBy("facet")))
+    band = F.least(F.floor(F.log2("requests")), F.lit(_LAST_BAND))
+    visitors = checkpoint(_divergences(logs).withColumn("band", band))
+    bands = visitors.groupBy("band").agg(
+        *(F.avg(facet).alias(f"usual_{facet}") for facet in FACETS),
+        *(F.greatest(F.stddev_pop(facet), F.lit(_LEAST_SPREAD)).alias(f"spread_{facet}") for facet in FACETS),
     )
-    divergences = checkpoint(
-        mixes.join(F.broadcast(normal), ["facet", "slot"])
-        .groupBy("remote_addr", "requests", "facet")
-        .agg(F.sum(share * F.log(share / F.col("normal"))).alias("divergence"))
-        .withColumn("band", F.least(F.floor(F.log2("requests")), F.lit(_LAST_BAND)))
+    excesses = {
+        facet: F.greatest((F.col(facet) - F.col(f"usual_{facet}")) / F.col(f"spread_{facet}"), F.lit(0.0))
+        for facet in FACETS
+    }
+    strongest = F.greatest(*(F.struct(F.col(facet).alias("excess"), F.lit(facet).alias("name")) for facet in FACETS))
+    return (
+        visitors.join(F.broadcast(bands), "band")
+        .withColumns(excesses)
+        .select("remote_addr", "requests", *FACETS)
+        .withColumn("score", F.sqrt(sum(F.col(facet) ** 2 for facet in FACETS)))
+        .withColumn("reason", F.when(F.col("score") > 0, strongest["name"]))
     )
-    peers = divergences.groupBy("facet", "band").agg(
-        F.avg("divergence").alias("usual"), F.stddev_pop("divergence").alias("spread")
+
+
+def _divergences(logs: DataFrame) -> DataFrame:
+    """Per address: its requests, and for each facet the Kullback-Leibler divergence from the normal mix.
+
+    A visitor adds only the logarithm of its requests to that mix, so a heavy abuser cannot define what is normal.
+    """
+    counts = checkpoint(_facet_counts(logs))
+    normal_mix = (
+        counts.groupBy("facet", "slot")
+        .agg(F.sum(F.log1p("count")).alias("mass"))
+        .withColumn("normal_share", F.col("mass") / F.sum("mass").over(Window.partitionBy("facet")))
     )
-    excess = (F.col("divergence") - F.col("usual")) / F.greatest("spread", F.lit(_LEAST_SPREAD))
-    excess = F.greatest(excess, F.lit(0.0))
+    requests = sum_if("count", F.col("facet") == 0)
+    divergences = [
+        (sum_if("surprise", F.col("facet") == number) / requests - F.log(requests)).alias(facet)
+        for number, facet in enumerate(FACETS)
+    ]
     return (
-        divergences.join(F.broadcast(peers), ["facet", "band"])
-        .groupBy("remote_addr", "requests")
-        .agg(
-            *(F.max(F.when(F.col("facet") == index, excess)).alias(name) for index, name in enumerate(FACETS)),
-            F.sqrt(F.sum(excess * excess)).alias("score"),
-            F.get(F.lit(list(FACETS)), F.max_by("facet", F.nullif(excess, F.lit(0.0)))).alias("reason"),
-        )
+        counts.join(F.broadcast(normal_mix), ["facet", "slot"])
+        .withColumn("surprise", F.col("count") * F.log(F.col("count") / F.col("normal_share")))
+        .groupBy("remote_addr")
+        .agg(requests.alias("requests"), *divergences)
     )
 
 
 def _facet_counts(logs: DataFrame) -> DataFrame:
     """Requests per address, facet (by its position in `FACETS`) and slot."""
     requests = with_address(logs)
-    values = {"routes": "http_route", "paths": endpoint(), "statuses": "status_code", "hours": hour_of_day()}
-    cells = []
-    for name, value in values.items():
-        cells += [F.lit(FACETS.index(name)), F.pmod(F.xxhash64(value), F.lit(_SLOTS))]
-    by_value = requests.select("remote_addr", F.stack(F.lit(len(values)), *cells), F.lit(1))
+    values = ("http_route", endpoint(), "status_code", hour_of_day())
+    slots = F.array(*(F.pmod(F.xxhash64(value), F.lit(_SLOTS)) for value in values))
+    by_value = requests.select("remote_addr", F.posexplode(slots).alias("facet", "slot"), F.lit(1).alias("count"))
     by_pace = (
         requests.groupBy("remote_addr", period_number("timestamp", MINUTE))
         .count()
-        .select("remote_addr", F.lit(FACETS.index("pace")), F.floor(F.log2("count")), "count")
+        .withColumns({"facet": F.lit(FACETS.index("pace")), "slot": F.floor(F.log2("count"))})
     )
-    return sum_by(by_value.union(by_pace).toDF("remote_addr", "facet", "slot", "count"), ["remote_addr", "facet", "slot"])
+    return sum_by(by_value.unionByName(by_pace.select(*by_value.columns)), ["remote_addr", "facet", "slot"])

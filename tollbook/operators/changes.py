@@ -1,14 +1,12 @@
-"""How the log departs from the stored history: in its routes and hosts, its volume and its status codes."""
+"""How the log departs from the stored history: in its routes and hosts, and in its status codes."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import HOUR, WINDOW, hour_of_day, hour_start, utc_day, window_start
+from tollbook.functions.clock import utc_day, window_start
 from tollbook.operators.history import latest_attempts
-from tollbook.operators.joins import broadcast_if_small, join_null_safe, side_by_side
-from tollbook.operators.rollups import sum_by
+from tollbook.operators.joins import join_null_safe, side_by_side
 from tollbook.schema import ROUTE_KEYS
-from tollbook.workspace import checkpoint
 
 
 def inventory_changes(logs: DataFrame, route_history: DataFrame) -> DataFrame:
@@ -34,29 +32,6 @@ def inventory_changes(logs: DataFrame, route_history: DataFrame) -> DataFrame:
     )
 
 
-def traffic_anomalies(logs: DataFrame, route_history: DataFrame, factor: int = 2, min_score: float = 4.0) -> DataFrame:
-    """The hours in which a route had a `surge` or a `drop`, against the same hour of the day in its history.
-
-    The requests must be off by `factor`, which keeps small shifts of busy routes out, and by `min_score`
-    standard deviations of counting noise, which keeps chance on quiet routes out. In every hour in which the
-    gateway served anything, a route without requests takes part with 0.
-    """
-    hourly = checkpoint(logs.groupBy(hour_start(), "http_route").agg(F.count("*").alias("requests")))
-    served_hours = broadcast_if_small(hourly.select("hour_start", hour_of_day("hour_start")).distinct())
-    expected = _usual_requests(route_history).join(served_hours, "hour_of_day").drop("hour_of_day")
-    requests, usual, score = F.col("requests"), F.col("usual_requests"), F.col("score")
-    is_surge = (score >= min_score) & (requests >= usual * factor)
-    is_drop = (score <= -min_score) & (requests * factor <= usual)
-    return (
-        sum_by(side_by_side(hourly, expected), ["hour_start", "http_route"])
-        .fillna(0, ["requests", "usual_requests"])
-        # Anscombe's transform, after which Poisson counts of any size have a standard deviation near 1.
-        .withColumn("score", 2 * (F.sqrt(requests + 3 / 8) - F.sqrt(usual + 3 / 8)))
-        .withColumn("kind", F.when(is_surge, "surge").when(is_drop, "drop"))
-        .where(F.col("kind").isNotNull())
-    )
-
-
 def status_mix_drift(logs: DataFrame, status_history: DataFrame) -> DataFrame:
     """Per day and route, the total variation distance between its status codes and those of its history.
 
@@ -84,17 +59,3 @@ def status_mix_drift(logs: DataFrame, status_history: DataFrame) -> DataFrame:
             F.count_if(F.col("history_count") == 0).alias("new_codes"),
         )
     )
-
-
-def _usual_requests(route_history: DataFrame) -> DataFrame:
-    """Each route's mean requests per hour of the day. Windows that no run stored are unknown, not empty."""
-    stored = latest_attempts(route_history).select("*", hour_of_day("window_start"))
-    known = stored.groupBy("hour_of_day").agg(F.count_distinct("window_start").alias("known_windows"))
-    usual = F.col("requests") * (HOUR // WINDOW) / F.col("known_windows")
-    return (
-        stored.groupBy("hour_of_day", "http_route")
-        .agg(F.sum("request_count").alias("requests"))
-        # One row per hour of the day, so 24 at most.
-        .join(F.broadcast(known), "hour_of_day")
-        .select("hour_of_day", "http_route", usual.alias("usual_requests"))
-    )

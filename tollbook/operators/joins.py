@@ -33,6 +33,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def split_hot_keys(rows: DataFrame, keys: Sequence[str], most_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that have at most `most_rows`, and those of the hot keys, or None if no key is hot.
+
+    It costs one count of the keys, and lets all but the few hot ones take a plain and cheap plan.
+    """
+    hot_keys = rows.groupBy(*keys).count().where(F.col("count") > most_rows).select(*keys)
+    hot_keys, found = checkpoint_with(hot_keys, size=_size_in_bytes(hot_keys))
+    if not found["size"]:
+        return rows, None
+    hot_keys = _with_join_hint(hot_keys, found["size"])
+    return join_null_safe(rows, hot_keys, keys, "left_anti"), join_null_safe(rows, hot_keys, keys, "left_semi")
+
+
 def side_by_side(*frames: DataFrame) -> DataFrame:
     """Stack frames with different measures. Grouping the stack does the work of a null-safe outer join."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -1,8 +1,9 @@
-"""Exact percentiles of groups that are too large for one task.
+"""Exact percentiles of groups of any size.
 
-No group is ever sorted whole. A search keeps, for each percentile of each group, a range of values from `low`
-to `high` that is known to hold it, and its `rank` among the range's `size` values. Every scan of the input
-counts the values in the parts of each range and keeps the part with that rank, until one value is left.
+Groups are counted first, and those that are small enough for one task are simply sorted. The values of the
+others are never shuffled. A search keeps, for each of their percentiles, a range from `low` to `high` that is
+known to hold it, and its `rank` among the range's `size` values. Every scan of the input counts the values in
+the parts of each range and keeps the part with that rank, until one value is left.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollbook.operators.joins import broadcast_if_small, join_null_safe
+from tollbook.operators.joins import broadcast_if_small, join_null_safe, split_hot_keys
 
 # The first parts are logarithmic bins. Each is 6% wide, and all doubles fill fewer than 24,000.
 _BINS_PER_E_FOLD = 16
@@ -19,40 +20,60 @@ _PARTS_PER_RANGE = 1024
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, int], most_sorted: int = 1_000_000
+    rows: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, int], most_sorted: int = 200_000
 ) -> DataFrame:
     """Per group, `samples` and one column per named percentile of the finite, non-negative `value`.
 
-    A percentile is the least value with at least that share of the group at or below it. This takes two scans
-    of `rows`, which must return the same both times, and more only while a range exceeds `most_sorted` values.
+    A percentile is the least value with at least that share of the group at or below it. No task gets more than
+    `most_sorted` values of a group. `rows` is scanned several times and must return the same each time.
     """
     if not all(0 < percentile <= 100 for percentile in percentiles.values()):
         raise ValueError("percentiles lie between 1 and 100")
+    small_groups, large_groups = split_hot_keys(rows.select(*keys, F.col(value).alias("value")), keys, most_sorted)
+    found = _by_sorting(small_groups, keys, percentiles)
+    if large_groups is None:
+        return found
+    return found.unionByName(_by_searching(large_groups, keys, percentiles, most_sorted))
+
+
+def _rank_of(percentile: Column | int) -> Column:
+    """That share of the `samples`, rounded up in whole numbers so that no rounding error can move it."""
+    return F.call_function("div", F.col("samples") * percentile + 99, F.lit(100))
+
+
+def _by_sorting(values: DataFrame, keys: Sequence[str], percentiles: Mapping[str, int]) -> DataFrame:
+    picks = {name: F.element_at("sorted", _rank_of(share).cast("int")) for name, share in percentiles.items()}
+    return (
+        values.groupBy(*keys)
+        .agg(F.count("*").alias("samples"), F.sort_array(F.collect_list("value")).alias("sorted"))
+        .withColumns(picks)
+        .drop("sorted")
+    )
+
+
+def _by_searching(
+    values: DataFrame, keys: Sequence[str], percentiles: Mapping[str, int], most_sorted: int
+) -> DataFrame:
     # The logarithm of 0 is null, which sorts first, as 0 should.
-    values = rows.select(*keys, F.col(value).alias("value"), F.floor(F.log(value) * _BINS_PER_E_FOLD).alias("bin"))
+    values = values.withColumn("bin", F.floor(F.log("value") * _BINS_PER_E_FOLD))
     low, high = F.col("low"), F.col("high")
-
     ranges = broadcast_if_small(_first_ranges(values, keys, sorted(set(percentiles.values()))))
     while not ranges.where((low < high) & (F.col("size") > most_sorted)).isEmpty():
         equal_part = F.floor(F.try_divide(F.col("value") - low, high - low) * _PARTS_PER_RANGE)
         ranges = broadcast_if_small(_narrow(ranges, values, keys, equal_part))
-    return (
-        _narrow(ranges, values, keys, F.col("value"))
-        .groupBy(*keys, "samples")
-        .agg(*(F.min(F.when(F.col("percentile") == wanted, low)).alias(name) for name, wanted in percentiles.items()))
-    )
+    picks = [F.min(F.when(F.col("percentile") == share, low)).alias(name) for name, share in percentiles.items()]
+    return _narrow(ranges, values, keys, F.col("value")).groupBy(*keys, "samples").agg(*picks)
 
 
 def _first_ranges(values: DataFrame, keys: Sequence[str], percentiles: list[int]) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy("bin")
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rank_rounded_up = F.call_function("div", F.col("samples") * F.col("percentile") + 99, F.lit(100))
     return _parts_with_the_rank(
         values.groupBy(*keys, "bin")
         .agg(*_part_measures())
         .withColumns({"up_to": F.sum("size").over(in_order), "samples": F.sum("size").over(whole_group)})
         .withColumn("percentile", F.explode(F.lit(percentiles)))
-        .withColumn("rank", rank_rounded_up)
+        .withColumn("rank", _rank_of(F.col("percentile")))
     )
 
 

@@ -1,16 +1,18 @@
 """How routes depend on each other, as far as shared failures and visitors' moves reveal it."""
 
+from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tollbook.functions.clock import MINUTE, micros, micros_between, period_number
 from tollbook.operators.graph import pagerank
-from tollbook.operators.joins import side_by_side
+from tollbook.operators.joins import side_by_side, split_hot_keys
 from tollbook.operators.reliability import error_windows, is_failing
 from tollbook.operators.rollups import sum_by
 from tollbook.operators.similarity import similar_set_groups
-from tollbook.operators.visitors import route_arrivals
+from tollbook.operators.visitors import SESSION_GAP, with_address
 from tollbook.workspace import checkpoint
 
 
@@ -40,3 +42,46 @@ def flow_rank(logs: DataFrame) -> DataFrame:
     )
     routes = sum_by(ends, ["node"]).fillna(0)
     return routes.join(pagerank(routes, moves), "node").withColumnRenamed("node", "http_route")
+
+
+def route_arrivals(logs: DataFrame, gap: timedelta = SESSION_GAP, most_sorted: int = 50_000) -> DataFrame:
+    """How often (`count`) an address came to the route `target` straight from another route, `source`.
+
+    Other requests appear with a null source, so every visited route is a target. An address with more than
+    `most_sorted` requests, such as a proxy, is never sorted in one task.
+    """
+    visits = with_address(logs).where(F.col("http_route").isNotNull()).select("remote_addr", "timestamp", "http_route")
+    ordinary, hot = split_hot_keys(visits, ["remote_addr"], most_sorted)
+    steps = ordinary.withColumn("before", _visit_before("remote_addr"))
+    if hot is not None:
+        steps = steps.unionByName(_steps_by_minute(hot))
+    source = F.col("before.http_route")
+    is_move = (source != F.col("http_route")) & (micros_between("before.timestamp", "timestamp") <= micros(gap))
+    return steps.groupBy(F.when(is_move, source).alias("source"), F.col("http_route").alias("target")).count()
+
+
+def _steps_by_minute(visits: DataFrame) -> DataFrame:
+    """The distinct visits with the one `before`. Only each minute's first and last are compared across minutes."""
+    within_minutes = (
+        visits.distinct()
+        .withColumn("minute", period_number("timestamp", MINUTE))
+        .withColumns(
+            {
+                "before": _visit_before("minute", "remote_addr"),
+                "closes_minute": F.lead("timestamp").over(_in_order("minute", "remote_addr")).isNull(),
+            }
+        )
+        .withColumn("opens_minute", F.col("before").isNull())
+    )
+    opens_minute = F.col("opens_minute")
+    edges = within_minutes.where(opens_minute | F.col("closes_minute"))
+    openers = edges.withColumn("before", _visit_before("remote_addr")).where(opens_minute)
+    return within_minutes.where(~opens_minute).unionByName(openers).select(*visits.columns, "before")
+
+
+def _visit_before(*keys: str) -> Column:
+    return F.lag(F.struct("timestamp", "http_route")).over(_in_order(*keys))
+
+
+def _in_order(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("timestamp", "http_route")

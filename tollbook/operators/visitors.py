@@ -1,4 +1,4 @@
-"""What single addresses do: volume, request rates, retries, abuse and moves between routes.
+"""What single addresses do: volume, request rates, retries and abuse.
 
 One address can be a proxy with a large part of all traffic. Wherever order matters, its requests are
 therefore handled in short blocks of time, and only the little that crosses a block's edge is passed on.
@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import MINUTE, SECOND, hour_start, micros, micros_between, period_number, window_start
+from tollbook.functions.clock import MINUTE, SECOND, hour_start, micros, window_start
 from tollbook.functions.logic import share_margin, sum_if
 from tollbook.functions.requests import billable_bytes, is_denied, is_error, is_not_found, is_success
 from tollbook.operators.blocks import block_window, in_blocks
@@ -133,35 +133,3 @@ def abuse_windows(logs: DataFrame, min_refused: int = 10, min_share: Fraction =
         .where((refused >= min_refused) & (share_margin(refused, F.col("requests"), min_share) >= 0))
         .withColumn("kind", F.when(F.col("denied") > F.col("not_found"), "guessing").otherwise("probing"))
     )
-
-
-def route_arrivals(logs: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """How often (`count`) an address came to the route `target` straight from another route, `source`.
-
-    The source is null if its request before was to the same route, more than `gap` earlier, or missing.
-    """
-    step = F.struct("timestamp", "http_route")
-    in_minute = Window.partitionBy("minute", "remote_addr").orderBy("timestamp", "http_route")
-    steps = (
-        logs.select("remote_addr", "timestamp", "http_route")
-        .where(F.col("remote_addr").isNotNull() & F.col("http_route").isNotNull())
-        .distinct()
-        .withColumn("minute", period_number("timestamp", MINUTE))
-        .withColumns({"before": F.lag(step).over(in_minute), "after": F.lead("timestamp").over(in_minute)})
-    )
-    opens_minute, closes_minute = F.col("before").isNull(), F.col("after").isNull()
-    across_minutes = (
-        steps.where(opens_minute | closes_minute)
-        .withColumn("edge_before", F.lag(step).over(in_minute.partitionBy("remote_addr")))
-        .where(opens_minute)
-        .select("timestamp", "http_route", F.col("edge_before").alias("before"))
-    )
-    source = F.col("before.http_route")
-    is_move = (source != F.col("http_route")) & (micros_between("before.timestamp", "timestamp") <= micros(gap))
-    return (
-        steps.where(~opens_minute)
-        .select(*across_minutes.columns)
-        .unionByName(across_minutes)
-        .groupBy(F.when(is_move, source).alias("source"), F.col("http_route").alias("target"))
-        .count()
-    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.operators import changes
-from tollbook.plans.common import DAY_SQL, HOUR_SQL, WINDOW_SQL, latest_attempts_sql
+from tollbook.plans.common import DAY_SQL, WINDOW_SQL, latest_attempts_sql
 from tollbook.sources.dataset import access_logs, read_table
 
 
@@ -25,31 +25,6 @@ ROUTE_INVENTORY_CHANGES_SQL = f"""
     FROM pairs QUALIFY count(*) OVER (PARTITION BY http_route, hostname) = 1"""
 
 
-def route_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a route had at least twice or at most half of its usual requests, beyond chance."""
-    return changes.traffic_anomalies(access_logs(spark, data_dir), read_table(spark, data_dir, "route_history"))
-
-
-ROUTE_TRAFFIC_ANOMALIES_SQL = f"""
-    WITH hourly AS (
-        SELECT {HOUR_SQL} AS hour_start, http_route, count(*) AS n FROM access_logs GROUP BY ALL
-    ), stored AS (
-        SELECT *, count(DISTINCT window_start) OVER (PARTITION BY hour(window_start)) AS known
-        FROM {latest_attempts_sql("route_history")}
-    ), expected AS (
-        SELECT hour_start, http_route, 12 * sum(request_count) / any_value(known) AS mean
-        FROM stored JOIN (SELECT DISTINCT hour_start FROM hourly) ON hour(hour_start) = hour(window_start)
-        GROUP BY ALL
-    )
-    SELECT coalesce(h.hour_start, e.hour_start) AS hour_start, coalesce(h.http_route, e.http_route) AS http_route,
-           coalesce(n, 0) AS requests, coalesce(mean, 0) AS usual_requests,
-           2 * (sqrt(requests + 3 / 8) - sqrt(usual_requests + 3 / 8)) AS score,
-           CASE WHEN score >= 4 AND requests >= 2 * usual_requests THEN 'surge'
-                WHEN score <= -4 AND 2 * requests <= usual_requests THEN 'drop' END AS kind
-    FROM hourly h FULL JOIN expected e ON h.hour_start = e.hour_start AND h.http_route IS NOT DISTINCT FROM e.http_route
-    WHERE kind NOT NULL"""
-
-
 def status_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each route's daily mix of status codes has moved from its stored history."""
     stored = read_table(spark, data_dir, "status_history")

@@ -22,8 +22,8 @@ class LogArchive:
     def add(self, logs: DataFrame) -> None:
         """Add requests to the days of their timestamps. Archived files are not touched.
 
-        Nothing is shuffled: each task writes what it read, so a busy day is written by many tasks. Files
-        are sorted by time, which lets a read of one hour skip most of a day.
+        Nothing is shuffled: each task writes what it read, so a busy day is written by many tasks. Files are
+        sorted by time. If the session writes times as `TIMESTAMP_MICROS`, a read of one hour skips most of a day.
         """
         by_day = conform(logs).select("*", utc_day()).sortWithinPartitions("day", "timestamp")
         by_day.write.parquet(self.path, mode="append", partitionBy="day", compression="zstd")
