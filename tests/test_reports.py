@@ -8,6 +8,7 @@ from tollbook.functions.clock import MINUTE, WINDOW, shift
 from tollbook.functions.requests import has_usable_latency
 from tollbook.operators import history, latency, quality, reliability, traffic, visitors
 from tollbook.operators.quantiles import exact_percentiles
+from tollbook.operators.reconciliation import reconcile
 from tollbook.operators.rollups import Rollups, route_metrics, status_metrics
 from tollbook.sources.dataset import access_logs
 
@@ -16,7 +17,7 @@ def test_reconciliation_finds_each_planted_fault(spark):
     logs = frame(spark, [request("00:00"), request("00:01")])
     route = route_metrics(logs).withColumns({"avg_response_time_ms": F.lit(1.001), "total_bytes_sent": F.lit(3)})
     status = status_metrics(logs).withColumns({"count": F.lit(1), "window_end": shift("window_end", MINUTE)})
-    failed = quality.reconcile(logs, Rollups(route, status)).where("NOT ok").select("rule", "expected", "actual")
+    failed = reconcile(logs, Rollups(route, status)).where("NOT ok").select("rule", "expected", "actual")
     expected = [("latency_order", 0, 1), ("bytes_sent", 2, 3), ("status_requests", 2, 1), ("window_width", 0, 1)]
     assert_same_rows(failed, expected)
 

@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows, records_of, rows_of
 from tests.rows import at, frame, request
 from tollbook.functions.clock import EPOCH, MINUTE
 from tollbook.jobs.hourly import roll_up_once
-from tollbook.operators.quality import reconcile, status_code_coverage
+from tollbook.operators.reconciliation import reconcile, status_code_coverage
 from tollbook.operators.rollups import route_metrics, stamp, status_metrics
 
 FIELDS = ("hostname", "status_code", "response_time_ms", "bytes_sent", "bytes_received")

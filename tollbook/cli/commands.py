@@ -16,7 +16,7 @@ from tollbook.jobs.late import replace_late_hours
 from tollbook.jobs.maintenance import compact_history, downsample_routes
 from tollbook.jobs.repair import repair_hours
 from tollbook.jobs.resumable import ResumableRun
-from tollbook.operators.quality import reconcile
+from tollbook.operators.reconciliation import reconcile
 from tollbook.plans.directory import ready_made_queries
 from tollbook.sinks.archive import LogArchive
 from tollbook.sinks.catalog import Namespace

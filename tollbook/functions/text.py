@@ -1,4 +1,4 @@
-"""Normal forms of host names, user agents and paths."""
+"""Normal forms of routes, host names, user agents and paths."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ def _unless_placeholder(text: Column) -> Column:
     return F.when(~text.isin(*PLACEHOLDERS), text)
 
 
+def canonical_route(route: Column | str = "http_route") -> Column:
+    """The route in lower case, without spaces around it; null if nothing is left."""
+    return _unless_placeholder(F.lower(F.trim(route)))
+
+
 def canonical_host(hostname: Column | str = "hostname") -> Column:
     """The host in lower case, without its port and final dot; null if nothing is left."""
     without_port = F.regexp_replace(F.lower(hostname), r":[0-9]+\z", "")

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from tollbook.interval import ALL_TIME, Interval, hour_ranges
 from tollbook.jobs.hourly import RunReport, rebuild_hours
-from tollbook.operators.quality import miscounted_windows
+from tollbook.operators.reconciliation import miscounted_windows
 from tollbook.sinks.catalog import Namespace
 from tollbook.sinks.metric_tables import MetricTables
 from tollbook.sources.logs import LogSource

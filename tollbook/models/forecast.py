@@ -69,9 +69,9 @@ def _typical_day(history: Column, hours: list[int]) -> Column:
     around = [same[slot - 1] | same[slot] | same[(slot + 1) % HOURS_PER_DAY] for slot in range(HOURS_PER_DAY)]
     samples = np.bincount(slots, minlength=HOURS_PER_DAY)
 
-    @F.arrow_udf("array<double>")
-    def smooth(histories: pa.Array) -> pa.Array:
-        counts = histories.flatten().to_numpy().reshape(-1, len(slots)).astype(float)
+    # The helpers are nested so that they travel to the executors, which need not have this package.
+    def mean_day(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each route, its mean count in each hour of the day and the variance around it, with bursts capped."""
         leeway = 3 * np.sqrt(np.median(counts, axis=1) + 1) + 3
         means = np.repeat(np.median(counts, axis=1, keepdims=True), HOURS_PER_DAY, axis=1)
         squares = np.zeros(len(counts))
@@ -83,11 +83,19 @@ def _typical_day(history: Column, hours: list[int]) -> Column:
             capped = np.minimum(counts[:, same[slot]], (_BURST_CAP * typical + leeway)[:, None])
             means[:, slot] = capped.mean(axis=1)
             squares += capped.var(axis=1) * samples[slot]
-        variance = squares / max(len(slots) - np.count_nonzero(samples), 1)
+        return means, squares / max(len(slots) - np.count_nonzero(samples), 1)
+
+    def smoothed(means: np.ndarray, variance: np.ndarray) -> np.ndarray:
+        """A Wiener filter: each rhythm of the day is damped as far as noise could explain it."""
         noise = variance[:, None] * (1 / np.maximum(samples, 1)).sum()
         spectrum = np.fft.rfft(means)
         power = np.abs(spectrum) ** 2 + np.finfo(float).tiny
         gain = power / (power + _SMOOTHING * np.arange(spectrum.shape[1]) ** 3 * noise)
-        return pa.array(list(np.maximum(np.fft.irfft(spectrum * gain), 0)), pa.list_(pa.float64()))
+        return np.maximum(np.fft.irfft(spectrum * gain), 0)
+
+    @F.arrow_udf("array<double>")
+    def predict(histories: pa.Array) -> pa.Array:
+        counts = histories.flatten().to_numpy().reshape(-1, len(slots)).astype(float)
+        return pa.array(list(smoothed(*mean_day(counts))), pa.list_(pa.float64()))
 
-    return smooth(history)
+    return predict(history)

@@ -1,14 +1,16 @@
 """Graph algorithms as repeated joins. Lineage is cut with checkpoints in the shared folder."""
 
 import itertools
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.workspace import checkpoint, checkpoint_with
+from tollbook.functions.logic import sum_if
+from tollbook.operators.joins import side_by_side
+from tollbook.workspace import checkpoint_with
 
 _STEPS_PER_CHECKPOINT = 8
+_MOST_CHECKPOINTS = 500
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,27 +20,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the graph by a constant factor each time, so even a long chain takes logarithmically many passes
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
     merges = []
     for seed in itertools.count():
-        proper = edges.where(F.col("a") != F.col("b"))
-        edges, size = checkpoint_with(
-            proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
-            edges=F.count("*"),
-        )
-        if not size["edges"]:
+        edges, left = checkpoint_with(_without_loops_and_repeats(edges), edges=F.count("*"))
+        leaders = _leaders(edges, seed)
+        if not left["edges"]:
             break
-        ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("name")) for end in "ab"]
-        leaders = (
-            edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("choice"))
-            .groupBy("node")
-            .agg(F.min("choice")["name"].alias("component"))
-        )
         merges.append(leaders)
         edges = relabel(relabel(edges, "a", leaders), "b", leaders)
-    for leaders in reversed(merges):
-        labels = relabel(leaders, "component", labels)
-    return labels
+    # Going backwards, each join is only as large as the graph was in its pass.
+    components = merges.pop() if merges else leaders
+    for earlier in reversed(merges):
+        components = relabel(earlier, "component", components)
+    return components
+
+
+def _without_loops_and_repeats(edges: DataFrame) -> DataFrame:
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.where(F.col("a") != F.col("b")).distinct()
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each `node`, as its `component`, the one with the least hash among itself and its neighbours."""
+    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("name")) for end in ("a", "b")]
+    return (
+        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("choice"))
+        .groupBy("node")
+        .agg(F.min("choice")["name"].alias("component"))
+    )
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -48,46 +57,44 @@ def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """The `score` of each text `node`, given edges `(source, target, weight)`. Scores add up to 1.
+    """The `score` of each `node`, given edges `(source, target, weight)`.
 
-    Jumps pass through one extra node, so a step is a single join and sum, with no total over all nodes
-    in between. Each step shrinks the error by `damping` at least; the iteration stops when that bounds the
-    sum of the errors by about `tolerance`.
+    Scores add up to 1, and their errors to at most `tolerance`. A step passes scores along the edges and gives
+    every node the same amount for jumps. That amount only scales the solution, so it is renewed at checkpoints,
+    and each step in between is one join and one sum, without a total over all nodes.
     """
     if not 0 < damping < 1:
         raise ValueError("the damping must lie between 0 and 1")
-    # Real nodes get a prefix, which leaves the empty name free for the extra node.
-    hub = F.lit("")
-    node, source, target = (F.concat(F.lit("."), name) for name in ("node", "source", "target"))
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    nodes, size = checkpoint_with(
-        nodes.select("node").join(outgoing.withColumnRenamed("source", "node"), "node", "left"), nodes=F.count("*")
-    )
-    even_share = 1 / max(size["nodes"], 1)
-    jump_chance = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - damping)
-    # The walk rests at the extra node half the time, so it cannot swing to and fro between it and the rest.
-    jumps = F.stack(
-        F.lit(3), *(node, hub, jump_chance), *(hub, node, F.lit(even_share / 2)), *(hub, hub, F.lit(even_share / 2))
-    )
-    moves = edges.join(outgoing, "source").select(source, target, damping * F.col("weight") / F.col("outgoing"))
-    chances = checkpoint(moves.union(nodes.select(jumps)).toDF("node", "target", "chance"))
+    chance = damping * F.col("weight") / F.col("outgoing")
+    moves = edges.join(outgoing, "source").select(F.col("source").alias("node"), "target", chance.alias("chance"))
+    # A loop without a chance keeps a node in every step, and shows its score of the step before.
+    loops = nodes.select("node", F.col("node").alias("target"))
+    links, found = checkpoint_with(side_by_side(moves, loops), nodes=F.count_if(F.isnull("chance")))
+    if not found["nodes"]:
+        return nodes.select("node", F.lit(0.0).alias("score"))
 
-    scores = nodes.select(node.alias("node"), F.lit(even_share).alias("score"))
-    shrinkage = damping**_STEPS_PER_CHECKPOINT
-    for _ in range(max(1, math.ceil(math.log(tolerance / 2, shrinkage)))):
-        before = scores.select("node", F.col("score").alias("before"))
+    scores = links.where(F.isnull("chance")).select("node", F.lit(1 / found["nodes"]).alias("score"))
+    jumping_share = 1 - damping
+    for _ in range(_MOST_CHECKPOINTS):
         for _ in range(_STEPS_PER_CHECKPOINT):
-            flows = chances.join(scores.hint("shuffle_hash"), "node")
-            scores = flows.groupBy(F.col("target").alias("node")).agg(
-                F.sum(F.col("score") * F.col("chance")).alias("score")
-            )
-        scores, totals = checkpoint_with(
-            scores.join(before.hint("shuffle_hash"), "node", "left"),
-            change=F.sum(F.abs(F.col("score") - F.coalesce("before", F.lit(0.0)))),
-            real=F.sum(F.when(F.col("node") != hub, F.col("score"))),
+            scores = _pass_scores_on(links, scores, jumping_share / found["nodes"])
+        change = F.sum(F.abs(F.col("score") - F.col("before"))) / F.sum("score")
+        scores, total = checkpoint_with(scores, now=F.sum("score"), before=F.sum("before"), change=change)
+        scores = scores.select("node", (F.col("score") / total["now"]).alias("score"))
+        # Each further step would change less by the factor `damping`, and rescaling at most doubles an error.
+        if 2 * total["change"] * damping / (1 - damping) <= tolerance:
+            return scores
+        jumping_share = 1 - (total["now"] - jumping_share) / total["before"]
+    raise RuntimeError(f"the scores did not come within {tolerance} of the solution")
+
+
+def _pass_scores_on(links: DataFrame, scores: DataFrame, from_jumps: float) -> DataFrame:
+    return (
+        links.join(scores.select("node", "score").hint("shuffle_hash"), "node")
+        .groupBy(F.col("target").alias("node"))
+        .agg(
+            (F.sum(F.col("score") * F.zeroifnull("chance")) + from_jumps).alias("score"),
+            sum_if("score", F.isnull("chance")).alias("before"),
         )
-        if (totals["change"] or 0) * shrinkage / (1 - shrinkage) <= tolerance:
-            break
-    return scores.where(F.col("node") != hub).select(
-        F.substr("node", F.lit(2)).alias("node"), (F.col("score") / (totals["real"] or 1.0)).alias("score")
     )

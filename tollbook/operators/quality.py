@@ -1,20 +1,16 @@
-"""Checks on the log and on the rollups made from it. Each returns a report and collects nothing."""
-
-from datetime import timedelta
+"""Checks on the log itself: impossible values, stray spellings, copies and empty fields."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import WINDOW, hour_start, micros, micros_between, seconds_between, utc_day, window_start
+from tollbook.functions.clock import utc_day
 from tollbook.functions.logic import any_of, sum_if
 from tollbook.functions.requests import domain_violations, rejection_rules
-from tollbook.functions.text import PLACEHOLDERS
-from tollbook.operators.joins import side_by_side
-from tollbook.operators.rollups import Rollups, byte_totals, latency_stats, rollup, sum_by
+from tollbook.functions.text import PLACEHOLDERS, canonical_host, canonical_route
+from tollbook.operators.joins import broadcast_if_small
+from tollbook.operators.rollups import byte_totals, latency_stats, rollup
 from tollbook.schema import LOG_COLUMNS, ROUTE_COLUMNS, ROUTE_KEYS
-
-# How far a mean may lie outside its minimum and maximum, relatively, through floating-point error.
-_LATENCY_TOLERANCE = 1e-9
+from tollbook.workspace import checkpoint
 
 
 def domain_audit(logs: DataFrame) -> DataFrame:
@@ -41,90 +37,32 @@ def validated_route_metrics(logs: DataFrame) -> DataFrame:
     return metrics.select(*ROUTE_COLUMNS, "rejected_count")
 
 
-def reconcile(logs: DataFrame, rollups: Rollups, width: timedelta = WINDOW) -> DataFrame:
-    """Check both rollups against the log: one row per hour and rule, with `expected`, `actual` and `ok`.
+def key_spellings(logs: DataFrame) -> DataFrame:
+    """The rarer spellings of a route or host, each with the usual one and its share of all their requests.
 
-    Four rules compare totals. `latency_order` counts rows whose mean lies outside their minimum and maximum,
-    and `window_width` those of another width.
+    The rollups compare keys exactly, so a stray capital, space or port splits a route's or host's metrics.
     """
-    rollup_hour = hour_start("window_start")
-    wrong_width = ~micros_between("window_start", "window_end").eqNullSafe(micros(width))
-    wrong_width = wrong_width.cast("int").alias("window_width")
-    from_logs = logs.select(
-        hour_start(),
-        F.lit(1).alias("log_requests"),
-        F.col("bytes_sent").alias("log_bytes_sent"),
-        F.col("bytes_received").alias("log_bytes_received"),
-    )
-    from_routes = rollups.route_metrics.select(
-        rollup_hour,
-        F.col("request_count").alias("route_requests"),
-        F.col("total_bytes_sent").alias("bytes_sent"),
-        F.col("total_bytes_received").alias("bytes_received"),
-        _mean_is_out_of_order().cast("int").alias("latency_order"),
-        wrong_width,
-    )
-    from_statuses = rollups.status_metrics.select(
-        rollup_hour, F.col("count").alias("status_requests"), wrong_width
-    )
-    totals = sum_by(side_by_side(from_logs, from_routes, from_statuses), ["hour_start"]).fillna(0)
-    expectations = {
-        "route_requests": F.col("log_requests"),
-        "status_requests": F.col("log_requests"),
-        "bytes_sent": F.col("log_bytes_sent"),
-        "bytes_received": F.col("log_bytes_received"),
-        "latency_order": F.lit(0),
-        "window_width": F.lit(0),
-    }
-    checks = [
-        F.struct(F.lit(rule).alias("rule"), expected.alias("expected"), F.col(rule).alias("actual"))
-        for rule, expected in expectations.items()
-    ]
-    report = totals.select("hour_start", F.inline(F.array(*checks)))
-    return report.withColumn("ok", F.col("expected") == F.col("actual"))
-
-
-def miscounted_windows(logs: DataFrame, rollups: Rollups) -> DataFrame:
-    """The windows and routes for which a rollup, added up over its pieces, has other requests than the log."""
-    keys = ["window_start", "http_route"]
-    counts = side_by_side(
-        logs.select(window_start(), "http_route", F.lit(1).alias("log_requests")),
-        rollups.route_metrics.select(*keys, F.col("request_count").alias("route_requests")),
-        rollups.status_metrics.select(*keys, F.col("count").alias("status_requests")),
-    )
-    logged = F.col("log_requests")
-    differs = (F.col("route_requests") != logged) | (F.col("status_requests") != logged)
-    return sum_by(counts, keys).fillna(0).where(differs)
-
-
-def status_code_coverage(logs: DataFrame, status_rollup: DataFrame) -> DataFrame:
-    """One row per status code of either side, null included, saying which side has it."""
-    sides = side_by_side(
-        logs.select("status_code", F.lit(True).alias("is_log")),
-        status_rollup.select("status_code", F.lit(False).alias("is_log")),
+    name = ["key_column", "canonical"]
+    canonical = F.when(F.col("key_column") == "hostname", canonical_host("spelling")).otherwise(
+        canonical_route("spelling")
     )
-    return sides.groupBy("status_code").agg(
-        F.bool_or("is_log").alias("in_logs"), F.bool_or(~F.col("is_log")).alias("in_rollup")
+    spellings = checkpoint(
+        logs.unpivot([], list(ROUTE_KEYS), "key_column", "spelling")
+        .groupBy("key_column", "spelling")
+        .agg(F.count("*").alias("requests"))
+        .withColumn("canonical", canonical)
     )
-
-
-def late_arrivals(logs: DataFrame, late_logs: DataFrame) -> DataFrame:
-    """Per hour and route with late rows: how many there are, their share, and how late they came."""
-    delay = seconds_between("timestamp", "arrived_at")
-    requests = side_by_side(
-        logs.select(hour_start(), "http_route"),
-        late_logs.select(hour_start(), "http_route", delay.alias("delay")),
+    most_requested = F.min(F.struct(-F.col("requests"), "spelling"))["spelling"]
+    split_names = (
+        spellings.groupBy(*name)
+        .agg(most_requested.alias("usual_spelling"), F.sum("requests").alias("total"), F.count("*").alias("spellings"))
+        .where(F.col("spellings") > 1)
     )
+    share = F.col("requests") / F.col("total")
     return (
-        requests.groupBy("hour_start", "http_route")
-        .agg(
-            F.count("delay").alias("late_requests"),
-            (F.count("*") - F.count("delay")).alias("on_time_requests"),
-            (F.count("delay") / F.count("*")).alias("late_share"),
-            F.avg("delay").alias("avg_delay_seconds"),
-            F.max("delay").alias("max_delay_seconds"),
-        )
-        .where(F.col("late_requests") > 0)
+        spellings.join(broadcast_if_small(split_names), name)
+        .where(F.col("spelling") != F.col("usual_spelling"))
+        .select("key_column", "spelling", "usual_spelling", "requests", share.alias("share"))
     )
 
 
@@ -180,11 +118,3 @@ def column_completeness(logs: DataFrame) -> DataFrame:
 
 def _breaks_a_rule() -> Column:
     return any_of(list(rejection_rules().values()))
-
-
-def _mean_is_out_of_order() -> Column:
-    # Spark sorts NaN above every number. As null it passes instead.
-    mean, least, greatest = (F.nanvl(f"{stat}_response_time_ms", F.lit(None)) for stat in ("avg", "min", "max"))
-    too_low = (mean < least) & (least - mean > F.abs(least) * _LATENCY_TOLERANCE)
-    too_high = (mean > greatest) & (mean - greatest > F.abs(greatest) * _LATENCY_TOLERANCE)
-    return too_low | too_high

@@ -1,5 +1,15 @@
-"""Exact grouping of sets that are connected by chains of Jaccard similarity, without comparing all pairs."""
+"""Exact grouping of sets that are connected by chains of Jaccard similarity, without comparing all pairs.
 
+Three things keep the work near linear when very many sets share items, and none of them loses a link that matters:
+
+- Equal sets are handled as one.
+- A set is filed only under its rarest items, as many as a partner could not avoid altogether
+  (prefix filtering; Xiao, Wang, Lin and Yu, 2008).
+- Under each item, a few probes at a time are compared with the sets that are not yet in their group,
+  and then leave. The item is finished once the sets that remain are all in one group.
+"""
+
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -9,67 +19,70 @@ from tollbook.functions.logic import share_margin
 from tollbook.operators.graph import connected_components, relabel
 from tollbook.workspace import checkpoint, checkpoint_with
 
+# What is filed under an item: a set, its size, the item's position in it, and the set's group so far.
+_ENTRY = ("id", "size", "position", "group")
 _PROBE_GROWTH = 4
 _SETS_PER_TILE = 256
 
 
+@dataclass(frozen=True)
+class _LinkRule:
+    min_jaccard: Fraction
+    min_common: int
+
+    def is_met_by(self, common: Column) -> Column:
+        """Whether so many common items link a set of `size` to one of `probe_size`."""
+        either = F.col("size") + F.col("probe_size") - common
+        return (common >= self.min_common) & (share_margin(common, either, self.min_jaccard) >= 0)
+
+    def fewest_common(self) -> Column:
+        """How many of its items a set of `size` must share with any partner."""
+        by_share = F.ceil(F.col("size") * self.min_jaccard.numerator / self.min_jaccard.denominator)
+        return F.greatest(by_share, F.lit(self.min_common))
+
+
 def similar_set_groups(
     members: DataFrame, min_jaccard: Fraction, min_common: int = 1, first_probes: int = 16
 ) -> DataFrame:
     """Per `name` of the distinct rows `(name, item)`: its set's `size`, and a `group` shared by linked sets.
 
-    Two sets are linked if they have `min_common` items in common and reach `min_jaccard`. Three things keep
-    the work near linear when very many sets share items, and none of them loses a link that matters:
-
-    - Equal sets are handled as one.
-    - A set is filed only under its rarest items, as many as a partner could not avoid altogether
-      (prefix filtering; Xiao, Wang, Lin and Yu, 2008).
-    - Under each item, a few probes at a time are compared with the sets that are not yet in their group,
-      and then leave. The item is finished once the sets that remain are all in one group.
+    Two sets are linked if they have `min_common` items in common and reach `min_jaccard`. Any number of sets may
+    share an item, but each single set must fit in a row.
     """
-    members = checkpoint(members)
-    rarity = members.groupBy("item").agg(F.count("*").alias("holders"))
-    named = checkpoint(
-        members.join(rarity, "item")
-        .groupBy("name")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "item")))["item"].alias("items"))
+    rule = _LinkRule(min_jaccard, min_common)
+    named_sets = checkpoint(_rarest_items_first(checkpoint(members)))
+    sets = named_sets.where(F.col("size") >= min_common).groupBy("items", "size").agg(F.min("name").alias("id"))
+    groups = named_sets.join(sets, ["items", "size"], "left").select(
+        "name", "size", F.coalesce("id", "name").alias("group")
     )
-    size = F.size("items").cast("bigint")
-    sets = named.where(size >= min_common).groupBy("items").agg(F.min("name").alias("id"))
-    fewest_shared = F.greatest(F.ceil(size * min_jaccard.numerator / min_jaccard.denominator), F.lit(min_common))
-    prefix = F.posexplode(F.slice("items", 1, (size - fewest_shared + 1).cast("int")))
-    filed = sets.select("id", size.alias("size"), prefix.alias("position", "item"), F.col("id").alias("group"))
-    groups = named.join(sets, "items", "left").select("name", size.alias("size"), F.coalesce("id", "name").alias("group"))
-
-    def is_enough(common: Column) -> Column:
-        either = F.col("size") + F.col("probe_size") - common
-        return (common >= min_common) & (share_margin(common, either, min_jaccard) >= 0)
-
-    columns, quota = filed.columns, first_probes
+    filed, probes = _file_under_rarest_items(sets, rule), first_probes
     while True:
-        filed, left = checkpoint_with(_choose_probes(filed, quota), waiting=F.count_if("is_waiting"))
-        # Seen from the first item that two sets share, they can share no more than the shorter remainder.
-        most_common = F.least(F.col("size") - F.col("position"), F.col("probe_size") - F.col("probe_position"))
-        links = (
-            _meet_probes(filed)
-            .where(is_enough(most_common))
-            .select("id", "size", "group", "probe_id", "probe_size", "probe_group")
-            .distinct()
-            .join(sets, "id")
-            .join(sets.select(F.col("id").alias("probe_id"), F.col("items").alias("probe_items")), "probe_id")
-            .where(is_enough(F.size(F.array_intersect("items", "probe_items"))))
-        )
-        merged = connected_components(links.select(F.col("group").alias("a"), F.col("probe_group").alias("b")))
+        filed, left = checkpoint_with(_choose_probes(filed, probes), waiting=F.count_if("is_waiting"))
+        merged = connected_components(_linked_groups(_meet_probes(filed), sets, rule))
         if not left["waiting"]:
             return relabel(groups, "group", merged)
         merged = checkpoint(merged)
         groups = relabel(groups, "group", merged)
-        filed = relabel(filed.where(~F.col("is_probe")).select(*columns), "group", merged)
-        quota *= _PROBE_GROWTH
+        filed = relabel(filed.where(~F.col("is_probe")).select("item", *_ENTRY), "group", merged)
+        probes *= _PROBE_GROWTH
+
+
+def _rarest_items_first(members: DataFrame) -> DataFrame:
+    rarity = members.groupBy("item").agg(F.count("*").alias("holders"))
+    items = F.sort_array(F.collect_list(F.struct("holders", "item")))["item"]
+    return members.join(rarity, "item").groupBy("name").agg(items.alias("items"), F.count("*").alias("size"))
+
+
+def _file_under_rarest_items(sets: DataFrame, rule: _LinkRule) -> DataFrame:
+    unavoidable = F.slice("items", 1, (F.col("size") - rule.fewest_common() + 1).cast("int"))
+    return sets.select("id", "size", F.posexplode(unavoidable).alias("position", "item"), F.col("id").alias("group"))
 
 
 def _choose_probes(filed: DataFrame, quota: int) -> DataFrame:
-    """Keep the unfinished items, and mark under each about `quota` of the sets outside its largest group."""
+    """Keep the unfinished items, and mark under each about `quota` of the sets outside its largest group.
+
+    The sets that are not drawn are marked as waiting, and get their turn in a later pass.
+    """
     largest = F.max(F.struct("count", "group"))
     unfinished = (
         filed.groupBy("item", "group")
@@ -94,7 +107,7 @@ def _meet_probes(filed: DataFrame) -> DataFrame:
     probes = filed.where("is_probe").select(
         "item",
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-        *(F.col(name).alias(f"probe_{name}") for name in ("id", "size", "position", "group")),
+        *(F.col(name).alias(f"probe_{name}") for name in _ENTRY),
     )
     tiled = filed.withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")))
     # A fixed number of tasks: adaptive execution would size them by their input, not by their pairs.
@@ -105,3 +118,19 @@ def _meet_probes(filed: DataFrame) -> DataFrame:
         .join(probes, ["item", "tile"])
         .where((F.col("group") != F.col("probe_group")) & once_per_pair)
     )
+
+
+def _linked_groups(pairs: DataFrame, sets: DataFrame, rule: _LinkRule) -> DataFrame:
+    """The groups `(a, b)` of the pairs that meet the rule. Items are fetched only for pairs that could."""
+    # Seen from the first item that two sets share, they can share no more than the shorter remainder.
+    most_common = F.least(F.col("size") - F.col("position"), F.col("probe_size") - F.col("probe_position"))
+    contents = sets.select("id", "items")
+    return (
+        pairs.where(rule.is_met_by(most_common))
+        .select("id", "size", "group", "probe_id", "probe_size", "probe_group")
+        .distinct()
+        .join(contents, "id")
+        .join(contents.toDF("probe_id", "probe_items"), "probe_id")
+        .where(rule.is_met_by(F.size(F.array_intersect("items", "probe_items"))))
+        .select(F.col("group").alias("a"), F.col("probe_group").alias("b"))
+    )

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.jobs.hourly import roll_up_once
-from tollbook.operators import history, quality, schedule
+from tollbook.operators import history, lateness, quality, reconciliation, schedule
 from tollbook.plans.common import (
     ALL_REQUESTS_SQL,
+    CANONICAL_HOST_SQL,
     DAY_SQL,
     HOUR_SQL,
     WINDOW_SQL,
@@ -69,7 +70,7 @@ def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rollups of the punctual requests, checked hour by hour against the log with its late rows."""
     logs = access_logs(spark, data_dir)
     rollups, _ = roll_up_once(logs)
-    return quality.reconcile(logs.unionByName(conform(late_logs(spark, data_dir))), rollups)
+    return reconciliation.reconcile(logs.unionByName(conform(late_logs(spark, data_dir))), rollups)
 
 
 _WRONG_WIDTHS_SQL = "count(*) FILTER (window_end <> window_start + INTERVAL 300 SECOND)"
@@ -100,7 +101,7 @@ ROLLUP_RECONCILIATION_SQL = f"""
 def status_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which status codes the log has, and which the stored status rollup has."""
     stored = read_table(spark, data_dir, "status_history")
-    return quality.status_code_coverage(access_logs(spark, data_dir), stored)
+    return reconciliation.status_code_coverage(access_logs(spark, data_dir), stored)
 
 
 STATUS_CODE_COVERAGE_SQL = """
@@ -146,7 +147,7 @@ HISTORY_GAP_REPORT_SQL = """
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the hourly metrics undercount because rows came late, and how late they came."""
-    return quality.late_arrivals(access_logs(spark, data_dir), late_logs(spark, data_dir))
+    return lateness.late_arrivals(access_logs(spark, data_dir), late_logs(spark, data_dir))
 
 
 LATE_ARRIVAL_REPORT_SQL = f"""
@@ -161,6 +162,35 @@ LATE_ARRIVAL_REPORT_SQL = f"""
         ON late.hour_start = punctual.hour_start AND late.http_route IS NOT DISTINCT FROM punctual.http_route"""
 
 
+def run_delay_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each day's metrics would be if every run waited from 0 minutes to 2 days for late rows."""
+    return lateness.completeness_by_wait(access_logs(spark, data_dir), late_logs(spark, data_dir))
+
+
+RUN_DELAY_COMPLETENESS_SQL = f"""
+    SELECT {DAY_SQL} AS day, wait_minutes,
+           count(*) FILTER (arrived_at > {HOUR_SQL} + to_minutes(60 + wait_minutes)) AS missed,
+           count(*) AS requests, 1 - missed / requests AS completeness
+    FROM (SELECT *, unnest([0, 5, 15, 30, 60, 120, 360, 720, 1440, 2880]) AS wait_minutes FROM {ALL_REQUESTS_SQL})
+    GROUP BY 1, 2"""
+
+
+def key_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of routes and hosts that split their metrics over several keys."""
+    return quality.key_spellings(access_logs(spark, data_dir))
+
+
+KEY_SPELLING_REPORT_SQL = f"""
+    SELECT key_column, spelling, first_value(spelling) OVER (alike ORDER BY requests DESC, spelling) AS usual_spelling,
+           requests, requests / sum(requests) OVER alike AS share
+    FROM (SELECT 'http_route' AS key_column, http_route AS spelling, lower(trim(http_route, ' ')) AS canonical,
+                 count(*) AS requests
+          FROM access_logs GROUP BY ALL
+          UNION ALL SELECT 'hostname', hostname, {CANONICAL_HOST_SQL}, count(*) FROM access_logs GROUP BY ALL)
+    WHERE canonical NOT IN ('', '-')
+    WINDOW alike AS (PARTITION BY key_column, canonical) QUALIFY spelling <> usual_spelling"""
+
+
 def repeated_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far exact copies of log rows inflate each route's daily requests and bytes."""
     return quality.repeated_rows(access_logs(spark, data_dir))

@@ -46,6 +46,8 @@ LATENCY_MEASURES_SQL = """
 BYTE_MEASURES_SQL = """
     sum(bytes_sent)::BIGINT AS total_bytes_sent,
     sum(bytes_received)::BIGINT AS total_bytes_received"""
+CANONICAL_HOST_SQL = r"""
+    nullif(nullif(lower(hostname).regexp_replace(':\d+$', '').regexp_replace('\.$', ''), ''), '-')"""
 ALL_REQUESTS_SQL = "(FROM access_logs UNION ALL BY NAME FROM late_logs)"
 
 

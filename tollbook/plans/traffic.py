@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.functions.text import UUID_PATTERN
 from tollbook.operators import sketches, traffic
-from tollbook.plans.common import BYTE_MEASURES_SQL, DAY_SQL, ERRORS_SQL, USABLE_MEAN_SQL, WINDOW_SQL
+from tollbook.plans.common import (
+    BYTE_MEASURES_SQL,
+    CANONICAL_HOST_SQL,
+    DAY_SQL,
+    ERRORS_SQL,
+    USABLE_MEAN_SQL,
+    WINDOW_SQL,
+)
 from tollbook.sources.dataset import access_logs
 
 
@@ -47,11 +54,10 @@ def host_bandwidth_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.bandwidth_billing(access_logs(spark, data_dir))
 
 
-HOST_BANDWIDTH_BILLING_SQL = rf"""
+HOST_BANDWIDTH_BILLING_SQL = f"""
     WITH seen AS (
         SELECT {DAY_SQL} AS day, {WINDOW_SQL} AS seen_at, sum(bytes_sent) FILTER (bytes_sent > 0) AS volume,
-               nullif(nullif(lower(hostname).regexp_replace(':\d+$', '').regexp_replace('\.$', ''), ''), '-')
-                   AS host
+               {CANONICAL_HOST_SQL} AS host
         FROM access_logs GROUP BY ALL
     ), grid AS (SELECT *, {_ALL_WINDOWS_OF_DAY_SQL} AS window_start FROM (SELECT DISTINCT day, host FROM seen))
     SELECT grid.day, grid.host, sum(coalesce(volume, 0))::BIGINT AS total_bytes,

@@ -69,14 +69,15 @@ class IncrementalTable(TimeTable):
         """The partitions whose content can change when `rows` are merged in."""
         return self.partitions_of(rows)
 
-    def has_applied(self, batch: Batch) -> bool:
-        """Whether the table includes a batch. First finishes any rewrite that was interrupted."""
+    def begin(self, batch: Batch, like: DataFrame) -> bool:
+        """Create the table for such rows or finish an interrupted rewrite. Returns whether the batch is new."""
+        self.ensure(like)
         properties = self.properties()
         if staged := properties.get(_STAGED):
             self._publish(Table(self.namespace, staged), properties[_EMPTIED].split())
             log.warning("Finished an interrupted merge into %s. %s is no longer needed.", self.full_name, staged)
-        applied = properties.get(f"{_APPLIED}.{batch.feed}")
-        return applied is not None and batch.number <= int(applied)
+        last_applied = properties.get(f"{_APPLIED}.{batch.feed}")
+        return last_applied is None or batch.number > int(last_applied)
 
     def rewrite(self, batch: Batch, partitions: Collection[str], rows: DataFrame) -> None:
         """Make `rows` the content of `partitions` and record the batch. `rows` may be read from this table."""
@@ -91,8 +92,7 @@ class IncrementalTable(TimeTable):
         self.spark.sql("DROP TABLE IDENTIFIER(:table) PURGE", {"table": staged.full_name})
 
     def _update(self, batch: Batch, rows: DataFrame, updated: Callable[[DataFrame], DataFrame]) -> None:
-        self.ensure(rows)
-        if self.has_applied(batch):
+        if not self.begin(batch, like=rows):
             return
         with cached(rows):
             if partitions := self.partitions_touched_by(rows):

@@ -33,8 +33,7 @@ class AlertStream(StreamJob):
     def apply(self, batch: Batch, rows: DataFrame) -> None:
         with cached(error_windows(rows.where(F.col("timestamp").isNotNull()))) as counts:
             self.windows.merge(batch, counts, lambda both: sum_by(both, ["http_route", "window_start"]))
-            self.changes.ensure(alert_changes(counts))
-            if not self.changes.has_applied(batch):
+            if self.changes.begin(batch, like=alert_changes(counts)):
                 self._reevaluate(batch, self._restart_points(counts))
 
     def result(self) -> DataFrame:

@@ -65,7 +65,7 @@ class LineStatusStream(StreamJob):
         sighting = ["line_id", "received_at", F.lit(batch.tag).alias("batch")]
         self.seen.ensure(rows.select(*sighting))
         # Leaving out this batch's own sightings makes a second attempt at it find the same new lines.
-        earlier = self.seen.read(self.seen.partitions_of(rows)).where(F.col("batch") != batch.tag)
+        earlier = self.seen.read_partitions(self.seen.partitions_of(rows)).where(F.col("batch") != batch.tag)
         new_lines = rows.distinct().join(earlier, "line_id", "left_anti")
         with cached(parse_lines(new_lines, ["timestamp", *STATUS_KEYS])) as parsed:
             concurrently(
