@@ -14,7 +14,13 @@ from tollbook.sinks.catalog import Namespace
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session whose own time zone and whose JVM's are both far from UTC, since no result may depend on them."""
     folder = tmp_path_factory.mktemp("spark")
-    java_options = f"-Duser.timezone=Asia/Kathmandu -Dderby.stream.error.file={folder}/derby.log"
+    java_options = [
+        "-Duser.timezone=Asia/Kathmandu",
+        f"-Dderby.stream.error.file={folder}/derby.log",
+        # On so few rows, the JVM's optimising compiler costs more time than it saves.
+        "-XX:TieredStopAtLevel=1",
+        "-XX:ReservedCodeCacheSize=512m",
+    ]
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -23,7 +29,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.driver.memory", "3g")
-        .config("spark.driver.extraJavaOptions", java_options)
+        .config("spark.driver.extraJavaOptions", " ".join(java_options))
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -7,10 +7,10 @@ from tests import awkward
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import at, frame, request
 from tollbook.interval import ALL_TIME, Interval
-from tollbook.jobs.hourly import RunReport, backfill, run_hour, run_interval
+from tollbook.jobs.hourly import RunReport, backfill, roll_up_once, run_hour, run_interval
 from tollbook.jobs.ingest import validate_and_roll_up
 from tollbook.jobs.late import RouteUpserts, replace_late_hours
-from tollbook.jobs.maintenance import compact_history
+from tollbook.jobs.maintenance import compact_history, downsample_routes
 from tollbook.jobs.repair import repair_hours
 from tollbook.jobs.resumable import ResumableRun
 from tollbook.operators.history import compact
@@ -149,6 +149,26 @@ def test_compacting_again_changes_not_even_a_bit(spark, namespace, awkward_data)
     assert_same_rows(compact(once).stacked(), once.stacked(), tolerance=0)
 
 
+def test_a_daily_mean_includes_the_hours_whose_own_weights_cancel_out(spark, namespace):
+    def stored(time, requests, mean):
+        row = {"window_start": at(time), "processed_at": at("05:00")}
+        return row | {"request_count": requests, "avg_response_time_ms": mean}
+
+    rows = [stored("00:00", 1, 9.0), stored("00:05", -1, 1.0), stored("01:00", 2, 3.0)]
+    means = downsample_routes(frame(spark, rows, awkward.ROUTE_HISTORY_COLUMNS), namespace)
+    assert_same_rows(means.select("grain", "avg_response_time_ms"), [("hour", None), ("hour", 3.0), ("day", 7.0)])
+
+
+def test_both_rollups_outlive_the_source_and_all_cached_data(spark, source, tmp_path):
+    source.rows.write.parquet(f"{tmp_path}/log")
+    rollups, _ = roll_up_once(spark.read.parquet(f"{tmp_path}/log"))
+    for file in tmp_path.glob("log/*.parquet"):
+        file.write_text("made unreadable for this test")
+    spark.catalog.clearCache()
+    assert_same_rows(rollups.route_metrics, route_metrics(source.rows))
+    assert_same_rows(rollups.status_metrics, status_metrics(source.rows))
+
+
 def test_rejected_requests_are_quarantined_whole_with_their_rules(spark, namespace):
     bad = [request("00:00", status_code=0, bytes_sent=-1), request("00:01", response_time_ms=float("nan"))]
     metrics = validate_and_roll_up(frame(spark, [*bad, request("00:02", status_code=None)]), namespace)

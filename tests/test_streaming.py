@@ -1,10 +1,13 @@
 """Streams with rows far out of order, restarts and repeated batches."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.rows import at, frame, request
+from tollbook.functions.clock import WINDOW
 from tollbook.plans import streams
 from tollbook.schema import LATE_LOG_COLUMNS, LINE_COLUMNS
 from tollbook.sinks.incremental import Batch
@@ -43,6 +46,22 @@ def test_rows_dealt_to_batches_at_random_give_the_same_result(spark, namespace,
     assert_matches_sql(replay(job(namespace, grain), spark, deliveries), awkward_data, sql)
 
 
+def test_a_table_of_many_files_is_streamed_whole_across_a_stop_however_old_its_files(spark, awkward_data, tmp_path):
+    table = tmp_path / "access_logs.parquet"
+    read_table(spark, awkward_data, "access_logs").repartition(5).write.parquet(str(table))
+    for months, file in enumerate(table.glob("*.parquet")):
+        os.utime(file, (0, 1_600_000_000 + months * 2_600_000))
+    assert_matches_sql(streams.stream_metrics_job(spark, str(tmp_path)), awkward_data, streams.STREAM_METRICS_JOB_SQL)
+
+
+def test_a_step_consumes_one_batch_and_leaves_the_rest(spark, namespace):
+    folder, job = new_folder(spark, "stream"), SlidingTrafficStream(namespace, span=WINDOW)
+    for _ in range(2):
+        frame(spark, [request("00:00")]).coalesce(1).write.parquet(f"{folder}/in", mode="append")
+    job.step(file_stream(spark, f"{folder}/in", batch_files=1), f"{folder}/state")
+    assert_same_rows(job.result().select("request_count"), [(1,)])
+
+
 def test_a_stream_that_dies_between_its_two_tables_resumes_exactly(spark, namespace, awkward_data, monkeypatch):
     def die(*_):
         raise InterruptedError

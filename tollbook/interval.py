@@ -65,10 +65,15 @@ ALL_TIME = Interval()
 
 
 def hour_ranges(rows: DataFrame, at: str = "timestamp") -> list[Interval]:
-    """The hours in which `rows` lie, in order, with neighbouring hours joined into one interval."""
+    """The hours in which `rows` lie, in order, with neighbouring hours joined into one interval.
+
+    Their number depends on the calendar, not on traffic.
+    """
+    hour_numbers = rows.agg(F.collect_set(period_number(at, HOUR))).first()[0]
     ranges: list[Interval] = []
-    for number in sorted(rows.agg(F.collect_set(period_number(at, HOUR))).first()[0]):
-        start = EPOCH + number * HOUR
-        continues = ranges and ranges[-1].end == start
-        ranges.append(Interval(ranges.pop().start if continues else start, start + HOUR))
+    for start in sorted(EPOCH + number * HOUR for number in hour_numbers):
+        if ranges and ranges[-1].end == start:
+            ranges[-1] = Interval(ranges[-1].start, start + HOUR)
+        else:
+            ranges.append(Interval(start, start + HOUR))
     return ranges

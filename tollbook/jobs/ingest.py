@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tollbook.operators.quality import rejected_requests, validated_route_metrics
 from tollbook.schema import LINE_COLUMNS, LOG_COLUMNS, conform
 from tollbook.sinks.catalog import Namespace, Table
-from tollbook.sources.lines import ACCEPTED, is_accepted, parse_lines
+from tollbook.sources.lines import ACCEPTED, is_accepted, parse_lines, without_accepted_text
 from tollbook.workspace import checkpoint_with
 
 
@@ -23,24 +23,20 @@ class LineLoader:
 
     def load(self, lines: DataFrame) -> tuple[int, int]:
         """Store the lines that are new. Returns how many were accepted and how many quarantined."""
-        parsed = parse_lines(conform(lines, LINE_COLUMNS).distinct())
+        parsed = without_accepted_text(parse_lines(conform(lines, LINE_COLUMNS).distinct()))
         received = F.unix_micros("received_at")
-        parsed, span = checkpoint_with(
-            parsed.withColumn("line", F.when(~is_accepted(), F.col("line"))),
-            first=F.min(received),
-            last=F.max(received),
-        )
+        parsed, span = checkpoint_with(parsed, first=F.min(received), last=F.max(received))
         first, last = (F.timestamp_micros(F.lit(span[bound]).cast("bigint")) for bound in ("first", "last"))
+        could_be_redelivered = F.col("received_at").between(first, last)
 
         def add_new(table: Table, rows: DataFrame) -> int:
             if table.exists():
-                known = table.read().where(F.col("received_at").between(first, last))
-                rows = rows.join(known, "line_id", "left_anti")
+                rows = rows.join(table.read().where(could_be_redelivered), "line_id", "left_anti")
             return table.append(rows)
 
-        good = parsed.where(is_accepted()).select(*LOG_COLUMNS, "line_id", "received_at")
-        bad = parsed.where(~is_accepted()).select(*LINE_COLUMNS, "verdict")
-        return add_new(self.accepted, good), add_new(self.quarantine, bad)
+        accepted = parsed.where(is_accepted()).select(*LOG_COLUMNS, "line_id", "received_at")
+        unreadable = parsed.where(~is_accepted()).select(*LINE_COLUMNS, "verdict")
+        return add_new(self.accepted, accepted), add_new(self.quarantine, unreadable)
 
     def verdicts(self) -> DataFrame:
         """Every stored line with its verdict and, if it was accepted, its request."""

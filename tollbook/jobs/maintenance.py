@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tollbook.functions.clock import DAY, HOUR
 from tollbook.operators import history
 from tollbook.operators.rollups import Rollups
+from tollbook.schema import ROUTE_KEYS, ROUTE_MEASURES
 from tollbook.sinks.catalog import Namespace, Table
 from tollbook.sinks.metric_tables import MetricTables
 
@@ -25,6 +26,5 @@ def downsample_routes(route_history: DataFrame, target: Namespace) -> DataFrame:
     hourly, daily = Table(target, "route_metrics_hourly"), Table(target, "route_metrics_daily")
     hourly.create(history.downsample(route_history, HOUR))
     daily.create(history.coarsen(hourly.read(), DAY))
-    hours = hourly.read().select(F.lit("hour").alias("grain"), "*")
-    days = daily.read().select(F.lit("day").alias("grain"), "*")
-    return hours.unionByName(days).drop("latency_weight")
+    hours, days = hourly.read().withColumn("grain", F.lit("hour")), daily.read().withColumn("grain", F.lit("day"))
+    return hours.unionByName(days).select("grain", "period_start", *ROUTE_KEYS, *ROUTE_MEASURES)

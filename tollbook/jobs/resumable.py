@@ -36,7 +36,8 @@ class ResumableRun:
 
     def finish(self) -> RunReport:
         """Do whatever is left and report that. A finished run reads and writes nothing."""
-        return [RunReport(), *self.writes()][-1]
+        reports = list(self.writes())
+        return reports[-1] if reports else RunReport()
 
     def writes(self) -> Iterator[RunReport]:
         """Do the outstanding writes one at a time, and report the progress after each."""

@@ -9,6 +9,7 @@ from tollbook.functions.text import agent_product
 from tollbook.models.logistic import fit_and_score
 from tollbook.operators.visitors import with_address
 
+# Callers choose their user agent, so products are hashed into a fixed number of features.
 _PRODUCT_SLOTS = 1024
 
 
@@ -16,8 +17,7 @@ def score_visitors(logs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every address from 0 to 1, higher for a likelier bot. Held-out labels are shown, never used."""
     visitors = describe_visitors(logs)
     behaviour = visitors.drop("remote_addr", "requests", "product").columns
-    slot = F.pmod(F.hash("product"), F.lit(_PRODUCT_SLOTS))
-    labelled = visitors.withColumn("product", slot).join(labels, "remote_addr", "left")
+    labelled = visitors.join(labels, "remote_addr", "left")
     scored = fit_and_score(labelled, F.when(~F.col("held_out"), F.col("is_bot")), behaviour, "product")
     return scored.select("remote_addr", "requests", "is_bot", "held_out", "score")
 
@@ -37,9 +37,10 @@ def describe_visitors(logs: DataFrame) -> DataFrame:
         "posting": F.col("method") == "POST",
     }
     varieties = {"routes": F.xxhash64("http_route"), "paths": F.xxhash64("path"), "hours": hour_of_day()}
+    product_slot = F.pmod(F.hash(agent_product()), F.lit(_PRODUCT_SLOTS))
     minutes = (
         with_address(logs)
-        .groupBy("remote_addr", period_number("timestamp", MINUTE), agent_product().alias("product"))
+        .groupBy("remote_addr", period_number("timestamp", MINUTE), product_slot.alias("product"))
         .agg(
             F.count("*").alias("count"),
             (micros_between(F.min("timestamp"), F.max("timestamp")) / micros(MINUTE)).alias("busy"),
@@ -50,7 +51,7 @@ def describe_visitors(logs: DataFrame) -> DataFrame:
     requests = F.sum("count")
     return minutes.groupBy("remote_addr").agg(
         requests.alias("requests"),
-        F.max(F.struct("count", "product"))["product"].alias("product"),
+        F.max_by("product", F.col("count") * _PRODUCT_SLOTS + F.col("product")).alias("product"),
         F.log(requests).alias("volume"),
         F.log(F.count("*")).alias("active_minutes"),
         F.log(F.max("count")).alias("peak_pace"),
@@ -61,4 +62,5 @@ def describe_visitors(logs: DataFrame) -> DataFrame:
 
 
 def _one_of_64_bits(value: Column) -> Column:
+    """The number of these bits that a group sets tells roughly how many different values it has."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(value, F.lit(64)).cast("int"))

@@ -1,6 +1,5 @@
 """Making sense of append-only metric tables, in which retries repeat windows and runs split them."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from tollbook.functions.clock import WINDOW, floor_time, hour_start, period_number
 from tollbook.operators.joins import broadcast_if_small, side_by_side
 from tollbook.operators.rollups import Rollups
-from tollbook.schema import ROUTE_COLUMNS, ROUTE_KEYS, ROUTE_MEASURES, STATUS_COLUMNS, STATUS_KEYS
+from tollbook.schema import ROUTE_COLUMNS, ROUTE_KEYS, STATUS_COLUMNS, STATUS_KEYS
 
 
 def latest_attempts(history: DataFrame) -> DataFrame:
@@ -22,8 +21,14 @@ def latest_attempts(history: DataFrame) -> DataFrame:
 def compact(history: Rollups) -> Rollups:
     """Both tables without superseded attempts, and with the pieces of each window merged into one row."""
     latest = [F.max(name).alias(name) for name in ("window_end", "processed_at")]
-    pieces = _with_latency_weight(latest_attempts(history.route_metrics))
-    route = _merge_routes(pieces, ["window_start", *ROUTE_KEYS], latest)
+    # A lone mean is passed on as it is: weighting would move its last bit on every compaction.
+    is_lone = (F.count("avg_response_time_ms") == 1) & (F.sum("latency_weight") != 0)
+    mean = F.when(is_lone, F.min("avg_response_time_ms")).otherwise(_weighted_mean())
+    route = (
+        _with_latency_weights(latest_attempts(history.route_metrics))
+        .groupBy("window_start", *ROUTE_KEYS)
+        .agg(*_merged_measures(mean), *latest)
+    )
     status = (
         latest_attempts(history.status_metrics)
         .groupBy("window_start", *STATUS_KEYS)
@@ -35,16 +40,16 @@ def compact(history: Rollups) -> Rollups:
 def downsample(route_history: DataFrame, width: timedelta) -> DataFrame:
     """The stored route rollup per longer period, without superseded attempts.
 
-    `latency_weight` is the number of requests behind each mean, which `coarsen` needs.
+    It keeps the weight and the weighted sum behind each mean, which `coarsen` needs.
     """
-    windows = _with_latency_weight(latest_attempts(route_history))
+    windows = _with_latency_weights(latest_attempts(route_history))
     return coarsen(windows.withColumnRenamed("window_start", "period_start"), width)
 
 
 def coarsen(periods: DataFrame, width: timedelta) -> DataFrame:
     """Merge the result of `downsample` into still longer periods."""
-    merged = _merge_routes(periods, [floor_time("period_start", width).alias("period_start"), *ROUTE_KEYS])
-    return merged.select("period_start", *ROUTE_KEYS, *ROUTE_MEASURES, "latency_weight")
+    period = floor_time("period_start", width).alias("period_start")
+    return periods.groupBy(period, *ROUTE_KEYS).agg(*_merged_measures(_weighted_mean()))
 
 
 def cross_check(history: Rollups) -> DataFrame:
@@ -83,23 +88,24 @@ def gaps(history: Rollups) -> DataFrame:
     )
 
 
-def _with_latency_weight(route_rows: DataFrame) -> DataFrame:
+def _with_latency_weights(route_rows: DataFrame) -> DataFrame:
     """Stored rows do not say how many requests had a latency, so a mean weighs as much as its requests."""
-    has_mean = F.col("avg_response_time_ms").isNotNull()
-    return route_rows.withColumn("latency_weight", F.when(has_mean, F.col("request_count")).otherwise(0))
+    mean, requests = F.col("avg_response_time_ms"), F.col("request_count")
+    return route_rows.withColumns(
+        {"latency_weight": F.when(mean.isNotNull(), requests).otherwise(0), "weighted_latency_ms": mean * requests}
+    )
 
 
-def _merge_routes(rows: DataFrame, keys: Sequence[Column | str], more: Sequence[Column] = ()) -> DataFrame:
-    mean, weight = F.col("avg_response_time_ms"), F.col("latency_weight")
-    # Equal means are passed on as they are: weighting would move their last bit on every compaction.
-    merged_mean = F.when(F.min(mean) == F.max(mean), F.min(mean)).otherwise(
-        F.try_divide(F.sum(mean * weight), F.sum(weight))
-    )
-    additive = ("request_count", "total_bytes_sent", "total_bytes_received", "latency_weight")
-    return rows.groupBy(*keys).agg(
-        *(F.sum(name).alias(name) for name in additive),
-        F.when(F.sum(weight) != 0, merged_mean).alias("avg_response_time_ms"),
+def _weighted_mean() -> Column:
+    return F.try_divide(F.sum("weighted_latency_ms"), F.sum("latency_weight"))
+
+
+def _merged_measures(mean: Column) -> list[Column]:
+    totals = ("total_bytes_sent", "total_bytes_received", "latency_weight", "weighted_latency_ms")
+    return [
+        F.sum("request_count").alias("request_count"),
+        mean.alias("avg_response_time_ms"),
         F.min("min_response_time_ms").alias("min_response_time_ms"),
         F.max("max_response_time_ms").alias("max_response_time_ms"),
-        *more,
-    )
+        *(F.sum(name).alias(name) for name in totals),
+    ]

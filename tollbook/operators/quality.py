@@ -12,6 +12,9 @@ from tollbook.operators.rollups import byte_totals, latency_stats, rollup
 from tollbook.schema import LOG_COLUMNS, ROUTE_COLUMNS, ROUTE_KEYS
 from tollbook.workspace import checkpoint
 
+# One column for the values of each type, so that numbers compare as numbers and are never formatted.
+_VALUE_SLOTS = {"string": "text", "bigint": "whole", "double": "real"}
+
 
 def domain_audit(logs: DataFrame) -> DataFrame:
     """One row per domain rule, with the number of requests that break it."""
@@ -90,21 +93,13 @@ def repeated_rows(logs: DataFrame) -> DataFrame:
 def column_completeness(logs: DataFrame) -> DataFrame:
     """Per day and log column: nulls, placeholders and the exact number of distinct values, in one scan."""
     names = [name for name in LOG_COLUMNS if name != "timestamp"]
-    # Each value goes into the slot of its type, so numbers compare as numbers and are never formatted.
-    slots = {"string": "text", "bigint": "whole", "double": "real"}
-    cells = []
-    for position, name in enumerate(names):
-        own_kind = "bigint" if LOG_COLUMNS[name] == "int" else LOG_COLUMNS[name]
-        cells.append(F.lit(position))
-        cells.extend((F.col(name) if kind == own_kind else F.lit(None)).cast(kind) for kind in slots)
-    values = logs.select(utc_day(), *names).select(
-        "day", F.stack(F.lit(len(names)), *cells).alias("position", *slots.values())
-    )
-    is_null = F.col("text").isNull() & F.col("whole").isNull() & F.col("real").isNull()
-    is_unset_status = (F.col("position") == names.index("status_code")) & (F.col("whole") == 0)
-    is_placeholder = F.col("text").isin(*PLACEHOLDERS) | is_unset_status | F.isnan("real")
+    text, whole, real = map(F.col, _VALUE_SLOTS.values())
+    is_null = text.isNull() & whole.isNull() & real.isNull()
+    is_unset_status = (F.col("position") == names.index("status_code")) & (whole == 0)
+    is_placeholder = text.isin(*PLACEHOLDERS) | is_unset_status | F.isnan(real)
     return (
-        values.groupBy(*values.columns)
+        _one_row_per_value(logs, names)
+        .groupBy("day", "position", text, whole, real)
         .count()
         .groupBy("day", F.lit(names)[F.col("position")].alias("column_name"))
         .agg(
@@ -116,5 +111,16 @@ def column_completeness(logs: DataFrame) -> DataFrame:
     )
 
 
+def _one_row_per_value(logs: DataFrame, names: list[str]) -> DataFrame:
+    """The `day`, the column's `position` in `names`, and its value in one of the `_VALUE_SLOTS`."""
+    cells = []
+    for position, name in enumerate(names):
+        own_kind = "bigint" if LOG_COLUMNS[name] == "int" else LOG_COLUMNS[name]
+        cells.append(F.lit(position))
+        cells.extend((F.col(name) if kind == own_kind else F.lit(None)).cast(kind) for kind in _VALUE_SLOTS)
+    values = F.stack(F.lit(len(names)), *cells).alias("position", *_VALUE_SLOTS.values())
+    return logs.select(utc_day(), *names).select("day", values)
+
+
 def _breaks_a_rule() -> Column:
     return any_of(list(rejection_rules().values()))

@@ -19,27 +19,6 @@ def reconcile(logs: DataFrame, rollups: Rollups, width: timedelta = WINDOW) -> D
     Four rules compare totals. `latency_order` counts rows whose mean lies outside their minimum and maximum,
     and `window_width` those of another width.
     """
-    rollup_hour = hour_start("window_start")
-    wrong_width = ~micros_between("window_start", "window_end").eqNullSafe(micros(width))
-    wrong_width = wrong_width.cast("int").alias("window_width")
-    from_logs = logs.select(
-        hour_start(),
-        F.lit(1).alias("log_requests"),
-        F.col("bytes_sent").alias("log_bytes_sent"),
-        F.col("bytes_received").alias("log_bytes_received"),
-    )
-    from_routes = rollups.route_metrics.select(
-        rollup_hour,
-        F.col("request_count").alias("route_requests"),
-        F.col("total_bytes_sent").alias("bytes_sent"),
-        F.col("total_bytes_received").alias("bytes_received"),
-        _mean_is_out_of_order().cast("int").alias("latency_order"),
-        wrong_width,
-    )
-    from_statuses = rollups.status_metrics.select(
-        rollup_hour, F.col("count").alias("status_requests"), wrong_width
-    )
-    totals = sum_by(side_by_side(from_logs, from_routes, from_statuses), ["hour_start"]).fillna(0)
     expectations = {
         "route_requests": F.col("log_requests"),
         "status_requests": F.col("log_requests"),
@@ -52,7 +31,7 @@ def reconcile(logs: DataFrame, rollups: Rollups, width: timedelta = WINDOW) -> D
         F.struct(F.lit(rule).alias("rule"), expected.alias("expected"), F.col(rule).alias("actual"))
         for rule, expected in expectations.items()
     ]
-    report = totals.select("hour_start", F.inline(F.array(*checks)))
+    report = _hourly_totals(logs, rollups, width).select("hour_start", F.inline(F.array(*checks)))
     return report.withColumn("ok", F.col("expected") == F.col("actual"))
 
 
@@ -80,6 +59,29 @@ def status_code_coverage(logs: DataFrame, status_rollup: DataFrame) -> DataFrame
     )
 
 
+def _hourly_totals(logs: DataFrame, rollups: Rollups, width: timedelta) -> DataFrame:
+    """Per hour, the log's totals, and each rule's actual value in a column of its name."""
+    rollup_hour = hour_start("window_start")
+    wrong_width = ~micros_between("window_start", "window_end").eqNullSafe(micros(width))
+    wrong_width = wrong_width.cast("int").alias("window_width")
+    from_logs = logs.select(
+        hour_start(),
+        F.lit(1).alias("log_requests"),
+        F.col("bytes_sent").alias("log_bytes_sent"),
+        F.col("bytes_received").alias("log_bytes_received"),
+    )
+    from_routes = rollups.route_metrics.select(
+        rollup_hour,
+        F.col("request_count").alias("route_requests"),
+        F.col("total_bytes_sent").alias("bytes_sent"),
+        F.col("total_bytes_received").alias("bytes_received"),
+        _mean_is_out_of_order().cast("int").alias("latency_order"),
+        wrong_width,
+    )
+    from_statuses = rollups.status_metrics.select(rollup_hour, F.col("count").alias("status_requests"), wrong_width)
+    return sum_by(side_by_side(from_logs, from_routes, from_statuses), ["hour_start"]).fillna(0)
+
+
 def _mean_is_out_of_order() -> Column:
     # Spark sorts NaN above every number. As null it passes instead.
     mean, least, greatest = (F.nanvl(f"{stat}_response_time_ms", F.lit(None)) for stat in ("avg", "min", "max"))

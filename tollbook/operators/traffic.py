@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions.clock import DAY, HOUR, WINDOW, period_number, period_start, utc_day, window_start
@@ -40,39 +40,44 @@ def filled_series(logs: DataFrame, moving_span: timedelta = HOUR) -> DataFrame:
     Empty windows have 0 requests. The moving average runs across midnight, while the last known latency is
     carried forward only within its day.
     """
-    slot = F.col("slot")
-    by_time = Window.partitionBy("http_route").orderBy("slot")
     observed = logs.groupBy("http_route", period_number("timestamp", WINDOW).alias("slot")).agg(
-        F.count("*").alias("requests"), F.avg(usable_latency()).alias("latency")
+        F.count("*").alias("request_count"), F.avg(usable_latency()).alias("latency")
     )
-    # Each observed window brings the empty ones after it, and a day's first also those before it.
-    day_start = slot - F.pmod(slot, F.lit(WINDOWS_PER_DAY))
-    spans = observed.select(
-        "http_route",
-        "requests",
-        "latency",
-        slot.alias("observed_slot"),
-        F.when(F.lag(slot).over(by_time) >= day_start, slot).otherwise(day_start).alias("first"),
-        (F.least(F.lead(slot).over(by_time), day_start + WINDOWS_PER_DAY) - 1).alias("last"),
-    )
-    is_observed = slot == F.col("observed_slot")
-    dense = spans.withColumn("slot", F.explode(F.sequence("first", "last"))).select(
+    by_time, length = Window.partitionBy("http_route").orderBy("slot"), moving_span // WINDOW
+    reading = F.when(F.col("latency").isNotNull(), F.struct("slot", "latency"))
+    last_reading = F.last(reading, ignorenulls=True).over(by_time)
+    return _with_empty_windows(observed).select(
         "http_route",
-        "slot",
-        F.when(is_observed, F.col("requests")).otherwise(0).alias("request_count"),
-        F.when(is_observed & F.col("latency").isNotNull(), F.struct("slot", "latency")).alias("reading"),
-    )
-    length = moving_span // WINDOW
-    reading = F.last("reading", ignorenulls=True).over(by_time)
-    return dense.select(
-        "http_route",
-        period_start(slot, WINDOW).alias("window_start"),
+        period_start(F.col("slot"), WINDOW).alias("window_start"),
         "request_count",
         (F.sum("request_count").over(by_time.rangeBetween(1 - length, 0)) / length).alias("moving_avg_requests"),
-        F.when(reading["slot"] >= day_start, reading["latency"]).alias("last_latency_ms"),
+        F.when(last_reading["slot"] >= _first_slot_of_day(), last_reading["latency"]).alias("last_latency_ms"),
     )
 
 
+def _with_empty_windows(observed: DataFrame) -> DataFrame:
+    """Fill each day without a join: a window brings the empty ones after it, and the day's first those before it."""
+    slot, day_start = F.col("slot"), _first_slot_of_day()
+    by_time = Window.partitionBy("http_route").orderBy("slot")
+    first = F.when(F.lag(slot).over(by_time) >= day_start, slot).otherwise(day_start)
+    last = F.least(F.lead(slot).over(by_time), day_start + WINDOWS_PER_DAY) - 1
+    is_observed = slot == F.col("observed_slot")
+    return (
+        observed.withColumns({"observed_slot": slot, "first": first, "last": last})
+        .withColumn("slot", F.explode(F.sequence("first", "last")))
+        .select(
+            "http_route",
+            "slot",
+            F.when(is_observed, F.col("request_count")).otherwise(0).alias("request_count"),
+            F.when(is_observed, F.col("latency")).alias("latency"),
+        )
+    )
+
+
+def _first_slot_of_day() -> Column:
+    return F.col("slot") - F.pmod("slot", F.lit(WINDOWS_PER_DAY))
+
+
 def bandwidth_billing(logs: DataFrame, percentile: int = 95) -> DataFrame:
     """Per day and canonical host: outgoing bytes, and the billed percentile and peak of its window totals.
 

@@ -1,7 +1,7 @@
 """The streaming jobs, run over a dataset's stored rows.
 
-Some stream the dataset's files where they lie. Others get its rows in two deliveries, with a stop and a restart
-between them. That cut lies inside a window, so the second delivery has to update what the first has stored.
+A table's files are streamed where they lie. Some jobs are stopped halfway and started again, so that their second
+run has to update what the first has stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from tollbook.plans.common import (
 )
 from tollbook.plans.reliability import ERROR_WINDOWS_SQL
 from tollbook.plans.retention import PARSED_LINES_SQL
+from tollbook.schema import conform
 from tollbook.sources.dataset import access_logs, late_logs, read_table, table_pattern
 from tollbook.streaming.activity import SessionStream, SilenceStream
 from tollbook.streaming.alerts import AlertStream
@@ -28,11 +29,25 @@ from tollbook.streaming.metrics import LateStatusStream, LineStatusStream, Metri
 from tollbook.streaming.runner import StreamJob, file_stream, replay
 from tollbook.workspace import new_folder
 
+# Where rows are divided between two runs by their time. It lies inside a window.
 RESTART_AT = utc("2024-02-29 12:02:30")
 
 
-def _replay_with_restart(job: StreamJob, rows: DataFrame, arrival: str = "timestamp") -> DataFrame:
-    halves = Interval(end=RESTART_AT), Interval(start=RESTART_AT)
+def _stream_with_restart(job: StreamJob, spark: SparkSession, data_dir: str, table: str, arrival: str) -> DataFrame:
+    rows = read_table(spark, data_dir, table)
+    files = len(rows.inputFiles())
+    if files < 2:
+        # A stream cannot stop in the middle of a file.
+        return _replay_in_order(job, rows, arrival)
+    stream = file_stream(spark, table_pattern(data_dir, table), job.input_columns, batch_files=(files + 1) // 2)
+    checkpoint_folder = new_folder(spark, "stream")
+    job.step(stream, checkpoint_folder)
+    job.drain(stream, checkpoint_folder)
+    return job.result()
+
+
+def _replay_in_order(job: StreamJob, rows: DataFrame, arrival: str) -> DataFrame:
+    rows, halves = conform(rows, job.input_columns), (Interval(end=RESTART_AT), Interval(start=RESTART_AT))
     return replay(job, rows.sparkSession, (rows.where(half.holds(arrival)) for half in halves))
 
 
@@ -44,7 +59,8 @@ def _stream_the_log(job: StreamJob, spark: SparkSession, data_dir: str) -> DataF
 
 def stream_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both metric tables, kept current from the log as a stream."""
-    return _replay_with_restart(MetricsStream(new_namespace(spark, "live")), access_logs(spark, data_dir))
+    job = MetricsStream(new_namespace(spark, "live"))
+    return _stream_with_restart(job, spark, data_dir, "access_logs", arrival="timestamp")
 
 
 STREAM_METRICS_JOB_SQL = both_rollups_sql()
@@ -53,7 +69,7 @@ STREAM_METRICS_JOB_SQL = both_rollups_sql()
 def stream_lines_to_status_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status rollup straight from the collector's lines, without their redeliveries."""
     job = LineStatusStream(new_namespace(spark, "lines"))
-    return _replay_with_restart(job, read_table(spark, data_dir, "log_lines"), "received_at")
+    return _stream_with_restart(job, spark, data_dir, "log_lines", arrival="received_at")
 
 
 STREAM_LINES_TO_STATUS_METRICS_SQL = status_rollup_sql(
@@ -66,7 +82,7 @@ def stream_status_late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored status rollup, corrected by the late rows that came within six hours."""
     job = LateStatusStream(new_namespace(spark, "corrected"))
     job.store(access_logs(spark, data_dir))
-    return _replay_with_restart(job, late_logs(spark, data_dir), "arrived_at")
+    return _stream_with_restart(job, spark, data_dir, "late_logs", arrival="arrived_at")
 
 
 STREAM_STATUS_LATE_UPDATES_SQL = status_rollup_sql(
@@ -90,7 +106,8 @@ STREAM_SLIDING_ROUTE_TRAFFIC_SQL = f"""
 
 def stream_route_alert_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a route's alert between ok and firing."""
-    return _replay_with_restart(AlertStream(new_namespace(spark, "alerts")), access_logs(spark, data_dir))
+    job = AlertStream(new_namespace(spark, "alerts"))
+    return _stream_with_restart(job, spark, data_dir, "access_logs", arrival="timestamp")
 
 
 STREAM_ROUTE_ALERT_STATES_SQL = f"""
@@ -145,7 +162,8 @@ STREAM_VISITOR_SESSIONS_SQL = f"""
 def stream_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many late rows reached the store in each hour, per route, and how late they were."""
     job = ArrivalLagStream(new_namespace(spark, "lag"))
-    return _replay_with_restart(job, late_logs(spark, data_dir), "arrived_at")
+    # Its watermark needs the order of arrival, which stored files do not promise.
+    return _replay_in_order(job, late_logs(spark, data_dir), "arrived_at")
 
 
 STREAM_ARRIVAL_LAG_SQL = f"""

@@ -53,6 +53,11 @@ def parse_lines(lines: DataFrame, members: Sequence[str] = tuple(LOG_COLUMNS)) -
     )
 
 
+def without_accepted_text(parsed: DataFrame) -> DataFrame:
+    """Keep the raw `line` only where it goes to quarantine, so that far less is shuffled or stored."""
+    return parsed.withColumn("line", F.when(~is_accepted(), F.col("line")))
+
+
 def is_accepted() -> Column:
     """Whether a parsed line became a request."""
     return F.col("verdict") == ACCEPTED

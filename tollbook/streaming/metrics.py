@@ -21,7 +21,7 @@ from tollbook.schema import LATE_LOG_COLUMNS, LINE_COLUMNS, LOG_COLUMNS, ROUTE_C
 from tollbook.sinks.catalog import Namespace
 from tollbook.sinks.incremental import FIRST_LOAD, Batch, IncrementalTable, SideTable
 from tollbook.sinks.partitioned import BY_DAY, BY_HOUR, Grain, TimeTable
-from tollbook.sources.lines import is_accepted, parse_lines
+from tollbook.sources.lines import is_accepted, parse_lines, without_accepted_text
 from tollbook.streaming.runner import StreamJob
 from tollbook.workspace import cached, concurrently
 
@@ -66,8 +66,8 @@ class LineStatusStream(StreamJob):
         self.seen.ensure(rows.select(*sighting))
         # Leaving out this batch's own sightings makes a second attempt at it find the same new lines.
         earlier = self.seen.read_partitions(self.seen.partitions_of(rows)).where(F.col("batch") != batch.tag)
-        new_lines = rows.distinct().join(earlier, "line_id", "left_anti")
-        with cached(parse_lines(new_lines, ["timestamp", *STATUS_KEYS])) as parsed:
+        deliveries = without_accepted_text(parse_lines(rows, ["timestamp", *STATUS_KEYS]))
+        with cached(deliveries.distinct().join(earlier, "line_id", "left_anti")) as parsed:
             concurrently(
                 rows.sparkSession,
                 lambda: self.status.merge(batch, status_metrics(parsed.where(is_accepted())), merge_status_metrics),

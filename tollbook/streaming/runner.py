@@ -11,6 +11,7 @@ from tollbook.sinks.incremental import Batch
 from tollbook.workspace import new_folder
 
 DEFAULT_BATCH_BYTES = 2**40
+_ALL_FILES = 2**31 - 1
 
 
 class StreamJob(ABC):
@@ -54,12 +55,24 @@ class StreamJob(ABC):
         """Consume what the stream holds beyond the checkpoint, then stop."""
         self.start(stream, checkpoint_folder).awaitTermination()
 
+    def step(self, stream: DataFrame, checkpoint_folder: str) -> None:
+        """Consume the stream's next batch, then stop. Unlike Spark's one-time trigger, this keeps its size limit."""
+        query = self.start(stream, checkpoint_folder, every="365 days")
+        try:
+            while query.lastProgress is None and not query.awaitTermination(0.1):
+                continue
+        finally:
+            query.stop()
+
 
 def file_stream(
-    spark: SparkSession, path: str, columns: dict[str, str] = LOG_COLUMNS, batch_bytes: int | None = DEFAULT_BATCH_BYTES
+    spark: SparkSession, path: str, columns: dict[str, str] = LOG_COLUMNS, batch_files: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in a folder, with declared columns and a bound on each batch's size."""
-    bound = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    """The Parquet files that land in a folder, with declared columns, in batches of so many files or of a TiB.
+
+    Spark ignores a file that was last modified over a week before one that it has read already.
+    """
+    bound = {"maxFilesPerTrigger": batch_files} if batch_files else {"maxBytesPerTrigger": DEFAULT_BATCH_BYTES}
     return spark.readStream.schema(ddl(columns)).options(**bound).parquet(path)
 
 
@@ -73,5 +86,5 @@ def replay(job: StreamJob, spark: SparkSession, deliveries: Iterable[DataFrame])
     landing = f"{folder}/landing"
     for rows in deliveries:
         rows.select(*job.input_columns).write.parquet(landing, mode="append")
-        job.drain(file_stream(spark, landing, job.input_columns, batch_bytes=None), f"{folder}/checkpoint")
+        job.drain(file_stream(spark, landing, job.input_columns, _ALL_FILES), f"{folder}/checkpoint")
     return job.result()
