@@ -1,10 +1,13 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.rows import frame, request
 from tollbook.cli import main
+from tollbook.plans.directory import ready_made_queries
 from tollbook.sinks.catalog import Table
 
 
@@ -51,3 +54,8 @@ def test_a_query_writes_to_a_new_folder_only(spark, log_folder, tmp_path):
     command = ["query", "status_metrics", str(tmp_path), "--output", f"{tmp_path}/result"]
     assert [main(command), main(command)] == [0, 1]
     assert spark.read.parquet(f"{tmp_path}/result").count() == 3
+
+
+def test_the_documentation_lists_every_query():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text().partition("\n## ")[2]
+    assert set(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == set(ready_made_queries())

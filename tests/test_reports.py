@@ -1,8 +1,9 @@
 """Reports on the exact edges of their rules, with results worked out by hand."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import at, frame, request
 from tollbook.functions.clock import MINUTE, WINDOW, shift
 from tollbook.functions.requests import has_usable_latency
@@ -10,6 +11,7 @@ from tollbook.operators import history, latency, quality, reliability, traffic,
 from tollbook.operators.quantiles import exact_percentiles
 from tollbook.operators.reconciliation import reconcile
 from tollbook.operators.rollups import Rollups, route_metrics, status_metrics
+from tollbook.plans.visitors import VISITOR_PEAK_RATES_SQL
 from tollbook.sources.dataset import access_logs
 
 
@@ -86,9 +88,16 @@ def test_concurrency_counts_requests_from_earlier_hours_but_not_those_that_just_
     assert_same_rows(latency.peak_concurrency(frame(spark, rows)), expected)
 
 
-def test_a_rate_excludes_the_request_exactly_a_minute_earlier(spark):
+@pytest.mark.parametrize("most_sorted", [1, 1000], ids=["hot", "ordinary"])
+def test_a_rate_excludes_the_request_exactly_a_minute_earlier(spark, most_sorted):
     logs = frame(spark, map(request, ["00:00:30", "00:00:30.000001", "00:01:30", "00:01:30"]))
-    assert_same_rows(visitors.peak_rates(logs, limit=2), [("192.0.2.1", 4, 3, at("00:01:30"), 2)])
+    peaks = visitors.peak_rates(logs, limit=2, most_sorted=most_sorted)
+    assert_same_rows(peaks, [("192.0.2.1", 4, 3, at("00:01:30"), 2)])
+
+
+def test_rates_of_hot_addresses_are_exact_across_the_edges_of_blocks(spark, awkward_data):
+    peaks = visitors.peak_rates(access_logs(spark, awkward_data), most_sorted=20)
+    assert_matches_sql(peaks, awkward_data, VISITOR_PEAK_RATES_SQL)
 
 
 def test_recovery_looks_exactly_a_minute_ahead_also_across_blocks(spark):

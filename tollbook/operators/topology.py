@@ -12,7 +12,7 @@ from tollbook.operators.joins import side_by_side, split_hot_keys
 from tollbook.operators.reliability import error_windows, is_failing
 from tollbook.operators.rollups import sum_by
 from tollbook.operators.similarity import similar_set_groups
-from tollbook.operators.visitors import SESSION_GAP, with_address
+from tollbook.operators.visitors import MOST_SORTED_REQUESTS, SESSION_GAP, with_address
 from tollbook.workspace import checkpoint
 
 
@@ -44,7 +44,7 @@ def flow_rank(logs: DataFrame) -> DataFrame:
     return routes.join(pagerank(routes, moves), "node").withColumnRenamed("node", "http_route")
 
 
-def route_arrivals(logs: DataFrame, gap: timedelta = SESSION_GAP, most_sorted: int = 50_000) -> DataFrame:
+def route_arrivals(logs: DataFrame, gap: timedelta = SESSION_GAP, most_sorted: int = MOST_SORTED_REQUESTS) -> DataFrame:
     """How often (`count`) an address came to the route `target` straight from another route, `source`.
 
     Other requests appear with a null source, so every visited route is a target. An address with more than

@@ -7,15 +7,18 @@ therefore handled in short blocks of time, and only the little that crosses a bl
 from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tollbook.functions.clock import MINUTE, SECOND, hour_start, micros, window_start
 from tollbook.functions.logic import share_margin, sum_if
 from tollbook.functions.requests import billable_bytes, is_denied, is_error, is_not_found, is_success
 from tollbook.operators.blocks import block_window, in_blocks
+from tollbook.operators.joins import split_hot_keys
 
 SESSION_GAP = timedelta(minutes=30)
+# An address with more requests than this is hot, and is never sorted in one task.
+MOST_SORTED_REQUESTS = 50_000
 
 
 def with_address(logs: DataFrame) -> DataFrame:
@@ -59,27 +62,35 @@ def top_visitors(logs: DataFrame, places: int = 20) -> DataFrame:
     )
 
 
-def peak_rates(logs: DataFrame, limit: int = 30, span: timedelta = MINUTE) -> DataFrame:
-    """Per address: its greatest number of requests in a sliding span, and how many came above `limit`.
+def peak_rates(
+    logs: DataFrame, limit: int = 30, span: timedelta = MINUTE, most_sorted: int = MOST_SORTED_REQUESTS
+) -> DataFrame:
+    """Per address: its greatest number of requests in a sliding span, and how many came above `limit`."""
+    ordinary, hot = split_hot_keys(with_address(logs).select("remote_addr", "timestamp"), ["remote_addr"], most_sorted)
+    requests = ordinary.select("remote_addr", F.unix_micros("timestamp").alias("micros"), F.lit(1).alias("count"))
+    whole_address = Window.partitionBy("remote_addr").orderBy("micros")
+    peaks = _peaks(requests.withColumn("rate", _sliding_count(whole_address, span)), limit)
+    if hot is None:
+        return peaks
+    instants = in_blocks(hot.groupBy("remote_addr", "timestamp").count(), span)
+    rated = instants.withColumn("rate", _sliding_count(block_window("remote_addr"), span)).where(~F.col("is_copy"))
+    return peaks.unionByName(_peaks(rated, limit))
 
-    A rate is the difference of two running sums, whereas a sliding frame would be summed anew for every row.
-    """
-    instants = with_address(logs).groupBy("remote_addr", "timestamp").count()
-    in_order = block_window("remote_addr")
+
+def _sliding_count(in_order: WindowSpec, span: timedelta) -> Column:
+    """The difference of two running sums, whereas a sliding frame would be summed anew for every row."""
     arrived = F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, 0))
     expired = F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, -micros(span)))
+    return arrived - F.coalesce(expired, F.lit(0))
+
+
+def _peaks(rated: DataFrame, limit: int) -> DataFrame:
     peak = F.max(F.struct("rate", (-F.col("micros")).alias("earliness")))
-    return (
-        in_blocks(instants, span)
-        .withColumn("rate", arrived - F.coalesce(expired, F.lit(0)))
-        .where(~F.col("is_copy"))
-        .groupBy("remote_addr")
-        .agg(
-            F.sum("count").alias("requests"),
-            peak["rate"].alias("peak_rate"),
-            F.timestamp_micros(-peak["earliness"]).alias("peak_at"),
-            sum_if("count", F.col("rate") > limit).alias("over_limit"),
-        )
+    return rated.groupBy("remote_addr").agg(
+        F.sum("count").alias("requests"),
+        peak["rate"].alias("peak_rate"),
+        F.timestamp_micros(-peak["earliness"]).alias("peak_at"),
+        sum_if("count", F.col("rate") > limit).alias("over_limit"),
     )
 
 
