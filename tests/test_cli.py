@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.rows import frame, request
 from tollbook.cli import main
+from tollbook.plans.common import new_namespace
 from tollbook.plans.directory import ready_made_queries
 from tollbook.sinks.catalog import Table
 
@@ -41,6 +42,22 @@ def test_a_check_fails_until_the_tables_are_repaired(log_folder, target):
     assert [main([command, *source, *target]) for command in ("check", "repair", "check")] == [1, 0, 0]
 
 
+def test_two_rebuilds_in_one_clock_hour_are_not_taken_for_a_retry(spark, log_folder, target, namespace):
+    source = ["--parquet", log_folder]
+    assert main(["repair", *source, *target, "--end", "2024-01-01T01:00", "--run-time", "2024-01-01T09:10"]) == 0
+    assert main(["repair", *source, *target, "--run-time", "2024-01-01T09:20"]) == 0
+    copy = new_namespace(spark, "copy")
+    from_and_to = ["--history", namespace.name, "--namespace", copy.name, "--location", copy.location]
+    assert [main([command, *from_and_to]) for command in ("compact", "downsample")] == [1, 0]
+    assert_same_rows(Table(copy, "route_metrics_daily").read().select("request_count"), [(3,)])
+
+
+def test_an_archive_can_stand_in_for_the_log(log_folder, target, tmp_path):
+    assert main(["archive", "--parquet", log_folder, "--folder", f"{tmp_path}/archive"]) == 0
+    assert main(["backfill", "--archive", f"{tmp_path}/archive", *target]) == 0
+    assert main(["check", "--parquet", log_folder, *target]) == 0
+
+
 def test_compacting_a_missing_history_fails(target):
     assert main(["compact", "--history", "mistyped", *target]) == 1
 

@@ -1,7 +1,11 @@
+from dataclasses import replace
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import ArithmeticException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import at, frame, request
@@ -47,6 +51,21 @@ def test_rows_with_other_columns_and_a_second_create_are_refused(spark, namespac
         table.create(rows)
 
 
+def test_a_format_that_the_session_lacks_is_an_error_and_not_a_parquet_table(spark, namespace):
+    table = Table(replace(namespace, table_format="iceberg"), "counts")
+    with pytest.raises(Py4JJavaError, match="DATA_SOURCE_NOT_FOUND"):
+        table.append(counts(spark, {"00:00": 1}))
+    assert not table.exists()
+
+
+def test_a_write_that_fails_halfway_raises_and_adds_nothing(spark, namespace):
+    table, rows = Table(namespace, "counts"), counts(spark, {"00:00": 1, "00:05": 2})
+    table.create(rows)
+    with pytest.raises(ArithmeticException):
+        table.append(rows.repartition(2).withColumn("count", F.expr("1 div (count - 2)")))
+    assert_same_rows(table.read(), rows)
+
+
 def test_a_namespace_can_name_its_catalog(spark, namespace):
     qualified = Namespace(spark, f"spark_catalog.{namespace.name}", location=namespace.location)
     Table(qualified, "counts").append(counts(spark, {"00:00": 1}))

@@ -92,6 +92,14 @@ def test_a_database_reads_open_intervals(spark, database, interval):
     assert_same_rows(database.read(interval), FrameLog(frame(spark, STORED)).read(interval))
 
 
+def test_a_row_from_1970_does_not_leave_an_open_read_to_one_connection(spark, database):
+    times = ["1970-01-01 00:00:00", *(f"2024-01-0{day} {hour:02}:00:00" for day in (1, 2, 3) for hour in range(24))]
+    rows = frame(spark, (request(None) | {"timestamp": time} for time in times), LOG_COLUMNS | {"timestamp": "string"})
+    rows.write.option("createTableColumnTypes", "timestamp TIMESTAMP").jdbc(database.url, "unset_clock")
+    read = replace(database, table="unset_clock", connections=4).read()
+    assert_same_rows(read.groupBy(F.spark_partition_id()).count().select("count"), [(1,), (24,), (24,), (24,)])
+
+
 def test_scattered_intervals_are_read_without_what_lies_between_or_more_connections(spark, database):
     intervals = Interval(at("11:00"), at("12:00")), Interval(at("13:00"), at("14:00"))
     rows = replace(database, connections=3).read(*intervals)

@@ -16,6 +16,7 @@ from tollbook.jobs.late import replace_late_hours
 from tollbook.jobs.maintenance import compact_history, downsample_routes
 from tollbook.jobs.repair import repair_hours
 from tollbook.jobs.resumable import ResumableRun
+from tollbook.operators.history import latest_attempts
 from tollbook.operators.reconciliation import reconcile
 from tollbook.plans.directory import ready_made_queries
 from tollbook.sinks.archive import LogArchive
@@ -88,14 +89,17 @@ def repair(spark: SparkSession, args: Arguments) -> Report:
 
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Copy append-only metric tables into tables by hour, without retries and split windows."""
-    stored = MetricTables.existing(Namespace(spark, args.history)).read()
-    compact_history(stored, _namespace(spark, args), by_hour=True)
+    history = MetricTables.existing(Namespace(spark, args.history))
+    if not history.is_append_only:
+        raise ValueError(f"{args.history} is partitioned by hour already; repair it instead")
+    compact_history(history.read(), _namespace(spark, args), by_hour=True)
 
 
 def downsample(spark: SparkSession, args: Arguments) -> None:
-    """Copy the append-only route metrics into an hourly and a daily table."""
-    stored = MetricTables.existing(Namespace(spark, args.history)).read()
-    downsample_routes(stored.route_metrics, _namespace(spark, args))
+    """Copy the route metrics into an hourly and a daily table."""
+    history = MetricTables.existing(Namespace(spark, args.history))
+    route_rows = history.read().route_metrics
+    downsample_routes(latest_attempts(route_rows) if history.is_append_only else route_rows, _namespace(spark, args))
 
 
 def ingest(spark: SparkSession, args: Arguments) -> Report:

@@ -25,6 +25,9 @@ class Interval:
         if self.start and self.end and self.end < self.start:
             raise ValueError(f"the interval ends at {self.end}, before it starts at {self.start}")
 
+    def __contains__(self, moment: datetime) -> bool:
+        return (self.start is None or self.start <= moment) and (self.end is None or moment < self.end)
+
     @classmethod
     def before(cls, run_time: datetime, lookback: timedelta = HOUR) -> Self:
         """What a run launched at `run_time` reads. Bounds are whole seconds."""

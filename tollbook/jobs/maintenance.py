@@ -21,10 +21,13 @@ def compact_history(stored: Rollups, target: Namespace, by_hour: bool = False) -
     return tables.read()
 
 
-def downsample_routes(route_history: DataFrame, target: Namespace) -> DataFrame:
-    """Write `route_metrics_hourly` and, from it, `route_metrics_daily`. Returns both, marked by `grain`."""
+def downsample_routes(route_rows: DataFrame, target: Namespace) -> DataFrame:
+    """Write `route_metrics_hourly` and, from it, `route_metrics_daily`. Returns both, marked by `grain`.
+
+    Rows of an append-only table must pass through `latest_attempts` first.
+    """
     hourly, daily = Table(target, "route_metrics_hourly"), Table(target, "route_metrics_daily")
-    hourly.create(history.downsample(route_history, HOUR))
+    hourly.create(history.downsample(route_rows, HOUR))
     daily.create(history.coarsen(hourly.read(), DAY))
     hours, days = hourly.read().withColumn("grain", F.lit("hour")), daily.read().withColumn("grain", F.lit("day"))
     return hours.unionByName(days).select("grain", "period_start", *ROUTE_KEYS, *ROUTE_MEASURES)

@@ -12,7 +12,10 @@ from tollbook.schema import ROUTE_COLUMNS, ROUTE_KEYS, STATUS_COLUMNS, STATUS_KE
 
 
 def latest_attempts(history: DataFrame) -> DataFrame:
-    """Drop superseded attempts: of the writes within one clock hour, only the last one counts."""
+    """Drop superseded attempts: of the writes within one clock hour, only the last one counts.
+
+    That holds for tables that only the hourly run appends to. A repair in the same hour is no attempt of that run.
+    """
     last_writes = history.groupBy(hour_start("processed_at")).agg(F.max("processed_at").alias("processed_at"))
     last_writes = broadcast_if_small(last_writes.select("processed_at"))
     return history.join(last_writes, "processed_at", "left_semi").select(*history.columns)
@@ -37,12 +40,12 @@ def compact(history: Rollups) -> Rollups:
     return Rollups(route.select(*ROUTE_COLUMNS, "processed_at"), status.select(*STATUS_COLUMNS, "processed_at"))
 
 
-def downsample(route_history: DataFrame, width: timedelta) -> DataFrame:
-    """The stored route rollup per longer period, without superseded attempts.
+def downsample(route_rows: DataFrame, width: timedelta) -> DataFrame:
+    """A stored route rollup per longer period. It must be free of superseded attempts.
 
-    It keeps the weight and the weighted sum behind each mean, which `coarsen` needs.
+    The result keeps the weight and the weighted sum behind each mean, which `coarsen` needs.
     """
-    windows = _with_latency_weights(latest_attempts(route_history))
+    windows = _with_latency_weights(route_rows)
     return coarsen(windows.withColumnRenamed("window_start", "period_start"), width)
 
 

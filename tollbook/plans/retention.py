@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollbook.jobs.ingest import LineLoader, validate_and_roll_up
 from tollbook.jobs.maintenance import compact_history, downsample_routes
 from tollbook.operators import sketches
+from tollbook.operators.history import latest_attempts
 from tollbook.operators.traffic import sample_keeping_errors
 from tollbook.plans.common import (
     ALL_REQUESTS_SQL,
@@ -119,7 +120,8 @@ METRICS_HISTORY_COMPACTION_SQL = stacked_sql(
 
 def route_history_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored route metrics by hour and by day, for long-term retention."""
-    return downsample_routes(read_table(spark, data_dir, "route_history"), new_namespace(spark, "downsampled"))
+    route_rows = latest_attempts(read_table(spark, data_dir, "route_history"))
+    return downsample_routes(route_rows, new_namespace(spark, "downsampled"))
 
 
 ROUTE_HISTORY_DOWNSAMPLE_SQL = " UNION ALL ".join(

@@ -43,6 +43,11 @@ class MetricTables:
                 raise ValueError(f"{table.full_name} is not partitioned by hour; compact it into tables that are")
         return tables
 
+    @property
+    def is_append_only(self) -> bool:
+        """Whether these are plain tables, in which every attempt of a run has left its rows."""
+        return not any(isinstance(table, TimeTable) for table in (self.route, self.status))
+
     def read(self, interval: Interval = ALL_TIME) -> Rollups:
         """The windows of both tables that start in an interval. A table that no run has created reads as empty."""
         return Rollups(_read(self.route, route_metrics, interval), _read(self.status, status_metrics, interval))
