@@ -13,7 +13,7 @@ from tollbook.schema import ROUTE_COLUMNS, ROUTE_KEYS, conform
 from tollbook.sinks.catalog import Namespace
 from tollbook.sinks.incremental import FIRST_LOAD, Batch, IncrementalTable
 from tollbook.sinks.metric_tables import MetricTables
-from tollbook.sinks.partitioned import BY_DAY, Grain
+from tollbook.sinks.partitioned import BY_HOUR, Grain
 from tollbook.sources.logs import LogSource
 from tollbook.workspace import checkpoint_with
 
@@ -38,7 +38,7 @@ class RouteUpserts:
     means are exact, and `late_requests`, the part of the row's requests that came late.
     """
 
-    def __init__(self, namespace: Namespace, name: str = "route_metrics", grain: Grain = BY_DAY) -> None:
+    def __init__(self, namespace: Namespace, name: str = "route_metrics", grain: Grain = BY_HOUR) -> None:
         self.table = IncrementalTable(namespace, name, grain)
 
     def store(self, logs: DataFrame, batch: Batch = FIRST_LOAD) -> None:

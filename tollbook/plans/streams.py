@@ -1,7 +1,7 @@
 """The streaming jobs, run over a dataset's stored rows.
 
 A table's files are streamed where they lie. Some jobs are stopped halfway and started again, so that their second
-run has to update what the first has stored.
+run has to update what the first has stored. Where batches cover whole days, tables are partitioned by day.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ from tollbook.plans.common import (
 from tollbook.plans.reliability import ERROR_WINDOWS_SQL
 from tollbook.plans.retention import PARSED_LINES_SQL
 from tollbook.schema import conform
+from tollbook.sinks.partitioned import BY_DAY
 from tollbook.sources.dataset import access_logs, late_logs, read_table, table_pattern
 from tollbook.streaming.activity import SessionStream, SilenceStream
 from tollbook.streaming.alerts import AlertStream
@@ -59,7 +60,7 @@ def _stream_the_log(job: StreamJob, spark: SparkSession, data_dir: str) -> DataF
 
 def stream_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both metric tables, kept current from the log as a stream."""
-    job = MetricsStream(new_namespace(spark, "live"))
+    job = MetricsStream(new_namespace(spark, "live"), BY_DAY)
     return _stream_with_restart(job, spark, data_dir, "access_logs", arrival="timestamp")
 
 
@@ -68,7 +69,7 @@ STREAM_METRICS_JOB_SQL = both_rollups_sql()
 
 def stream_lines_to_status_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status rollup straight from the collector's lines, without their redeliveries."""
-    job = LineStatusStream(new_namespace(spark, "lines"))
+    job = LineStatusStream(new_namespace(spark, "lines"), BY_DAY)
     return _stream_with_restart(job, spark, data_dir, "log_lines", arrival="received_at")
 
 
@@ -93,7 +94,7 @@ STREAM_STATUS_LATE_UPDATES_SQL = status_rollup_sql(
 
 def stream_sliding_route_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's last 15 minutes, every five minutes: request rate, error rate and latency."""
-    return _stream_the_log(SlidingTrafficStream(new_namespace(spark, "sliding")), spark, data_dir)
+    return _stream_the_log(SlidingTrafficStream(new_namespace(spark, "sliding"), BY_DAY), spark, data_dir)
 
 
 STREAM_SLIDING_ROUTE_TRAFFIC_SQL = f"""
@@ -106,7 +107,7 @@ STREAM_SLIDING_ROUTE_TRAFFIC_SQL = f"""
 
 def stream_route_alert_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a route's alert between ok and firing."""
-    job = AlertStream(new_namespace(spark, "alerts"))
+    job = AlertStream(new_namespace(spark, "alerts"), BY_DAY)
     return _stream_with_restart(job, spark, data_dir, "access_logs", arrival="timestamp")
 
 
@@ -128,7 +129,7 @@ STREAM_ROUTE_ALERT_STATES_SQL = f"""
 
 def stream_silent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of more than an hour in which a route received no request."""
-    return _stream_the_log(SilenceStream(new_namespace(spark, "silences")), spark, data_dir)
+    return _stream_the_log(SilenceStream(new_namespace(spark, "silences"), BY_DAY), spark, data_dir)
 
 
 STREAM_SILENT_ROUTES_SQL = """
@@ -144,7 +145,7 @@ STREAM_SILENT_ROUTES_SQL = """
 
 def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's requests, grouped into sessions that end after 30 idle minutes."""
-    return _stream_the_log(SessionStream(new_namespace(spark, "sessions")), spark, data_dir)
+    return _stream_the_log(SessionStream(new_namespace(spark, "sessions"), BY_DAY), spark, data_dir)
 
 
 STREAM_VISITOR_SESSIONS_SQL = f"""
@@ -161,7 +162,7 @@ STREAM_VISITOR_SESSIONS_SQL = f"""
 
 def stream_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many late rows reached the store in each hour, per route, and how late they were."""
-    job = ArrivalLagStream(new_namespace(spark, "lag"))
+    job = ArrivalLagStream(new_namespace(spark, "lag"), BY_DAY)
     # Its watermark needs the order of arrival, which stored files do not promise.
     return _replay_in_order(job, late_logs(spark, data_dir), "arrived_at")
 

@@ -13,7 +13,7 @@ from tollbook.operators.visitors import SESSION_GAP
 from tollbook.schema import LOG_COLUMNS, only
 from tollbook.sinks.catalog import Namespace
 from tollbook.sinks.incremental import Batch, IncrementalTable
-from tollbook.sinks.partitioned import BY_DAY, BY_HOUR, Grain
+from tollbook.sinks.partitioned import BY_HOUR, Grain
 from tollbook.streaming.runner import StreamJob
 
 
@@ -45,10 +45,7 @@ class SpellTable(IncrementalTable):
 
 
 class SessionStream(StreamJob):
-    """Keeps `visitor_sessions`: an address's requests with no more than `gap` between them.
-
-    This table grows with the traffic and not with the number of routes, so it is divided by hour by default.
-    """
+    """Keeps `visitor_sessions`: an address's requests with no more than `gap` between them."""
 
     input_columns = only(LOG_COLUMNS, "timestamp", "status_code", "bytes_sent", "remote_addr")
 
@@ -71,7 +68,7 @@ class SilenceStream(StreamJob):
 
     input_columns = only(LOG_COLUMNS, "timestamp", "http_route")
 
-    def __init__(self, namespace: Namespace, grain: Grain = BY_DAY, longest_pause: timedelta = LONGEST_PAUSE) -> None:
+    def __init__(self, namespace: Namespace, grain: Grain = BY_HOUR, longest_pause: timedelta = LONGEST_PAUSE) -> None:
         self.activity = SpellTable(namespace, "route_activity", grain, "http_route", longest_pause)
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:

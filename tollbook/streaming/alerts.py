@@ -11,7 +11,7 @@ from tollbook.operators.rollups import sum_by
 from tollbook.schema import LOG_COLUMNS, only
 from tollbook.sinks.catalog import Namespace
 from tollbook.sinks.incremental import Batch, IncrementalTable
-from tollbook.sinks.partitioned import BY_DAY, Grain
+from tollbook.sinks.partitioned import BY_HOUR, Grain
 from tollbook.streaming.runner import StreamJob
 from tollbook.workspace import cached, checkpoint_with
 
@@ -26,7 +26,7 @@ class AlertStream(StreamJob):
 
     input_columns = only(LOG_COLUMNS, "timestamp", "http_route", "status_code")
 
-    def __init__(self, namespace: Namespace, grain: Grain = BY_DAY) -> None:
+    def __init__(self, namespace: Namespace, grain: Grain = BY_HOUR) -> None:
         self.windows = IncrementalTable(namespace, "route_error_windows", grain)
         self.changes = IncrementalTable(namespace, "route_alert_changes", grain)
 

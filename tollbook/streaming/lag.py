@@ -9,7 +9,7 @@ from tollbook.functions.clock import HOUR, seconds_between
 from tollbook.schema import LATE_LOG_COLUMNS, only
 from tollbook.sinks.catalog import Namespace
 from tollbook.sinks.incremental import Batch, IncrementalTable
-from tollbook.sinks.partitioned import BY_DAY, Grain
+from tollbook.sinks.partitioned import BY_HOUR, Grain
 from tollbook.streaming.runner import StreamJob
 from tollbook.workspace import cached
 
@@ -24,7 +24,7 @@ class ArrivalLagStream(StreamJob):
 
     input_columns = only(LATE_LOG_COLUMNS, "timestamp", "http_route", "arrived_at")
 
-    def __init__(self, namespace: Namespace, grain: Grain = BY_DAY, disorder: timedelta = 6 * HOUR) -> None:
+    def __init__(self, namespace: Namespace, grain: Grain = BY_HOUR, disorder: timedelta = 6 * HOUR) -> None:
         self.lag = IncrementalTable(namespace, "arrival_lag", grain, at="hour_start")
         self.disorder = disorder
 

@@ -20,7 +20,7 @@ from tollbook.operators.rollups import (
 from tollbook.schema import LATE_LOG_COLUMNS, LINE_COLUMNS, LOG_COLUMNS, ROUTE_COLUMNS, STATUS_KEYS, WINDOW_BOUNDS, only
 from tollbook.sinks.catalog import Namespace
 from tollbook.sinks.incremental import FIRST_LOAD, Batch, IncrementalTable, SideTable
-from tollbook.sinks.partitioned import BY_DAY, BY_HOUR, Grain, TimeTable
+from tollbook.sinks.partitioned import BY_HOUR, Grain, TimeTable
 from tollbook.sources.lines import is_accepted, parse_lines, without_accepted_text
 from tollbook.streaming.runner import StreamJob
 from tollbook.workspace import cached, concurrently
@@ -29,7 +29,7 @@ from tollbook.workspace import cached, concurrently
 class MetricsStream(StreamJob):
     """Keeps `route_metrics` and `status_metrics` current, with one row per window and key."""
 
-    def __init__(self, namespace: Namespace, grain: Grain = BY_DAY) -> None:
+    def __init__(self, namespace: Namespace, grain: Grain = BY_HOUR) -> None:
         self.route = IncrementalTable(namespace, "route_metrics", grain)
         self.status = IncrementalTable(namespace, "status_metrics", grain)
 
@@ -56,7 +56,7 @@ class LineStatusStream(StreamJob):
 
     input_columns = LINE_COLUMNS
 
-    def __init__(self, namespace: Namespace, grain: Grain = BY_DAY) -> None:
+    def __init__(self, namespace: Namespace, grain: Grain = BY_HOUR) -> None:
         self.status = IncrementalTable(namespace, "status_metrics", grain)
         self.quarantine = SideTable(namespace, "quarantined_lines")
         self.seen = TimeTable(namespace, "seen_lines", BY_HOUR, at="received_at")
@@ -88,7 +88,7 @@ class LateStatusStream(StreamJob):
 
     input_columns = LATE_LOG_COLUMNS
 
-    def __init__(self, namespace: Namespace, grain: Grain = BY_DAY, grace: timedelta = timedelta(hours=6)) -> None:
+    def __init__(self, namespace: Namespace, grain: Grain = BY_HOUR, grace: timedelta = timedelta(hours=6)) -> None:
         self.status = IncrementalTable(namespace, "status_metrics", grain)
         self.too_late = SideTable(namespace, "too_late_requests")
         self.grace = grace
@@ -119,7 +119,7 @@ class SlidingTrafficStream(StreamJob):
 
     input_columns = only(LOG_COLUMNS, "timestamp", "http_route", "status_code", "response_time_ms")
 
-    def __init__(self, namespace: Namespace, grain: Grain = BY_DAY, span: timedelta = timedelta(minutes=15)) -> None:
+    def __init__(self, namespace: Namespace, grain: Grain = BY_HOUR, span: timedelta = timedelta(minutes=15)) -> None:
         if span < WINDOW or span % WINDOW:
             raise ValueError(f"the span must be a multiple of {WINDOW}")
         self.traffic = IncrementalTable(namespace, "route_traffic", grain)
