@@ -1,6 +1,7 @@
 """Every ready-made query whose result SQL can define returns that result."""
 
 import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -20,10 +21,21 @@ DEFINITIONS |= {
 DEFINED = [name for name, sql in DEFINITIONS.items() if sql]
 
 
+@pytest.fixture(scope="module")
+def rows_compared(request, spark, awkward_data) -> dict[str, Future[int]]:
+    """The selected comparisons, run side by side because a query on so few rows leaves most cores idle."""
+
+    def compare(name: str) -> int:
+        return assert_matches_sql(QUERIES[name](spark, awkward_data), awkward_data, DEFINITIONS[name])
+
+    selected = [test.callspec.params["name"] for test in request.session.items if "rows_compared" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows(spark, awkward_data, name):
-    result = QUERIES[name](spark, awkward_data)
-    assert assert_matches_sql(result, awkward_data, DEFINITIONS[name]) > 0
+def test_on_awkward_rows(rows_compared, name):
+    assert rows_compared[name].result() > 0
 
 
 @pytest.mark.parametrize("name", ["route_metrics", "status_metrics", "hourly_metrics_job", "log_lines_ingest"])
