@@ -7,11 +7,12 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import at, frame, request
 from tollbook.functions.clock import MINUTE, WINDOW, shift
 from tollbook.functions.requests import has_usable_latency
-from tollbook.operators import history, latency, quality, reliability, traffic, visitors
+from tollbook.operators import history, latency, lateness, quality, reliability, traffic, visitors
 from tollbook.operators.quantiles import exact_percentiles
 from tollbook.operators.reconciliation import reconcile
 from tollbook.operators.rollups import Rollups, route_metrics, status_metrics
 from tollbook.plans.visitors import VISITOR_PEAK_RATES_SQL
+from tollbook.schema import LATE_LOG_COLUMNS
 from tollbook.sources.dataset import access_logs
 
 
@@ -114,6 +115,17 @@ def test_recovery_looks_exactly_a_minute_ahead_also_across_blocks(spark):
     assert_same_rows(visitors.error_recovery(frame(spark, rows)), [(at("00:00"), "a", 4, 3, 2, 60.0)])
 
 
+def test_a_run_that_waits_exactly_as_long_as_a_row_is_overdue_gets_it(spark):
+    late = frame(spark, [request("00:10", arrived_at=at("01:05"))], LATE_LOG_COLUMNS)
+    curve = lateness.completeness_by_wait(frame(spark, [request("00:20")] * 3), late, waits_minutes=[4, 5])
+    assert_same_rows(curve.drop("day"), [(4, 1, 4, 0.75), (5, 0, 4, 1.0)])
+
+
+def test_stray_spellings_point_to_the_most_requested_one_and_placeholders_are_none(spark):
+    logs = frame(spark, (request("00:00", route) for route in ("pay", "pay", "pay", "Pay ", "alone", "", "-", None)))
+    assert_same_rows(quality.key_spellings(logs), [("http_route", "Pay ", "pay", 1, 0.25)])
+
+
 def test_gaps_are_found_in_each_table_on_its_own(spark):
     all_windows, two_windows = ["00:00", "00:05", "00:10", "00:15"], ["00:00", "00:15"]
     stored = Rollups(

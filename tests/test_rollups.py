@@ -61,6 +61,11 @@ def test_windows_of_any_width_are_aligned_to_the_epoch_also_before_it(spark):
     assert_same_rows(bounds, [(EPOCH - 7 * MINUTE, EPOCH), (EPOCH, EPOCH + 7 * MINUTE)])
 
 
+def test_further_keys_reach_both_rollups(logs):
+    rollups, _ = roll_up_once(logs, by=["method"])
+    assert [rows.columns[-1] for rows in (*rollups, rollups.stacked())] == ["method"] * 3
+
+
 def test_stamp_defaults_to_the_time_of_the_query(logs):
     before = datetime.now(UTC)
     ((stamped,),) = set(rows_of(stamp(logs).select("processed_at")))

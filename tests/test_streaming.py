@@ -147,3 +147,9 @@ def test_the_grace_period_runs_from_the_end_of_the_window(spark, namespace):
         feed(job, spark, 0, [in_time, too_late])
     assert_same_rows(job.result().select("count", "late_count"), [(2, 1)])
     assert_same_rows(job.too_late.read().drop("batch"), frame(spark, [too_late], LATE_LOG_COLUMNS))
+
+
+def test_a_late_row_without_a_time_of_arrival_is_set_aside_and_not_lost(spark, namespace):
+    job = LateStatusStream(namespace)
+    feed(job, spark, 0, [request("00:01", arrived_at=None)])
+    assert (job.result().count(), job.too_late.read().count()) == (0, 1)

@@ -1,4 +1,4 @@
-"""Joins that the log needs often: to lookup tables, on keys that can be null, and against time intervals."""
+"""Joins that the log needs often: to lookup tables and hot keys, on keys that can be null, and to time intervals."""
 
 from collections.abc import Sequence
 from functools import reduce

@@ -42,6 +42,7 @@ def _rank_of(percentile: Column | int) -> Column:
 
 
 def _by_sorting(values: DataFrame, keys: Sequence[str], percentiles: Mapping[str, int]) -> DataFrame:
+    """Only for groups that were counted and found small, since each becomes one array."""
     picks = {name: F.element_at("sorted", _rank_of(share).cast("int")) for name, share in percentiles.items()}
     return (
         values.groupBy(*keys)

@@ -29,7 +29,7 @@ class Rollups(NamedTuple):
         """The inverse of `stacked`."""
         route = both.where(is_route_row()).drop("metric_table", "status_code")
         status = both.where(~is_route_row()).withColumnRenamed("request_count", "count")
-        return cls(route, status.select(*STATUS_COLUMNS, *_stamp_of(both)))
+        return cls(route, status.select(*STATUS_COLUMNS, *_further_keys(both)))
 
     def stacked(self) -> DataFrame:
         """Both in one frame, told apart by `metric_table`, with null in the columns that one lacks."""
@@ -37,7 +37,7 @@ class Rollups(NamedTuple):
         status = self.status_metrics.withColumn("metric_table", F.lit(STATUS_TABLE))
         both = route.unionByName(status.withColumnRenamed("count", "request_count"), allowMissingColumns=True)
         keys = ["metric_table", *ROUTE_KEYS, "status_code"]
-        return both.select(*keys, *ROUTE_MEASURES, *WINDOW_BOUNDS, *_stamp_of(both))
+        return both.select(*keys, *ROUTE_MEASURES, *WINDOW_BOUNDS, *_further_keys(self.route_metrics))
 
     def stamped(self, run_time: datetime) -> "Rollups":
         """Both with the same `processed_at`."""
@@ -155,5 +155,6 @@ def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*sums).select(*rows.columns)
 
 
-def _stamp_of(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name == "processed_at"]
+def _further_keys(rows: DataFrame) -> list[str]:
+    """The columns after the window's bounds, such as `processed_at`."""
+    return rows.columns[rows.columns.index("window_end") + 1 :]

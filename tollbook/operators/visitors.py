@@ -1,7 +1,7 @@
 """What single addresses do: volume, request rates, retries and abuse.
 
-One address can be a proxy with a large part of all traffic. Wherever order matters, its requests are
-therefore handled in short blocks of time, and only the little that crosses a block's edge is passed on.
+One address can be a proxy with a large part of all traffic. Wherever order matters, the requests of such a hot
+address are handled in short blocks of time, and only the little that crosses a block's edge is passed on.
 """
 
 from datetime import timedelta

@@ -99,7 +99,8 @@ class LateStatusStream(StreamJob):
         self.status.merge(batch, counts, merge_status_metrics)
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
-        in_time = F.col("arrived_at") <= shift(window_start(), WINDOW + self.grace)
+        deadline = shift(window_start(), WINDOW + self.grace)
+        in_time = F.coalesce(F.col("arrived_at") <= deadline, F.lit(False))
         counts = status_metrics(rows.where(in_time)).withColumn("late_count", F.col("count"))
         concurrently(
             rows.sparkSession,
