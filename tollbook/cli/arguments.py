@@ -41,7 +41,7 @@ def command_parser() -> ArgumentParser:
     ingest = command("ingest", commands.ingest, target)
     ingest.add_argument("--lines", required=True, help="Parquet files with line_id, received_at and line")
 
-    archive = command("archive", commands.archive, source, hours)
+    archive = command("archive", commands.archive, source, hours, _format_argument())
     archive.add_argument("--folder", required=True, help="the archive; a range that is added twice is stored twice")
 
     stream = command("stream", commands.stream, target)
@@ -77,10 +77,15 @@ def _source_arguments() -> ArgumentParser:
     return source
 
 
+def _format_argument() -> ArgumentParser:
+    catalog = ArgumentParser(add_help=False)
+    catalog.add_argument("--table-format", choices=TABLE_FORMATS, default="parquet", help="of the catalog's tables")
+    return catalog
+
+
 def _target_arguments() -> ArgumentParser:
-    target = ArgumentParser(add_help=False)
+    target = ArgumentParser(add_help=False, parents=[_format_argument()])
     target.add_argument("--namespace", required=True, help="such as metrics or lake.metrics")
-    target.add_argument("--table-format", choices=TABLE_FORMATS, default="parquet")
     target.add_argument("--location", help="the folder of a namespace that has to be created")
     return target
 
