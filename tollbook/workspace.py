@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +15,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
+# The folder that Spark made for each checkpoint of this process.
+_own_checkpoints: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -45,7 +49,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _own_checkpoints[stored] = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    return stored
 
 
 def checkpoint_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
@@ -55,6 +61,15 @@ def checkpoint_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]
     return stored, observation.get
 
 
+def release(*checkpoints: DataFrame) -> None:
+    """Remove the files of results of `checkpoint` that nothing will read again. Other frames are left alone."""
+    for stored in checkpoints:
+        if folder := _own_checkpoints.pop(stored, None):
+            context = stored.sparkSession.sparkContext
+            path = context._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached within a block. Their lineage stays, so parts that get lost are computed again."""
