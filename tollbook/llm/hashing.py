@@ -1,4 +1,4 @@
-"""64-bit hashes of the words and shingles of many texts at once."""
+"""64-bit hashes of the words and shingles of many texts at once, and a table to look them up in."""
 
 from typing import NamedTuple
 
@@ -28,6 +28,27 @@ class Words(NamedTuple):
         return span_hashes(self.data, self.starts, self.ends)
 
 
+class HashTable:
+    """A fixed number of slots for a 64-bit hash and a positive number. A new entry displaces the one in its slot."""
+
+    def __init__(self, slots: int, dtype: type) -> None:
+        self.keys = np.zeros(slots, np.uint64)
+        self.values = np.zeros(slots, dtype)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The number stored for each key, or 0."""
+        slots = self._slots_of(keys)
+        return self.values[slots] * (self.keys[slots] == keys)
+
+    def put(self, keys: np.ndarray, values: np.ndarray) -> None:
+        """Store the entries. Of those that want the same slot, the first gets it."""
+        slots, first = np.unique(self._slots_of(keys), return_index=True)
+        self.keys[slots], self.values[slots] = keys[first], values[first]
+
+    def _slots_of(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys >> np.uint64(32)) * np.uint64(len(self.keys)) >> np.uint64(32)).view(np.int64)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A permutation of the unsigned 64-bit numbers in which every bit depends on all others."""
     values = (values ^ (values >> np.uint64(30))) * _FIRST_FACTOR

@@ -9,7 +9,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tollbook.llm.batches import offsets_of, places, run_starts, utf8
-from tollbook.llm.hashing import Words, is_space
+from tollbook.llm.hashing import HashTable, Words, is_space
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -59,27 +59,6 @@ def split_pretokens(texts: pa.Array) -> Words:
     return Words(data, cuts[:-1], cuts[1:], np.searchsorted(cuts, offsets))
 
 
-class HashTable:
-    """A fixed number of slots for a 64-bit hash and a positive number. A new entry displaces the one in its slot."""
-
-    def __init__(self, slots: int, dtype: type) -> None:
-        self.keys = np.zeros(slots, np.uint64)
-        self.values = np.zeros(slots, dtype)
-
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        """The number stored for each key, or 0."""
-        slots = self._slots_of(keys)
-        return self.values[slots] * (self.keys[slots] == keys)
-
-    def put(self, keys: np.ndarray, values: np.ndarray) -> None:
-        """Store the entries. Of those that want the same slot, the first gets it."""
-        slots, first = np.unique(self._slots_of(keys), return_index=True)
-        self.keys[slots], self.values[slots] = keys[first], values[first]
-
-    def _slots_of(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys >> np.uint64(32)) * np.uint64(len(self.keys)) >> np.uint64(32)).view(np.int64)
-
-
 class CachingEncoder:
     """A tokenizer that remembers the ids of the pre-tokens it has met, and forgets them all when its room is used."""
 

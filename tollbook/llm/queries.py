@@ -4,19 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.llm.batches import whole_text
+from tollbook.llm.html.extraction import extract_main_text, fit_labeller
+from tollbook.llm.jaccard import near_duplicate_groups
 from tollbook.llm.mixing import draw_copies, weights_in_turn, word_count
+from tollbook.llm.neighbours import build_index, search
 from tollbook.llm.packing import pack, token_pieces
 from tollbook.llm.pretokens import read_tokenizer
 from tollbook.llm.quality import classify_quality
 from tollbook.llm.samples import is_held_out, training_labels
 from tollbook.llm.sharding import assign_shards, links_between_equals
 from tollbook.llm.token_counts import count_tokens
+from tollbook.llm.toxicity import fit_toxicity, score_toxicity
 from tollbook.sources.dataset import read_table
 from tollbook.workspace import checkpoint
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 512
+QUERY_EVERY = 20
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -31,6 +36,25 @@ def labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return training_labels(read_table(spark, data_dir, "labels"), column)
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 others with the largest inner product that the index finds."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from dictionaries that have not seen the labels of the held-out ones."""
+    docs = documents(spark, data_dir)
+    return _verdicts(score_toxicity(docs, fit_toxicity(docs, labels(spark, data_dir, "toxic"))))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without what surrounds it."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_labeller(pages))
+    return extracted.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for a model that takes 512."""
     return count_tokens(documents(spark, data_dir), read_tokenizer(COUNTING_TOKENIZER)).select(
@@ -89,5 +113,32 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(classify_quality(docs, docs, labels(spark, data_dir, "quality")))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: texts linked by sharing three quarters of their 5-word shingles."""
+    return near_duplicate_groups(documents(spark, data_dir))
+
+
+NEAR_DUPLICATES_SQL = r"""
+    WITH RECURSIVE worded AS (
+        SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+                       .regexp_extract_all('[^\x20\x09-\x0D]+') AS words
+        FROM documents
+    ), shingles AS MATERIALIZED (
+        SELECT DISTINCT doc_id, array_to_string(words[place : place + 4], ' ') AS shingle
+        FROM worded, generate_series(1, greatest(len(words) - 4, 1)) places(place) WHERE len(words) > 0
+    ), sizes AS MATERIALIZED (
+        SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+    ), links AS MATERIALIZED (
+        SELECT a, b
+        FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared
+              FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+        JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+        WHERE 100 * shared >= 75 * (x.n_shingles + y.n_shingles - shared)
+    ), reached AS (
+        SELECT doc_id, doc_id AS other FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other
+    )
+    SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""
+
+
 def _verdicts(scored: DataFrame) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.llm.batches import whole_text
+from tollbook.llm.prefix_sums import lot
 
 FOLDS = 5
 
+_LEAST_TEXTS = 16
+
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is in the fifth whose labels no model may learn from. One without an id is not."""
@@ -27,8 +30,13 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def first_by_lot(rows: DataFrame, most_rows: int) -> DataFrame:
-    """A uniform sample of at most `most_rows` that depends on the rows alone, not on their partitions."""
-    return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(most_rows)
+    """A uniform sample of at most `most_rows` distinct rows that depends on the rows alone, not on their partitions.
+
+    The rows are counted first, so that all tasks together offer about twice that many, however many tasks there are.
+    """
+    drawn = lot(*rows.columns)
+    offered = rows.where(drawn * rows.count() < 2 * most_rows)
+    return offered.distinct().orderBy(drawn, *rows.columns).limit(most_rows)
 
 
 def sample_labels(docs: DataFrame, labels: DataFrame, label: int, most_rows: int) -> DataFrame:
@@ -40,11 +48,13 @@ def sample_labels(docs: DataFrame, labels: DataFrame, label: int, most_rows: int
 def sample_texts(docs: DataFrame, most_rows: int, most_bytes: int) -> pa.Array:
     """Collect at most `most_rows` distinct, whole texts with at most `most_bytes` between them.
 
-    They are chosen by their hashes and sizes, so only the chosen texts leave the tasks that read them.
+    They are chosen by their hashes and sizes, so only the chosen texts leave the tasks that read them. No text takes
+    more than a sixteenth of the bytes.
     """
     texts = docs.select(whole_text().alias("text"))
     texts = texts.withColumns({"key": F.xxhash64("text"), "size": F.octet_length("text")})
-    drawn = first_by_lot(texts.select("key", "size").distinct().where(F.col("size") <= most_bytes), most_rows).toArrow()
+    drawn = first_by_lot(texts.select("key", "size"), most_rows).toArrow()
+    drawn = drawn.filter(drawn["size"].to_numpy() <= most_bytes // _LEAST_TEXTS)
     chosen = drawn.filter(np.cumsum(drawn["size"].to_numpy(), dtype=np.int64) <= most_bytes)
     if not chosen.num_rows:
         return pa.array([], pa.string())

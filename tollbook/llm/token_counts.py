@@ -5,7 +5,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tollbook.llm.batches import chunks, sums, text_udf
-from tollbook.llm.pretokens import CachingEncoder, HashTable, split_pretokens, worker_encoder
+from tollbook.llm.hashing import HashTable
+from tollbook.llm.pretokens import CachingEncoder, split_pretokens, worker_encoder
 from tollbook.llm.samples import sample_texts
 
 _LONGEST_IN_TABLE = np.iinfo(np.uint8).max
