@@ -50,14 +50,25 @@ def nothing_fits_a_broadcast(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(setting)
 
 
+def _dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set the environment variable TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _dataset("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return _dataset("sf0.1")
 
 
 @pytest.fixture(scope="session")
