@@ -19,7 +19,7 @@ from tollbook.llm.hashing import HashTable, scramble, shingle_sets
 from tollbook.llm.partenum import Scheme
 from tollbook.workspace import checkpoint, checkpoint_with, release
 
-_SHINGLES_AT_ONCE = 2**21
+_SHINGLES_AT_ONCE = 2**20
 _SIGNATURES_PER_CELL = 2**21
 # Within a cell, this much of a signature tells it from the others. A chance match only adds a candidate.
 _SIGNATURE_BYTES = 5
@@ -62,9 +62,7 @@ def find_canopies(docs: DataFrame, width: int, percent: int, shingles: int) -> D
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in _distinct_sets(batches, width):
-            signatures = [scheme.value.signatures(elements) for elements in sets.values()]
-            keys = np.repeat(np.fromiter(sets, np.int64), [len(own) for own in signatures])
-            yield from _parcels(np.concatenate(signatures), keys, cells)
+            yield from _parcels(*_signed(sets, scheme.value), cells)
 
     parcels = _keyed_texts(docs).mapInArrow(sign, "cell bigint, bundle bigint, signatures binary, keys binary")
     found = checkpoint(parcels.groupBy("cell").applyInArrow(_match, "holder bigint, key bigint").distinct())
@@ -93,19 +91,35 @@ def _distinct_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[di
         yield sets
 
 
+def _signed(sets: dict[int, np.ndarray], scheme: Scheme) -> tuple[np.ndarray, np.ndarray]:
+    """All signatures of the sets, and the key of each. The sets are given up one by one, to free their memory."""
+    keys = list(sets)
+    signatures = [scheme.signatures(sets.pop(key)) for key in keys]
+    return np.concatenate(signatures), np.repeat(keys, [len(own) for own in signatures])
+
+
+def _shared(signatures: np.ndarray, others: int) -> np.ndarray:
+    """Whether each signature is equal to at least so many others."""
+    ordered = np.sort(signatures)
+    return np.asarray(pc.is_in(signatures, pa.array(ordered[others:][ordered[others:] == ordered[:-others]])))
+
+
+def _buckets(signatures: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct signatures, the keys in order of signature and then key, and the offsets of each signature's."""
+    order = np.lexsort((keys, signatures))
+    firsts = np.flatnonzero(run_starts(signatures[order]))
+    return signatures[order[firsts]], keys[order], np.append(firsts, len(keys))
+
+
 def _parcels(signatures: np.ndarray, keys: np.ndarray, cells: int) -> Iterator[pa.RecordBatch]:
     """Pack pairs of signature and key by cell.
 
     Texts that share a signature here with many others become a bundle, named by a number that is not negative. Only
     that name and the least key go to the signature's cell, and the bundle to any cell, so no signature swamps one.
     """
-    ordered = np.sort(signatures)
-    hot = np.unique(ordered[_MOST_UNBUNDLED:][ordered[_MOST_UNBUNDLED:] == ordered[:-_MOST_UNBUNDLED]])
-    if len(hot):
-        is_hot = np.asarray(pc.is_in(signatures, pa.array(hot)))
-        order = np.lexsort((keys[is_hot], signatures[is_hot]))
-        members = keys[is_hot][order]
-        bounds = np.append(np.flatnonzero(run_starts(signatures[is_hot][order])), len(members))
+    is_hot = _shared(signatures, _MOST_UNBUNDLED)
+    if is_hot.any():
+        hot, members, bounds = _buckets(signatures[is_hot], keys[is_hot])
         names = (sums(scramble(members.view(np.uint64)), bounds) >> np.uint64(1)).view(np.int64)
         yield _parcel_rows(names % cells, names, pa.nulls(len(hot), pa.binary()), binaries(members, bounds))
         signatures = np.concatenate([signatures[~is_hot], hot, hot])
@@ -129,17 +143,14 @@ def _low_bytes(signatures: np.ndarray) -> np.ndarray:
 
 def _match(cell: pa.Table) -> pa.Table:
     """Each key that shares a signature, with the least such key as `holder`, and each key of a bundle, with that."""
-    bundles, parcels = cell.filter(cell["bundle"].is_valid()), cell.filter(cell["bundle"].is_null())
-    keys = utf8(parcels["keys"].combine_chunks())[0].view(np.int64)
-    signatures = np.zeros(len(keys), np.uint64)
-    _low_bytes(signatures)[:] = utf8(parcels["signatures"].combine_chunks())[0].reshape(-1, _SIGNATURE_BYTES)
-    order = np.argsort(signatures)
-    opens = run_starts(signatures[order])
-    is_shared = ~(opens & np.roll(opens, -1))
-    keys, opens = keys[order[is_shared]], opens[is_shared]
-    leaders = np.minimum.reduceat(keys, np.flatnonzero(opens))[np.cumsum(opens) - 1]
-
-    members, bounds = utf8(bundles["keys"].combine_chunks())
-    names = np.repeat(bundles["bundle"].to_numpy(), np.diff(bounds) // 8)
-    found = pa.table({"holder": np.concatenate([leaders, names]), "key": np.concatenate([keys, members.view(np.int64)])})
+    keys, bounds = utf8(cell["keys"].combine_chunks())
+    keys, counts, is_bundle = keys.view(np.int64), np.diff(bounds) // 8, np.asarray(cell["bundle"].is_valid())
+    bundled, names = np.repeat(is_bundle, counts), np.repeat(cell["bundle"].drop_null().to_numpy(), counts[is_bundle])
+
+    signatures = np.zeros(len(keys) - len(names), np.uint64)
+    _low_bytes(signatures)[:] = utf8(cell["signatures"].combine_chunks())[0].reshape(-1, _SIGNATURE_BYTES)
+    is_shared = _shared(signatures, 1)
+    _, members, bounds = _buckets(signatures[is_shared], keys[~bundled][is_shared])
+    leaders = np.repeat(members[bounds[:-1]], np.diff(bounds))
+    found = pa.table({"holder": np.concatenate([leaders, names]), "key": np.concatenate([members, keys[bundled]])})
     return found.group_by(["holder", "key"], use_threads=False).aggregate([])
