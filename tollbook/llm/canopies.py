@@ -1,9 +1,9 @@
 """Candidate search for the Jaccard join: which texts share a PartEnum signature.
 
 A text has about as many signatures as words, and almost none are shared. So they travel packed into a few binary
-values per task and cell, a range of signatures, and only the shared ones ever become rows. The texts that share a
-signature then join the canopy of the least of them. Near copies share hundreds of signatures but few such leaders, so
-a text lies in few canopies, and any two similar texts lie in one together.
+values per task and cell, a range of one band's signatures, and only the shared ones ever become rows. The texts that
+share a signature then join the canopy of the least of them. Near copies share hundreds of signatures but few such
+leaders, so a text lies in few canopies, and any two similar texts lie in one together.
 """
 
 from collections.abc import Iterator
@@ -14,15 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.llm.batches import binaries, chunks, run_starts, share_package, sums, utf8, whole_text
+from tollbook.llm.batches import binaries, chunks, offsets_of, run_starts, share_package, sums, utf8, whole_text
 from tollbook.llm.hashing import HashTable, scramble, shingle_sets
-from tollbook.llm.partenum import Scheme
+from tollbook.llm.partenum import HASH_BITS, Scheme
 from tollbook.workspace import checkpoint, checkpoint_with, release
 
 _SHINGLES_AT_ONCE = 2**20
 _SIGNATURES_PER_CELL = 2**21
 # Within a cell, this much of a signature tells it from the others. A chance match only adds a candidate.
 _SIGNATURE_BYTES = 5
+_SIZE_CLASSES_PER_E_FOLD = 256
 _LEAST_COMMON = 3
 _MOST_COMMON_SHINGLES = 2**18
 _MOST_UNBUNDLED = 8
@@ -54,11 +55,14 @@ def common_shingles(docs: DataFrame, width: int) -> HashTable:
     return table
 
 
-def find_canopies(docs: DataFrame, width: int, percent: int, shingles: int) -> DataFrame:
-    """The `key` of every text in every `canopy`. `shingles`, their number in the corpus, sizes the cells."""
+def find_canopies(docs: DataFrame, sizes: DataFrame, width: int, percent: int) -> DataFrame:
+    """The `key` of every text in every `canopy`. `sizes`, with the `size` of each set, says how many cells it takes."""
     spark = docs.sparkSession
-    cells = max(int(spark.conf.get("spark.sql.shuffle.partitions")), shingles // _SIGNATURES_PER_CELL)
     scheme = spark.sparkContext.broadcast(Scheme(percent, common_shingles(docs, width)))
+    classes = sizes.groupBy(F.floor(F.log1p("size") * _SIZE_CLASSES_PER_E_FOLD)).agg(F.max("size"), F.count("*"))
+    expected = scheme.value.expected_by_zone((size, sets) for _, size, sets in classes.collect())
+    per_task = expected.sum() / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cells = 1 + (expected // np.clip(per_task, 1, _SIGNATURES_PER_CELL)).astype(np.int64)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in _distinct_sets(batches, width):
@@ -111,8 +115,8 @@ def _buckets(signatures: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.n
     return signatures[order[firsts]], keys[order], np.append(firsts, len(keys))
 
 
-def _parcels(signatures: np.ndarray, keys: np.ndarray, cells: int) -> Iterator[pa.RecordBatch]:
-    """Pack pairs of signature and key by cell.
+def _parcels(signatures: np.ndarray, keys: np.ndarray, cells: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Pack pairs of signature and key by cell, given the number of `cells` in each zone.
 
     Texts that share a signature here with many others become a bundle, named by a number that is not negative. Only
     that name and the least key go to the signature's cell, and the bundle to any cell, so no signature swamps one.
@@ -121,11 +125,12 @@ def _parcels(signatures: np.ndarray, keys: np.ndarray, cells: int) -> Iterator[p
     if is_hot.any():
         hot, members, bounds = _buckets(signatures[is_hot], keys[is_hot])
         names = (sums(scramble(members.view(np.uint64)), bounds) >> np.uint64(1)).view(np.int64)
-        yield _parcel_rows(names % cells, names, pa.nulls(len(hot), pa.binary()), binaries(members, bounds))
+        yield _parcel_rows(names % cells.sum(), names, pa.nulls(len(hot), pa.binary()), binaries(members, bounds))
         signatures = np.concatenate([signatures[~is_hot], hot, hot])
         keys = np.concatenate([keys[~is_hot], members[bounds[:-1]], names])
 
-    cell = ((signatures >> np.uint64(32)) * np.uint64(cells) >> np.uint64(32)).astype(np.min_scalar_type(cells))
+    zone, drawn = np.divmod((signatures >> HASH_BITS - 24).view(np.int64), 2**24)
+    cell = (offsets_of(cells)[zone] + (drawn * cells[zone] >> 24)).astype(np.min_scalar_type(cells.sum()))
     order = np.argsort(cell, kind="stable")
     bounds = np.append(np.flatnonzero(run_starts(cell[order])), len(order))
     packed = binaries(_low_bytes(signatures[order]).ravel(), bounds * _SIGNATURE_BYTES)
@@ -152,5 +157,8 @@ def _match(cell: pa.Table) -> pa.Table:
     is_shared = _shared(signatures, 1)
     _, members, bounds = _buckets(signatures[is_shared], keys[~bundled][is_shared])
     leaders = np.repeat(members[bounds[:-1]], np.diff(bounds))
+    # Copies of one text in several tasks share all their signatures, but that gives no candidate.
+    has_partner = np.repeat(members[bounds[1:] - 1], np.diff(bounds)) != leaders
+    leaders, members = leaders[has_partner], members[has_partner]
     found = pa.table({"holder": np.concatenate([leaders, names]), "key": np.concatenate([members, keys[bundled]])})
     return found.group_by(["holder", "key"], use_threads=False).aggregate([])

@@ -99,8 +99,8 @@ class _Join:
 
         profiled = text_udf(profile, "struct<size: bigint, bitmap: binary>")("text").alias("set")
         rows = self.docs.select("doc_id", _text_id().alias("text_id"), text_key().alias("key"), profiled)
-        self.rows, found = checkpoint_with(rows.select("*", "set.*").drop("set"), shingles=F.sum("size"))
-        self.canopies = checkpoint(find_canopies(self.docs, width, percent, found["shingles"] or 0))
+        self.rows = checkpoint(rows.select("*", "set.*").drop("set"))
+        self.canopies = checkpoint(find_canopies(self.docs, self.rows, width, percent))
         in_canopies = self.rows.join(broadcast_if_small(self.canopies.select("key").distinct()), "key")
         self.texts = checkpoint(in_canopies.groupBy("key", "text_id", "size", "bitmap").agg(F.min("doc_id").alias("doc_id")))
 

@@ -11,13 +11,18 @@ signature that they share. That leaves out signatures of empty parts and of boil
 """
 
 import itertools
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from tollbook.llm.hashing import STEP, HashTable, scramble
 
+# The leading bits of a signature hold its zone, a coarse measure of its band. The others are a hash.
+HASH_BITS = 56
+ZONES = 2 ** (64 - HASH_BITS)
+
 _PARTS = 3
 _SUBSETS = np.array(list(itertools.combinations(range(_PARTS), _PARTS - 1)))
 _PARTITIONS_PER_DIFFERENCE = 7 / 8
@@ -37,33 +42,38 @@ class Scheme:
 
     def signatures(self, elements: np.ndarray) -> np.ndarray:
         """The signatures of a set, given as its sorted hashes. Sets that are similar enough share at least one."""
-        size = len(elements)
-        largest_partner = size * 100 // self.percent
-        running = np.zeros((2, size + 1), np.uint64)
+        running = np.zeros((2, len(elements) + 1), np.uint64)
         np.cumsum(elements, out=running[0, 1:])
         np.cumsum(1 + _RAREST // np.maximum(self.common.get(elements), 1), out=running[1, 1:])
-        kept = [np.zeros(0, np.uint64)]
-        # A pair meets in the band of its larger set.
-        for _, top in itertools.takewhile(lambda band: band[0] <= largest_partner, self._bands()):
-            if top >= size:
-                differences = self._most_differences(size + min(top, largest_partner))
-                kept.append(_best(*self._enumerate(elements, running, top), differences))
-        return np.concatenate(kept)
-
-    def _bands(self) -> Iterator[tuple[int, int]]:
-        """The least and greatest size of each band. A set's larger partners lie in its own band or the next."""
-        bottom = 1
-        while True:
+        kept = [
+            _best(*self._enumerate(elements, running, top), differences) >> 64 - HASH_BITS | _zone(top) << HASH_BITS
+            for top, differences in self._bands(len(elements))
+        ]
+        return np.concatenate([np.zeros(0, np.uint64), *kept])
+
+    def expected_by_zone(self, sets_by_size: Iterable[tuple[int, int]]) -> np.ndarray:
+        """About how many signatures each zone gets from so many sets of each size."""
+        expected = np.zeros(ZONES)
+        for size, sets in sets_by_size:
+            for top, differences in self._bands(size):
+                expected[_zone(top)] += sets * (differences + 1) * len(_SUBSETS) / 2
+        return expected
+
+    def _bands(self, size: int) -> Iterator[tuple[int, int]]:
+        """The greatest size of each band in which a set can meet a partner, and the most differences there.
+
+        A pair meets in the band of its larger set, which is the smaller one's own band or the next.
+        """
+        bottom, largest_partner = 1, size * 100 // self.percent
+        while bottom <= largest_partner:
             top = bottom * 100 // self.percent
-            yield bottom, top
+            if top >= size:
+                yield top, most_differences(size + min(top, largest_partner), self.percent)
             bottom = top + 1
 
-    def _most_differences(self, both_sizes: int) -> int:
-        return most_differences(both_sizes, self.percent)
-
     def _enumerate(self, elements: np.ndarray, running: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
         """All signatures in the band that ends at `top` and their rarities: a row per subset, a column per partition."""
-        parts = _PARTS * (int(self._most_differences(2 * top) * _PARTITIONS_PER_DIFFERENCE) + 3)
+        parts = _PARTS * (int(most_differences(2 * top, self.percent) * _PARTITIONS_PER_DIFFERENCE) + 3)
         numbers = np.arange(parts, dtype=np.uint64)
         bounds = np.append(np.searchsorted(elements, numbers * np.uint64(2**64 // parts)), len(elements))
         in_parts = np.diff(running.take(bounds, axis=1)).reshape(2, _PARTS, -1)
@@ -87,6 +97,10 @@ def parity_bitmap(elements: np.ndarray) -> bytes:
     return np.packbits(flips.astype(np.uint8) & 1).tobytes()
 
 
+def _zone(top: int) -> int:
+    return int(4 * math.log2(top))
+
+
 def _best(signatures: np.ndarray, rarity: np.ndarray, differences: int) -> np.ndarray:
     """The highest-ranking signatures, just so many that it takes more than `differences` to spoil them all.
 
