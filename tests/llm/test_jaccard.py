@@ -83,7 +83,7 @@ def test_every_link_is_found_once(spark, width, percent):
 
 @pytest.mark.usefixtures("nothing_fits_a_broadcast")
 def test_groups_and_links_stay_exact_when_canopies_span_many_tiles(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "_TILE_SIDE", 16)
+    monkeypatch.setattr(jaccard, "_TILE_SIDE", 8)
     monkeypatch.setattr(canopies, "_SIGNATURES_PER_CELL", 500)
     texts = families(1)
     assert_same_rows(similar_pairs(documents(spark, enumerate(texts))), all_links(texts, 5, 75))

@@ -10,6 +10,7 @@ most pairs within those, and the pairs that are left are checked on their texts.
 
 import functools
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,9 @@ LEAST_PERCENT = 75
 
 # A canopy is compared in tiles of about this many texts by as many.
 _TILE_SIDE = 1024
+# Thinning goes on while a canopy has more than so many tiles of outsiders, and a pass leaves less than this share.
+_THINNED_TILES = 4
+_THINNED_SHARE = 0.9
 _QUOTA_GROWTH = 32
 _TEXT_NAME = "struct<doc_id: bigint, text_id: binary, component: binary>"
 
@@ -122,12 +126,13 @@ class _Join:
         tiles. After that all tiles count, and the quota of pairs grows until no text has any left.
         """
         components = self.texts.select(F.col("text_id").alias("node"), F.col("text_id").alias("component"))
-        members, quota, thinning = checkpoint(self.members()), 1, True
+        members, quota, thinning, outsiders = checkpoint(self.members()), 1, True, math.inf
         for seed in itertools.count():
             canopies, found = checkpoint_with(_open_canopies(members), outsiders=F.max("outsiders"))
             if not found["outsiders"]:
                 break
-            thinning = thinning and found["outsiders"] > _TILE_SIDE
+            thinning = thinning and _THINNED_TILES * _TILE_SIDE < found["outsiders"] < _THINNED_SHARE * outsiders
+            outsiders = found["outsiders"]
             proposals = self.proposals(members, canopies, seed, not thinning, quota)
             proposals, found = checkpoint_with(proposals, waiting=F.count_if(F.col("turn") > quota))
             links = self.links_among(proposals.where(F.col("turn") <= quota))
@@ -136,14 +141,12 @@ class _Join:
             if made["links"]:
                 merged = checkpoint(connected_components(links))
                 components, remaining = (relabel(rows, "component", merged) for rows in (components, members))
-            if thinning:
-                thinning = made["links"] > 0
-            elif found["waiting"]:
+            if not thinning:
+                if not found["waiting"]:
+                    break
                 unfinished = members.join(proposals.where(F.col("turn") > quota).select("a.text_id"), "text_id")
                 remaining = remaining.join(unfinished.select("canopy").distinct(), "canopy")
                 quota *= _QUOTA_GROWTH
-            else:
-                break
             members, finished = checkpoint(remaining), members
             release(finished, canopies, proposals, links)
         return checkpoint(components.where(F.col("node") != F.col("component")))
