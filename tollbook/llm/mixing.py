@@ -15,6 +15,8 @@ Weighting = Callable[[DataFrame], DataFrame]
 # Expected copies are summed as decimals, so that no total depends on the order of its terms.
 _COPIES = "decimal(18, 12)"
 _SIZE_CLASSES_PER_E_FOLD = 32
+# Copies of one document share a class of size, so even a small source has its classes divided.
+_LEAST_BLOCKS_PER_CLASS = 16
 
 
 def word_count(column: Column | str = "text") -> Column:
@@ -72,7 +74,7 @@ def draw_copies(
 
     expected = F.zeroifnull(F.try_divide("target", "source_size")).cast(_COPIES)
     drawn = lot("doc_id", seed=seed)
-    blocks_per_class = F.ceil(F.col(documents) / (10 * ROWS_PER_BLOCK))
+    blocks_per_class = _LEAST_BLOCKS_PER_CLASS + F.floor(F.col(documents) / (10 * ROWS_PER_BLOCK))
     size_class = F.floor(F.log1p(_size()) * _SIZE_CLASSES_PER_E_FOLD)
     block = size_class * blocks_per_class + F.floor(drawn * blocks_per_class)
     key = unique_name("source")
