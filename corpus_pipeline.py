@@ -13,7 +13,7 @@ from tollbook.llm.mixing import draw_copies, emit_copies, weights_in_turn, word_
 from tollbook.llm.quality import classify_quality
 from tollbook.llm.queries import SOURCE_WEIGHTS, documents, labels, sequence_layout
 from tollbook.llm.toxicity import fit_toxicity, score_toxicity
-from tollbook.workspace import new_folder
+from tollbook.workspace import new_folder, scratch_checkpoints
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +57,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a dataset's documents. Each result is written to the shared folder and read from there."""
     folder, docs = new_folder(spark, "corpus"), documents(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        with scratch_checkpoints():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 

@@ -50,4 +50,5 @@ def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
 
 
 def passes_through(rows: DataFrame, *names: str) -> bool:
-    return rows.select(*(f"`{name}`" for name in (*names, "a.b"))).distinct().collect() == [("kept",) * (len(names) + 1)]
+    values = rows.select(*(f"`{name}`" for name in (*names, "a.b"))).distinct().collect()
+    return values == [("kept",) * (len(names) + 1)]

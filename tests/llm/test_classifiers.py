@@ -64,13 +64,14 @@ def test_preferences_alone_give_an_order_and_a_quantile_draws_the_line(spark):
 def test_one_insult_is_found_at_the_end_of_a_long_text_and_in_an_unseen_form(spark):
     random = Random(1)
     texts = [f"{prose(random, 40)} {random.choice(INSULTS) * (n % 4 == 0)} {prose(random, 40)}" for n in range(600)]
-    model = fit_toxicity(documents(spark, enumerate(texts)), labelled(spark, ((n, int(n % 4 == 0)) for n in range(600))))
+    labels = labelled(spark, ((n, int(n % 4 == 0)) for n in range(600)))
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels)
     long = prose(random, 30_000)
     scores = model.scores(pa.array([long, "Hello.", f"{long} NITWIT!", f"{prose(random, 90)} Clodhopping."]))
     assert (scores >= TOXIC_SCORE).tolist() == [False, False, True, True]
 
 
-@pytest.mark.parametrize(("classify", "unlabelled"), [(classify_quality, 1), (classify_toxicity, 0)], ids=["quality", "toxicity"])
+@pytest.mark.parametrize(("classify", "unlabelled"), [(classify_quality, 1), (classify_toxicity, 0)])
 def test_odd_rows_and_too_few_labels(spark, classify, unlabelled):
     docs = with_clashing_columns(documents(spark, odd_rows()), "score", "predicted", "label", "strength", "key")
     for labels in ([(0, 0), (1, 1), (3, 1), (4, 0), (5, 1), (6, 0), (99, 1)], [(5, 1)]):

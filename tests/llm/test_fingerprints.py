@@ -31,8 +31,8 @@ def compared(spark, left, right):
 def test_anchors_are_the_closed_syncmers_and_leave_no_long_gap(spark, k, s):
     random = Random(1)
     texts = [prose(random, count) + "😀" for count in (1, 2, 3, 4, 5, 8, 50, 300)] + ["a" * 40]
-    hashes = {}
-    for text, anchors in rows_of(with_fingerprints(documents(spark, enumerate(texts)), k, s).select("text", "fingerprint")):
+    found, hashes = with_fingerprints(documents(spark, enumerate(texts)), k, s), {}
+    for text, anchors in rows_of(found.select("text", "fingerprint")):
         expected = closed_syncmers(text, k, s)
         assert anchors["positions"] == (expected or [0])
         assert max(np.diff(anchors["positions"]), default=0) <= k - s

@@ -24,9 +24,10 @@ ARTICLE = [
 ]
 TITLE = f"<h1>{ARTICLE[0]}</h1>"
 OPENING = f"<p>{ARTICLE[1]}</p>"
-REST = f"<h2>{ARTICLE[2]}</h2><p>{ARTICLE[3]}<p>{ARTICLE[4].replace('season tickets', '<a href=/t>season tickets</a>')}</p>"
-LINKS = "<ul><li><a href=/>Start</a><li><a href=/n>Local news</a><li><a href=/s>Sport</a><li><a href=/w>Weather</a></ul>"
+REST = f"<h2>{ARTICLE[2]}</h2><p>{ARTICLE[3]}<p>{ARTICLE[4].replace('tickets', '<a href=/t>tickets</a>')}</p>"
+LINKS = "<ul><li><a href=/>Start</a><li><a href=/n>Our news</a><li><a href=/s>Sport</a><li><a href=/w>Weather</a></ul>"
 OPINION = "I have taken that boat for eleven years and it has not once left on time, so I doubt that this will matter."
+SCRAPS = [" ", *"< </ > /> <! <![ &# x p a li td tr br div body html svg title class= hidden <p> <li> </p>".split()]
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Island Post</h1><nav>{LINKS}</nav></header><main><article><header>{TITLE}</header>
@@ -42,7 +43,7 @@ LAYOUTS = {
         <div class="vv"><h3>Comments</h3><div><div><a href=/u>mo</a> says:</div><p>{OPINION}</p></div>
         <div><div><a href=/u>jo</a> says:</div><p>Quite so.</p></div></div></div><div class="r2">{LINKS}</div>
         <div class="j">&copy; Island Post. All rights reserved</div>""",
-    "table": f"<table><tr><td>{LINKS}<td>{TITLE}{OPENING}{REST}<tr><td>&copy; Island Post | <a href=/c>Contact</a></table>",
+    "table": f"<table><tr><td>{LINKS}<td>{TITLE}{OPENING}{REST}<tr><td>&copy; Post | <a href=/c>Contact</a></table>",
 }
 
 
@@ -96,7 +97,8 @@ def test_a_label_can_depend_on_steps_far_before_and_after_it():
 def test_unseen_pages_give_their_articles(spark, medium_data, labeller):
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", block)).split()) for block in blocks)))
+        lines = (" ".join(html.unescape(re.sub("<.*?>", " ", block)).split()) for block in blocks)
+        return "\n".join(filter(None, lines))
 
     found = rows_of(extract_main_text(read_table(spark, medium_data, "pages"), labeller).select("html", "text"))
     assert found and [text for _, text in found] == [article(page) for page, _ in found]
@@ -108,7 +110,7 @@ def test_layouts_and_words_that_the_labeller_never_saw(labeller, layout):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("< </ > /> <! <![ &# x p a li td tr br div body html svg title class= hidden".split() + [" "])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(labeller, pieces):
     assert len(main_texts(["".join(pieces)], labeller)) == 1
 

@@ -54,5 +54,6 @@ def test_odd_rows(spark):
     drawn = draw_copies(with_clashing_columns(docs, "target", "copies", "weight", "documents"), weights_in_turn([1]))
     assert_same_rows(drawn.select("doc_id", "source", "size"), docs)
     assert passes_through(drawn, "weight", "documents")
-    assert_same_rows(drawn.where("source <=> NULL OR source = 'web'").select("source", "copies").distinct(), [(None, 0), ("web", 3)])
+    small_sources = drawn.where("source IS NULL OR source = 'web'")
+    assert_same_rows(small_sources.select("source", "copies").distinct(), [(None, 0), ("web", 3)])
     assert draw_copies(sized(spark, []), weights_in_turn([1])).collect() == []

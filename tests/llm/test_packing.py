@@ -25,7 +25,8 @@ def library_pieces(definition: str, rows, capacity: int) -> list[tuple]:
     for doc_id, text, *_ in rows:
         ids = np.array([*encoder.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         for piece, start in enumerate(range(0, len(ids), capacity)):
-            pieces.append((doc_id, piece, start, min(len(ids) - start, capacity), ids[start : start + capacity].tobytes()))
+            own = ids[start : start + capacity]
+            pieces.append((doc_id, piece, start, len(own), own.tobytes()))
     return pieces
 
 

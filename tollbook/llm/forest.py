@@ -50,7 +50,8 @@ class Forest(NamedTuple):
                 middles = _even_bounds(len(points), level + 1)[1::2]
                 thresholds[nodes] = (heights[middles - 1] + heights[middles]) / 2
             bounds = _even_bounds(len(points), depth)
-            members.append(order[np.minimum(bounds[:-1, None] + np.arange(np.diff(bounds).max()), bounds[1:, None] - 1)])
+            places = np.minimum(bounds[:-1, None] + np.arange(np.diff(bounds).max()), bounds[1:, None] - 1)
+            members.append(order[places])
         return cls(trees, scale, normals, thresholds, np.vstack(members).astype(np.min_scalar_type(len(points))))
 
     def points(self, vectors: np.ndarray) -> np.ndarray:

@@ -20,9 +20,12 @@ _BLOCK_TAGS = frozenset(
     "td tfoot th thead tr ul".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN_TAGS = frozenset("audio button canvas iframe noscript script select style svg template textarea title video".split())
+_UNSEEN_TAGS = frozenset(
+    "audio button canvas iframe noscript script select style svg template textarea title video".split()
+)
 # Besides a paragraph, the open elements that a start tag ends.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_TERMS, _CELLS = {"dd", "dt"}, {"td", "th"}
+_ENDS = {"li": {"li"}, "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
 
 _NAMING_ATTRIBUTES = ("class", "id", "role")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")

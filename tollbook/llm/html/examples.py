@@ -16,6 +16,8 @@ from tollbook.llm.html.markup import Part
 
 # A private-use character that flags the main text of a composed page until it is labelled.
 _MAIN = ""
+# The chance of each part that may follow a passage within an article.
+_INSERTS = {markup.ADVERT: 0.06, markup.SIDEBAR: 0.03, markup.FORM: 0.015, markup.NOTICE: 0.015, markup.MENU: 0.01}
 
 
 class Example(NamedTuple):
@@ -83,14 +85,13 @@ class _Composer:
             lambda: self._line(self.random.choice(["ul", "ol"]), lines("li", 6, 40)): 2,
             lambda: self._line("blockquote", lines("p", 2, 80) if self._chance(0.5) else _MAIN + self._prose(80)): 2,
             lambda: self._line("section", lines("h2", 1, 10) + lines(self.paragraph_tag, 4, 120)): 1,
-            lambda: self._line("table", "".join(self._line("tr", lines(cell, 3, 12)) for cell in ("th", "td", "td"))): 1,
+            lambda: self._line("table", "".join(self._line("tr", lines(tag, 3, 12)) for tag in ("th", "td", "td"))): 1,
             lambda: self._line("pre", self._line("code", _MAIN + self._text(3, 40))): 1,
             lambda: self._line("dl", lines("dt", 1, 5) + lines("dd", 2, 40)): 0.5,
             lambda: self._line("figure", "<img>" + lines("figcaption", 1, 20)): 0.5,
         }
         (passage,) = self.random.choices(list(choices), list(choices.values()))
-        inserts = {markup.ADVERT: 0.06, markup.SIDEBAR: 0.03, markup.FORM: 0.015, markup.NOTICE: 0.015, markup.MENU: 0.01}
-        return passage() + self._some(inserts, marked=True)
+        return passage() + self._some(_INSERTS, marked=True)
 
     def _some(self, chances: dict[Part, float], marked: bool = False) -> str:
         """Each of these parts with its chance. Within an article they are `marked`, or nothing could tell them."""
@@ -105,7 +106,8 @@ class _Composer:
                 return self._links(part, 3) if part is markup.MENU or self._chance(0.6) else self._remark(part, 8)
             case markup.HEADER:
                 name = self._line(self.random.choice(["h1", "div", "a", "p"]), self._text(1, 4))
-                return name + self._line("p", self._remark(part, 12)) * self._chance(0.4) + self._some({markup.MENU: 0.5})
+                motto = self._line("p", self._remark(part, 12)) * self._chance(0.4)
+                return name + motto + self._some({markup.MENU: 0.5})
             case markup.SIDEBAR:
                 teasers = "".join(self._entry(part, 40) for _ in range(self._count(1, 4)))
                 return heading + self.random.choice([self._links(part, 10), teasers, note + self._links(part, 6), note])
@@ -154,7 +156,8 @@ class _Composer:
     def _prose(self, longest: int) -> str:
         text = self._text(1 if self._chance(0.15) else max(1, longest // 20), longest) + "." * self._chance(0.7)
         if self._chance(0.2):
-            text += " " + self._line(self.random.choice(["a", "a", "b", "em"]), self._text(1, 4)) + " " + self._text(2, 20)
+            stressed = self._line(self.random.choice(["a", "a", "b", "em"]), self._text(1, 4))
+            text += f" {stressed} {self._text(2, 20)}"
         return text
 
     def _remark(self, part: Part, longest: int) -> str:

@@ -34,7 +34,8 @@ class Labeller(NamedTuple):
         gate_bias = np.zeros((2, 1, 4 * width))
         gate_bias[..., width : 2 * width] = 1
         recurrent = random.normal(0, width**-0.5, (2, 2, width, 4 * width))
-        weights = random.normal(0, 0.02, (features, width)), *recurrent, gate_bias, random.normal(0, 0.1, 3 * width), [0]
+        embedding, readout = random.normal(0, 0.02, (features, width)), random.normal(0, 0.1, 3 * width)
+        weights = embedding, *recurrent, gate_bias, readout, [0]
         return cls(*(np.asarray(values, np.float32) for values in weights))
 
     def embed(self, vectors: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ from tollbook.llm.hashing import shingle_sets
 from tollbook.llm.partenum import most_differences, parity_bitmap
 from tollbook.operators.graph import connected_components, relabel
 from tollbook.operators.joins import broadcast_if_small, join_null_safe
-from tollbook.workspace import checkpoint, checkpoint_with, release, unique_name
+from tollbook.workspace import checkpoint, checkpoint_with, release, scratch_checkpoints, unique_name
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 75
@@ -45,7 +45,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     Links belong to texts, so rows with the same id and unlike texts are in different groups. A row without an id is
     linked like any other, and a group in which no row has one has a null `component_id`.
     """
-    rows = _Join(docs, width, percent).grouped_rows()
+    rows = _grouped_rows(docs, width, percent)
     groups = rows.groupBy("component").agg(F.min("doc_id").alias("least"), F.count("component").alias("rows"))
     shared = checkpoint(groups.where(F.col("rows") > 1))
     return rows.join(shared, "component", "left").select(
@@ -55,7 +55,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
     """Of each group, keep one row with the least `doc_id`, or any one if none has an id. Wordless texts all stay."""
-    rows = _Join(docs, width, percent).grouped_rows().where(F.col("component").isNotNull())
+    rows = _grouped_rows(docs, width, percent).where(F.col("component").isNotNull())
     named = rows.groupBy("component", "doc_id", "text_id").agg(F.count("*").alias("rows"))
     rank = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_id")
     groups = named.groupBy("component").agg(F.min(rank).alias("first"), F.sum("rows").alias("group_rows"))
@@ -76,11 +76,20 @@ def similar_pairs(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = LE
 
     A group of near copies has as many links as pairs, so prefer `near_duplicate_groups` where groups are enough.
     """
-    join = _Join(docs, width, percent)
-    members = join.members()
-    links = join.links_among(join.proposals(members, _open_canopies(members), seed=0, every_tile=True, quota=None))
-    ids = ("a.doc_id", "b.doc_id")
-    return links.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"), "jaccard")
+    with scratch_checkpoints() as keep:
+        join = _Join(docs, width, percent)
+        members, ids = join.members(), ("a.doc_id", "b.doc_id")
+        links = join.links_among(join.proposals(members, _open_canopies(members), seed=0, every_tile=True, quota=None))
+        return keep(links.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"), "jaccard"))
+
+
+def _grouped_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per row: `doc_id`, `text_id`, `n_shingles`, and a name for its `component` unless its set is empty."""
+    with scratch_checkpoints() as keep:
+        join = _Join(docs, width, percent)
+        component = F.when(F.col("size") > 0, F.col("text_id")).alias("component")
+        rows = join.rows.select("doc_id", "text_id", F.col("size").alias("n_shingles"), component)
+        return keep(relabel(rows, "component", join.components()))
 
 
 def _text_id() -> Column:
@@ -99,26 +108,21 @@ class _Join:
 
         def profile(texts: pa.Array) -> pa.Array:
             sets = shingle_sets(texts, width)
-            return pa.StructArray.from_arrays([list(map(len, sets)), list(map(parity_bitmap, sets))], ["size", "bitmap"])
+            return pa.array([{"size": len(elements), "bitmap": parity_bitmap(elements)} for elements in sets])
 
         profiled = text_udf(profile, "struct<size: bigint, bitmap: binary>")("text").alias("set")
         rows = self.docs.select("doc_id", _text_id().alias("text_id"), text_key().alias("key"), profiled)
         self.rows = checkpoint(rows.select("*", "set.*").drop("set"))
         self.canopies = checkpoint(find_canopies(self.docs, self.rows, width, percent))
         in_canopies = self.rows.join(broadcast_if_small(self.canopies.select("key").distinct()), "key")
-        self.texts = checkpoint(in_canopies.groupBy("key", "text_id", "size", "bitmap").agg(F.min("doc_id").alias("doc_id")))
+        copies = in_canopies.groupBy("key", "text_id", "size", "bitmap")
+        self.texts = checkpoint(copies.agg(F.min("doc_id").alias("doc_id")))
 
     def members(self) -> DataFrame:
         """The `text_id` of each text in each `canopy`, as a `component` of its own."""
         return self.canopies.join(self.texts, "key").select("canopy", "text_id", F.col("text_id").alias("component"))
 
-    def grouped_rows(self) -> DataFrame:
-        """Per row: `doc_id`, `text_id`, `n_shingles`, and a name for its `component` unless its set is empty."""
-        component = F.when(F.col("size") > 0, F.col("text_id")).alias("component")
-        rows = self.rows.select("doc_id", "text_id", F.col("size").alias("n_shingles"), component)
-        return relabel(rows, "component", self._components())
-
-    def _components(self) -> DataFrame:
+    def components(self) -> DataFrame:
         """Merge components until no pair of texts from two of them can be a link.
 
         Only pairs from different components are looked at, and each text tries its most promising ones first, so a
@@ -160,28 +164,12 @@ class _Join:
         more than the quota, if it has as many.
         """
         seeks = F.col("component") != F.col("core")
-        columns = F.ceil(F.col("texts") / _TILE_SIDE)
-        rows = F.ceil(F.col("outsiders") / _TILE_SIDE)
-        drawn = F.xxhash64(F.lit(seed), "canopy", "text_id")
-
-        def seat(tile: Column, as_seeker: Column | bool, as_partner: Column | bool) -> Column:
-            return F.struct(tile.alias("tile"), F.lit(as_seeker).alias("seeker"), F.lit(as_partner).alias("partner"))
-
-        if every_tile:
-            row, column = F.pmod(drawn, rows), F.pmod(drawn, columns)
-            down = F.transform(F.sequence(F.lit(0), rows - 1), lambda at: seat(at * columns + column, seeks & (at == row), True))
-            others = F.filter(F.sequence(F.lit(0), columns - 1), lambda at: at != column)
-            across = F.transform(others, lambda at: seat(row * columns + at, True, False))
-            seats = F.when(seeks, F.concat(down, across)).otherwise(down)
-        else:
-            seats = F.array(seat(F.pmod(drawn, columns), seeks, True))
-
         name = F.struct("doc_id", "text_id", "component").alias("name")
-        guest = F.struct(name, "size", "bitmap", "seeker", "partner", (~seeks).alias("in_core"))
+        guest = F.struct(name, "bitmap", "size", "seeker", "partner", (~seeks).alias("in_core"))
         tiles = (
             members.join(canopies, "canopy")
             .join(self.texts, "text_id")
-            .select("*", F.inline(seats))
+            .select("*", F.inline(_seats(seeks, seed, every_tile)))
             .groupBy("canopy", "tile")
             .agg(F.collect_list(guest).alias("guests"))
         )
@@ -198,8 +186,7 @@ class _Join:
 
         def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
             sides = ((own for texts in chunks(side) for own in shingle_sets(texts, width)) for side in (left, right))
-            counts = [(len(np.intersect1d(*sets, assume_unique=True)), sum(map(len, sets))) for sets in zip(*sides, strict=True)]
-            return pa.array([{"both": both, "either": total - both} for both, total in counts])
+            return pa.array([_overlap(*sets) for sets in zip(*sides, strict=True)])
 
         ends = F.array(*(F.struct(f"{end}.doc_id", f"{end}.text_id") for end in "ab"))
         texts = self.docs.select("doc_id", _text_id().alias("text_id"), whole_text().alias("text"))
@@ -232,11 +219,36 @@ def _open_canopies(members: DataFrame) -> DataFrame:
     )
 
 
+def _seats(seeks: Column, seed: int, every_tile: bool) -> Column:
+    """The tiles of its canopy in which a text sits, and whether as `seeker`, as `partner` or as both.
+
+    Tiles form a grid. A text is a partner in one column, and if it seeks, it does so in one row. Without `every_tile`,
+    each column is one tile, in which the texts of that column meet only each other.
+    """
+    rows, columns = (F.ceil(F.col(count) / _TILE_SIDE) for count in ("outsiders", "texts"))
+    row, column = (F.pmod(F.xxhash64(F.lit(seed), "canopy", "text_id"), count) for count in (rows, columns))
+
+    def seat(tile: Column, as_seeker: Column | bool, as_partner: bool) -> Column:
+        return F.struct(tile.alias("tile"), F.lit(as_seeker).alias("seeker"), F.lit(as_partner).alias("partner"))
+
+    if not every_tile:
+        return F.array(seat(column, seeks, True))
+    each_row, each_column = (F.sequence(F.lit(0), count - 1) for count in (rows, columns))
+    down = F.transform(each_row, lambda at: seat(at * columns + column, seeks & (at == row), True))
+    across = F.transform(F.array_remove(each_column, column), lambda at: seat(row * columns + at, True, False))
+    return F.when(seeks, F.concat(down, across)).otherwise(down)
+
+
+def _overlap(one: np.ndarray, other: np.ndarray) -> dict[str, int]:
+    both = len(np.intersect1d(one, other, assume_unique=True))
+    return {"both": both, "either": len(one) + len(other) - both}
+
+
 def _compare_tiles(batches: Iterator[pa.RecordBatch], percent: int, most: int | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         guests = batch["guests"].flatten()
-        names, bitmaps = guests.field("name"), guests.field("bitmap")
-        sizes, seeker, partner, in_core = (np.asarray(guests.field(f)) for f in ("size", "seeker", "partner", "in_core"))
+        names, bitmaps, *numbers = guests.flatten()
+        sizes, seeker, partner, in_core = map(np.asarray, numbers)
         # A pair is proposed by its text with the higher rank. The core ranks lowest, as its texts do not seek.
         ranks = np.asarray(pc.rank(names.field("component"), tiebreaker="dense")) * ~in_core
         bounds = np.asarray(batch["guests"].offsets)
@@ -244,7 +256,8 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch], percent: int, most: int |
         for first, end in itertools.pairwise((bounds - bounds[0]).tolist()):
             tile = _Tile(sizes[first:end], bitmaps[first:end].to_pylist(), percent)
             for own in np.flatnonzero(seeker[first:end]).tolist():
-                others, distances = tile.nearest(own, partner[first:end] & (ranks[first:end] < ranks[first + own]), most)
+                eligible = partner[first:end] & (ranks[first:end] < ranks[first + own])
+                others, distances = tile.nearest(own, eligible, most)
                 found.append((np.full(len(others), first + own), first + others, distances))
                 held += len(others) + 1
             if found and (held >= 2**16 or end == len(guests)):

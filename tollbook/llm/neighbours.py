@@ -17,12 +17,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tollbook.llm.batches import lists, offsets_of, places, run_starts, share_package
 from tollbook.llm.forest import Forest, aims
-from tollbook.llm.samples import first_by_lot
+from tollbook.llm.samples import collect_sample
 from tollbook.workspace import checkpoint, release
 
 _LEAF_SIZE = 32
@@ -190,7 +190,7 @@ def _fit_router(usable: DataFrame, rows: int, dimension: int, settings: IndexSet
     """A tree with as many leaves as there will be shards, if the sample allows, and how many of them to probe."""
     depth = (max(rows - 1, 0) // settings.shard_rows).bit_length()
     most_rows = min(_SAMPLE_ROWS_PER_REGION << depth, max(settings.sample_bytes // (8 * dimension), 1))
-    sample = _matrix(first_by_lot(usable.select("embedding"), most_rows).toArrow()["embedding"], dimension)
+    sample = _matrix(collect_sample(usable.select("embedding"), most_rows)["embedding"], dimension)
     sample = sample if len(sample) else np.ones((1, dimension))
     depth = min(depth, max(len(sample) // _LEAST_SAMPLE_ROWS_PER_REGION, 1).bit_length() - 1)
     router = Forest.grow(sample, 1, depth, settings.seed)
@@ -215,5 +215,6 @@ def _with_parts(rows: DataFrame, name: str, part_rows: int) -> DataFrame:
     return rows.join(F.broadcast(parts), "region")
 
 
-def _regrouped(rows: DataFrame, keys: list[str], *values: str):
+def _regrouped(rows: DataFrame, keys: list[str], *values: str) -> GroupedData:
+    """Both sides of the search derive from each other, so their columns need new identities to be told apart."""
     return rows.select(*(F.col(name).alias(name) for name in (*keys, *values))).groupBy(*keys)

@@ -72,7 +72,7 @@ class Scheme:
             bottom = top + 1
 
     def _enumerate(self, elements: np.ndarray, running: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
-        """All signatures in the band that ends at `top` and their rarities: a row per subset, a column per partition."""
+        """All signatures in the band that ends at `top`, and their rarities, by subset and partition."""
         parts = _PARTS * (int(most_differences(2 * top, self.percent) * _PARTITIONS_PER_DIFFERENCE) + 3)
         numbers = np.arange(parts, dtype=np.uint64)
         bounds = np.append(np.searchsorted(elements, numbers * np.uint64(2**64 // parts)), len(elements))

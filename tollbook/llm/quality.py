@@ -7,6 +7,7 @@ drawn at a quantile of the strengths of the whole corpus.
 
 import math
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,16 +15,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollbook.functions.logic import sum_if
 from tollbook.llm.batches import lists, owners, run_starts, sums, text_udf, utf8
 from tollbook.llm.hashing import distinct_shingles, split_words
 from tollbook.llm.logistic import fit_weights
-from tollbook.llm.samples import first_by_lot, sample_labels
+from tollbook.llm.samples import LabelSample, collect_sample, join_sample, sample_labels
 
 # The score of a document that lies exactly on the line.
 PASS_SCORE = 0.3
 
 # Kinds of ASCII characters whose shares of a text are features. All bytes beyond ASCII count as small letters.
-_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n", ".", ",", "!?", "|", "#$%&*", "'\"-:;()")
+_MARKS = (" ", "\n", ".", ",", "!?", "|", "#$%&*", "'\"-:;()")
+_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, *_MARKS)
 _KIND_OF_BYTE = np.array(
     [next((kind for kind, chars in enumerate(_KINDS) if chr(byte) in chars), len(_KINDS)) for byte in range(128)]
     + [0] * 128
@@ -77,12 +80,11 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.column_stack([shares, np.sqrt(shares), np.log1p(counts) / 10]) * (counts > 0)[:, None]
 
 
-def preferences_from_labels(docs: DataFrame, labels: DataFrame, pairs: int = 20_000, seed: int = 0) -> DataFrame:
-    """So many random pairs of a `winner` with the `label` 1 and a `loser` with 0, or none if either kind is missing."""
-    random = np.random.default_rng(seed)
-    sides = [sample_labels(docs, labels, label, pairs).toArrow()["doc_id"].to_numpy() for label in (1, 0)]
-    drawn = [random.permutation(np.resize(ids, pairs if all(map(len, sides)) else 0)) for ids in sides]
-    return docs.sparkSession.createDataFrame(pa.table(drawn, ["winner", "loser"]))
+def preferences_from_labels(bad: LabelSample, good: LabelSample, pairs: int, seed: int = 0) -> pa.Table:
+    """So many random pairs of a good `winner` and a bad `loser`, or none if either kind is missing."""
+    random, pairs = np.random.default_rng(seed), pairs if bad.ids and good.ids else 0
+    sides = [random.permutation(np.resize(kind.ids["doc_id"].to_numpy(), pairs)) for kind in (good, bad)]
+    return pa.table(sides, ["winner", "loser"])
 
 
 def fit_ranker(docs: DataFrame, preferences: DataFrame, most_pairs: int = 20_000, penalty: float = 1e-5) -> Ranker:
@@ -91,14 +93,13 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, most_pairs: int = 20_000
     A sample of `most_pairs` is used, and only its features are collected. Pairs with a null or unknown id are
     ignored, and of several texts with one id, one stands for all. Without pairs, all texts are equally strong.
     """
-    pairs = first_by_lot(preferences.select("winner", "loser").dropna(), most_pairs).toArrow()
+    pairs = collect_sample(preferences.select("winner", "loser").dropna(), most_pairs)
     winners, losers = (side.to_numpy() for side in pairs.columns)
-    wanted = docs.sparkSession.createDataFrame(pa.table({"doc_id": np.union1d(winners, losers)}))
     features_of = text_udf(
         lambda texts: lists(text_features(texts).ravel(), _FEATURES * np.arange(len(texts) + 1)), "array<double>"
     )
     found = (
-        docs.join(F.broadcast(wanted), "doc_id", "left_semi")
+        join_sample(docs, pa.table({"doc_id": np.union1d(winners, losers)}), "doc_id")
         .select("doc_id", features_of("text").alias("features"))
         .groupBy("doc_id")
         .agg(F.max("features").alias("features"))
@@ -111,7 +112,8 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, most_pairs: int = 20_000
         return Ranker(np.zeros(_FEATURES), np.zeros(_FEATURES))
     features = found["features"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
     differences = features[np.searchsorted(ids, winners[known])] - features[np.searchsorted(ids, losers[known])]
-    return Ranker(fit_weights(differences, np.ones(len(differences)), penalty * len(differences)), features.mean(axis=0))
+    weights = fit_weights(differences, np.ones(len(differences)), penalty * len(differences))
+    return Ranker(weights, features.mean(axis=0))
 
 
 def quantile_lines(docs: DataFrame, ranker: Ranker, shares: np.ndarray | list[float]) -> np.ndarray:
@@ -129,19 +131,20 @@ def quantile_lines(docs: DataFrame, ranker: Ranker, shares: np.ndarray | list[fl
 
 
 def calibrated_line(docs: DataFrame, ranker: Ranker, labelled: DataFrame) -> float:
-    """Of the lines at every thousandth quantile of `docs`, that which misjudges the fewest texts with a `label`.
+    """Of the lines at every thousandth quantile of `docs`, that which best divides the texts with a `label`.
 
-    Of equally good lines, the one farthest from any labelled text is taken. Without labels of both kinds it is the
-    lowest, which rejects only texts without words.
+    Each of those counts with its `weight`, and a good one that is lost costs as much more than a bad one that is kept
+    as `PASS_SCORE` implies. Of equally good lines, the one farthest from any labelled text is taken.
+    Without labels of both kinds it is the lowest, which rejects only texts without words.
     """
     lines = quantile_lines(docs, ranker, np.linspace(0, 1, _QUANTILES + 1))
-    tally = [F.count_if(F.col("label") == label).alias(name) for name, label in (("good", 1), ("bad", 0))]
+    tally = [sum_if("weight", F.col("label") == label).alias(name) for name, label in (("good", 1), ("bad", 0))]
     found = labelled.groupBy(ranker.strength().alias("strength")).agg(*tally).toArrow().sort_by("strength")
     strengths, good, bad = (column.to_numpy() for column in found.columns)
     if not (good.any() and bad.any()):
         return float(lines[0])
     below = np.searchsorted(strengths, lines)
-    errors = np.concatenate([[0], np.cumsum(good - bad)])[below]
+    errors = np.concatenate([[0], np.cumsum((1 - PASS_SCORE) * good - PASS_SCORE * bad)])[below]
     padded = np.concatenate([[-np.inf], strengths, [np.inf]])
     clearance = np.minimum(lines - padded[below], padded[below + 1] - lines)
     return float(lines[np.lexsort((-clearance, errors))[0]])
@@ -158,12 +161,18 @@ def score_quality(docs: DataFrame, ranker: Ranker, line: float) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= PASS_SCORE).cast("int"))
 
 
-def classify_quality(docs: DataFrame, examples: DataFrame, labels: DataFrame, most_labels: int = 20_000) -> DataFrame:
+def classify_quality(docs: DataFrame, examples: DataFrame, labels: DataFrame, most_labels: int = 10_000) -> DataFrame:
     """`score_quality` with a ranker and a quantile learned from the `examples` that have `labels` (`doc_id`, `label`).
 
-    The ranker learns from `most_labels` pairs, and the quantile from a sample of as many labels.
+    Both are learned from a sample of at most `most_labels` documents of each label.
     """
-    ranker = fit_ranker(examples, preferences_from_labels(examples, labels, most_labels), most_labels)
-    sample = first_by_lot(labels.select("doc_id", "label").join(examples.select("doc_id").distinct(), "doc_id"), most_labels)
-    labelled = examples.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    bad, good = sample_labels(examples, labels, most_labels)
+    preferences = docs.sparkSession.createDataFrame(preferences_from_labels(bad, good, 2 * most_labels))
+    ranker = fit_ranker(examples, preferences, 2 * most_labels)
+    # A sampled document stands for this many thousandths of the documents with its label.
+    weights = [1000 * kind.total // max(len(kind.ids), 1) for kind in (bad, good)]
+    label = np.repeat([0, 1], [len(bad.ids), len(good.ids)])
+    ids = np.concatenate([kind.ids["doc_id"].to_numpy() for kind in (bad, good)])
+    sample = pa.table({"doc_id": ids, "label": label, "weight": np.take(weights, label)})
+    labelled = join_sample(examples.select("doc_id", "text"), sample, "doc_id")
     return score_quality(docs, ranker, calibrated_line(docs, ranker, labelled))

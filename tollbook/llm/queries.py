@@ -37,7 +37,7 @@ def labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every vector whose id is divisible by 20, the 20 others with the largest inner product that the index finds."""
+    """For every vector whose id is divisible by 20, the 20 others found to have the largest inner product with it."""
     vectors = read_table(spark, data_dir, "embeddings")
     return search(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
 

@@ -1,5 +1,7 @@
 """Bounded samples to fit models on, and the split between training and held-out documents."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -7,12 +9,20 @@ from pyspark.sql import functions as F
 
 from tollbook.llm.batches import whole_text
 from tollbook.llm.prefix_sums import lot
+from tollbook.workspace import checkpoint, scratch_checkpoints
 
 FOLDS = 5
 
 _LEAST_TEXTS = 16
 
 
+class LabelSample(NamedTuple):
+    """Some `ids` of the documents with one label, and the `total` number of those."""
+
+    ids: pa.Table
+    total: int
+
+
 def is_held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is in the fifth whose labels no model may learn from. One without an id is not."""
     return (F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS).eqNullSafe(0)
@@ -29,20 +39,28 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
     )
 
 
-def first_by_lot(rows: DataFrame, most_rows: int) -> DataFrame:
+def collect_sample(rows: DataFrame, most_rows: int) -> pa.Table:
     """A uniform sample of at most `most_rows` distinct rows that depends on the rows alone, not on their partitions.
 
     The rows are counted first, so that all tasks together offer about twice that many, however many tasks there are.
     """
     drawn = lot(*rows.columns)
     offered = rows.where(drawn * rows.count() < 2 * most_rows)
-    return offered.distinct().orderBy(drawn, *rows.columns).limit(most_rows)
+    return offered.distinct().orderBy(drawn, *rows.columns).limit(most_rows).toArrow()
+
+
+def join_sample(rows: DataFrame, sample: pa.Table, keys: str | list[str]) -> DataFrame:
+    """The rows that match a collected sample, with its further columns. They are not shuffled."""
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(sample)), keys)
 
 
-def sample_labels(docs: DataFrame, labels: DataFrame, label: int, most_rows: int) -> DataFrame:
-    """The `doc_id` of at most `most_rows` documents that are in `docs` and have this `label`."""
-    ids = labels.where(F.col("label") == label).select("doc_id")
-    return first_by_lot(ids.join(docs.select("doc_id").distinct(), "doc_id"), most_rows)
+def sample_labels(docs: DataFrame, labels: DataFrame, most_rows: int) -> list[LabelSample]:
+    """For the `label` 0 and then for 1, a sample of at most `most_rows` of the ids in `docs` that have it."""
+    present = labels.select("doc_id", "label").join(docs.select("doc_id"), "doc_id", "left_semi")
+    with scratch_checkpoints():
+        present = checkpoint(present)
+        kinds = (present.where(F.col("label") == label).select("doc_id") for label in (0, 1))
+        return [LabelSample(collect_sample(ids, most_rows), ids.count()) for ids in kinds]
 
 
 def sample_texts(docs: DataFrame, most_rows: int, most_bytes: int) -> pa.Array:
@@ -53,10 +71,10 @@ def sample_texts(docs: DataFrame, most_rows: int, most_bytes: int) -> pa.Array:
     """
     texts = docs.select(whole_text().alias("text"))
     texts = texts.withColumns({"key": F.xxhash64("text"), "size": F.octet_length("text")})
-    drawn = first_by_lot(texts.select("key", "size"), most_rows).toArrow()
+    drawn = collect_sample(texts.select("key", "size"), most_rows)
     drawn = drawn.filter(drawn["size"].to_numpy() <= most_bytes // _LEAST_TEXTS)
     chosen = drawn.filter(np.cumsum(drawn["size"].to_numpy(), dtype=np.int64) <= most_bytes)
     if not chosen.num_rows:
         return pa.array([], pa.string())
-    found = texts.join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), ["key", "size"], "left_semi")
-    return found.dropDuplicates(["key"]).toArrow().sort_by("key")["text"].combine_chunks()
+    found = join_sample(texts, chosen, ["key", "size"]).dropDuplicates(["key"])
+    return found.toArrow().sort_by("key")["text"].combine_chunks()

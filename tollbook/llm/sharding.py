@@ -4,13 +4,13 @@ After Ugander and Backstrom, "Balanced label propagation for partitioning massiv
 """
 
 import itertools
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollbook.functions.logic import array_literal
 from tollbook.llm.prefix_sums import lot, lot_block, with_total_before
 from tollbook.workspace import checkpoint, checkpoint_with, release, unique_name
 
@@ -44,7 +44,7 @@ def assign_shards(
     if shards < 1:
         raise ValueError("there must be at least one shard")
     rows, total = docs.agg(F.count("*"), F.zeroifnull(F.sum(_size()))).first()
-    both_ways = F.inline(F.array(*(F.struct(F.col(a).alias("doc_id"), F.col(b).alias("voter")) for a, b in ("ab", "ba"))))
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("doc_id", "voter")
     edges = checkpoint(links.where(F.col("a") != F.col("b")).select(both_ways).distinct())
     sizes = docs.groupBy("doc_id").agg(F.sum(_size()).alias("size"))
     nodes = sizes.join(edges.select("doc_id").distinct(), "doc_id")
@@ -53,6 +53,7 @@ def assign_shards(
     nodes, loads = _propagate(nodes, edges, loads, (1 + slack) * total / shards, most_passes)
 
     labelled = checkpoint(docs.drop("shard").join(nodes.select("doc_id", "shard"), "doc_id", "left"))
+    release(edges)
     placed = labelled.where(F.col("shard").isNotNull())
     is_large = _size() > total / max(rows, 1)
     for tier in (is_large, ~is_large):
@@ -73,17 +74,14 @@ def _fill_up(rows: DataFrame, loads: np.ndarray) -> tuple[DataFrame, np.ndarray]
     bounds = np.cumsum(np.maximum(level - loads, 0))[:-1]
     before, drawn = unique_name("before"), lot("doc_id", "size")
     rows = with_total_before(rows, before, _size(), [], lot_block(drawn, count), [drawn, "doc_id"])
-    rows = checkpoint(rows.withColumn("shard", _bounds_up_to(F.col(before) + _size() / 2, bounds.tolist())).drop(before))
+    passed = F.filter(array_literal(bounds.tolist(), "double"), lambda bound: bound <= F.col(before) + _size() / 2)
+    rows = checkpoint(rows.withColumn("shard", F.size(passed)).drop(before))
     loads = loads.copy()
     for shard, added in rows.groupBy("shard").agg(F.sum(_size())).collect():
         loads[shard] += added
     return rows, loads
 
 
-def _bounds_up_to(position: Column, bounds: Sequence[float]) -> Column:
-    return F.size(F.filter(F.lit(list(bounds)).cast("array<double>"), lambda bound: bound <= position))
-
-
 def _propagate(
     nodes: DataFrame, edges: DataFrame, loads: np.ndarray, capacity: float, most_passes: int
 ) -> tuple[DataFrame, np.ndarray]:

@@ -7,6 +7,7 @@ terms that mark its own kind. A text is compressed window by window, so one bad
 averaged away, and the bytes saved are turned into a probability on texts that the dictionaries have not seen.
 """
 
+import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,10 +19,11 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.llm.batches import chunks, offsets_of, text_udf, utf8
-from tollbook.llm.hashing import STEP, runs_of, shingle_sets, span_hashes
+from tollbook.llm.batches import chunks, offsets_of, run_starts, text_udf, utf8
+from tollbook.llm.hashing import runs_of, shingle_sets, span_hashes
 from tollbook.llm.logistic import fit_weights, sigmoid
-from tollbook.llm.samples import sample_labels, sample_texts
+from tollbook.llm.samples import join_sample, sample_labels, sample_texts
+from tollbook.workspace import cached
 
 TOXIC_SCORE = 0.5
 
@@ -79,26 +81,26 @@ def fit_toxicity(
     Of each kind, a sample of at most `most_texts` whole texts and `most_bytes` is collected. Without texts of both
     kinds there is nothing to learn, and the model finds no text toxic.
     """
-    kinds = []
-    for label in (0, 1):
-        chosen = docs.join(F.broadcast(sample_labels(docs, labels, label, most_texts)), "doc_id", "left_semi")
-        kinds.append(_without_near_copies(sample_texts(chosen, most_texts, most_bytes)))
+    samples, kinds = sample_labels(docs, labels, most_texts), []
+    for sample in samples:
+        with cached(join_sample(docs.select("doc_id", "text"), sample.ids, "doc_id")) as chosen:
+            kinds.append(_without_near_copies(sample_texts(chosen, most_texts, most_bytes)))
     if not all(kinds):
         return ToxicityModel(Dictionaries(b"", b""), np.array([-np.inf, 0, 0]))
 
+    folds = [[texts[fold::_CALIBRATION_FOLDS] for fold in range(_CALIBRATION_FOLDS)] for texts in kinds]
+    tallies = [list(map(_tally, own)) for own in folds]
     evidence, outcomes = [], []
     for fold in range(_CALIBRATION_FOLDS):
-        seen = ([text for at, text in enumerate(texts) if at % _CALIBRATION_FOLDS != fold] for texts in kinds)
-        dictionaries = train_dictionaries(*seen)
-        for label, texts in enumerate(kinds):
-            evidence.append(dictionaries.evidence(texts[fold::_CALIBRATION_FOLDS]))
-            outcomes += [label] * len(evidence[-1])
+        dictionaries = _train_dictionaries(*(own[:fold] + own[fold + 1 :] for own in tallies))
+        for label, own in enumerate(folds):
+            evidence += [dictionaries.evidence(term_codes(texts)) for texts in chunks(own[fold])]
+            outcomes += [label] * len(own[fold])
     weights = fit_weights(np.vstack(evidence), np.array(outcomes), penalty=np.array([1e-3, 0.1, 0.1]))
 
     # The sample has its own mix of the two kinds. Shift the odds to that of all labels.
-    tally = labels.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
-    weights[0] += np.log(tally[1] / tally[0]) - np.log(len(kinds[1]) / len(kinds[0]))
-    return ToxicityModel(train_dictionaries(*kinds), weights)
+    weights[0] += np.log(samples[1].total / samples[0].total) - np.log(len(kinds[1]) / len(kinds[0]))
+    return ToxicityModel(_train_dictionaries(*tallies), weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -111,27 +113,46 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def term_codes(texts: pa.Array) -> list[np.ndarray]:
-    """Per text, in order: a code for each word in lower case, followed by codes for its stems."""
+    """Per text, in order: an odd code for each word in lower case, followed by even codes for its stems."""
     data, offsets = utf8(pc.utf8_lower(texts))
     is_letter = (data >= 0x80) | ((data >= ord("a")) & (data <= ord("z"))) | ((data >= ord("0")) & (data <= ord("9")))
     words = runs_of(is_letter, data, offsets)
     has_stem = [np.flatnonzero(words.ends - words.starts >= size) for size in _STEM_BYTES]
     firsts = offsets_of(1 + np.searchsorted(_STEM_BYTES, words.ends - words.starts, "right"))
     codes = np.empty(firsts[-1], np.uint64)
-    codes[firsts[:-1]] = words.hashes()
+    codes[firsts[:-1]] = words.hashes() | 1
     for place, (size, long_enough) in enumerate(zip(_STEM_BYTES, has_stem, strict=True), start=1):
         starts = words.starts[long_enough]
-        codes[firsts[long_enough] + place] = span_hashes(data, starts, starts + size) * STEP
+        codes[firsts[long_enough] + place] = span_hashes(data, starts, starts + size) << 1
     return np.split(codes, firsts[words.offsets])[1:-1]
 
 
-def train_dictionaries(ordinary: Sequence[np.ndarray], toxic: Sequence[np.ndarray]) -> Dictionaries:
+class _Tally(NamedTuple):
+    """Distinct terms in order, and how often some texts use each."""
+
+    terms: np.ndarray
+    uses: np.ndarray
+
+
+def _tally(texts: pa.Array) -> _Tally:
+    """A word that a text repeats counts once, and so do its stems."""
+    counted = [np.zeros(0, np.uint64)]
+    for terms in itertools.chain.from_iterable(map(term_codes, chunks(texts))):
+        is_word = terms & 1 == 1
+        is_first = np.zeros(np.count_nonzero(is_word), bool)
+        is_first[np.unique(terms[is_word], return_index=True)[1]] = True
+        counted.append(terms[is_first[np.cumsum(is_word) - 1]])
+    return _Tally(*np.unique(np.concatenate(counted), return_counts=True))
+
+
+def _train_dictionaries(ordinary: list[_Tally], toxic: list[_Tally]) -> Dictionaries:
     """For each kind of text, a dictionary of the terms that mark it and of the frequent terms that mark neither."""
-    tallies = [_texts_per_term(texts) for texts in (ordinary, toxic)]
-    terms = np.union1d(*(own for own, _ in tallies))
+    terms = np.sort(np.concatenate([tally.terms for tally in ordinary + toxic]))
+    terms = terms[run_starts(terms)]
     counts = np.zeros((2, len(terms)), np.int64)
-    for kind, (own, texts) in enumerate(tallies):
-        counts[kind, np.searchsorted(terms, own)] = texts
+    for kind, tallies in enumerate((ordinary, toxic)):
+        for tally in tallies:
+            counts[kind, np.searchsorted(terms, tally.terms)] += tally.uses
     markers = [_markers(*counts), _markers(*counts[::-1])]
     frequent = np.argsort(counts.sum(axis=0), kind="stable")[-_COMMON_TERMS:]
     common = frequent[~np.isin(frequent, np.concatenate(markers))]
@@ -139,13 +160,8 @@ def train_dictionaries(ordinary: Sequence[np.ndarray], toxic: Sequence[np.ndarra
     return Dictionaries(*(terms[np.concatenate([own, common])].tobytes() for own in markers))
 
 
-def _texts_per_term(texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    distinct = (np.unique(terms, return_counts=True)[0] for terms in texts)
-    return np.unique(np.concatenate([np.zeros(0, np.uint64), *distinct]), return_counts=True)
-
-
 def _markers(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The terms that mark a kind of text, from the number of texts of that kind and of the other that use each."""
+    """The terms that mark a kind of text, from their uses in texts of that kind and of the other."""
     if not (own.any() and other.any()):
         return np.zeros(0, np.int64)
     uses, expected = own + other, own.sum() / (own.sum() + other.sum())
@@ -159,13 +175,11 @@ def _markers(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return candidates[order[: min(credible.max(initial=-1) + 1, _MOST_MARKERS)]]
 
 
-def _without_near_copies(texts: pa.Array) -> list[np.ndarray]:
-    """The `term_codes` of the texts, but for near copies, which would make every rare word of theirs a marker."""
-    kept, seen = [], set()
-    for chunk in chunks(texts):
-        for terms, shingles in zip(term_codes(chunk), shingle_sets(chunk, 5), strict=True):
-            keys = shingles[:_NEAR_COPY_KEYS].tolist()
-            if 2 * len(seen.intersection(keys)) < len(keys):
-                kept.append(terms)
-                seen.update(keys)
-    return kept
+def _without_near_copies(texts: pa.Array) -> pa.Array:
+    """The texts that have words, but for near copies, which would make every rare word of theirs a marker."""
+    is_kept, seen = [], set()
+    for shingles in (own for chunk in chunks(texts) for own in shingle_sets(chunk, 5)):
+        keys = shingles[:_NEAR_COPY_KEYS].tolist()
+        is_kept.append(2 * len(seen.intersection(keys)) < len(keys))
+        seen.update(keys)
+    return texts.filter(pa.array(is_kept, pa.bool_()))
