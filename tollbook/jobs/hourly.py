@@ -16,7 +16,7 @@ from tollbook.operators.schedule import successful, with_read_interval
 from tollbook.sinks.catalog import Namespace
 from tollbook.sinks.metric_tables import MetricTables
 from tollbook.sources.logs import LogSource
-from tollbook.workspace import checkpoint_with
+from tollbook.workspace import checkpoint_with, scratch_checkpoints
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +45,7 @@ def run_hour(source: LogSource, namespace: Namespace, run_time: datetime) -> Run
     return run_interval(source, namespace, Interval.before(run_time), run_time)
 
 
+@scratch_checkpoints()
 def run_interval(
     source: LogSource, namespace: Namespace, interval: Interval, run_time: datetime, width: timedelta = WINDOW
 ) -> RunReport:
@@ -58,6 +59,7 @@ def run_interval(
     return _write_unless_empty(MetricTables(namespace).append, rollups.stamped(run_time), requests)
 
 
+@scratch_checkpoints()
 def replay_schedule(source: LogSource, runs: DataFrame, namespace: Namespace, by_hour: bool = False) -> RunReport:
     """Fill the tables as the successful launches in `runs` did, with their gaps and overlaps.
 
@@ -81,6 +83,7 @@ def backfill(source: LogSource, namespace: Namespace, hours: Interval = ALL_TIME
     return rebuild_hours(source.read(hours), MetricTables.replaceable(namespace))
 
 
+@scratch_checkpoints()
 def rebuild_hours(logs: DataFrame, tables: MetricTables, run_time: datetime | None = None) -> RunReport:
     """Replace every hour in which `logs` has a request, so it must have all of that hour's.
 

@@ -7,7 +7,7 @@ from tollbook.operators.quality import rejected_requests, validated_route_metric
 from tollbook.schema import LINE_COLUMNS, LOG_COLUMNS, conform
 from tollbook.sinks.catalog import Namespace, Table
 from tollbook.sources.lines import ACCEPTED, is_accepted, parse_lines, without_accepted_text
-from tollbook.workspace import checkpoint_with
+from tollbook.workspace import checkpoint_with, scratch_checkpoints
 
 
 class LineLoader:
@@ -21,6 +21,7 @@ class LineLoader:
         self.accepted = Table(namespace, "access_logs")
         self.quarantine = Table(namespace, "quarantined_lines")
 
+    @scratch_checkpoints()
     def load(self, lines: DataFrame) -> tuple[int, int]:
         """Store the lines that are new. Returns how many were accepted and how many quarantined."""
         parsed = without_accepted_text(parse_lines(conform(lines, LINE_COLUMNS).distinct()))

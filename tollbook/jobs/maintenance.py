@@ -9,8 +9,10 @@ from tollbook.operators.rollups import Rollups
 from tollbook.schema import ROUTE_KEYS, ROUTE_MEASURES
 from tollbook.sinks.catalog import Namespace, Table
 from tollbook.sinks.metric_tables import MetricTables
+from tollbook.workspace import scratch_checkpoints
 
 
+@scratch_checkpoints()
 def compact_history(stored: Rollups, target: Namespace, by_hour: bool = False) -> Rollups:
     """Write both tables with one row per window and key, and return them as read back.
 

@@ -14,6 +14,7 @@ from tollbook.operators.rollups import ROUTE_TABLE, STATUS_TABLE, stamp
 from tollbook.sinks.catalog import Namespace, Table
 from tollbook.sinks.metric_tables import MetricTables
 from tollbook.sources.logs import LogSource
+from tollbook.workspace import scratch_checkpoints
 
 LEDGER = "metric_writes"
 
@@ -34,6 +35,7 @@ class ResumableRun:
     def __post_init__(self) -> None:
         self.hours.require_whole_hours()
 
+    @scratch_checkpoints()
     def finish(self) -> RunReport:
         """Do whatever is left and report that. A finished run reads and writes nothing."""
         reports = list(self.writes())

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
@@ -17,6 +18,7 @@ Result = TypeVar("Result")
 
 # The folder that Spark made for each checkpoint of this process.
 _own_checkpoints: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scratch_checkpoints: ContextVar[list[DataFrame]] = ContextVar("scratch_checkpoints")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,11 +48,26 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
+class OwnFolder:
+    """A folder with a new name inside `parent`. Being new, it holds only what this run writes to its `path`."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.spark = spark
+        self._root = f"{parent}/{unique_name(label)}"
+        # One level down, since Spark would not read a folder whose label hides it.
+        self.path = f"{self._root}/rows"
+
+    def remove(self) -> None:
+        """Remove the folder and its content."""
+        _remove(self.spark, self._root)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     stored = rows.checkpoint()
     _own_checkpoints[stored] = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    _scratch_checkpoints.get([]).append(stored)
     return stored
 
 
@@ -65,9 +82,29 @@ def release(*checkpoints: DataFrame) -> None:
     """Remove the files of results of `checkpoint` that nothing will read again. Other frames are left alone."""
     for stored in checkpoints:
         if folder := _own_checkpoints.pop(stored, None):
-            context = stored.sparkSession.sparkContext
-            path = context._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+            _remove(stored.sparkSession, folder)
+
+
+@contextmanager
+def scratch_checkpoints() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the checkpoints that a block, or a decorated function, has made when it ends.
+
+    The block gets a function that checkpoints a result for use afterwards.
+    """
+    made, outer = [], _scratch_checkpoints.get([])
+
+    def keep(rows: DataFrame) -> DataFrame:
+        stored = checkpoint(rows)
+        made.remove(stored)
+        outer.append(stored)
+        return stored
+
+    token = _scratch_checkpoints.set(made)
+    try:
+        yield keep
+    finally:
+        _scratch_checkpoints.reset(token)
+        release(*made)
 
 
 @contextmanager
@@ -85,5 +122,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent actions side by side and return their results. An error is raised once all have ended."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(own_folder)
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
