@@ -1,4 +1,6 @@
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,12 +17,14 @@ from tollbook.jobs.repair import repair_hours
 from tollbook.jobs.resumable import ResumableRun
 from tollbook.operators.history import compact
 from tollbook.operators.rollups import Rollups, route_metrics, status_metrics
-from tollbook.schema import LOG_COLUMNS
+from tollbook.schema import LATE_LOG_COLUMNS, LOG_COLUMNS
 from tollbook.sinks.catalog import Table
 from tollbook.sinks.incremental import Batch
 from tollbook.sinks.metric_tables import MetricTables
-from tollbook.sources.dataset import metric_history
+from tollbook.sinks.partitioned import BY_DAY
+from tollbook.sources.dataset import access_logs, late_logs, metric_history
 from tollbook.sources.logs import FrameLog
+from tollbook.workspace import shared_folder
 
 REQUESTS = [request("00:10"), request("00:11", status_code=500), request("01:00"), request("02:59", None)]
 
@@ -138,12 +142,50 @@ def test_upserts_do_not_depend_on_batch_boundaries_or_repeats(spark, namespace):
     rows = awkward.requests(Random(2), 200)
     table = RouteUpserts(namespace)
     table.store(frame(spark, rows[:100]))
-    for number, late in [(1, rows[100:103]), (1, rows[100:103]), (2, []), (3, rows[103:])]:
+    for number, late in [(3, rows[100:103]), (3, rows[100:103]), (2, []), (1, rows[103:])]:
         table.merge(Batch("late", number), frame(spark, late))
+    with pytest.raises(ValueError, match="does not repeat"):
+        table.merge(Batch("late", 3), frame(spark, rows[:3]))
     assert_same_rows(table.read().drop("late_requests"), route_metrics(frame(spark, rows)))
     assert table.read().agg(F.sum("late_requests")).first()[0] == len(rows) - 100
 
 
+def test_arrivals_may_be_divided_inside_a_day_come_out_of_order_and_come_again(spark, namespace, medium_data):
+    on_time, late = access_logs(spark, medium_data), late_logs(spark, medium_data)
+    noon, evening = at("2024-02-29 12:00"), at("2024-02-29 18:00")
+    table = RouteUpserts(namespace, grain=BY_DAY)
+    table.store(on_time)
+    for arrivals in (Interval(noon, evening), Interval(end=noon), Interval(noon, evening), ALL_TIME):
+        table.merge_by_arrival_day(late.where(arrivals.holds("arrived_at")))
+    assert_same_rows(table.read().drop("late_requests"), route_metrics(on_time.unionByName(late.drop("arrived_at"))))
+    assert table.read().agg(F.sum("late_requests")).first()[0] == late.count()
+
+
+def test_arrivals_that_cannot_be_told_from_merged_ones_are_refused_whole(spark, namespace):
+    def arrivals(*times):
+        return frame(spark, (request("00:00", arrived_at=time and at(time)) for time in times), LATE_LOG_COLUMNS)
+
+    table = RouteUpserts(namespace)
+    table.merge_by_arrival_day(arrivals("02:00", "04:00", "2024-01-02 01:00"))
+    assert len(table.table.applied("arrivals")) == 2
+    for unclear in (arrivals("01:00", "03:00"), arrivals("05:00", None)):
+        with pytest.raises(ValueError, match="does not repeat|no time of arrival"):
+            table.merge_by_arrival_day(unclear)
+    assert_same_rows(table.read().select("request_count"), [(3,)])
+
+
+def test_finished_jobs_leave_no_checkpoints(spark, source, namespace):
+    def checkpoints() -> set[Path]:
+        return set(Path(urlparse(shared_folder(spark)).path).glob("**/rdd-*"))
+
+    before = checkpoints()
+    backfill(source, namespace)
+    run_hour(source, namespace, at("01:00"))
+    ResumableRun(source, namespace, ALL_TIME, at("09:00")).finish()
+    RouteUpserts(namespace, "upserted").store(source.read())
+    assert checkpoints() == before
+
+
 def test_compacting_again_changes_not_even_a_bit(spark, namespace, awkward_data):
     once = compact_history(metric_history(spark, awkward_data), namespace)
     assert_same_rows(compact(once).stacked(), once.stacked(), tolerance=0)

@@ -23,18 +23,19 @@ def lose_shuffle_output_and_cached_blocks(spark: SparkSession) -> None:
 
 @pytest.fixture
 def losses(spark, monkeypatch) -> list[str]:
-    """Loses the executor before every append and every measured checkpoint, and lists those steps."""
+    """Loses the executor before every write and every measured checkpoint, and lists those steps."""
     steps = []
 
     def after_a_loss(step):
-        def run(*args):
+        def run(*args, **options):
             lose_shuffle_output_and_cached_blocks(spark)
             steps.append(step.__name__)
-            return step(*args)
+            return step(*args, **options)
 
         return run
 
     monkeypatch.setattr(Table, "append", after_a_loss(Table.append))
+    monkeypatch.setattr(Table, "replace_partitions", after_a_loss(Table.replace_partitions))
     monkeypatch.setattr(workspace, "checkpoint", after_a_loss(workspace.checkpoint))
     return steps
 

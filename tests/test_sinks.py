@@ -1,4 +1,6 @@
 from dataclasses import replace
+from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
@@ -58,6 +60,31 @@ def test_a_format_that_the_session_lacks_is_an_error_and_not_a_parquet_table(spa
     assert not table.exists()
 
 
+def test_an_iceberg_table_is_declared_as_format_2_with_zstd(spark):
+    session = Mock(**{"catalog.tableExists.return_value": False})
+    TimeTable(Namespace(session, "lake.metrics", "iceberg"), "counts", BY_HOUR).ensure(counts(spark, {}))
+    statement, values = session.sql.call_args.args
+    assert values == {"table": "lake.metrics.counts"}
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    parsed = parser.parsePlan(statement.replace("IDENTIFIER(:table)", "counts"))
+    assert parsed.tableSpec().provider().get() == "iceberg" and "utc_hour" in parsed.partitioning().toString()
+    declared = parsed.tableSpec().properties().apply
+    assert (declared("format-version"), declared("write.parquet.compression-codec")) == ("2", "zstd")
+
+
+def test_hours_of_an_iceberg_table_are_replaced_through_the_writer_for_such_catalogs(spark, namespace, monkeypatch):
+    def write_to(rows, table):
+        return Mock(overwritePartitions=lambda: overwritten.append((table, [row.utc_hour for row in rows.collect()])))
+
+    stored, overwritten = counts(spark, {"00:00": 1, "01:00": 2}), []
+    TimeTable(namespace, "counts", BY_HOUR).append(stored)
+    monkeypatch.setattr(type(stored), "writeTo", write_to)
+    table = TimeTable(replace(namespace, table_format="iceberg"), "counts", BY_HOUR)
+    assert table.replace_partitions(counts(spark, {"01:10": 5})) == 1
+    assert overwritten == [(table.full_name, ["2024-01-01T01"])]
+    assert_same_rows(table.read(), stored)
+
+
 def test_a_write_that_fails_halfway_raises_and_adds_nothing(spark, namespace):
     table, rows = Table(namespace, "counts"), counts(spark, {"00:00": 1, "00:05": 2})
     table.create(rows)
@@ -128,6 +155,45 @@ def test_a_merge_that_dies_while_publishing_is_finished_and_not_repeated(spark,
     assert_same_rows(table.read(), counts(spark, {"00:00": 11, "01:00": 12}))
 
 
+def test_batches_may_come_in_any_order_but_may_not_overlap(spark, namespace):
+    table, rows = IncrementalTable(namespace, "counts", BY_DAY), counts(spark, {"00:00": 1})
+    for number in (5, 0, 1, 5, 1):
+        table.merge(Batch("a.b", number), rows, add_up)
+    assert table.applied("a.b") == [Batch("a.b", 0, length=2), Batch("a.b", 5)]
+    for conflicting in (Batch("a.b", 4, length=2), Batch("a.b", 5, digest="other rows")):
+        with pytest.raises(ValueError, match="overlaps but does not repeat"):
+            table.merge(conflicting, rows, add_up)
+    assert_same_rows(table.read(), counts(spark, {"00:00": 3}))
+
+
+def test_only_hours_that_hold_rows_are_staged_and_nothing_staged_is_left(spark, namespace):
+    class Watched(IncrementalTable):
+        def replace_partitions(self, rows, including=()):
+            staged.append(self.partitions_of(rows))
+            return super().replace_partitions(rows, including)
+
+    table, staged = Watched(namespace, "counts", BY_HOUR), []
+    table.merge(Batch("a", 0), counts(spark, {"00:00": 1, "01:00": 2}), add_up)
+    table.merge(Batch("a", 1), counts(spark, {"01:00": 10, "02:00": 10}), add_up)
+    assert staged == [["2024-01-01T01"]]
+    assert_same_rows(table.read(), counts(spark, {"00:00": 1, "01:00": 12, "02:00": 10}))
+    assert not list(Path(urlparse(table.location()).path).glob("_staged*"))
+
+
+def test_new_hours_of_a_merge_that_died_undecided_are_taken_back(spark, namespace):
+    class Dying(IncrementalTable):
+        def record_of(self, batch):
+            raise InterruptedError
+
+    table, batch = IncrementalTable(namespace, "counts", BY_HOUR), counts(spark, {"00:00": 10, "01:00": 10})
+    table.merge(Batch("a", 0), counts(spark, {"00:00": 1}), add_up)
+    with pytest.raises(InterruptedError):
+        Dying(namespace, "counts", BY_HOUR).merge(Batch("a", 1), batch, add_up)
+    table.merge(Batch("b", 0), counts(spark, {"01:00": 2}), add_up)
+    table.merge(Batch("a", 1), batch, add_up)
+    assert_same_rows(table.read(), counts(spark, {"00:00": 11, "01:00": 12}))
+
+
 def test_a_side_table_keeps_each_batch_once(spark, namespace):
     table = SideTable(namespace, "aside")
     for number in (0, 1, 1):

@@ -1,6 +1,10 @@
 """Streams with rows far out of order, restarts and repeated batches."""
 
 import os
+import time
+from pathlib import Path
+from random import Random
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.rows import at, frame, request
 from tollbook.functions.clock import WINDOW
+from tollbook.operators.reliability import alert_changes, error_windows
 from tollbook.plans import streams
 from tollbook.schema import LATE_LOG_COLUMNS, LINE_COLUMNS
 from tollbook.sinks.incremental import Batch
@@ -29,6 +34,14 @@ def errors(time, count=3):
     return [request(time, status_code=500)] * count
 
 
+def make_unreadable(table, partition: str) -> None:
+    """Corrupt a partition's files on purpose, so that opening them fails."""
+    files = table.read_partitions([partition]).inputFiles()
+    assert files
+    for file in files:
+        Path(urlparse(file).path).write_text("made unreadable for this test")
+
+
 @pytest.mark.parametrize(
     ("job", "grain", "table", "sql"),
     [
@@ -38,20 +51,41 @@ def errors(time, count=3):
         (SilenceStream, BY_DAY, "access_logs", streams.STREAM_SILENT_ROUTES_SQL),
         (SlidingTrafficStream, BY_DAY, "access_logs", streams.STREAM_SLIDING_ROUTE_TRAFFIC_SQL),
         (LineStatusStream, BY_DAY, "log_lines", streams.STREAM_LINES_TO_STATUS_METRICS_SQL),
+        (ArrivalLagStream, BY_DAY, "late_logs", streams.STREAM_ARRIVAL_LAG_SQL),
     ],
-    ids=["alerts", "sessions", "silences by hour", "silences by day", "sliding traffic", "lines"],
+    ids=["alerts", "sessions", "silences by hour", "silences by day", "sliding traffic", "lines", "arrival lag"],
 )
 def test_rows_dealt_to_batches_at_random_give_the_same_result(spark, namespace, awkward_data, job, grain, table, sql):
     deliveries = read_table(spark, awkward_data, table).randomSplit([0.1, 0.3, 0.6], seed=3)
     assert_matches_sql(replay(job(namespace, grain), spark, deliveries), awkward_data, sql)
 
 
-def test_a_table_of_many_files_is_streamed_whole_across_a_stop_however_old_its_files(spark, awkward_data, tmp_path):
-    table = tmp_path / "access_logs.parquet"
-    read_table(spark, awkward_data, "access_logs").repartition(5).write.parquet(str(table))
-    for months, file in enumerate(table.glob("*.parquet")):
+@pytest.mark.parametrize(
+    ("query", "streamed"),
+    [
+        (streams.stream_metrics_job, "access_logs"),
+        (streams.stream_route_alert_states, "access_logs"),
+        (streams.stream_lines_to_status_metrics, "log_lines"),
+        (streams.stream_status_late_updates, "late_logs"),
+    ],
+)
+def test_a_table_of_many_files_is_streamed_whole_across_a_stop(spark, awkward_data, tmp_path, query, streamed):
+    for table in {"access_logs", streamed}:
+        read_table(spark, awkward_data, table).repartition(5).write.parquet(f"{tmp_path}/{table}.parquet")
+    for months, file in enumerate(tmp_path.glob("*/*.parquet")):
         os.utime(file, (0, 1_600_000_000 + months * 2_600_000))
-    assert_matches_sql(streams.stream_metrics_job(spark, str(tmp_path)), awkward_data, streams.STREAM_METRICS_JOB_SQL)
+    assert_matches_sql(query(spark, str(tmp_path)), awkward_data, getattr(streams, f"{query.__name__.upper()}_SQL"))
+
+
+def test_a_file_dated_a_year_back_counts_although_it_lands_after_a_restart(spark, namespace, tmp_path):
+    landing, job = tmp_path / "in", SlidingTrafficStream(namespace, span=WINDOW)
+    for age_in_days in (0, 365):
+        before = set(landing.glob("*.parquet"))
+        frame(spark, [request("00:00")]).write.parquet(str(landing), mode="append")
+        for file in set(landing.glob("*.parquet")) - before:
+            os.utime(file, (0, time.time() - age_in_days * 86400))
+        job.drain(file_stream(spark, str(landing)), f"{tmp_path}/state")
+    assert_same_rows(job.result().select("request_count"), [(2,)])
 
 
 def test_a_step_consumes_one_batch_and_leaves_the_rest(spark, namespace):
@@ -96,8 +130,6 @@ def test_arrival_lag_resumes_after_dying_between_its_write_and_its_commit(spark,
     deliver(job, "01:30", "20:00")
     expected = [(at("01:00"), None, 2, 4500.0, 5400.0), (at("20:00"), None, 1, 72000.0, 72000.0)]
     assert_same_rows(job.result(), expected)
-    # The watermark has passed the first hour, so only the second is still in Spark's state.
-    assert spark.read.format("statestore").load(f"{folder}/state").count() == 1
 
 
 def test_a_late_request_joins_two_sessions_even_if_one_ends_hours_later(spark, namespace):
@@ -108,6 +140,14 @@ def test_a_late_request_joins_two_sessions_even_if_one_ends_hours_later(spark, n
     assert_same_rows(job.result(), [("192.0.2.1", at("00:50"), at("04:20"), 8, 0, 8)])
 
 
+def test_a_row_from_1970_does_not_open_the_sessions_since(spark, namespace):
+    job = SessionStream(namespace)
+    feed(job, spark, 0, map(request, ["00:10", "09:10"]))
+    make_unreadable(job.sessions, "2024-01-01T00")
+    feed(job, spark, 1, map(request, ["1970-01-01", "09:20"]))
+    assert_same_rows(job.sessions.read_partitions(["1970-01-01T00", "2024-01-01T09"]).select("requests"), [(1,), (2,)])
+
+
 def test_exactly_an_hour_is_no_silence_and_unrouted_requests_move_the_clock(spark, namespace):
     job = SilenceStream(namespace)
     feed(job, spark, 0, [request("00:00"), request("01:00"), request("02:00:00.5"), request("04:00", None)])
@@ -128,6 +168,36 @@ def test_alerts_survive_restarts_and_late_rows_withdraw_changes(spark, namespace
     assert states_after(3, [request("00:01")] * 13) == []
 
 
+def test_an_alert_batch_in_order_opens_no_old_partition(spark, namespace):
+    job = AlertStream(namespace)
+    feed(job, spark, 0, [*errors("00:00"), *map(request, ["00:05", "00:10", "00:15"]), *errors("08:55")])
+    for table in (job.windows, job.changes):
+        make_unreadable(table, "2024-01-01T00")
+    feed(job, spark, 1, [*errors("08:56"), *map(request, ["09:00", "09:05", "09:10"]), request("09:10", "new")])
+    feed(job, spark, 2, errors("09:15"))
+    recent = job.changes.read_partitions(["2024-01-01T09"]).select("window_start", "state")
+    assert_same_rows(recent, [(at("09:10"), "ok"), (at("09:15"), "firing")])
+
+
+def test_alerts_are_right_after_every_batch_even_if_one_died_between_its_tables(spark, namespace, monkeypatch):
+    def die(*_):
+        raise InterruptedError
+
+    random, seen = Random(4), []
+    for number in range(5):
+        cells = [(at("00:00") + random.randrange(14) * WINDOW, f"r{random.randrange(150)}") for _ in range(600)]
+        outcomes = random.choices([(500, 3), (500, 1), (200, 1), (200, 14)], [3, 1, 6, 3], k=len(cells))
+        rows = [request(*cell, status_code=code) for cell, (code, n) in zip(cells, outcomes) for _ in range(n)]
+        if number in (2, 3):
+            dying = AlertStream(namespace)
+            monkeypatch.setattr(dying.changes if number == 2 else dying.last_alerts, "rewrite", die)
+            with pytest.raises(InterruptedError):
+                feed(dying, spark, number, rows)
+        feed(AlertStream(namespace), spark, number, rows)
+        seen += rows
+        assert_same_rows(AlertStream(namespace).result(), alert_changes(error_windows(frame(spark, seen))))
+
+
 def test_a_repeated_batch_of_lines_doubles_nothing(spark, namespace):
     # Lines made up for this test; the second is broken on purpose.
     texts = ['{"timestamp":"2024-01-01T00:00:00Z"}', "{"]

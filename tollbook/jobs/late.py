@@ -1,21 +1,26 @@
 """Two ways to count requests that arrived after their hour was rolled up."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.clock import utc_day
+from tollbook.functions.logic import array_literal
 from tollbook.interval import hour_ranges
 from tollbook.jobs.hourly import RunReport, rebuild_hours
-from tollbook.operators.rollups import merge_route_metrics, rollup, route_measures, route_metrics
+from tollbook.operators.rollups import merge_route_metrics, rollup, route_measures
 from tollbook.schema import ROUTE_COLUMNS, ROUTE_KEYS, conform
 from tollbook.sinks.catalog import Namespace
 from tollbook.sinks.incremental import FIRST_LOAD, Batch, IncrementalTable
 from tollbook.sinks.metric_tables import MetricTables
 from tollbook.sinks.partitioned import BY_HOUR, Grain
 from tollbook.sources.logs import LogSource
-from tollbook.workspace import checkpoint_with
+from tollbook.workspace import checkpoint, checkpoint_with, scratch_checkpoints
+
+# The feed whose positions are the microseconds at which rows arrived.
+_ARRIVALS = "arrivals"
 
 
 def replace_late_hours(source: LogSource, late_logs: DataFrame, namespace: Namespace, run_time: datetime) -> RunReport:
@@ -43,25 +48,57 @@ class RouteUpserts:
 
     def store(self, logs: DataFrame, batch: Batch = FIRST_LOAD) -> None:
         """Add requests that came on time. Each further load needs a batch of its own."""
-        self._merge(batch, route_metrics(logs, mergeable=True), are_late=False)
+        self._merge_requests(batch, logs, are_late=False)
 
     def merge(self, batch: Batch, late_logs: DataFrame) -> None:
-        """Merge one batch of late requests. A batch that comes again is ignored."""
-        self._merge(batch, route_metrics(late_logs, mergeable=True))
+        """Merge one batch of late requests, in any order. One that comes again is ignored if its rows are the same."""
+        self._merge_requests(batch, late_logs, are_late=True)
 
+    @scratch_checkpoints()
     def merge_by_arrival_day(self, late_logs: DataFrame) -> None:
-        """Merge one batch per complete UTC day of `arrived_at`, oldest first, from one scan of the rows."""
-        arrivals = late_logs.select("*", utc_day("arrived_at"))
-        pieces = rollup(arrivals, [*ROUTE_KEYS, "day"], route_measures(mergeable=True))
-        pieces, found = checkpoint_with(pieces, days=F.collect_set("day"))
-        for day in sorted(found["days"]):
-            self._merge(Batch("arrival_day", day.toordinal()), pieces.where(F.col("day") == day).drop("day"))
+        """Merge one batch per UTC day of `arrived_at`, oldest first.
+
+        A batch is known by its first and last arrival and a digest of its rows. So calls may divide the arrivals at
+        any instants, come in any order, and repeat what earlier calls brought. Rows that fall within an earlier batch
+        without being exactly that batch could be new or counted already. They raise `ValueError` before anything is
+        merged, and so do rows without a time of arrival.
+        """
+        arrival = F.unix_micros("arrived_at")
+        first, last, unknown = late_logs.agg(F.min(arrival), F.max(arrival), F.count_if(arrival.isNull())).first()
+        if unknown:
+            raise ValueError(f"{unknown} late rows have no time of arrival")
+        if first is None:
+            return
+        applied = self.table.applied(_ARRIVALS)
+        edges = [edge for batch in applied for edge in (batch.number, batch.end) if first < edge <= last]
+        stretch = F.size(F.filter(array_literal(edges, "bigint"), lambda edge: edge <= arrival))
+        span = [F.min(arrival).alias("first"), F.max(arrival).alias("last")]
+        in_parts = late_logs.withColumn("part", F.struct(utc_day("arrived_at"), stretch))
+        pieces = checkpoint(_pieces(in_parts, ["part"], span))
+
+        parts = pieces.groupBy("part").agg(F.min("first"), F.max("last"), F.sum("digest")).drop("part").collect()
+        batches = sorted(Batch(_ARRIVALS, start, end + 1 - start, str(digest)) for start, end, digest in parts)
+        for batch in list(filter(self.table.is_new, batches)):
+            own = pieces.where(F.col("first").between(batch.number, batch.end - 1))
+            self._merge(batch, own.drop("part", "first", "last"), are_late=True)
 
     def read(self) -> DataFrame:
         """The rollup of everything stored and merged so far."""
         return self.table.read().select(*ROUTE_COLUMNS, "late_requests")
 
-    def _merge(self, batch: Batch, pieces: DataFrame, are_late: bool = True) -> None:
+    @scratch_checkpoints()
+    def _merge_requests(self, batch: Batch, logs: DataFrame, are_late: bool) -> None:
+        pieces, found = checkpoint_with(_pieces(logs), digest=F.sum("digest"))
+        self._merge(batch._replace(digest=str(found["digest"])), pieces, are_late)
+
+    def _merge(self, batch: Batch, pieces: DataFrame, are_late: bool) -> None:
         late_requests = F.col("request_count") if are_late else F.lit(0).cast("bigint")
-        rows = pieces.withColumn("late_requests", late_requests)
+        rows = pieces.drop("digest").withColumn("late_requests", late_requests)
         self.table.merge(batch, rows, lambda both: merge_route_metrics(both, also_sum=["late_requests"]))
+
+
+def _pieces(logs: DataFrame, by: Sequence[str] = (), more: Sequence[Column] = ()) -> DataFrame:
+    """The mergeable route rollup, with a `digest` of each row's requests that adds up in any order."""
+    request = F.struct("timestamp", *ROUTE_KEYS, "response_time_ms", "bytes_sent", "bytes_received")
+    digest = F.sum(F.xxhash64(request).cast("decimal(20)")).alias("digest")
+    return rollup(logs, [*ROUTE_KEYS, *by], [*route_measures(mergeable=True), digest, *more])

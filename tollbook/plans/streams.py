@@ -22,7 +22,7 @@ from tollbook.plans.reliability import ERROR_WINDOWS_SQL
 from tollbook.plans.retention import PARSED_LINES_SQL
 from tollbook.schema import conform
 from tollbook.sinks.partitioned import BY_DAY
-from tollbook.sources.dataset import access_logs, late_logs, read_table, table_pattern
+from tollbook.sources.dataset import access_logs, read_table, table_pattern
 from tollbook.streaming.activity import SessionStream, SilenceStream
 from tollbook.streaming.alerts import AlertStream
 from tollbook.streaming.lag import ArrivalLagStream
@@ -52,8 +52,8 @@ def _replay_in_order(job: StreamJob, rows: DataFrame, arrival: str) -> DataFrame
     return replay(job, rows.sparkSession, (rows.where(half.holds(arrival)) for half in halves))
 
 
-def _stream_the_log(job: StreamJob, spark: SparkSession, data_dir: str) -> DataFrame:
-    stream = file_stream(spark, table_pattern(data_dir, "access_logs"), job.input_columns)
+def _stream_in_place(job: StreamJob, spark: SparkSession, data_dir: str, table: str = "access_logs") -> DataFrame:
+    stream = file_stream(spark, table_pattern(data_dir, table), job.input_columns)
     job.drain(stream, new_folder(spark, "stream"))
     return job.result()
 
@@ -94,7 +94,7 @@ STREAM_STATUS_LATE_UPDATES_SQL = status_rollup_sql(
 
 def stream_sliding_route_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's last 15 minutes, every five minutes: request rate, error rate and latency."""
-    return _stream_the_log(SlidingTrafficStream(new_namespace(spark, "sliding"), BY_DAY), spark, data_dir)
+    return _stream_in_place(SlidingTrafficStream(new_namespace(spark, "sliding"), BY_DAY), spark, data_dir)
 
 
 STREAM_SLIDING_ROUTE_TRAFFIC_SQL = f"""
@@ -129,7 +129,7 @@ STREAM_ROUTE_ALERT_STATES_SQL = f"""
 
 def stream_silent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of more than an hour in which a route received no request."""
-    return _stream_the_log(SilenceStream(new_namespace(spark, "silences"), BY_DAY), spark, data_dir)
+    return _stream_in_place(SilenceStream(new_namespace(spark, "silences"), BY_DAY), spark, data_dir)
 
 
 STREAM_SILENT_ROUTES_SQL = """
@@ -145,7 +145,7 @@ STREAM_SILENT_ROUTES_SQL = """
 
 def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's requests, grouped into sessions that end after 30 idle minutes."""
-    return _stream_the_log(SessionStream(new_namespace(spark, "sessions"), BY_DAY), spark, data_dir)
+    return _stream_in_place(SessionStream(new_namespace(spark, "sessions"), BY_DAY), spark, data_dir)
 
 
 STREAM_VISITOR_SESSIONS_SQL = f"""
@@ -162,9 +162,7 @@ STREAM_VISITOR_SESSIONS_SQL = f"""
 
 def stream_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many late rows reached the store in each hour, per route, and how late they were."""
-    job = ArrivalLagStream(new_namespace(spark, "lag"), BY_DAY)
-    # Its watermark needs the order of arrival, which stored files do not promise.
-    return _replay_in_order(job, late_logs(spark, data_dir), "arrived_at")
+    return _stream_in_place(ArrivalLagStream(new_namespace(spark, "lag"), BY_DAY), spark, data_dir, "late_logs")
 
 
 STREAM_ARRIVAL_LAG_SQL = f"""

@@ -101,10 +101,24 @@ class Table:
             prepared.write.insertInto(self.full_name, overwrite=True)
         else:
             prepared.writeTo(self.full_name).overwritePartitions()
-        for partition in sorted(set(including) - set(written.get["partitions"])):
-            self._write_nothing_to(partition, prepared.columns)
+        self.empty(set(including) - set(written.get["partitions"]))
         return written.get["rows"]
 
+    def empty(self, partitions: Collection[str]) -> None:
+        """Replace the rows of some partitions with none."""
+        for partition in sorted(partitions):
+            nulls = ", ".join("NULL" for name in self.columns() if name != self.partition_column)
+            self._sql(
+                f"INSERT OVERWRITE IDENTIFIER(:table) PARTITION (`{self.partition_column}` = :partition) "
+                f"SELECT {nulls} WHERE false",
+                partition=partition,
+            )
+
+    def location(self) -> str:
+        """The table's folder."""
+        details = self._sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)").collect()
+        return {name: value for name, value, _ in details}["Location"]
+
     def properties(self) -> dict[str, str]:
         """The table's properties in the catalog."""
         return dict(self._sql("SHOW TBLPROPERTIES IDENTIFIER(:table)").collect())
@@ -139,11 +153,3 @@ class Table:
         mode = self.properties().get("option.partitionOverwriteMode", "")
         if not self.partition_column or mode.lower() != "dynamic":
             raise ValueError(f"{self.full_name} is not set up for replacing single partitions")
-
-    def _write_nothing_to(self, partition: str, columns: list[str]) -> None:
-        nulls = ", ".join("NULL" for name in columns if name != self.partition_column)
-        self._sql(
-            f"INSERT OVERWRITE IDENTIFIER(:table) PARTITION (`{self.partition_column}` = :partition) "
-            f"SELECT {nulls} WHERE false",
-            partition=partition,
-        )

@@ -1,30 +1,36 @@
 """Tables that are kept current batch by batch, with each batch applied exactly once."""
 
-import logging
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.operators.joins import join_null_safe
 from tollbook.sinks.catalog import Namespace, Table
-from tollbook.sinks.partitioned import TimeTable
-from tollbook.workspace import cached, unique_name
+from tollbook.sinks.rewritable import RewritableTable
+from tollbook.workspace import cached
 
-log = logging.getLogger(__name__)
-
-# Table properties: each feed's last batch, and the new rows and emptied partitions of a rewrite under way.
+# One table property for each unbroken stretch of a feed that has been applied.
 _APPLIED = "tollbook.applied"
-_STAGED = "tollbook.staged"
-_EMPTIED = "tollbook.emptied"
 
 
 class Batch(NamedTuple):
-    """One delivery of a feed. A feed's numbers rise, and a repeated number is a repeated delivery."""
+    """One delivery of a feed, identified by what it covers: `length` of the feed's positions from `number` on.
+
+    Positions can be batch numbers, hours or instants of arrival, and batches may come in any order. A `digest` of
+    the content, if there is one, tells a true repeat from other rows under the same name.
+    """
 
     feed: str
     number: int
+    length: int = 1
+    digest: str = ""
+
+    @property
+    def end(self) -> int:
+        """The first position after the batch."""
+        return self.number + self.length
 
     @property
     def tag(self) -> str:
@@ -46,15 +52,12 @@ class SideTable(Table):
         self.replace_partitions(rows.withColumn("batch", F.lit(batch.tag)))
 
 
-class IncrementalTable(TimeTable):
+class IncrementalTable(RewritableTable):
     """A table into which batches are merged.
 
     A merge reads and rewrites only the partitions that its batch touches, so its cost does not grow with the
-    table, and a row can be any amount late. The table is the whole state. It takes one writer at a time.
-
-    Parquet cannot replace several partitions atomically. So the new content is first written to a staging
-    table, and a table property points to it until the replacement is complete. Whoever finds that property
-    after a crash finishes the replacement from the staged rows and never merges the batch a second time.
+    table, and a row can be any amount late. The table is the whole state: the change that decides a rewrite also
+    records its batch.
     """
 
     def merge(self, batch: Batch, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -62,7 +65,7 @@ class IncrementalTable(TimeTable):
         self._update(batch, rows, lambda stored: combine(stored.unionByName(rows)))
 
     def upsert(self, batch: Batch, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the stored rows whose keys `rows` has, and insert the others. The keys must include `at`."""
+        """Replace the stored rows whose keys `rows` has, and insert the others. The keys must decide the partition."""
         self._update(batch, rows, lambda stored: join_null_safe(stored, rows, keys, "left_anti").unionByName(rows))
 
     def partitions_touched_by(self, rows: DataFrame) -> list[str]:
@@ -70,34 +73,49 @@ class IncrementalTable(TimeTable):
         return self.partitions_of(rows)
 
     def begin(self, batch: Batch, like: DataFrame) -> bool:
-        """Create the table for such rows or finish an interrupted rewrite. Returns whether the batch is new."""
+        """Create the table for such rows or recover it. Returns whether the batch is new."""
         self.ensure(like)
-        properties = self.properties()
-        if staged := properties.get(_STAGED):
-            self._publish(Table(self.namespace, staged), properties[_EMPTIED].split())
-            log.warning("Finished an interrupted merge into %s. %s is no longer needed.", self.full_name, staged)
-        last_applied = properties.get(f"{_APPLIED}.{batch.feed}")
-        return last_applied is None or batch.number > int(last_applied)
-
-    def rewrite(self, batch: Batch, partitions: Collection[str], rows: DataFrame) -> None:
-        """Make `rows` the content of `partitions` and record the batch. `rows` may be read from this table."""
-        staged = Table(self.namespace, unique_name(f"{self.name}_staged"))
-        filled = Observation()
-        staged.append(rows.observe(filled, F.collect_set(self.partition()).alias("partitions")))
-        emptied = sorted(set(partitions) - set(filled.get["partitions"]))
-        self.set_properties(
-            {f"{_APPLIED}.{batch.feed}": str(batch.number), _STAGED: staged.name, _EMPTIED: " ".join(emptied)}
-        )
-        self._publish(staged, emptied)
-        self.spark.sql("DROP TABLE IDENTIFIER(:table) PURGE", {"table": staged.full_name})
+        if differing := set(self.columns()) ^ {*like.columns, self.grain.column}:
+            raise ValueError(
+                f"{self.full_name} belongs to another job: it differs from this job's table in the columns "
+                f"{', '.join(sorted(differing))}. Give this job a namespace of its own."
+            )
+        self.recover()
+        return self.is_new(batch)
+
+    def applied(self, feed: str) -> list[Batch]:
+        """What the table has of a feed, in order. Adjacent batches without digests appear as one."""
+        found = []
+        for key, value in (self.properties() if self.exists() else {}).items():
+            name, _, number = key.rpartition(".")
+            if name == f"{_APPLIED}.{feed}":
+                length, _, digest = value.partition(" ")
+                found.append(Batch(feed, int(number), int(length), digest))
+        return sorted(found)
+
+    def is_new(self, batch: Batch) -> bool:
+        """Whether none of the batch has been applied. Raises if some has, unless it is a true repeat."""
+        for earlier in self.applied(batch.feed):
+            if earlier.number <= batch.number and batch.end <= earlier.end and earlier.digest == batch.digest:
+                return False
+            if earlier.number < batch.end and batch.number < earlier.end:
+                raise ValueError(f"{self.full_name} has {earlier}, which {batch} overlaps but does not repeat")
+        return True
+
+    def apply(self, batch: Batch, partitions: Collection[str], updated: Callable[[DataFrame], DataFrame]) -> None:
+        """`rewrite` partitions for a new batch, and record it."""
+        self.rewrite(partitions, updated, lambda: self.record_of(batch))
+
+    def record_of(self, batch: Batch) -> dict[str, str]:
+        """The property that says that a new batch has been applied."""
+        for earlier in self.applied(batch.feed):
+            if earlier.end == batch.number and not (earlier.digest or batch.digest):
+                batch = earlier._replace(length=earlier.length + batch.length)
+        return {f"{_APPLIED}.{batch.feed}.{batch.number}": f"{batch.length} {batch.digest}".strip()}
 
     def _update(self, batch: Batch, rows: DataFrame, updated: Callable[[DataFrame], DataFrame]) -> None:
         if not self.begin(batch, like=rows):
             return
         with cached(rows):
             if partitions := self.partitions_touched_by(rows):
-                self.rewrite(batch, partitions, updated(self.read_partitions(partitions)))
-
-    def _publish(self, staged: Table, emptied: list[str]) -> None:
-        self.replace_partitions(staged.read(), including=emptied)
-        self.set_properties({_STAGED: "", _EMPTIED: ""})
+                self.apply(batch, partitions, updated)

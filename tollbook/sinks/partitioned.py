@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.clock import day_label, hour_label
+from tollbook.functions.logic import any_of
 from tollbook.interval import ALL_TIME, Interval
 from tollbook.sinks.catalog import Namespace, Table
 
@@ -20,6 +21,7 @@ class Grain(NamedTuple):
 
 BY_HOUR = Grain("utc_hour", hour_label)
 BY_DAY = Grain("utc_day", day_label)
+UNDIVIDED = Grain("part", lambda _: F.lit("all"))
 
 
 class TimeTable(Table):
@@ -33,10 +35,11 @@ class TimeTable(Table):
         self.grain = grain
         self.at = at
 
-    def read(self, interval: Interval = ALL_TIME) -> DataFrame:
-        """The rows of an interval. Partitions outside it are not opened."""
-        inside = interval.holds(self.at) & interval.touches(self.grain.column, self.grain.label)
-        return super().read().where(inside).drop(self.grain.column)
+    def read(self, interval: Interval = ALL_TIME, *more: Interval) -> DataFrame:
+        """The rows of the intervals. Partitions outside them are not opened."""
+        touched = any_of([each.touches(self.grain.column, self.grain.label) for each in (interval, *more)])
+        inside = any_of([each.holds(self.at) for each in (interval, *more)])
+        return super().read().where(touched & inside).drop(self.grain.column)
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         """The rows of some partitions. The others are not opened."""

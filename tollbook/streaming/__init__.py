@@ -1,9 +1,9 @@
 """Structured Streaming jobs that keep tables current.
 
 Access logs arrive out of order without bound: rows come days late, and gateways with an unset clock log
-1970. A watermark would drop such rows, and a state store without one would grow for ever. So the jobs that go
-by a request's own time keep their state in their result tables. Each micro-batch is aggregated and merged
-into the partitions it touches, exactly once, and every table is right for all rows seen so far.
+1970. A watermark would drop such rows, and a state store without one would grow for ever. So the jobs keep
+their state in their result tables. Each micro-batch is aggregated and merged into the partitions it touches,
+exactly once, and every table is right for all rows seen so far.
 
 A job's `grain` sets the size of those partitions. Hours, the default, give a live stream little to rewrite
 with each batch. Days give fewer, larger files, which suits batches that span days anyway.

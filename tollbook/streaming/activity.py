@@ -1,11 +1,12 @@
 """Visitor sessions and route silences, kept current from a stream."""
 
+from collections.abc import Callable, Collection
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import instant
+from tollbook.functions.clock import MICROSECOND, instant, micros_between
 from tollbook.functions.logic import any_of
 from tollbook.interval import Interval, hour_ranges
 from tollbook.operators.sessions import LONGEST_PAUSE, session_pieces, silences, spell_pieces, stitch
@@ -16,6 +17,9 @@ from tollbook.sinks.incremental import Batch, IncrementalTable
 from tollbook.sinks.partitioned import BY_HOUR, Grain
 from tollbook.streaming.runner import StreamJob
 
+# The table property with the length in microseconds of the longest spell that was ever stored.
+_LONGEST = "tollbook.longest"
+
 
 class SpellTable(IncrementalTable):
     """One row per spell of activity, filed under the time at which it ends so far.
@@ -40,9 +44,22 @@ class SpellTable(IncrementalTable):
             return []
         first_at, last_at = F.col("first_at"), F.col("last_at")
         is_near = any_of([(last_at >= instant(reach.start)) & (first_at <= instant(reach.end)) for reach in reaches])
-        near = self.read(Interval(start=reaches[0].start)).where(is_near)
+        too_long = (self._longest() + 1) * MICROSECOND
+        near = self.read(*(Interval(reach.start, reach.end + too_long) for reach in reaches)).where(is_near)
         return self.partitions_of(near.unionByName(rows))
 
+    def apply(self, batch: Batch, partitions: Collection[str], updated: Callable[[DataFrame], DataFrame]) -> None:
+        """Also note the longest spell, which says how much later than a piece a spell that touches it can end."""
+        spells, longest = Observation(), F.max(micros_between("first_at", "last_at")).alias("longest")
+        self.rewrite(
+            partitions,
+            lambda stored: updated(stored).observe(spells, longest),
+            lambda: self.record_of(batch) | {_LONGEST: str(max(self._longest(), spells.get["longest"]))},
+        )
+
+    def _longest(self) -> int:
+        return int(self.properties().get(_LONGEST, 0))
+
 
 class SessionStream(StreamJob):
     """Keeps `visitor_sessions`: an address's requests with no more than `gap` between them."""

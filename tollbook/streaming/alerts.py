@@ -1,27 +1,30 @@
 """Route alerts that fire at once and clear only after a lasting recovery."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import EPOCH, MICROSECOND
+from tollbook.functions.clock import EPOCH, MICROSECOND, WINDOW, shift
 from tollbook.interval import Interval
 from tollbook.operators.joins import join_null_safe
-from tollbook.operators.reliability import FIRING, alert_changes, error_windows
+from tollbook.operators.reliability import FIRING, OK, alert_changes, error_windows
 from tollbook.operators.rollups import sum_by
 from tollbook.schema import LOG_COLUMNS, only
 from tollbook.sinks.catalog import Namespace
 from tollbook.sinks.incremental import Batch, IncrementalTable
-from tollbook.sinks.partitioned import BY_HOUR, Grain
+from tollbook.sinks.partitioned import BY_HOUR, UNDIVIDED, Grain
 from tollbook.streaming.runner import StreamJob
-from tollbook.workspace import cached, checkpoint_with
+from tollbook.workspace import cached, checkpoint, checkpoint_with, concurrently
+
+_EPISODE_COLUMNS = "http_route string, fired_at timestamp, ok_from timestamp"
 
 
 class AlertStream(StreamJob):
     """Keeps `route_alert_changes`, one row per change between ok and firing.
 
-    A route's state is that of its last stored change. Its counts are kept in `route_error_windows`. A
-    batch re-evaluates each of its routes from the first window it touches, so a late row can add, move or
-    withdraw an earlier change. Only partitions whose changes differ are rewritten.
+    Counts are kept in `route_error_windows`. A batch re-evaluates each of its routes from the first window it
+    touches, or from the start of the alert that was firing then, so a late row can add, move or withdraw an earlier
+    change. `route_last_alerts` has one row per route that ever fired, so older changes are read only for rows that
+    are older than a route's last alert. Only partitions whose changes differ are rewritten.
     """
 
     input_columns = only(LOG_COLUMNS, "timestamp", "http_route", "status_code")
@@ -29,47 +32,90 @@ class AlertStream(StreamJob):
     def __init__(self, namespace: Namespace, grain: Grain = BY_HOUR) -> None:
         self.windows = IncrementalTable(namespace, "route_error_windows", grain)
         self.changes = IncrementalTable(namespace, "route_alert_changes", grain)
+        self.last_alerts = IncrementalTable(namespace, "route_last_alerts", UNDIVIDED, at="fired_at")
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
+        spark = rows.sparkSession
         with cached(error_windows(rows.where(F.col("timestamp").isNotNull()))) as counts:
             self.windows.merge(batch, counts, lambda both: sum_by(both, ["http_route", "window_start"]))
-            if self.changes.begin(batch, like=alert_changes(counts)):
-                self._reevaluate(batch, self._restart_points(counts))
+            lacks_changes = self.changes.begin(batch, like=alert_changes(counts))
+            if not (self.last_alerts.begin(batch, like=spark.createDataFrame([], _EPISODE_COLUMNS)) or lacks_changes):
+                return
+            points, affected = self._restart_points(counts)
+
+        def since_restart(table: IncrementalTable) -> DataFrame:
+            stored = join_null_safe(table.read(affected), points.select("http_route", "restart_at"), ["http_route"])
+            return stored.where(F.col("window_start") >= F.col("restart_at")).drop("restart_at")
+
+        fresh = checkpoint(alert_changes(since_restart(self.windows)))
+        concurrently(
+            spark,
+            lambda: lacks_changes and self._replace_changes(batch, since_restart(self.changes), fresh),
+            lambda: self.last_alerts.upsert(batch, _last_alerts(points, fresh), ["http_route"]),
+        )
 
     def result(self) -> DataFrame:
         return self.changes.read()
 
-    def _restart_points(self, counts: DataFrame) -> DataFrame:
-        """Per touched route, the last window up to its first touched one that the route entered as ok."""
+    def _restart_points(self, counts: DataFrame) -> tuple[DataFrame, Interval]:
+        """Per touched route, the last window up to its first touched one that it entered as ok; and the time since."""
+        touched_at, fired_at = F.col("touched_at"), F.col("fired_at")
+        known = F.when(fired_at.isNull() | (touched_at >= F.col("ok_from")), touched_at)
         touched = counts.groupBy("http_route").agg(F.min("window_start").alias("touched_at"))
-        earlier = F.when(F.col("window_start") < F.col("touched_at"), F.struct("window_start", "state"))
-        last_change = F.max(earlier)
-        fired_at = F.when(last_change["state"] == FIRING, last_change["window_start"])
-        return (
-            join_null_safe(touched, self.changes.read(), ["http_route"], "left")
-            .groupBy("http_route", "touched_at")
-            .agg(F.coalesce(fired_at, "touched_at").alias("restart_at"))
-            .drop("touched_at")
-        )
-
-    def _reevaluate(self, batch: Batch, points: DataFrame) -> None:
-        points, found = checkpoint_with(points, earliest=F.min(F.unix_micros("restart_at")))
+        points = join_null_safe(touched, self.last_alerts.read(), ["http_route"], "left")
+        points = points.withColumn("restart_at", known.when(touched_at >= fired_at, fired_at))
+        totals = {
+            "earliest": F.min(F.unix_micros("restart_at")),
+            "last_unknown": F.max(F.when(F.isnull("restart_at"), F.unix_micros(touched_at))),
+        }
+        points, found = checkpoint_with(points, **totals)
+        if found["last_unknown"] is not None:
+            history = self.changes.read(Interval(end=EPOCH + found["last_unknown"] * MICROSECOND))
+            before = _last_change(F.col("window_start") < touched_at)
+            restart_at = F.when(before["state"] == FIRING, before["window_start"]).otherwise(touched_at)
+            looked_up = (
+                join_null_safe(points.where(F.isnull("restart_at")), history, ["http_route"], "left")
+                .groupBy(*points.drop("restart_at").columns)
+                .agg(restart_at.alias("restart_at"))
+            )
+            points, found = checkpoint_with(points.dropna(subset="restart_at").unionByName(looked_up), **totals)
         if found["earliest"] is None:
-            return
-        affected = Interval(start=EPOCH + found["earliest"] * MICROSECOND)
-
-        def since_restart(table: IncrementalTable) -> DataFrame:
-            rows = join_null_safe(table.read(affected), points, ["http_route"])
-            return rows.where(F.col("window_start") >= F.col("restart_at")).drop("restart_at")
+            return points, Interval(EPOCH, EPOCH)
+        return points, Interval(start=EPOCH + found["earliest"] * MICROSECOND)
 
-        stale = since_restart(self.changes).withColumn("copies", F.lit(-1))
-        fresh = alert_changes(since_restart(self.windows)).withColumn("copies", F.lit(1))
-        difference, differing = checkpoint_with(
-            _net(stale.unionByName(fresh)), partitions=F.collect_set(self.changes.partition())
-        )
+    def _replace_changes(self, batch: Batch, stale: DataFrame, fresh: DataFrame) -> None:
+        difference = _net(_times(stale, -1).unionByName(_times(fresh, 1)))
+        difference, differing = checkpoint_with(difference, partitions=F.collect_set(self.changes.partition()))
         if partitions := list(differing["partitions"]):
-            stored = self.changes.read_partitions(partitions).withColumn("copies", F.lit(1))
-            self.changes.rewrite(batch, partitions, _net(stored.unionByName(difference)).drop("copies"))
+            self.changes.apply(
+                batch, partitions, lambda stored: _net(_times(stored, 1).unionByName(difference)).drop("copies")
+            )
+
+
+def _last_change(among: Column) -> Column:
+    return F.max(F.when(among, F.struct("window_start", "state")))
+
+
+def _last_alerts(points: DataFrame, fresh: DataFrame) -> DataFrame:
+    """For routes whose last alert may have changed: when it fired, and from when on, if at all, they are ok again.
+
+    An alert that was withdrawn leaves one of no length at the point from which the route is known to be ok.
+    """
+    last = _last_change(F.lit(True))
+    withdrawn_at = F.max(F.when(F.col("fired_at") >= F.col("restart_at"), F.col("restart_at")))
+    after_last = shift(last["window_start"], WINDOW)
+    ok_from = F.when(last["state"] == OK, after_last).when(last["state"].isNull(), withdrawn_at)
+    fired_at = F.coalesce(_last_change(F.col("state") == FIRING)["window_start"], withdrawn_at)
+    return (
+        join_null_safe(points, fresh, ["http_route"], "left")
+        .groupBy("http_route")
+        .agg(fired_at.alias("fired_at"), ok_from.alias("ok_from"))
+        .dropna(subset="fired_at")
+    )
+
+
+def _times(changes: DataFrame, copies: int) -> DataFrame:
+    return changes.withColumn("copies", F.lit(copies))
 
 
 def _net(changes: DataFrame) -> DataFrame:

@@ -1,48 +1,46 @@
 """How far behind the log store is, hour by hour of arrival."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import HOUR, seconds_between
+from tollbook.functions.clock import hour_start, seconds_between
 from tollbook.schema import LATE_LOG_COLUMNS, only
 from tollbook.sinks.catalog import Namespace
 from tollbook.sinks.incremental import Batch, IncrementalTable
 from tollbook.sinks.partitioned import BY_HOUR, Grain
 from tollbook.streaming.runner import StreamJob
-from tollbook.workspace import cached
+
+_KEYS = ("hour_start", "http_route")
 
 
 class ArrivalLagStream(StreamJob):
     """Keeps `arrival_lag`: per hour of arrival and route, how many late rows came and how late they were.
 
-    Unlike a request's own time, `arrived_at` comes from the store's clock and only moves forward. So this job
-    leaves its state to Spark, and a watermark closes each hour. A row whose `arrived_at` lies more than
-    `disorder` behind those of earlier batches may not be counted; the query's progress reports such rows.
+    Counts, sums and maxima merge exactly, so every row with a time of arrival counts, in whatever order they come.
     """
 
     input_columns = only(LATE_LOG_COLUMNS, "timestamp", "http_route", "arrived_at")
 
-    def __init__(self, namespace: Namespace, grain: Grain = BY_HOUR, disorder: timedelta = 6 * HOUR) -> None:
+    def __init__(self, namespace: Namespace, grain: Grain = BY_HOUR) -> None:
         self.lag = IncrementalTable(namespace, "arrival_lag", grain, at="hour_start")
-        self.disorder = disorder
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def apply(self, batch: Batch, rows: DataFrame) -> None:
         delay = seconds_between("timestamp", "arrived_at")
-        measures = {"late_requests": F.count("*"), "avg_delay_seconds": F.avg(delay), "max_delay_seconds": F.max(delay)}
-        return (
-            stream.withWatermark("arrived_at", f"{self.disorder.total_seconds()} seconds")
-            .groupBy(F.window("arrived_at", "1 hour"), "http_route")
-            .agg(*(measure.alias(name) for name, measure in measures.items()))
-            .select(F.col("window.start").alias("hour_start"), "http_route", *measures)
+        arrivals = rows.where(F.col("arrived_at").isNotNull()).select(
+            hour_start("arrived_at"),
+            "http_route",
+            F.lit(1).alias("late_requests"),
+            delay.isNotNull().cast("int").alias("known_delays"),
+            delay.alias("total_delay_seconds"),
+            delay.alias("max_delay_seconds"),
         )
-
-    def apply(self, batch: Batch, rows: DataFrame) -> None:
-        with cached(rows):
-            # Spark commits a batch's state only as its rows are computed, even if the table has them already.
-            rows.count()
-            self.lag.upsert(batch, rows, ["hour_start", "http_route"])
+        self.lag.merge(batch, _combine(arrivals), _combine)
 
     def result(self) -> DataFrame:
-        return self.lag.read()
+        mean = F.try_divide("total_delay_seconds", "known_delays").alias("avg_delay_seconds")
+        return self.lag.read().select(*_KEYS, "late_requests", mean, "max_delay_seconds")
+
+
+def _combine(pieces: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("late_requests", "known_delays", "total_delay_seconds")]
+    return pieces.groupBy(*_KEYS).agg(*sums, F.max("max_delay_seconds").alias("max_delay_seconds"))

@@ -8,10 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tollbook.schema import LOG_COLUMNS, ddl
 from tollbook.sinks.incremental import Batch
-from tollbook.workspace import new_folder
+from tollbook.workspace import new_folder, scratch_checkpoints
 
 DEFAULT_BATCH_BYTES = 2**40
 _ALL_FILES = 2**31 - 1
+# By default, Spark silently skips a file that is dated a week before one that it has read.
+_ANY_FILE_AGE = "3650000d"
 
 
 class StreamJob(ABC):
@@ -19,10 +21,6 @@ class StreamJob(ABC):
 
     input_columns = LOG_COLUMNS
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """What Spark does to the stream before the batches reach `apply`. By default nothing."""
-        return stream
-
     @abstractmethod
     def apply(self, batch: Batch, rows: DataFrame) -> None:
         """Bring the tables up to date with one batch, creating them if they are missing."""
@@ -37,15 +35,14 @@ class StreamJob(ABC):
         Starting again with the same checkpoint folder resumes where the last run stopped.
         """
 
+        @scratch_checkpoints()
         def apply_micro_batch(rows: DataFrame, number: int) -> None:
             # The query's id lives in the checkpoint, like its batch numbers, and survives restarts.
             feed = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.apply(Batch(feed, number), rows)
 
         return (
-            self.prepare(stream)
-            .writeStream.foreachBatch(apply_micro_batch)
-            .outputMode("update")
+            stream.writeStream.foreachBatch(apply_micro_batch)
             .option("checkpointLocation", checkpoint_folder)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
@@ -66,14 +63,18 @@ class StreamJob(ABC):
 
 
 def file_stream(
-    spark: SparkSession, path: str, columns: dict[str, str] = LOG_COLUMNS, batch_files: int | None = None
+    spark: SparkSession,
+    path: str,
+    columns: dict[str, str] = LOG_COLUMNS,
+    batch_files: int | None = None,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
-    """The Parquet files that land in a folder, with declared columns, in batches of so many files or of a TiB.
+    """The Parquet files that land in a folder, with declared columns, in batches of so many files or else bytes.
 
-    Spark ignores a file that was last modified over a week before one that it has read already.
+    Every file is read once, however old its modification time is. For that, Spark remembers the name of each.
     """
-    bound = {"maxFilesPerTrigger": batch_files} if batch_files else {"maxBytesPerTrigger": DEFAULT_BATCH_BYTES}
-    return spark.readStream.schema(ddl(columns)).options(**bound).parquet(path)
+    bound = {"maxFilesPerTrigger": batch_files} if batch_files else {"maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(ddl(columns)).options(maxFileAge=_ANY_FILE_AGE, **bound).parquet(path)
 
 
 def replay(job: StreamJob, spark: SparkSession, deliveries: Iterable[DataFrame]) -> DataFrame:
