@@ -42,6 +42,23 @@ def test_the_forecast_beats_repeating_the_day_before_and_ignores_the_day_itself(
     assert_same_rows(blind.drop("actual_requests"), forecast.drop("actual_requests"))
 
 
+@pytest.mark.parametrize("dataset", ["small_data", "medium_data"])
+def test_stray_rows_from_wrong_clocks_barely_move_the_forecast(spark, dataset, request):
+    logs = access_logs(spark, request.getfixturevalue(dataset))
+    strays = frame(spark, ({"timestamp": CUTOFF - days * DAY} for days in (5, 9, 27)))
+    error = F.sqrt(F.avg((F.col("predicted_requests") - F.col("actual_requests")) ** 2))
+    clean, disturbed = (
+        forecast_next_day(rows, CUTOFF).agg(error, F.sum("predicted_requests")) for rows in (logs, logs.union(strays))
+    )
+    assert_same_rows(disturbed, clean, tolerance=0.03)
+
+
+def test_the_forecast_learns_from_old_rows_and_from_empty_hours_of_a_quiet_gateway(spark):
+    rows = [request(at("09:30") + day * DAY) for day in range(5)]
+    forecast = forecast_next_day(frame(spark, rows), at("2024-06-01")).select("hour_start", "predicted_requests")
+    assert_same_rows(forecast, [(at("2024-06-01") + hour * HOUR, float(hour == 9)) for hour in range(24)])
+
+
 def test_the_forecast_keeps_a_daily_peak_and_skips_an_outage(spark):
     usual = [200 if hour == 3 else 12 for hour in range(24)]
     hours = [hour for hour in range(48) if hour != 30]

@@ -1,7 +1,7 @@
 """Forecasting each route's hourly requests for the next day."""
 
-from datetime import datetime
-from statistics import median
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,81 +9,118 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.clock import DAY, EPOCH, HOUR, period_number, period_start
-from tollbook.functions.logic import array_literal
 from tollbook.interval import Interval
 from tollbook.workspace import checkpoint
 
 HOURS_PER_DAY = DAY // HOUR
-# With fewer requests in a typical hour, an empty hour can be chance and is not taken for an outage.
-_BUSY_HOUR = 10
+# Beyond counting noise, a working gateway's traffic varies by about this share.
+_USUAL_VARIATION = 0.15
 # An hour counts with at most this multiple of what is typical for it, plus room for counting noise.
 _BURST_CAP = 1.5
 # A rhythm with k cycles a day is halved when its power is this, times k cubed, times the noise.
 _SMOOTHING = 0.1
+_COUNTS_AT_ONCE = 2**21
 
 
-def forecast_next_day(logs: DataFrame, start: datetime, history_days: int = 28) -> DataFrame:
+class _History(NamedTuple):
+    """Hours, counted from the forecast's start; the share of each that was logged; and its weight for its age."""
+
+    hours: np.ndarray
+    logged: np.ndarray
+    recency: np.ndarray
+
+
+def forecast_next_day(logs: DataFrame, start: datetime, half_life: timedelta = 14 * DAY) -> DataFrame:
     """The 24 hours from `start` for each route seen before it: predicted and, so far, actual requests.
 
-    Only the `history_days` before `start` are learned from. Hours in which the whole gateway was down are
-    left out, bursts are capped, and the mean day is smoothed as strongly as the days differ.
+    All earlier rows are learned from, with a weight that halves every `half_life`. Days and hours also weigh by the
+    gateway's traffic in them, so neither an outage nor a stray row from a wrong clock passes for a quiet spell.
+    Bursts are capped, and the mean day is smoothed as strongly as the days differ.
     """
     horizon = Interval(start, start + DAY)
     horizon.require_whole_hours()
-    origin = (start - EPOCH) // HOUR
-    ahead, too_old = F.col("ahead"), -history_days * HOURS_PER_DAY - 1
+    origin, ahead = (start - EPOCH) // HOUR, F.col("ahead")
     hourly = checkpoint(
         logs.where(Interval(end=horizon.end).holds())
-        .groupBy("http_route", F.greatest(period_number("timestamp", HOUR) - origin, F.lit(too_old)).alias("ahead"))
+        .groupBy("http_route", (period_number("timestamp", HOUR) - origin).alias("ahead"))
         .count()
     )
-    totals = hourly.where((ahead > too_old) & (ahead < 0)).groupBy("ahead").sum("count")
-    hours = _hours_to_learn_from(dict(totals.collect()))
-    counts = F.col("counts")
-    history = F.transform(array_literal(hours, "bigint"), lambda hour: F.coalesce(counts[hour], F.lit(0)))
+    history = _weigh_hours(dict(hourly.where(ahead < 0).groupBy("ahead").sum("count").collect()) or {-1: 1}, half_life)
+    past, coming = (F.collect_list(F.when(side, F.struct("ahead", "count"))) for side in (ahead < 0, ahead >= 0))
     return (
         hourly.groupBy("http_route")
-        .agg(F.map_from_entries(F.collect_list(F.struct("ahead", "count"))).alias("counts"))
-        .where(F.array_min(F.map_keys(counts)) < 0)
-        .select("*", F.posexplode(_typical_day(history, hours)).alias("ahead", "predicted_requests"))
+        .agg(past.alias("past"), F.map_from_entries(coming).alias("actual"))
+        .where(F.size("past") > 0)
+        .select("*", F.posexplode(_typical_day(F.col("past"), history)).alias("ahead", "predicted_requests"))
         .select(
             "http_route",
             period_start(ahead + origin, HOUR).alias("hour_start"),
-            F.coalesce(counts[ahead], F.lit(0)).alias("actual_requests"),
+            F.coalesce(F.col("actual")[ahead], F.lit(0)).alias("actual_requests"),
             "predicted_requests",
         )
     )
 
 
-def _hours_to_learn_from(totals: dict[int, int]) -> list[int]:
-    """The hours since the log began, counted back from the forecast's start, without the outages."""
-    hours = list(range(min(totals, default=-1), 0))
-    is_busy = median(totals.get(hour, 0) for hour in hours) >= _BUSY_HOUR
-    return sorted(totals) if is_busy else hours
+def _weigh_hours(totals: dict[int, int], half_life: timedelta) -> _History:
+    """The hours of the days that have any request, given the gateway's total in each hour that has."""
+    day, slot = np.divmod(list(totals), HOURS_PER_DAY)
+    days, row = np.unique(day, return_inverse=True)
+    traffic = np.zeros((len(days), HOURS_PER_DAY))
+    traffic[row, slot] = list(totals.values())
+    recency = 0.5 ** ((days.max() - days) / (half_life / DAY))
+
+    daily = traffic.sum(axis=1)
+    of_day = _logged_share(daily, _median(daily, recency * np.sqrt(daily)))[:, None]
+    weights = recency[:, None] * of_day * (traffic > 0)
+    around = [np.arange(slot - 1, slot + 2) % HOURS_PER_DAY for slot in range(HOURS_PER_DAY)]
+    usual = np.array([_median(traffic[:, slots], weights[:, slots]) for slots in around])
+    # A day that was logged in part still has whole hours.
+    logged = np.minimum(_logged_share(traffic, usual), np.maximum(of_day, (traffic - 1) / np.maximum(usual - 1, 1)))
+
+    recency = np.broadcast_to(recency[:, None], logged.shape)
+    counts = logged * recency > 0
+    return _History((days[:, None] * HOURS_PER_DAY + np.arange(HOURS_PER_DAY))[counts], logged[counts], recency[counts])
 
 
-def _typical_day(history: Column, hours: list[int]) -> Column:
-    """A route's 24 expected counts, given its counts in the listed `hours`."""
-    slots = np.mod(hours, HOURS_PER_DAY)
+def _median(values: np.ndarray, weights: np.ndarray) -> float:
+    return np.quantile(values, 0.5, weights=weights, method="inverted_cdf") if weights.any() else 0.0
+
+
+def _logged_share(requests: np.ndarray, usual: np.ndarray | float) -> np.ndarray:
+    """How much of a period was logged: all if chance explains its lack of requests, else their share of the usual."""
+    lack, scale = np.maximum(usual - requests, 0), np.maximum(usual, 1)
+    certainty = np.clip(lack / np.sqrt(scale + (_USUAL_VARIATION * usual) ** 2) - 2, 0, 1)
+    return 1 - certainty * lack / scale
+
+
+def _typical_day(past: Column, history: _History) -> Column:
+    """A route's 24 expected counts, given its counts in the hours in which it had any."""
+    hours, logged, recency = history
+    weights, slots = logged * recency, np.mod(hours, HOURS_PER_DAY)
     same = [slots == slot for slot in range(HOURS_PER_DAY)]
     around = [same[slot - 1] | same[slot] | same[(slot + 1) % HOURS_PER_DAY] for slot in range(HOURS_PER_DAY)]
-    samples = np.bincount(slots, minlength=HOURS_PER_DAY)
+    samples = np.bincount(slots, weights, minlength=HOURS_PER_DAY)
 
     # The helpers are nested so that they travel to the executors, which need not have this package.
-    def mean_day(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each route, its mean count in each hour of the day and the variance around it, with bursts capped."""
-        leeway = 3 * np.sqrt(np.median(counts, axis=1) + 1) + 3
-        means = np.repeat(np.median(counts, axis=1, keepdims=True), HOURS_PER_DAY, axis=1)
-        squares = np.zeros(len(counts))
+    def median(rates: np.ndarray, among: np.ndarray | slice) -> np.ndarray:
+        return np.quantile(rates[:, among], 0.5, axis=1, weights=weights[among], method="inverted_cdf")
+
+    def mean_day(rates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each route, its mean rate in each hour of the day and the variance around it, with bursts capped."""
+        level = median(rates, slice(None))
+        leeway = 3 * np.sqrt(level + 1) + 3
+        means = np.repeat(level[:, None], HOURS_PER_DAY, axis=1)
+        squares = np.zeros(len(rates))
         for slot in np.flatnonzero(samples):
-            typical = np.median(counts[:, around[slot]], axis=1)
-            if samples[slot] > 1:
+            own, typical = same[slot], median(rates, around[slot])
+            if samples[slot] > 1.5:
                 # A peak that recurs in the same hour on most days is no burst.
-                typical = np.maximum(typical, np.quantile(counts[:, same[slot]], 0.5, axis=1, method="lower"))
-            capped = np.minimum(counts[:, same[slot]], (_BURST_CAP * typical + leeway)[:, None])
-            means[:, slot] = capped.mean(axis=1)
-            squares += capped.var(axis=1) * samples[slot]
-        return means, squares / max(len(slots) - np.count_nonzero(samples), 1)
+                recurring = np.quantile(rates[:, own], 0.4, axis=1, weights=weights[own], method="inverted_cdf")
+                typical = np.maximum(typical, recurring)
+            capped = np.minimum(rates[:, own], (_BURST_CAP * typical + leeway)[:, None])
+            means[:, slot] = capped @ weights[own] / samples[slot]
+            squares += (capped - means[:, [slot]]) ** 2 @ weights[own]
+        return means, squares / max(np.maximum(samples - 1, 0).sum(), 1)
 
     def smoothed(means: np.ndarray, variance: np.ndarray) -> np.ndarray:
         """A Wiener filter: each rhythm of the day is damped as far as noise could explain it."""
@@ -94,8 +131,15 @@ def _typical_day(history: Column, hours: list[int]) -> Column:
         return np.maximum(np.fft.irfft(spectrum * gain), 0)
 
     @F.arrow_udf("array<double>")
-    def predict(histories: pa.Array) -> pa.Array:
-        counts = histories.flatten().to_numpy().reshape(-1, len(slots)).astype(float)
-        return pa.array(list(smoothed(*mean_day(counts))), pa.list_(pa.float64()))
+    def predict(routes: pa.Array) -> pa.Array:
+        days, at_once = [], 1 + _COUNTS_AT_ONCE // len(hours)
+        for first in range(0, len(routes), at_once):
+            some = routes.slice(first, at_once)
+            ahead, count = (field.to_numpy() for field in some.flatten().flatten())
+            route = np.repeat(np.arange(len(some)), some.value_lengths())
+            counts, weighs = np.zeros((len(some), len(hours))), np.isin(ahead, hours)
+            counts[route[weighs], np.searchsorted(hours, ahead[weighs])] = count[weighs]
+            days.extend(smoothed(*mean_day(counts / logged)))
+        return pa.array(days, pa.list_(pa.float64()))
 
-    return predict(history)
+    return predict(past)
