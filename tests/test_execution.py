@@ -4,9 +4,10 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tollbook.operators.joins import BROADCAST_LIMIT_SETTING, join_intervals
+from tollbook.operators.joins import BROADCAST_LIMIT_SETTING, join_intervals, keep_likely_matches
 from tollbook.operators.reliability import ticket_intervals
 from tollbook.plans.directory import ready_made_queries
 from tollbook.sources.dataset import access_logs, read_table
@@ -45,6 +46,25 @@ def test_aggregations_scan_once_combine_before_their_one_shuffle_and_prune(spark
     assert "user_agent" not in plan
 
 
+def test_concurrency_shuffles_its_events_once_and_then_only_minutes_and_hours(spark, small_data, plan_of):
+    plan = plan_of(QUERIES["route_peak_concurrency"](spark, small_data))
+    assert (steps(plan, "Scan"), steps(plan, "Exchange")) == (1, 3)
+    assert re.findall(r"hashpartitioning\((\w+)#", plan) == ["block", "block", "http_route"]
+
+
+def test_error_recovery_drops_most_requests_before_any_is_shuffled(spark, medium_data, plan_of):
+    plan = plan_of(QUERIES["visitor_error_recovery"](spark, medium_data))
+    order = re.findall(r"hashpartitioning\((\w+)#|Join type: (\w+)", plan)
+    assert ["".join(step) for step in order][:3] == ["_groupingexpression", "LeftSemi", "remote_addr"]
+    assert (steps(plan, "BroadcastHashJoin"), steps(plan, "Exchange")) == (1, 4)
+
+
+def test_a_bloom_filter_keeps_every_match_and_few_other_rows(spark):
+    kept = keep_likely_matches(spark.range(1_000_000), F.col("id"), spark.range(0, 1_000_000, 10))
+    matches, rows = kept.agg(F.count_if(F.col("id") % 10 == 0), F.count("*")).first()
+    assert matches == 100_000 and rows < 101_000
+
+
 def test_the_interval_reaches_the_scan(spark, small_data, plan_of):
     plan = plan_of(QUERIES["time_range_filter"](spark, small_data))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp.*LessThan\(timestamp", plan)
@@ -64,7 +84,7 @@ def test_intervals_are_broadcast_only_while_they_are_small(spark, awkward_data,
     small = join_intervals(logs, tickets, on=["http_route"])
     spark.conf.set(BROADCAST_LIMIT_SETTING, "100")
     large = join_intervals(logs, tickets, on=["http_route"])
-    assert steps(plan_of(small), "BroadcastHashJoin") == 1
+    assert steps(plan_of(small), "BroadcastHashJoin") == steps(plan_of(large), "BroadcastHashJoin") + 1
     assert steps(plan_of(large), "SortMergeJoin") == 1
     assert_same_rows(small, large)
 

@@ -10,9 +10,10 @@ from tollbook.functions.requests import has_usable_latency
 from tollbook.operators import history, latency, lateness, quality, reliability, traffic, visitors
 from tollbook.operators.quantiles import exact_percentiles
 from tollbook.operators.reconciliation import reconcile
-from tollbook.operators.rollups import Rollups, route_metrics, status_metrics
+from tollbook.operators.rollups import Rollups, route_metrics, stacked_rollups, status_metrics
+from tollbook.plans.latency import ROUTE_PEAK_CONCURRENCY_SQL
 from tollbook.plans.visitors import VISITOR_PEAK_RATES_SQL
-from tollbook.schema import LATE_LOG_COLUMNS
+from tollbook.schema import LATE_LOG_COLUMNS, LOG_COLUMNS
 from tollbook.sources.dataset import access_logs
 
 
@@ -78,7 +79,8 @@ def test_searching_large_groups_gives_the_same_percentiles_as_sorting_them(spark
     assert_same_rows(searched, exact_percentiles(latencies, *arguments), tolerance=0)
 
 
-def test_concurrency_counts_requests_from_earlier_hours_but_not_those_that_just_ended(spark):
+@pytest.mark.parametrize("most_sorted", [1, 1000], ids=["hot", "ordinary"])
+def test_concurrency_counts_requests_from_earlier_hours_but_not_those_that_just_ended(spark, most_sorted):
     rows = [
         request("00:30", response_time_ms=7_200_000.0),
         request("02:00", response_time_ms=999.1),
@@ -86,7 +88,12 @@ def test_concurrency_counts_requests_from_earlier_hours_but_not_those_that_just_
         *[request("02:30")] * 3,
     ]
     expected = [(at("00:00"), "a", 1, 1, at("00:30")), (at("02:00"), "a", 7, 3, at("02:10"))]
-    assert_same_rows(latency.peak_concurrency(frame(spark, rows)), expected)
+    assert_same_rows(latency.peak_concurrency(frame(spark, rows), most_sorted), expected)
+
+
+def test_concurrency_is_exact_where_hot_and_ordinary_blocks_alternate(spark, awkward_data):
+    peaks = latency.peak_concurrency(access_logs(spark, awkward_data), most_sorted=5)
+    assert_matches_sql(peaks, awkward_data, ROUTE_PEAK_CONCURRENCY_SQL)
 
 
 @pytest.mark.parametrize("most_sorted", [1, 1000], ids=["hot", "ordinary"])
@@ -126,12 +133,26 @@ def test_stray_spellings_point_to_the_most_requested_one_and_placeholders_are_no
     assert_same_rows(quality.key_spellings(logs), [("http_route", "Pay ", "pay", 1, 0.25)])
 
 
-def test_gaps_are_found_in_each_table_on_its_own(spark):
-    all_windows, two_windows = ["00:00", "00:05", "00:10", "00:15"], ["00:00", "00:15"]
-    stored = Rollups(
-        route_metrics(frame(spark, map(request, all_windows))), status_metrics(frame(spark, map(request, two_windows)))
-    )
-    assert_same_rows(history.gaps(stored), [("status_metrics", at("00:05"), at("00:15"), 2)])
+@pytest.mark.parametrize(
+    ("status_runs", "status_gaps"),
+    [
+        (["01:02", "02:00", "05:10"], [("02:00", "04:00", 24)]),
+        (["02:00"], [("00:00", "01:00", 12), ("02:00", "05:00", 36)]),
+        ([], [("00:00", "05:00", 60)]),
+    ],
+    ids=["skipped hours", "starts late and stops early", "never written"],
+)
+def test_gaps_are_lost_runs_and_not_quiet_windows(spark, status_runs, status_gaps):
+    read_by = {"01:02": ["00:05", "00:45", "01:01"], "02:00": ["01:30"], "05:10": ["05:05"]}
+
+    def written(runs) -> Rollups:
+        rows = (request(time, processed_at=at(run)) for run in runs for time in read_by[run])
+        logs = frame(spark, rows, LOG_COLUMNS | {"processed_at": "timestamp"})
+        return Rollups.unstack(stacked_rollups(logs, by=["processed_at"]))
+
+    gaps = history.gaps(Rollups(written(read_by).route_metrics, written(status_runs).status_metrics))
+    expected = [("status_metrics", at(start), at(end), windows) for start, end, windows in status_gaps]
+    assert_same_rows(gaps, [("route_metrics", at("02:00"), at("04:00"), 24), *expected])
 
 
 def test_a_baseline_carries_over_from_one_arrow_batch_to_the_next(spark):

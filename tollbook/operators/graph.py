@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.logic import sum_if
-from tollbook.operators.joins import side_by_side
-from tollbook.workspace import checkpoint_with
+from tollbook.operators.joins import fits_a_broadcast, side_by_side, size_in_bytes
+from tollbook.workspace import checkpoint_with, release
 
 _STEPS_PER_CHECKPOINT = 8
 _MOST_CHECKPOINTS = 500
@@ -75,15 +75,20 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
         return nodes.select("node", F.lit(0.0).alias("score"))
 
     scores = links.where(F.isnull("chance")).select("node", F.lit(1 / found["nodes"]).alias("score"))
-    jumping_share = 1 - damping
+    scores, measured = checkpoint_with(scores, size=size_in_bytes(scores))
+    strategy = "broadcast" if fits_a_broadcast(nodes.sparkSession, measured["size"]) else "shuffle_hash"
+    stored, jumping_share = scores, 1 - damping
     for _ in range(_MOST_CHECKPOINTS):
         for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = _pass_scores_on(links, scores, jumping_share / found["nodes"])
+            scores = _pass_scores_on(links, scores.hint(strategy), jumping_share / found["nodes"])
         change = F.sum(F.abs(F.col("score") - F.col("before"))) / F.sum("score")
         scores, total = checkpoint_with(scores, now=F.sum("score"), before=F.sum("before"), change=change)
+        release(stored)
+        stored = scores
         scores = scores.select("node", (F.col("score") / total["now"]).alias("score"))
         # Each further step would change less by the factor `damping`, and rescaling at most doubles an error.
         if 2 * total["change"] * damping / (1 - damping) <= tolerance:
+            release(links)
             return scores
         jumping_share = 1 - (total["now"] - jumping_share) / total["before"]
     raise RuntimeError(f"the scores did not come within {tolerance} of the solution")
@@ -91,7 +96,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
 
 def _pass_scores_on(links: DataFrame, scores: DataFrame, from_jumps: float) -> DataFrame:
     return (
-        links.join(scores.select("node", "score").hint("shuffle_hash"), "node")
+        links.join(scores.select("node", "score"), "node")
         .groupBy(F.col("target").alias("node"))
         .agg(
             (F.sum(F.col("score") * F.zeroifnull("chance")) + from_jumps).alias("score"),

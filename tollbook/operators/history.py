@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import WINDOW, floor_time, hour_start, period_number
+from tollbook.functions.clock import HOUR, WINDOW, floor_time, hour_start, period_number, period_start
 from tollbook.operators.joins import broadcast_if_small, side_by_side
-from tollbook.operators.rollups import Rollups
+from tollbook.operators.rollups import ROUTE_TABLE, STATUS_TABLE, Rollups
 from tollbook.schema import ROUTE_COLUMNS, ROUTE_KEYS, STATUS_COLUMNS, STATUS_KEYS
 
 
@@ -75,19 +75,39 @@ def cross_check(history: Rollups) -> DataFrame:
 
 
 def gaps(history: Rollups) -> DataFrame:
-    """The stretches in which a table has no row at all, between two in which it has: the ones to backfill.
+    """The stretches of whole hours for which no run wrote to a table: the ones to backfill.
 
-    Only distinct windows are put in order, and there are 288 of those a day, whatever the traffic.
+    A write covers the hour for which its run was due, the one before its `processed_at`, however quiet parts of it
+    were, and any earlier hours that it has rows of. Both tables should reach from the first to the last hour that
+    either covers. A run that found no request at all writes nothing, so its hour is reported too.
+
+    Only distinct hours are put in order, and there are 24 of those a day, whatever the traffic.
     """
-    in_order = Window.partitionBy("metric_table").orderBy("window_start")
-    missing_windows = period_number("gap_end", WINDOW) - period_number("gap_start", WINDOW)
+    hour, table = F.col("hour"), F.col("metric_table")
+    covered = F.least(period_number("window_start", HOUR), period_number("processed_at", HOUR) - 1)
+    all_hours = Window.partitionBy(table)
+    # The hours just outside the history stand in as covered, so a late start and an early stop are gaps like any other.
+    marks = F.array(
+        F.when(hour == F.min(hour).over(all_hours), hour - 1),
+        F.when(F.array_contains("written", table), hour),
+        F.when(hour == F.max(hour).over(all_hours), hour + 1),
+    )
+    missing_hours = F.col("next_mark") - F.col("mark") - 1
     return (
         history.stacked()
-        .groupBy("metric_table", "window_start")
-        .agg(F.max("window_end").alias("gap_start"))
-        .withColumn("gap_end", F.lead("window_start").over(in_order))
-        .where(F.col("gap_end") > F.col("gap_start"))
-        .select("metric_table", "gap_start", "gap_end", missing_windows.alias("missing_windows"))
+        .groupBy(covered.alias("hour"))
+        .agg(F.collect_set(table).alias("written"))
+        .withColumn("metric_table", F.explode(F.lit([ROUTE_TABLE, STATUS_TABLE])))
+        .withColumn("marks", F.array_compact(marks))
+        .select(table, F.explode("marks").alias("mark"))
+        .withColumn("next_mark", F.lead("mark").over(all_hours.orderBy("mark")))
+        .where(missing_hours > 0)
+        .select(
+            table,
+            period_start(F.col("mark") + 1, HOUR).alias("gap_start"),
+            period_start(F.col("next_mark"), HOUR).alias("gap_end"),
+            (missing_hours * (HOUR // WINDOW)).alias("missing_windows"),
+        )
     )
 
 

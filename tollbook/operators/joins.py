@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.functions.clock import HOUR, period_number
@@ -14,6 +14,9 @@ DEFAULT_BROADCAST_LIMIT_BYTES = 64 * 2**20
 # An interval is filed under each of its hours if it has no more than these, and under none otherwise.
 _MOST_FILED_HOURS = 7 * 24
 _ANY_HOUR = -(2**62)
+# A Bloom filter has at most this many words of 64 bits, and each key sets three bits of one word.
+_FILTER_WORDS = 2**20
+_FILTER_BIT_SHIFTS = (40, 48, 56)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -22,7 +25,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Beyond the limit in `spark.tollbook.broadcastLimitBytes` it is marked for a sort-merge join. Being stored,
     it then gets a shuffle of its own, without which adaptive execution would not split the join's hot keys.
     """
-    rows, found = checkpoint_with(rows, size=_size_in_bytes(rows))
+    rows, found = checkpoint_with(rows, size=size_in_bytes(rows))
     return _with_join_hint(rows, found["size"])
 
 
@@ -39,13 +42,33 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], most_rows: int) -> tupl
     It costs one count of the keys, and lets all but the few hot ones take a plain and cheap plan.
     """
     hot_keys = rows.groupBy(*keys).count().where(F.col("count") > most_rows).select(*keys)
-    hot_keys, found = checkpoint_with(hot_keys, size=_size_in_bytes(hot_keys))
+    hot_keys, found = checkpoint_with(hot_keys, size=size_in_bytes(hot_keys))
     if not found["size"]:
         return rows, None
     hot_keys = _with_join_hint(hot_keys, found["size"])
     return join_null_safe(rows, hot_keys, keys, "left_anti"), join_null_safe(rows, hot_keys, keys, "left_semi")
 
 
+def keep_likely_matches(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows whose `key` is among the values of the one column of `keys`, and a few others. No row is shuffled.
+
+    The keys become a Bloom filter, a broadcast table of bounded size. Beyond tens of millions of keys it lets more and
+    more other rows pass, but it never loses a match.
+    """
+
+    def word_and_bits(value: Column) -> tuple[Column, Column]:
+        hashed, one = F.xxhash64(value), F.lit(1).cast("bigint")
+        places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in _FILTER_BIT_SHIFTS)
+        bits = (F.call_function("shiftleft", one, place) for place in places)
+        return F.pmod(hashed, F.lit(_FILTER_WORDS)), reduce(lambda left, right: left.bitwiseOR(right), bits)
+
+    word, bits = word_and_bits(keys[0])
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = word_and_bits(key)
+    has_bits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), has_bits, "left_semi")
+
+
 def side_by_side(*frames: DataFrame) -> DataFrame:
     """Stack frames with different measures. Grouping the stack does the work of a null-safe outer join."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -63,7 +86,9 @@ def join_intervals(rows: DataFrame, intervals: DataFrame, on: Sequence[str] = ()
     any_hour = F.lit(_ANY_HOUR)
     hours = F.when(last - first < _MOST_FILED_HOURS, F.sequence(first, last)).otherwise(F.array(any_hour))
     filed = intervals.where(end.isNull() | (end > start)).withColumn("_hour", F.explode(hours))
-    filed, found = checkpoint_with(filed, size=_size_in_bytes(filed), any_long=F.bool_or(F.col("_hour") == any_hour))
+    filed, found = checkpoint_with(filed, size=size_in_bytes(filed), any_long=F.bool_or(F.col("_hour") == any_hour))
+    if found["any_long"] and on:
+        rows = keep_likely_matches(rows, F.struct(*on), filed.select(F.struct(*on)))
     own_hour = period_number(at, HOUR)
     return (
         rows.withColumn("_hour", F.explode(F.array(own_hour, any_hour)) if found["any_long"] else own_hour)
@@ -73,11 +98,15 @@ def join_intervals(rows: DataFrame, intervals: DataFrame, on: Sequence[str] = ()
     )
 
 
-def _size_in_bytes(rows: DataFrame) -> Column:
+def size_in_bytes(rows: DataFrame) -> Column:
     """The size of the rows as JSON, which with its field names is more than they take in a broadcast."""
     return F.sum(F.octet_length(F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})))
 
 
+def fits_a_broadcast(spark: SparkSession, size: int | None) -> bool:
+    """Whether rows of a measured `size_in_bytes` are within `spark.tollbook.broadcastLimitBytes`."""
+    return (size or 0) <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES)))
+
+
 def _with_join_hint(rows: DataFrame, size: int | None) -> DataFrame:
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES)))
-    return rows.hint("broadcast" if (size or 0) <= limit else "merge")
+    return rows.hint("broadcast" if fits_a_broadcast(rows.sparkSession, size) else "merge")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.clock import DAY, HOUR, floor_time, hour_start, utc_day, window_start
 from tollbook.functions.requests import has_usable_latency, in_status_class
-from tollbook.operators.joins import broadcast_if_small, join_null_safe
+from tollbook.operators.joins import broadcast_if_small, join_null_safe, split_hot_keys
 from tollbook.operators.quantiles import exact_percentiles
+from tollbook.operators.rollups import sum_by
 from tollbook.schema import ddl
 from tollbook.workspace import checkpoint_with
 
@@ -19,8 +20,9 @@ PERCENTILES = (50, 95, 99)
 HISTOGRAM_BOUNDS_MS = (5, 10, 25, 50, 100, 250, 500, 1000, 2500, 5000, 10000)
 LONGEST_REQUEST_MS = DAY // timedelta(milliseconds=1)
 
-# The stretches of time over which the concurrency sweep is summarised, shortest first.
-_SWEEP_BLOCKS = (timedelta(seconds=10), HOUR)
+# The concurrency sweep sorts one block of a route at a time, or one slice of a block that has too many events.
+_SWEEP_BLOCK = timedelta(minutes=1)
+_SWEEP_SLICE = timedelta(milliseconds=100)
 # A fit that leaves less than this share of the variance loses its residual to cancellation.
 _NEARLY_EXACT_FIT = 1e-6
 
@@ -67,25 +69,29 @@ def slowest_requests(logs: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def peak_concurrency(logs: DataFrame) -> DataFrame:
+def peak_concurrency(logs: DataFrame, most_sorted: int = 1_000_000) -> DataFrame:
     """Per hour and route: the requests that start, the most in flight at any start, and when that first was.
 
     The number in flight is a running sum of starts and ends. Sorting a route's whole log for it would put
     the busiest route in one task, so the sum is taken in short blocks. Each block is reduced to its net
-    change and its peak above its opening level, and those summaries combine like single events.
+    change and its peak above its opening level, and those summaries combine like single events. Events are
+    shuffled once. Only in blocks with more than `most_sorted` of them are they merged by instant and by slice first.
     """
     latency = F.col("response_time_ms")
     end = F.timestamp_micros(F.unix_micros("timestamp") + F.ceil(latency) * 1000)
     start_and_end = F.stack(F.lit(2), "timestamp", F.lit(1), end, F.lit(-1)).alias("at", "change")
-    blocks = (
+    events = (
         logs.where((latency > 0) & (latency <= LONGEST_REQUEST_MS))
         .select("http_route", start_and_end)
-        .groupBy("http_route", "at")
-        .agg(F.count_if(F.col("change") > 0).alias("started"), F.sum("change").alias("change"))
-        .withColumns({"peak": F.when(F.col("started") > 0, F.col("change")), "peak_at": F.col("at")})
+        .withColumns({"started": F.greatest("change", F.lit(0)), "block": floor_time("at", _SWEEP_BLOCK)})
     )
-    for width in _SWEEP_BLOCKS:
-        blocks = _combine_sweep_blocks(blocks, width)
+    own_peak = {"peak": F.when(F.col("started") > 0, F.col("change")), "peak_at": F.col("at")}
+    ordinary, hot = split_hot_keys(events, ["block", "http_route"], most_sorted)
+    blocks = _combine_sweep_blocks(ordinary.withColumns(own_peak), _SWEEP_BLOCK)
+    if hot is not None:
+        instants = sum_by(hot.drop("block"), ["http_route", "at"]).withColumns(own_peak)
+        blocks = blocks.unionByName(_combine_sweep_blocks(_combine_sweep_blocks(instants, _SWEEP_SLICE), _SWEEP_BLOCK))
+    blocks = _combine_sweep_blocks(blocks, HOUR)
     opening_level = F.sum("change").over(Window.partitionBy("http_route").orderBy("at")) - F.col("change")
     return blocks.select(
         F.col("at").alias("hour_start"),
@@ -164,7 +170,9 @@ def size_regression(logs: DataFrame, min_samples: int = 30) -> DataFrame:
 
 
 def _combine_sweep_blocks(parts: DataFrame, width: timedelta) -> DataFrame:
-    in_order = Window.partitionBy("block", "http_route").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    # At one instant, requests end before others start.
+    in_order = Window.partitionBy("block", "http_route").orderBy("at", "change")
+    in_order = in_order.rowsBetween(Window.unboundedPreceding, 0)
     opening_level = F.sum("change").over(in_order) - F.col("change")
     best = F.max(F.struct("peak", (-F.unix_micros("peak_at")).alias("earliness")))
     return (

@@ -10,11 +10,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import MINUTE, SECOND, hour_start, micros, window_start
+from tollbook.functions.clock import MINUTE, SECOND, hour_start, micros, period_number, window_start
 from tollbook.functions.logic import share_margin, sum_if
 from tollbook.functions.requests import billable_bytes, is_denied, is_error, is_not_found, is_success
 from tollbook.operators.blocks import block_window, in_blocks
-from tollbook.operators.joins import split_hot_keys
+from tollbook.operators.joins import keep_likely_matches, split_hot_keys
 
 SESSION_GAP = timedelta(minutes=30)
 # An address with more requests than this is hot, and is never sorted in one task.
@@ -99,9 +99,13 @@ def error_recovery(logs: DataFrame, patience: timedelta = MINUTE) -> DataFrame:
 
     An error is `retried` if its address sends the route a later request within `patience`, and `recovered` if
     one of those succeeds. Errors that a retry hides hurt less than the error rate suggests, but add load.
+
+    Only requests that closely follow an error of their address and route can matter. The rest is never shuffled.
     """
+    requests, period = with_address(logs), period_number("timestamp", patience)
+    own, following = (F.struct("remote_addr", "http_route", (period + ahead).alias("period")) for ahead in (0, 1))
     instants = (
-        with_address(logs)
+        keep_likely_matches(requests, own, requests.where(is_error()).select(F.explode(F.array(own, following))))
         .groupBy("remote_addr", "http_route", "timestamp")
         .agg(F.count_if(is_error()).alias("errors"), F.bool_or(is_success()).alias("succeeded"))
     )

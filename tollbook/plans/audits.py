@@ -129,20 +129,28 @@ HISTORY_CROSS_CHECK_SQL = """
 
 
 def history_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of time that skipped or failed runs have left empty in each stored table."""
+    """The hours that skipped or failed runs have left out of each stored table."""
     return history.gaps(metric_history(spark, data_dir))
 
 
 HISTORY_GAP_REPORT_SQL = """
-    WITH stored AS (
-        SELECT 'route_metrics' AS metric_table, window_start, window_end FROM route_history
-        UNION SELECT 'status_metrics', window_start, window_end FROM status_history
+    WITH covered AS (
+        SELECT DISTINCT metric_table,
+               date_trunc('hour', least(window_start, processed_at - INTERVAL 1 HOUR)::TIMESTAMP) AS hour_start
+        FROM (SELECT 'route_metrics' AS metric_table, window_start, processed_at FROM route_history
+              UNION ALL SELECT 'status_metrics', window_start, processed_at FROM status_history)
+    ), missing AS (
+        SELECT metric_table, hour_start
+        FROM (VALUES ('route_metrics'), ('status_metrics')) names(metric_table),
+             (SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
+              FROM covered)
+        EXCEPT FROM covered
     )
-    SELECT earlier.metric_table, earlier.window_end::TIMESTAMP AS gap_start, later.window_start::TIMESTAMP AS gap_end,
-           date_diff('minute', gap_start, gap_end) // 5 AS missing_windows
-    FROM stored AS earlier ASOF JOIN stored AS later
-        ON earlier.metric_table = later.metric_table AND earlier.window_start < later.window_start
-    WHERE gap_end > gap_start"""
+    SELECT metric_table, min(hour_start) AS gap_start, max(hour_start) + INTERVAL 1 HOUR AS gap_end,
+           12 * count(*) AS missing_windows
+    FROM (SELECT *, hour_start - to_hours(row_number() OVER (PARTITION BY metric_table ORDER BY hour_start)) AS stretch
+          FROM missing)
+    GROUP BY metric_table, stretch"""
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
