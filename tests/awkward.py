@@ -9,8 +9,9 @@ from random import Random
 import pyarrow.parquet as pq
 
 from tests.rows import arrow_table, request
-from tollbook.functions.clock import HOUR, MINUTE, SECOND, WINDOW
+from tollbook.functions.clock import DAY, HOUR, MINUTE, SECOND, WINDOW
 from tollbook.plans.common import utc
+from tollbook.plans.visitors import CHECKOUT_STEPS
 from tollbook.schema import LATE_LOG_COLUMNS, LINE_COLUMNS, LOG_COLUMNS
 
 # Traffic lies around the epoch, two midnights, the hour that the job reads and a change to summer time.
@@ -48,6 +49,7 @@ ROUTE_HISTORY_COLUMNS = {
 STATUS_HISTORY_COLUMNS = {"http_route": "string", "status_code": "int", "count": "bigint"} | TIMES
 RUN_COLUMNS = {"run_id": "bigint", "started_at": "timestamp", "exit_code": "int"}
 TICKET_COLUMNS = {"incident_id": "bigint", "http_route": "string", "started_at": "timestamp", "ended_at": "timestamp"}
+COUNTER_COLUMNS = {"hour_start": "timestamp", "http_route": "string", "request_count": "bigint"}
 LABEL_COLUMNS = {"remote_addr": "string", "is_bot": "boolean", "held_out": "boolean"}
 
 
@@ -55,7 +57,7 @@ def write_dataset(folder: Path, seed: int = 1, empty: bool = False) -> str:
     """Write every table into a folder, with or without its rows, and return the folder's path."""
     random = Random(seed)
     tables = {
-        "access_logs": (requests(random, 1500) + _troubles(), LOG_COLUMNS),
+        "access_logs": (requests(random, 1500) + _troubles() + _shoppers(), LOG_COLUMNS),
         "late_logs": (_late_requests(random), LATE_LOG_COLUMNS),
         "log_lines": (_lines(random), LINE_COLUMNS),
         "route_history": (_history(random, "hostname"), ROUTE_HISTORY_COLUMNS),
@@ -63,6 +65,7 @@ def write_dataset(folder: Path, seed: int = 1, empty: bool = False) -> str:
         "job_runs": (_runs(random), RUN_COLUMNS),
         "incident_labels": (_tickets(random), TICKET_COLUMNS),
         "visitor_labels": (_labels(), LABEL_COLUMNS),
+        "traffic_history": (_counters(random), COUNTER_COLUMNS),
     }
     for name, (rows, columns) in tables.items():
         pq.write_table(arrow_table([] if empty else rows, columns), folder / f"{name}.parquet")
@@ -102,6 +105,21 @@ def _troubles() -> list[dict]:
     return rows + [request(start, status_code=status, remote_addr="guess") for status in (200, 401) * 10]
 
 
+def _shoppers() -> list[dict]:
+    """Addresses that take the steps of a purchase in any order, at one instant or up to two days apart."""
+    random, start = Random(0), utc("2024-02-28 23:50")
+    pauses = [timedelta(0), SECOND, 20 * MINUTE, DAY, DAY + timedelta(microseconds=1), DAY + 20 * MINUTE]
+    return [
+        request(
+            start + random.choice(pauses),
+            random.choice(CHECKOUT_STEPS),
+            status_code=random.choice([200, 200, 399, 404, 500, None]),
+            remote_addr=random.choice([None, *(f"198.51.100.{last}" for last in range(15))]),
+        )
+        for _ in range(200)
+    ]
+
+
 def _late_requests(random: Random) -> list[dict]:
     delays = [MINUTE, -MINUTE, 6 * HOUR, 6 * HOUR + WINDOW, 7 * HOUR]
     rows = [row for row in requests(random, 300) if utc("2024-02-29") <= row["timestamp"] < utc("2024-03-01")]
@@ -166,3 +184,17 @@ def _tickets(random: Random) -> list[dict]:
 
 def _labels() -> list[dict]:
     return [{"remote_addr": f"2001:db8::{n}", "is_bot": n % 2 == 0, "held_out": n % 3 == 0} for n in range(50)]
+
+
+def _counters(random: Random) -> list[dict]:
+    """Counts around midnight and noon of some days, up to the middle of the log and not always on the hour."""
+    return [
+        {
+            "hour_start": utc("2024-02-18") + day * DAY + hour * HOUR + random.choice([0, 0, 59]) * MINUTE,
+            "http_route": random.choice([*VALUES["http_route"], "retired", "retired"]),
+            "request_count": random.choice([-5, 0, 1, 2, 3]) * (100 if hour == 1 else 1),
+        }
+        for hour in (-1, 0, 1, 12, 13)
+        for day in random.sample(range(14), 7 + hour % 5)
+        for _ in range(25)
+    ]

@@ -6,19 +6,19 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from tests.compare import assert_matches_sql
-from tollbook.plans import rollups, runs
+from tollbook.plans import rollups
 from tollbook.plans.directory import ready_made_queries
 
 QUERIES = ready_made_queries()
 DEFINITIONS = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
 DEFINITIONS |= {
     "window_bounds": rollups.GATEWAY_WINDOWS_SQL,
-    "empty_input_guard": runs.WHOLE_LOG_RUN_SQL,
     "ensure_namespace": rollups.STATUS_METRICS_SQL,
     "sink_create": rollups.ROUTE_METRICS_SQL,
     "sink_append": rollups.ROUTE_METRICS_SQL,
 }
 DEFINED = [name for name, sql in DEFINITIONS.items() if sql]
+REALISTIC = ["route_metrics", "status_metrics", "hourly_metrics_job", "empty_input_guard", "log_lines_ingest"]
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +38,6 @@ def test_on_awkward_rows(rows_compared, name):
     assert rows_compared[name].result() > 0
 
 
-@pytest.mark.parametrize("name", ["route_metrics", "status_metrics", "hourly_metrics_job", "log_lines_ingest"])
+@pytest.mark.parametrize("name", REALISTIC)
 def test_on_realistic_traffic(spark, small_data, name):
     assert_matches_sql(QUERIES[name](spark, small_data), small_data, DEFINITIONS[name])

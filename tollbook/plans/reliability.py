@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollbook.operators import reliability, topology
-from tollbook.plans.common import ERRORS_SQL, IS_ERROR_SQL, USABLE_MEAN_SQL, WINDOW_SQL, latest_attempts_sql
+from tollbook.operators import backtest, causes, reliability, topology
+from tollbook.plans.common import ERRORS_SQL, HOUR_SQL, IS_ERROR_SQL, USABLE_MEAN_SQL, WINDOW_SQL, latest_attempts_sql
 from tollbook.sources.dataset import access_logs, read_table
 
 ERROR_WINDOWS_SQL = f"""
@@ -106,3 +106,66 @@ OUTAGE_ROUTE_GROUPS_SQL = f"""
     )
     SELECT http_route, n AS failing_windows, min(other) AS group_route, count(DISTINCT other) AS group_size
     FROM reached GROUP BY ALL"""
+
+
+def alert_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How nine alert rules would have done on each route with tickets: incidents caught, false alarms and delay."""
+    return backtest.backtest_rules(access_logs(spark, data_dir), read_table(spark, data_dir, "incident_labels"))
+
+
+ALERT_RULE_BACKTEST_SQL = f"""
+    WITH rules AS (
+        FROM (SELECT DISTINCT http_route FROM incident_labels), (VALUES (5), (20), (50)) percents(min_percent),
+             (VALUES (1), (2), (3)) holds(hold_windows)
+    ), alerts AS MATERIALIZED (
+        SELECT http_route, min_percent, hold_windows, window_start, window_start + INTERVAL 5 MINUTE AS window_end
+        FROM rules JOIN ({ERROR_WINDOWS_SQL}) USING (http_route)
+        WHERE errors >= 3 AND 100 * errors >= min_percent * requests
+        QUALIFY window_start - to_minutes(5 * (hold_windows - 1)) = lag(window_start, hold_windows - 1)
+                OVER (PARTITION BY http_route, min_percent, hold_windows ORDER BY window_start)
+    ), closed AS (FROM incident_labels WHERE ended_at > started_at),
+    met AS (FROM alerts JOIN closed USING (http_route) WHERE window_start < ended_at AND window_end > started_at),
+    caught AS (
+        SELECT http_route, min_percent, hold_windows, incident_id,
+               min(epoch_us(window_end) - epoch_us(started_at)) / 1e6 AS delay
+        FROM met GROUP BY ALL
+    )
+    SELECT http_route, min_percent, hold_windows, coalesce(alerting, 0) AS alert_windows,
+           alert_windows - coalesce(justified, 0) AS false_windows, coalesce(filed, 0) AS tickets,
+           coalesce(found, 0) AS detected, avg_detect_seconds
+    FROM rules
+    NATURAL LEFT JOIN (SELECT http_route, count(*) AS filed FROM closed GROUP BY ALL)
+    NATURAL LEFT JOIN (SELECT http_route, min_percent, hold_windows, count(*) AS alerting FROM alerts GROUP BY ALL)
+    NATURAL LEFT JOIN (SELECT http_route, min_percent, hold_windows, count(DISTINCT window_start) AS justified
+                       FROM met GROUP BY ALL)
+    NATURAL LEFT JOIN (SELECT http_route, min_percent, hold_windows, count(*) AS found, avg(delay) AS avg_detect_seconds
+                       FROM caught GROUP BY ALL)"""
+
+
+def error_root_cause_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The simplest combinations of route, host, method and user agent in which each hour's errors concentrate."""
+    return causes.error_segments(access_logs(spark, data_dir))
+
+
+ERROR_ROOT_CAUSE_SEGMENTS_SQL = f"""
+    WITH cubed AS (
+        SELECT {HOUR_SQL} AS hour_start, grouping(http_route, hostname, method, user_agent) AS free,
+               http_route, hostname, method, user_agent, count(*) AS requests, {ERRORS_SQL} AS errors
+        FROM access_logs GROUP BY hour_start, CUBE (http_route, hostname, method, user_agent)
+    ), qualified AS MATERIALIZED (
+        SELECT *, max(requests) OVER same_hour - requests AS other_requests,
+               max(errors) OVER same_hour - errors AS other_errors
+        FROM cubed WINDOW same_hour AS (PARTITION BY hour_start)
+        QUALIFY free > 0 AND errors >= 5 AND 9 * errors >= other_errors AND other_requests > 0
+                AND errors * other_requests >= 3 * other_errors * requests
+    )
+    SELECT hour_start,
+           concat_ws(',', if(free & 8 = 0, 'http_route', NULL), if(free & 4 = 0, 'hostname', NULL),
+                     if(free & 2 = 0, 'method', NULL), if(free & 1 = 0, 'user_agent', NULL)) AS dimensions,
+           * EXCLUDE (hour_start, free), errors / requests / (nullif(other_errors, 0) / other_requests) AS risk_ratio
+    FROM qualified narrow ANTI JOIN qualified wide
+        ON wide.hour_start = narrow.hour_start AND wide.free > narrow.free AND wide.free & narrow.free = narrow.free
+        AND (wide.free & 8 > 0 OR wide.http_route IS NOT DISTINCT FROM narrow.http_route)
+        AND (wide.free & 4 > 0 OR wide.hostname IS NOT DISTINCT FROM narrow.hostname)
+        AND (wide.free & 2 > 0 OR wide.method IS NOT DISTINCT FROM narrow.method)
+        AND (wide.free & 1 > 0 OR wide.user_agent IS NOT DISTINCT FROM narrow.user_agent)"""

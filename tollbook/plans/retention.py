@@ -1,9 +1,12 @@
 """Loading, validating, archiving and thinning the log, and keeping its stored metrics small."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.jobs.ingest import LineLoader, validate_and_roll_up
 from tollbook.jobs.maintenance import compact_history, downsample_routes
+from tollbook.jobs.retention import RetainedLog
 from tollbook.operators import sketches
 from tollbook.operators.history import latest_attempts
 from tollbook.operators.traffic import sample_keeping_errors
@@ -154,3 +157,33 @@ def _stored(name: str, rows: DataFrame) -> DataFrame:
     table = Table(new_namespace(rows.sparkSession, name), name)
     table.create(rows)
     return table.read()
+
+
+def log_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log after retention ran on 2024-03-01 and 2024-03-02: masked after one day, and gone after 30."""
+    stored = RetainedLog(new_namespace(spark, "retention"))
+    stored.add(access_logs(spark, data_dir))
+    for run_date in (date(2024, 3, 1), date(2024, 3, 2)):
+        stored.enforce(run_date)
+    return stored.read()
+
+
+LOG_RETENTION_JOB_SQL = rf"""
+    WITH aged AS (
+        SELECT *, DATE '2024-03-02' - {DAY_SQL} AS age, split(remote_addr, '.') AS numbers,
+               8 - len(regexp_extract_all(remote_addr, '[^:]+')) AS omitted,
+               remote_addr.lower().regexp_replace('^::', '<::').regexp_replace('::\z', '::>')
+                   .regexp_replace('::', if(omitted > 0, ':' || repeat('0:', omitted), '::'))
+                   .replace('<:', '').replace(':>', '') AS whole,
+               CASE WHEN len(numbers) = 4 AND list_has_all([n::VARCHAR FOR n IN range(256)], numbers)
+                    THEN array_to_string(numbers[:3], '.') || '.0'
+                    WHEN regexp_full_match(whole, '([0-9a-f]{{1,4}}:){{7}}[0-9a-f]{{1,4}}')
+                    THEN array_to_string([printf('%x', ('0x' || g)::INT) FOR g IN split(whole, ':')[:3]], ':') || '::'
+               END AS network
+        FROM access_logs
+    )
+    SELECT * EXCLUDE (age, numbers, omitted, whole, network) REPLACE (
+        timestamp::TIMESTAMP AS timestamp, if(age > 1, regexp_extract(path, '^[^?#]*'), path) AS path,
+        if(age > 1, NULL, user_agent) AS user_agent, if(age > 1, network, remote_addr) AS remote_addr
+    )
+    FROM aged WHERE age <= 30"""

@@ -1,5 +1,7 @@
 """Runs of the metrics job that fill, extend and correct its tables."""
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.interval import ALL_TIME, Interval
@@ -11,6 +13,7 @@ from tollbook.operators.rollups import route_metrics, status_metrics
 from tollbook.plans.common import (
     ALL_REQUESTS_SQL,
     HOUR_SQL,
+    WINDOW_SQL,
     both_rollups_sql,
     floor_sql,
     log_store,
@@ -51,14 +54,29 @@ INTERVAL_RUNS_SQL = both_rollups_sql(
 
 
 def empty_input_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both tables after a run over the whole log and one over an empty interval, which leaves no trace."""
+    """What three runs read and wrote, and how many tables there were after each. The first meets an outage."""
     namespace, source = new_namespace(spark, "guard"), log_store(spark, data_dir)
-    run_interval(source, namespace, ALL_TIME, utc("2024-03-02"))
-    run_interval(source, namespace, Interval(utc("2024-03-03"), utc("2024-03-03")), utc("2024-03-03"))
-    return MetricTables(namespace).read().stacked()
-
-
-WHOLE_LOG_RUN_SQL = both_rollups_sql(processed_at="'2024-03-02'")
+    outage = Interval(utc("2024-02-29 03:00"), utc("2024-02-29 04:00"))
+    outcomes = []
+    for run, interval in enumerate((outage, Interval(end=outage.start), Interval(start=outage.end)), start=1):
+        report = run_interval(source, namespace, interval, interval.end or utc("2024-03-02"))
+        outcomes.append((run, *astuple(report), len(spark.catalog.listTables(namespace.name))))
+    columns = "run int, input_rows bigint, route_rows bigint, status_rows bigint, tables_after int"
+    return spark.createDataFrame(outcomes, columns)
+
+
+EMPTY_INPUT_GUARD_SQL = f"""
+    WITH shared_out AS (
+        SELECT *, {WINDOW_SQL} AS window_start,
+               CASE WHEN timestamp < '2024-02-29 03:00:00' THEN 2
+                    WHEN timestamp < '2024-02-29 04:00:00' THEN 1 ELSE 3 END AS run
+        FROM access_logs
+    )
+    SELECT run, count(timestamp) AS input_rows,
+           count(DISTINCT (window_start, http_route, hostname)) FILTER (timestamp NOT NULL) AS route_rows,
+           count(DISTINCT (window_start, http_route, status_code)) FILTER (timestamp NOT NULL) AS status_rows,
+           if(sum(count(timestamp)) OVER (ORDER BY run) > 0, 2, 0) AS tables_after
+    FROM (VALUES (1), (2), (3)) runs(run) LEFT JOIN shared_out USING (run) GROUP BY run"""
 
 
 def scheduled_runs_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +106,7 @@ METRICS_APPEND_TO_HISTORY_SQL = f"""
     SELECT * REPLACE (window_start::TIMESTAMP AS window_start, window_end::TIMESTAMP AS window_end,
                       processed_at::TIMESTAMP AS processed_at)
     FROM ({stacked_sql("FROM route_history", "FROM status_history")})
-    UNION ALL {WHOLE_LOG_RUN_SQL}"""
+    UNION ALL {both_rollups_sql(processed_at="'2024-03-02'")}"""
 
 
 def metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

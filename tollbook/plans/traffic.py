@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.functions.text import UUID_PATTERN
-from tollbook.operators import sketches, traffic
+from tollbook.operators import anomalies, caching, sketches, traffic
 from tollbook.plans.common import (
     BYTE_MEASURES_SQL,
     CANONICAL_HOST_SQL,
     DAY_SQL,
     ERRORS_SQL,
+    HOUR_SQL,
     USABLE_MEAN_SQL,
     WINDOW_SQL,
+    floor_sql,
 )
-from tollbook.sources.dataset import access_logs
+from tollbook.sources.dataset import access_logs, read_table
 
 
 def traffic_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +119,61 @@ USER_AGENT_MIX_SQL = f"""
 def approx_heavy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths with at least 0.5% of a day's requests, counted to within 0.1% of the day."""
     return sketches.heavy_paths(access_logs(spark, data_dir))
+
+
+def route_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a route has far more or far fewer requests than is usual for that time of day."""
+    return anomalies.traffic_anomalies(access_logs(spark, data_dir), read_table(spark, data_dir, "traffic_history"))
+
+
+ROUTE_TRAFFIC_ANOMALIES_SQL = f"""
+    WITH counted AS (
+        SELECT http_route AS route, {floor_sql("hour_start", 3600)} AS past, sum(greatest(request_count, 0)) AS n
+        FROM traffic_history GROUP BY ALL
+    ), logged AS (SELECT http_route AS route, {HOUR_SQL} AS present, count(*) AS n FROM access_logs GROUP BY ALL),
+    hours AS (
+        SELECT DISTINCT present::DATE + to_hours(slot) AS hour_start FROM logged, range(24) slots(slot)
+        WHERE hour_start <= (SELECT max(present) FROM logged)
+    ), usual AS (
+        SELECT http_route, hour_start, median(coalesce(n, 0)::DOUBLE) AS usual_requests,
+               mad(coalesce(n, 0)::DOUBLE) AS deviation
+        FROM (SELECT route AS http_route FROM counted UNION SELECT route FROM logged) CROSS JOIN hours
+        JOIN (SELECT DISTINCT past AS recorded FROM counted)
+            ON recorded < hour_start AND hour(recorded) = hour(hour_start)
+        LEFT JOIN counted ON past = recorded AND route IS NOT DISTINCT FROM http_route
+        GROUP BY ALL HAVING count(*) >= 7
+    )
+    SELECT http_route, hour_start, coalesce(n, 0) AS requests, usual_requests,
+           (requests - usual_requests) / greatest(1.5 * deviation, sqrt(usual_requests), 5) AS score,
+           CASE WHEN score > 3.5 AND requests >= 2 * usual_requests THEN 'spike'
+                WHEN score < -3.5 AND 2 * requests <= usual_requests THEN 'drop' END AS kind
+    FROM usual LEFT JOIN logged ON present = hour_start AND route IS NOT DISTINCT FROM http_route
+    WHERE kind NOT NULL"""
+
+
+def response_cache_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests and bytes that a cache would have saved each route by day, for three lifetimes of its entries."""
+    return caching.cache_savings(access_logs(spark, data_dir))
+
+
+RESPONSE_CACHE_SAVINGS_SQL = f"""
+    WITH marked AS (
+        SELECT *, coalesce(method = 'GET' AND status_code = 200 AND hostname NOT NULL AND path NOT NULL, false)
+               AS cacheable,
+               epoch_us(timestamp) AS micros, row(http_route, hostname, path, cacheable)::JSON AS object
+        FROM access_logs, (VALUES (60), (600), (3600)) lifetimes(ttl_seconds)
+    ), misses AS (
+        SELECT object, ttl_seconds, true AS at_miss, unnest(list_reduce(
+            list([micros] ORDER BY micros),
+            lambda so_far, next: if(next[1] >= so_far[-1] + ttl_seconds * 1000000::BIGINT, so_far || next, so_far)
+        )) AS micros
+        FROM marked WHERE cacheable GROUP BY object, ttl_seconds
+    ), judged AS (
+        SELECT *, cacheable AND (at_miss IS NULL OR 1 < row_number()
+                  OVER (PARTITION BY object, ttl_seconds, micros ORDER BY bytes_sent NULLS LAST)) AS hit
+        FROM marked LEFT JOIN misses USING (object, ttl_seconds, micros)
+    )
+    SELECT ttl_seconds, {DAY_SQL} AS day, http_route, count(*) AS requests,
+           count(*) FILTER (cacheable) AS cacheable_requests, count(*) FILTER (hit) AS hits,
+           sum(if(hit, greatest(bytes_sent, 0), 0))::BIGINT AS saved_bytes, hits / requests AS saved_share
+    FROM judged GROUP BY ttl_seconds, day, http_route"""

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollbook.operators import topology, visitors
-from tollbook.plans.common import HOUR_SQL, IS_ERROR_SQL, WINDOW_SQL
+from tollbook.operators import funnel, topology, visitors
+from tollbook.plans.common import DAY_SQL, HOUR_SQL, IS_ERROR_SQL, WINDOW_SQL
 from tollbook.sources.dataset import access_logs
 
+CHECKOUT_STEPS = ("catalog-read", "basket-write", "till-checkout")
+
 
 def top_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty addresses that drew the most bytes in each hour."""
@@ -76,3 +78,29 @@ VISITOR_ABUSE_WINDOWS_SQL = f"""
 def route_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes ranked by how central they are in visitors' moves from route to route."""
     return topology.flow_rank(access_logs(spark, data_dir))
+
+
+def route_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's visitors go from the catalog through the basket to the till, and how many errors lose."""
+    return funnel.conversion_funnel(access_logs(spark, data_dir), CHECKOUT_STEPS)
+
+
+ROUTE_CONVERSION_FUNNEL_SQL = f"""
+    WITH RECURSIVE steps AS (SELECT unnest([1, 2, 3]) AS step, unnest({list(CHECKOUT_STEPS)}) AS route),
+    progress AS (
+        SELECT 1 AS step, remote_addr AS address, {DAY_SQL} AS day, min(timestamp) AS entered,
+               min(timestamp) AS reached, false AS failed
+        FROM access_logs JOIN steps ON step = 1 AND http_route = route
+        WHERE remote_addr NOT NULL AND status_code BETWEEN 200 AND 399 GROUP BY address, day
+        UNION ALL
+        SELECT steps.step, address, day, entered, min(timestamp) FILTER (status_code BETWEEN 200 AND 399),
+               bool_or({IS_ERROR_SQL})
+        FROM progress JOIN steps ON steps.step = progress.step + 1
+        JOIN access_logs ON remote_addr = address AND http_route = route
+            AND timestamp > reached AND timestamp <= entered + INTERVAL 24 HOUR
+        GROUP BY ALL
+    )
+    SELECT day, step, route AS http_route, count(reached) AS visitors, visitors / entries AS conversion,
+           count(*) FILTER (failed AND reached IS NULL) AS lost_after_error
+    FROM (SELECT day, count(*) AS entries FROM progress WHERE step = 1 GROUP BY day) CROSS JOIN steps
+    LEFT JOIN progress USING (day, step) GROUP BY day, step, route, entries"""
