@@ -1,14 +1,17 @@
 import json
 import re
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests.compare import assert_same_rows
-from tests.rows import frame, request
+from tests.rows import at, frame, request
 from tollbook.cli import main
 from tollbook.plans.common import new_namespace
 from tollbook.plans.directory import ready_made_queries
+from tollbook.schema import LATE_LOG_COLUMNS
 from tollbook.sinks.catalog import Table
 
 
@@ -19,6 +22,13 @@ def log_folder(spark, tmp_path) -> str:
     return folder
 
 
+@pytest.fixture
+def late_folder(spark, tmp_path) -> str:
+    late = [request("00:12", arrived_at=at(time)) for time in ("02:00", "03:00")]
+    frame(spark, late, LATE_LOG_COLUMNS).write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/late")
+    return f"{tmp_path}/late"
+
+
 @pytest.fixture
 def target(namespace) -> list[str]:
     return ["--namespace", namespace.name, "--location", namespace.location]
@@ -67,6 +77,54 @@ def test_a_stream_drains_its_folder(log_folder, target, namespace, tmp_path):
     assert_same_rows(Table(namespace, "visitor_sessions").read().select("requests"), [(2,), (1,)])
 
 
+def test_late_rows_are_streamed_into_a_seeded_rollup(log_folder, late_folder, target, namespace, tmp_path, caplog):
+    seed = ["seed", "late-status", "--parquet", log_folder, *target]
+    stream = ["stream", "late-status", *target, "--landing", late_folder, "--checkpoint", f"{tmp_path}/state"]
+    assert main(stream) == 1 and "tollbook seed late-status" in caplog.text
+    first_hour, rest = ["--end", "2024-01-01T01:00"], ["--start", "2024-01-01T01:00"]
+    assert [main(seed + hours) for hours in (rest, first_hour, rest, [])] == [0, 0, 0, 1]
+    assert main([*stream, "--batch-bytes", "1"]) == 0
+    counts = Table(namespace, "status_metrics").read().select("status_code", "count", "late_count")
+    assert_same_rows(counts, [(200, 3, 2), (404, 1, 0), (200, 1, 0)])
+    assert (tmp_path / "state" / "commits" / "1").exists()
+
+
+def test_late_rows_are_merged_into_seeded_route_metrics_once(log_folder, late_folder, target, namespace):
+    merge = ["late-routes", *target, "--late-rows", late_folder]
+    seed = ["seed", "late-routes", "--parquet", log_folder, *target]
+    assert [main(command) for command in (merge, seed, merge, merge)] == [1, 0, 0, 0]
+    counts = Table(namespace, "route_metrics").read().select("request_count", "late_requests")
+    assert_same_rows(counts, [(4, 2), (1, 0)])
+
+
+def test_late_row_jobs_refuse_the_tables_of_the_batch_job(log_folder, late_folder, target, caplog):
+    assert main(["backfill", "--parquet", log_folder, *target]) == 0
+    assert main(["seed", "late-status", "--parquet", log_folder, *target]) == 1
+    assert main(["late-routes", *target, "--late-rows", late_folder]) == 1
+    errors = [str(entry.exc_info[1]) for entry in caplog.records if entry.exc_info]
+    assert ["a namespace of its own" in error for error in errors] == [True, True]
+    assert main(["check", "--parquet", log_folder, *target]) == 0
+
+
+def test_the_sql_for_a_database_follows_its_dialect(target, monkeypatch):
+    monkeypatch.setattr(DataFrameReader, "jdbc", read := Mock(side_effect=ConnectionError))
+    dialect = ["--jdbc-quote", "`", "--jdbc-text-type", "String", "--jdbc-option", "sessionInitStatement=SET a=1"]
+    source = ["--jdbc-url", "jdbc:other:logs", "--connections", "1"]
+    main(["hourly", *source, *dialect, *target, "--run-time", "2024-01-01T01"])
+    (_, query), options = read.call_args
+    assert query.endswith("`remote_addr`, CAST(`timestamp` AS String) AS `time_text` FROM access_logs) requests")
+    assert options["predicates"] == ["`timestamp` >= '2024-01-01 00:00:00' AND `timestamp` < '2024-01-01 01:00:00'"]
+    assert options["properties"]["sessionInitStatement"] == "SET a=1"
+
+
+def test_a_stored_log_is_masked_and_then_deleted(log_folder, target, capsys):
+    assert main(["store", "--parquet", log_folder, *target]) == 0
+    for day in (2, 3, 4):
+        assert main(["retain", *target, "--run-date", f"2024-01-0{day}", "--kept-days", "2"]) == 0
+    reports = [tuple(json.loads(line).values()) for line in capsys.readouterr().out.splitlines()]
+    assert reports == [(3,), (0, 0), (0, 1), (1, 0)]
+
+
 def test_a_query_writes_to_a_new_folder_only(spark, log_folder, tmp_path):
     command = ["query", "status_metrics", str(tmp_path), "--output", f"{tmp_path}/result"]
     assert [main(command), main(command)] == [0, 1]

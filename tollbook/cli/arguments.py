@@ -2,11 +2,14 @@
 
 from argparse import ArgumentParser
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from tollbook.cli import commands
+from tollbook.jobs.retention import RetentionPolicy
 from tollbook.plans.directory import ready_made_queries
 from tollbook.sinks.catalog import TABLE_FORMATS
+from tollbook.sources.jdbc import JdbcLog
+from tollbook.streaming.runner import DEFAULT_BATCH_BYTES
 
 
 def command_parser() -> ArgumentParser:
@@ -30,8 +33,11 @@ def command_parser() -> ArgumentParser:
     hourly.add_argument("--resumable", action="store_true", help="make retries safe, with tables by hour")
 
     command("backfill", commands.backfill, source, target, hours)
-    late = command("late-hours", commands.late_hours, source, target, stamped)
+    late = ArgumentParser(add_help=False)
     late.add_argument("--late-rows", required=True, help="Parquet files with the rows that the source lacks")
+    command("late-hours", commands.late_hours, source, target, stamped, late)
+    command("seed", commands.seed, source, target, hours).add_argument("job", choices=commands.SEEDED_JOBS)
+    command("late-routes", commands.late_routes, target, late)
 
     command("check", commands.check, source, target, hours)
     command("repair", commands.repair, source, target, hours, stamped)
@@ -44,11 +50,20 @@ def command_parser() -> ArgumentParser:
     archive = command("archive", commands.archive, source, hours, _format_argument())
     archive.add_argument("--folder", required=True, help="the archive; a range that is added twice is stored twice")
 
+    command("store", commands.store, source, target, hours)
+    retain = command("retain", commands.retain, target)
+    retain.add_argument("--run-date", type=date.fromisoformat, help="the day from which ages count; by default today")
+    for limit, days in (("--unmasked-days", RetentionPolicy.unmasked_days), ("--kept-days", RetentionPolicy.kept_days)):
+        retain.add_argument(limit, type=int, default=days, help="an age in days; by default %(default)s")
+
     stream = command("stream", commands.stream, target)
     stream.add_argument("job", choices=commands.STREAM_JOBS)
     stream.add_argument("--landing", required=True, help="the folder in which Parquet files arrive")
     stream.add_argument("--checkpoint", required=True, help="a shared folder, the same on every start")
     stream.add_argument("--every", help='such as "1 minute"; by default stop when all files are read')
+    size = stream.add_mutually_exclusive_group()
+    size.add_argument("--batch-files", type=int, help="the most files in one batch")
+    size.add_argument("--batch-bytes", type=int, default=DEFAULT_BATCH_BYTES, help="the most bytes; by default a TiB")
 
     query = command("query", commands.query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="%(choices)s")
@@ -63,6 +78,12 @@ def iso_time(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def key_and_value(text: str) -> tuple[str, str]:
+    """The two sides of `KEY=VALUE`."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _source_arguments() -> ArgumentParser:
     source = ArgumentParser(add_help=False)
     kinds = source.add_mutually_exclusive_group(required=True)
@@ -73,6 +94,11 @@ def _source_arguments() -> ArgumentParser:
     source.add_argument("--jdbc-table", default="access_logs", help="by default %(default)s")
     source.add_argument("--jdbc-user")
     source.add_argument("--jdbc-driver", help="the JDBC class, if the URL does not identify it")
+    source.add_argument("--jdbc-quote", default=JdbcLog.quote, help="encloses column names; by default %(default)s")
+    source.add_argument("--jdbc-text-type", default=JdbcLog.text_type, help="for times as text; by default %(default)s")
+    source.add_argument(
+        "--jdbc-option", type=key_and_value, action="append", default=[], metavar="KEY=VALUE", help="for Spark's reader"
+    )
     source.add_argument("--connections", type=int, default=8, help="parallel reads of the database")
     return source
 

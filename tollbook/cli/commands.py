@@ -8,19 +8,22 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import HOUR, floor_moment, hour_label
+from tollbook.functions.clock import EPOCH, HOUR, floor_moment, hour_label
 from tollbook.interval import Interval
 from tollbook.jobs import hourly
 from tollbook.jobs.ingest import LineLoader
-from tollbook.jobs.late import replace_late_hours
+from tollbook.jobs.late import RouteUpserts, replace_late_hours
 from tollbook.jobs.maintenance import compact_history, downsample_routes
 from tollbook.jobs.repair import repair_hours
 from tollbook.jobs.resumable import ResumableRun
+from tollbook.jobs.retention import RetainedLog, RetentionPolicy
 from tollbook.operators.history import latest_attempts
 from tollbook.operators.reconciliation import reconcile
 from tollbook.plans.directory import ready_made_queries
+from tollbook.schema import LATE_LOG_COLUMNS, conform
 from tollbook.sinks.archive import LogArchive
-from tollbook.sinks.catalog import Namespace
+from tollbook.sinks.catalog import Namespace, Table
+from tollbook.sinks.incremental import FIRST_LOAD, Batch
 from tollbook.sinks.metric_tables import MetricTables
 from tollbook.sources.jdbc import JdbcLog
 from tollbook.sources.logs import FrameLog, LogSource
@@ -45,6 +48,10 @@ STREAM_JOBS = {
     "arrival-lag": ArrivalLagStream,
 }
 
+SEEDED_JOBS = {"late-status": LateStatusStream, "late-routes": RouteUpserts}
+# Stands for the open end of a range of hours.
+_FARTHEST_HOUR = 2**40
+
 Report = dict[str, int]
 
 
@@ -68,6 +75,26 @@ def late_hours(spark: SparkSession, args: Arguments) -> Report:
     return asdict(replace_late_hours(_source(spark, args), late_logs, _namespace(spark, args), run_time))
 
 
+def seed(spark: SparkSession, args: Arguments) -> Report:
+    """Load whole hours of the log into the table of a job that merges late rows. No hour is loaded twice."""
+    hours = _hours(args)
+    hours.require_whole_hours()
+    first = (hours.start - EPOCH) // HOUR if hours.start else -_FARTHEST_HOUR
+    end = (hours.end - EPOCH) // HOUR if hours.end else _FARTHEST_HOUR
+    logs = _source(spark, args).read(hours)
+    requests = logs.count()
+    job = SEEDED_JOBS[args.job](_namespace(spark, args))
+    job.store(logs, Batch(FIRST_LOAD.feed, first, end - first, str(requests)))
+    return {"input_rows": requests}
+
+
+def late_routes(spark: SparkSession, args: Arguments) -> None:
+    """Merge late rows into a seeded route rollup. Rows that were merged before are recognised."""
+    job = RouteUpserts(_namespace(spark, args))
+    _require_seeded(job.table, "late-routes")
+    job.merge_by_arrival_day(conform(spark.read.parquet(args.late_rows), LATE_LOG_COLUMNS))
+
+
 def check(spark: SparkSession, args: Arguments) -> Report:
     """Compare the metric tables with the log, and fail if they differ."""
     hours = _hours(args)
@@ -113,10 +140,24 @@ def archive(spark: SparkSession, args: Arguments) -> None:
     LogArchive(spark, args.folder).add(_source(spark, args).read(_hours(args)))
 
 
+def store(spark: SparkSession, args: Arguments) -> Report:
+    """Add a range of the log to the table that `retain` looks after."""
+    return {"input_rows": RetainedLog(_namespace(spark, args)).add(_source(spark, args).read(_hours(args)))}
+
+
+def retain(spark: SparkSession, args: Arguments) -> Report:
+    """Mask the personal data of the stored log's ageing days, and delete its expired days."""
+    run_date, policy = args.run_date or datetime.now(UTC).date(), RetentionPolicy(args.unmasked_days, args.kept_days)
+    return asdict(RetainedLog(_namespace(spark, args)).enforce(run_date, policy))
+
+
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Keep tables current from files as they land."""
     job = STREAM_JOBS[args.job](_namespace(spark, args))
-    job.start(file_stream(spark, args.landing, job.input_columns), args.checkpoint, args.every).awaitTermination()
+    if isinstance(job, LateStatusStream):
+        _require_seeded(job.status, args.job)
+    files = file_stream(spark, args.landing, job.input_columns, args.batch_files, args.batch_bytes)
+    job.start(files, args.checkpoint, args.every).awaitTermination()
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -131,14 +172,19 @@ def query(spark: SparkSession, args: Arguments) -> None:
 def _source(spark: SparkSession, args: Arguments) -> LogSource:
     if args.jdbc_url:
         password = os.environ.get(PASSWORD_VARIABLE)
-        return JdbcLog(
-            spark, args.jdbc_url, args.jdbc_table, args.jdbc_user, password, args.jdbc_driver, args.connections
-        )
+        login = {"user": args.jdbc_user, "password": password, "driver": args.jdbc_driver}
+        dialect = {"quote": args.jdbc_quote, "text_type": args.jdbc_text_type, "options": dict(args.jdbc_option)}
+        return JdbcLog(spark, args.jdbc_url, args.jdbc_table, connections=args.connections, **login, **dialect)
     if args.archive:
         return LogArchive(spark, args.archive)
     return FrameLog(spark.table(args.table) if args.table else spark.read.parquet(args.parquet))
 
 
+def _require_seeded(table: Table, job: str) -> None:
+    if not table.exists():
+        raise ValueError(f"{table.full_name} would hold late rows alone; fill it with `tollbook seed {job}` first")
+
+
 def _namespace(spark: SparkSession, args: Arguments) -> Namespace:
     return Namespace(spark, args.namespace, args.table_format, args.location)
 
