@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Arrays derived from this much text still fit a processor's cache.
 CHUNK_BYTES = 2**19
+# Spark's default of 64 MiB is held several times over, on both sides, by every running task.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -27,13 +29,18 @@ def text_udf(
         for texts in batches:
             yield from map(function, chunks(texts, chunk_bytes))
 
-    share_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     udf = F.arrow_udf(run, returns)
     return lambda column: udf(whole_text(column))
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let Python workers on this machine import the library. Those of a cluster get it through `--py-files`."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep Arrow batches small, unless the session says otherwise, and let local Python workers import the library.
+
+    The workers of a cluster get it through `--py-files`.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     environment = spark.sparkContext.environment
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     if (own := str(Path(__file__).resolve().parents[2])) not in folders:

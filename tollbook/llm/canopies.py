@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.llm.batches import binaries, chunks, offsets_of, run_starts, share_package, sums, utf8, whole_text
+from tollbook.llm.batches import binaries, chunks, offsets_of, prepare_workers, run_starts, sums, utf8, whole_text
 from tollbook.llm.hashing import HashTable, scramble, shingle_sets
 from tollbook.llm.partenum import HASH_BITS, Scheme
 from tollbook.workspace import checkpoint, checkpoint_with, release
@@ -76,7 +76,7 @@ def find_canopies(docs: DataFrame, sizes: DataFrame, width: int, percent: int) -
 
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:
-    share_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.select(text_key().alias("key"), whole_text().alias("text"))
 
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tollbook.llm.batches import lists, offsets_of, places, run_starts, share_package
+from tollbook.llm.batches import lists, offsets_of, places, prepare_workers, run_starts
 from tollbook.llm.forest import Forest, aims
 from tollbook.llm.samples import collect_sample
 from tollbook.workspace import checkpoint, release
@@ -199,7 +199,7 @@ def _fit_router(usable: DataFrame, rows: int, dimension: int, settings: IndexSet
 
 def _regions(rows: DataFrame, router: Forest, probes: int | None) -> Column:
     """The regions that a query probes or, without `probes`, the one in which a stored vector lies."""
-    share_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def route(embeddings: pa.Array) -> pa.Array:
         vectors = _matrix(embeddings, router.normals.shape[1] - 1)
