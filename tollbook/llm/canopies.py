@@ -13,8 +13,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from tollbook.llm.batches import binaries, chunks, offsets_of, prepare_workers, run_starts, sums, utf8, whole_text
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tollbook.llm.batches import (
+    binaries,
+    chunks,
+    lists,
+    offsets_of,
+    prepare_workers,
+    run_starts,
+    sums,
+    utf8,
+    whole_text,
+)
 from tollbook.llm.hashing import HashTable, scramble, shingle_sets
 from tollbook.llm.partenum import HASH_BITS, Scheme
 from tollbook.workspace import checkpoint, checkpoint_with, release
@@ -29,6 +40,11 @@ _MOST_COMMON_SHINGLES = 2**18
 _MOST_UNBUNDLED = 8
 _SIGN = -(2**63)
 
+# A parcel holds packed signatures and keys, and a match a canopy and a key. Either can hold a bundle instead.
+_BUNDLE = {"key": pa.int64(), "origin": pa.int64(), "members": pa.list_(pa.int64())}
+_PARCEL = pa.schema({"cell": pa.int64(), "signatures": pa.binary(), "keys": pa.binary(), **_BUNDLE})
+_MATCH = pa.schema({"canopy": pa.int64(), **_BUNDLE})
+
 
 def text_key() -> Column:
     """A negative number that stands for a text in the search. Texts with the same key share their candidates."""
@@ -68,11 +84,17 @@ def find_canopies(docs: DataFrame, sizes: DataFrame, width: int, percent: int) -
         for sets in _distinct_sets(batches, width):
             yield from _parcels(*_signed(sets, scheme.value), cells)
 
-    parcels = _keyed_texts(docs).mapInArrow(sign, "cell bigint, bundle bigint, signatures binary, keys binary")
-    found = checkpoint(parcels.groupBy("cell").applyInArrow(_match, "holder bigint, key bigint").distinct())
-    bundled = found.where(F.col("holder") >= 0).toDF("key", "member")
-    members = found.where(F.col("holder") < 0).join(bundled, "key", "left")
-    return members.select(F.col("holder").alias("canopy"), F.coalesce("member", "key").alias("key")).distinct()
+    parcels = _keyed_texts(docs).mapInArrow(sign, from_arrow_schema(_PARCEL))
+    found = checkpoint(parcels.groupBy("cell").applyInArrow(_match, from_arrow_schema(_MATCH)).distinct())
+    named = found.where(F.col("canopy").isNotNull()).select("canopy", "key")
+    # The bundles that one origin sends to a canopy hold mostly the same texts, and an origin has a bounded number.
+    bundled = (
+        named.join(found.where(F.col("canopy").isNull()).drop("canopy"), "key")
+        .groupBy("canopy", "origin")
+        .agg(F.array_distinct(F.flatten(F.collect_list("members"))).alias("members"))
+        .select("canopy", F.explode("members").alias("key"))
+    )
+    return named.where(F.col("key") < 0).unionByName(bundled).distinct()
 
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:
@@ -125,7 +147,8 @@ def _parcels(signatures: np.ndarray, keys: np.ndarray, cells: np.ndarray) -> Ite
     if is_hot.any():
         hot, members, bounds = _buckets(signatures[is_hot], keys[is_hot])
         names = (sums(scramble(members.view(np.uint64)), bounds) >> np.uint64(1)).view(np.int64)
-        yield _parcel_rows(names % cells.sum(), names, pa.nulls(len(hot), pa.binary()), binaries(members, bounds))
+        origin = np.full(len(names), keys.min())
+        yield _rows(_PARCEL, cell=names % cells.sum(), key=names, origin=origin, members=lists(members, bounds))
         signatures = np.concatenate([signatures[~is_hot], hot, hot])
         keys = np.concatenate([keys[~is_hot], members[bounds[:-1]], names])
 
@@ -135,11 +158,13 @@ def _parcels(signatures: np.ndarray, keys: np.ndarray, cells: np.ndarray) -> Ite
     bounds = np.append(np.flatnonzero(run_starts(cell[order])), len(order))
     packed = binaries(_low_bytes(signatures[order]).ravel(), bounds * _SIGNATURE_BYTES)
     used = cell[order[bounds[:-1]]].astype(np.int64)
-    yield _parcel_rows(used, pa.nulls(len(used), pa.int64()), packed, binaries(keys[order], bounds))
+    yield _rows(_PARCEL, cell=used, signatures=packed, keys=binaries(keys[order], bounds))
 
 
-def _parcel_rows(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    return pa.record_batch(list(columns), ["cell", "bundle", "signatures", "keys"])
+def _rows(schema: pa.Schema, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """Rows with these columns, and null in the others."""
+    count = len(next(iter(columns.values())))
+    return pa.record_batch([columns.get(field.name, pa.nulls(count, field.type)) for field in schema], schema=schema)
 
 
 def _low_bytes(signatures: np.ndarray) -> np.ndarray:
@@ -147,18 +172,16 @@ def _low_bytes(signatures: np.ndarray) -> np.ndarray:
 
 
 def _match(cell: pa.Table) -> pa.Table:
-    """Each key that shares a signature, with the least such key as `holder`, and each key of a bundle, with that."""
-    keys, bounds = utf8(cell["keys"].combine_chunks())
-    keys, counts, is_bundle = keys.view(np.int64), np.diff(bounds) // 8, np.asarray(cell["bundle"].is_valid())
-    bundled, names = np.repeat(is_bundle, counts), np.repeat(cell["bundle"].drop_null().to_numpy(), counts[is_bundle])
-
-    signatures = np.zeros(len(keys) - len(names), np.uint64)
-    _low_bytes(signatures)[:] = utf8(cell["signatures"].combine_chunks())[0].reshape(-1, _SIGNATURE_BYTES)
+    """Each key that shares a signature, in the canopy of the least such key. Bundles pass through."""
+    packed = [utf8(chunk)[0].reshape(-1, _SIGNATURE_BYTES) for chunk in cell["signatures"].chunks]
+    signatures = np.zeros(sum(map(len, packed)), np.uint64)
+    np.concatenate(packed, out=_low_bytes(signatures))
     is_shared = _shared(signatures, 1)
-    _, members, bounds = _buckets(signatures[is_shared], keys[~bundled][is_shared])
-    leaders = np.repeat(members[bounds[:-1]], np.diff(bounds))
+    keys = np.concatenate([utf8(chunk)[0] for chunk in cell["keys"].chunks]).view(np.int64)[is_shared]
+    _, keys, bounds = _buckets(signatures[is_shared], keys)
+    least, greatest = (np.repeat(keys[end], np.diff(bounds)) for end in (bounds[:-1], bounds[1:] - 1))
     # Copies of one text in several tasks share all their signatures, but that gives no candidate.
-    has_partner = np.repeat(members[bounds[1:] - 1], np.diff(bounds)) != leaders
-    leaders, members = leaders[has_partner], members[has_partner]
-    found = pa.table({"holder": np.concatenate([leaders, names]), "key": np.concatenate([members, keys[bundled]])})
-    return found.group_by(["holder", "key"], use_threads=False).aggregate([])
+    found = pa.table({"canopy": least, "key": keys}).filter(least != greatest)
+    found = found.group_by(["canopy", "key"], use_threads=False).aggregate([])
+    bundles = cell.select(list(_BUNDLE)).drop_null()
+    return pa.concat_tables([found, bundles], promote_options="default").cast(_MATCH)
