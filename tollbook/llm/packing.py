@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tollbook.llm.batches import binaries, lists, offsets_of, places, text_udf
 from tollbook.llm.prefix_sums import ROWS_PER_BLOCK, lot, with_total_before
-from tollbook.llm.pretokens import worker_encoder
+from tollbook.llm.pretokens import SharedTokenizer
 from tollbook.workspace import checkpoint, unique_name
 
 CAPACITY = 2048
@@ -40,10 +40,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     Returns `doc_id`, `piece` (from 0), `start` (the document's tokens before it), `length` and `ids`, as little-endian
     unsigned 32-bit numbers. A null or empty text gives one piece that holds `end_id` alone.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast(SharedTokenizer(tokenizer))
 
     def cut(texts: pa.Array) -> pa.Array:
-        ids, offsets = worker_encoder(definition.value).encode(texts)
+        ids, offsets = shared.value.encoder.encode(texts)
         ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
         offsets = offsets + np.arange(len(offsets))
         counts = -(-np.diff(offsets) // capacity)

@@ -2,6 +2,7 @@
 
 import functools
 import os
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -112,7 +113,12 @@ class CachingEncoder:
         return np.concatenate(entries)
 
 
-@functools.lru_cache(maxsize=2)
-def worker_encoder(definition: str) -> CachingEncoder:
-    """This process's encoder for a tokenizer. Spark reuses its workers, so the cache outlives a task."""
-    return CachingEncoder(definition)
+@dataclass(frozen=True)
+class SharedTokenizer:
+    """A tokenizer to broadcast. A worker keeps a broadcast, and so its cache, until it is given other work."""
+
+    definition: str
+
+    @functools.cached_property
+    def encoder(self) -> CachingEncoder:
+        return CachingEncoder(self.definition)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tollbook.llm.batches import chunks, sums, text_udf
 from tollbook.llm.hashing import HashTable
-from tollbook.llm.pretokens import CachingEncoder, split_pretokens, worker_encoder
+from tollbook.llm.pretokens import CachingEncoder, SharedTokenizer, split_pretokens
 from tollbook.llm.samples import sample_texts
 
 _LONGEST_IN_TABLE = np.iinfo(np.uint8).max
@@ -41,16 +41,17 @@ def count_tokens(docs: DataFrame, tokenizer: str, table: HashTable | None = None
     worker's own cache, which encodes those that it lacks. No pre-token is shuffled. A special string in a text is one
     token, and a null or empty text has none.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, table or frequent_lengths(docs, tokenizer)))
+    table = table or frequent_lengths(docs, tokenizer)
+    tiers = docs.sparkSession.sparkContext.broadcast((table, SharedTokenizer(tokenizer)))
 
     def count(texts: pa.Array) -> pa.Array:
-        definition, frequent = shared.value
+        frequent, shared = tiers.value
         pretokens = split_pretokens(texts)
         keys = pretokens.hashes()
         lengths = frequent.get(keys).astype(np.int64)
         missed = np.flatnonzero(lengths == 0)
         starts, ends = pretokens.starts[missed], pretokens.ends[missed]
-        _, lengths[missed] = worker_encoder(definition).locate(pretokens.data, starts, ends, keys[missed])
+        _, lengths[missed] = shared.encoder.locate(pretokens.data, starts, ends, keys[missed])
         return pa.array(sums(lengths, pretokens.offsets))
 
     return docs.withColumn("n_tokens", text_udf(count, "bigint")("text"))
