@@ -50,8 +50,9 @@ class Ranker:
 
         def measure(texts: pa.Array) -> pa.Array:
             features = text_features(texts)
-            strengths = np.where(features.any(axis=1), ((features - self.centre) * self.weights).sum(axis=1), -np.inf)
-            return pa.array(np.round(strengths.clip(-_STRONGEST, _STRONGEST) * _STEPS_PER_UNIT) / _STEPS_PER_UNIT)
+            strengths = ((features - self.centre) * self.weights).sum(axis=1).clip(1 - _STRONGEST, _STRONGEST)
+            strengths = np.round(strengths * _STEPS_PER_UNIT) / _STEPS_PER_UNIT
+            return pa.array(np.where(features.any(axis=1), strengths, -_STRONGEST))
 
         return text_udf(measure, "double")(text)
 
@@ -153,11 +154,11 @@ def calibrated_line(docs: DataFrame, ranker: Ranker, labelled: DataFrame) -> flo
 def score_quality(docs: DataFrame, ranker: Ranker, line: float) -> DataFrame:
     """Add a `score` from 0 to 1, and `predicted`: 1 from `PASS_SCORE` on, which is where the strength meets `line`.
 
-    The score is the chance of being preferred to a fixed reference document. Null and wordless texts score next to 0,
-    and equal texts score the same. No text is shuffled.
+    The score is the chance of being preferred to a document of a fixed strength. Null and wordless texts score next
+    to 0, and equal texts score the same. No text is shuffled.
     """
-    reference = line - math.log(PASS_SCORE / (1 - PASS_SCORE))
-    scored = docs.withColumn("score", 1 / (1 + F.exp(reference - ranker.strength())))
+    standard = line - math.log(PASS_SCORE / (1 - PASS_SCORE))
+    scored = docs.withColumn("score", 1 / (1 + F.exp(standard - ranker.strength())))
     return scored.withColumn("predicted", (F.col("score") >= PASS_SCORE).cast("int"))
 
 
