@@ -31,9 +31,9 @@ SHINGLE_WORDS = 5
 LEAST_PERCENT = 75
 
 # A canopy is compared in tiles of about this many texts by as many.
-_TILE_SIDE = 1024
+_TILE_SIDE = 2048
 # Thinning goes on while a canopy has more than so many tiles of outsiders, and a pass leaves less than this share.
-_THINNED_TILES = 4
+_THINNED_TILES = 2
 _THINNED_SHARE = 0.9
 _QUOTA_GROWTH = 32
 _TEXT_NAME = "struct<doc_id: bigint, text_id: binary, component: binary>"
