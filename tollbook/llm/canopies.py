@@ -38,11 +38,12 @@ _SIZE_CLASSES_PER_E_FOLD = 256
 _LEAST_COMMON = 3
 _MOST_COMMON_SHINGLES = 2**18
 _MOST_UNBUNDLED = 8
+_MOST_TASKS_PER_PARTITION = 8
 _SIGN = -(2**63)
 
 # A parcel holds packed signatures and keys, and a match a canopy and a key. Either can hold a bundle instead.
 _BUNDLE = {"key": pa.int64(), "origin": pa.int64(), "members": pa.list_(pa.int64())}
-_PARCEL = pa.schema({"cell": pa.int64(), "signatures": pa.binary(), "keys": pa.binary(), **_BUNDLE})
+_PARCEL = pa.schema({"cell": pa.int32(), "signatures": pa.binary(), "keys": pa.binary(), **_BUNDLE})
 _MATCH = pa.schema({"canopy": pa.int64(), **_BUNDLE})
 
 
@@ -77,14 +78,16 @@ def find_canopies(docs: DataFrame, sizes: DataFrame, width: int, percent: int) -
     scheme = spark.sparkContext.broadcast(Scheme(percent, common_shingles(docs, width)))
     classes = sizes.groupBy(F.floor(F.log1p("size") * _SIZE_CLASSES_PER_E_FOLD)).agg(F.max("size"), F.count("*"))
     expected = scheme.value.expected_by_zone((size, sets) for _, size, sets in classes.collect())
-    per_task = expected.sum() / int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cells = 1 + (expected // np.clip(per_task, 1, _SIGNATURES_PER_CELL)).astype(np.int64)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cells = 1 + (expected // np.clip(expected.sum() / tasks, 1, _SIGNATURES_PER_CELL)).astype(np.int64)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in _distinct_sets(batches, width):
             yield from _parcels(*_signed(sets, scheme.value), cells)
 
     parcels = _keyed_texts(docs).mapInArrow(sign, from_arrow_schema(_PARCEL))
+    # Cells are few and of equal size, so they are dealt out in turn. A hash would give some tasks several.
+    parcels = parcels.repartitionById(min(int(cells.sum()), _MOST_TASKS_PER_PARTITION * tasks), "cell")
     found = checkpoint(parcels.groupBy("cell").applyInArrow(_match, from_arrow_schema(_MATCH)).distinct())
     named = found.where(F.col("canopy").isNotNull()).select("canopy", "key")
     # The bundles that one origin sends to a canopy hold mostly the same texts, and an origin has a bounded number.
