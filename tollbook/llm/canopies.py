@@ -78,8 +78,8 @@ def find_canopies(docs: DataFrame, sizes: DataFrame, width: int, percent: int) -
     scheme = spark.sparkContext.broadcast(Scheme(percent, common_shingles(docs, width)))
     classes = sizes.groupBy(F.floor(F.log1p("size") * _SIZE_CLASSES_PER_E_FOLD)).agg(F.max("size"), F.count("*"))
     expected = scheme.value.expected_by_zone((size, sets) for _, size, sets in classes.collect())
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cells = 1 + (expected // np.clip(expected.sum() / tasks, 1, _SIGNATURES_PER_CELL)).astype(np.int64)
+    cells = 1 + expected.astype(np.int64) // _SIGNATURES_PER_CELL
+    tasks = min(int(cells.sum()), _MOST_TASKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in _distinct_sets(batches, width):
@@ -87,7 +87,7 @@ def find_canopies(docs: DataFrame, sizes: DataFrame, width: int, percent: int) -
 
     parcels = _keyed_texts(docs).mapInArrow(sign, from_arrow_schema(_PARCEL))
     # Cells are few and of equal size, so they are dealt out in turn. A hash would give some tasks several.
-    parcels = parcels.repartitionById(min(int(cells.sum()), _MOST_TASKS_PER_PARTITION * tasks), "cell")
+    parcels = parcels.repartitionById(tasks, "cell")
     found = checkpoint(parcels.groupBy("cell").applyInArrow(_match, from_arrow_schema(_MATCH)).distinct())
     named = found.where(F.col("canopy").isNotNull()).select("canopy", "key")
     # The bundles that one origin sends to a canopy hold mostly the same texts, and an origin has a bounded number.
