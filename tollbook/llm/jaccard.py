@@ -176,7 +176,7 @@ class _Join:
         compare = functools.partial(_compare_tiles, percent=self.percent, most=quota and quota + 1)
         pairs = tiles.select("guests").mapInArrow(compare, f"a {_TEXT_NAME}, b {_TEXT_NAME}, distance double")
         nearest_first = Window.partitionBy("a").orderBy("distance", "b.text_id")
-        pairs = pairs.repartition("a").groupBy("a", "b").agg(F.max("distance").alias("distance"))
+        pairs = pairs.groupBy("a", "b").agg(F.max("distance").alias("distance"))
         pairs = pairs.select("a", "b", F.row_number().over(nearest_first).alias("turn"))
         return pairs.where(F.col("turn") <= quota + 1) if quota else pairs
 
