@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tollbook.sinks.partitioned import TimeTable
-from tollbook.workspace import OwnFolder
+from tollbook.workspace import OwnFolder, concurrently
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +37,11 @@ class RewritableTable(TimeTable):
             log.warning("Finished an interrupted rewrite of %s. %s is no longer needed.", self.full_name, staged)
 
     def occupied(self, partitions: Collection[str]) -> list[str]:
-        """Those of the partitions that hold rows."""
-        return self.partitions_of(self.read_partitions(partitions))
+        """Those of the partitions that may hold rows. The catalog lists those of a Parquet table."""
+        if self.namespace.table_format != "parquet":
+            return self.partitions_of(self.read_partitions(partitions))
+        listed = {name.partition("=")[2] for (name,) in self._sql("SHOW PARTITIONS IDENTIFIER(:table)").collect()}
+        return sorted(listed.intersection(partitions))
 
     def rewrite(
         self,
@@ -52,20 +55,26 @@ class RewritableTable(TimeTable):
         """
         occupied = self.occupied(partitions)
         rows = updated(self.read_partitions(occupied))
-        in_occupied = self.partition().isin(occupied)
+        in_occupied, staged = self.partition().isin(occupied), OwnFolder(self.spark, self.location(), "_staged")
         if empty := sorted(set(partitions) - set(occupied)):
             self.set_properties({_FILLING: " ".join(empty)})
-            self.append(rows.where(~in_occupied))
-        if not occupied:
-            self.set_properties({**notes(), _FILLING: ""})
-            return
-        staged, filled = OwnFolder(self.spark, self.location(), "_staged"), Observation()
-        rows = rows.where(in_occupied).observe(filled, F.collect_set(self.partition()).alias("partitions"))
-        rows.write.parquet(staged.path)
-        emptied = sorted(set(occupied) - set(filled.get["partitions"]))
-        self.set_properties({**notes(), _FILLING: "", _STAGED: staged.path, _EMPTIED: " ".join(emptied)})
-        self._publish(staged.path, emptied)
-        staged.remove()
+        _, refilled = concurrently(
+            self.spark,
+            lambda: empty and self.append(rows.where(~in_occupied)),
+            lambda: occupied and self._stage(rows.where(in_occupied), staged.path),
+        )
+        emptied = sorted(set(occupied) - set(refilled))
+        pending = {_STAGED: staged.path, _EMPTIED: " ".join(emptied)} if occupied else {}
+        self.set_properties({**notes(), **pending, _FILLING: ""})
+        if occupied:
+            self._publish(staged.path, emptied)
+            staged.remove()
+
+    def _stage(self, rows: DataFrame, folder: str) -> list[str]:
+        """Write rows to a folder, and return their partitions."""
+        filled = Observation()
+        rows.observe(filled, F.collect_set(self.partition()).alias("partitions")).write.parquet(folder)
+        return list(filled.get["partitions"])
 
     def _publish(self, staged: str, emptied: list[str]) -> None:
         self.replace_partitions(self.spark.read.schema(self.read().schema).parquet(staged), including=emptied)
