@@ -1,5 +1,7 @@
+import re
 import zlib
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import tollbook
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents
 from tollbook.llm.batches import chunks
@@ -58,3 +61,9 @@ def test_a_sample_keeps_its_bounds_and_does_not_depend_on_partitions(spark):
     by_bytes = sample_texts(docs, 500, 205)
     assert len(set(by_bytes.to_pylist())) == 20
     assert by_bytes == sample_texts(docs.repartition(7), 500, 205)
+
+
+def test_the_rest_of_the_library_does_not_depend_on_the_corpus_operators():
+    library = Path(tollbook.__file__).parent
+    others = [file for file in library.rglob("*.py") if not file.is_relative_to(library / "llm")]
+    assert others and not [file for file in others if re.search(r"\bllm\b", file.read_text())]

@@ -43,6 +43,8 @@ LAYOUTS = {
         <div class="vv"><h3>Comments</h3><div><div><a href=/u>mo</a> says:</div><p>{OPINION}</p></div>
         <div><div><a href=/u>jo</a> says:</div><p>Quite so.</p></div></div></div><div class="r2">{LINKS}</div>
         <div class="j">&copy; Island Post. All rights reserved</div>""",
+    "no container": f"""<div class="banner">News from the island since 1921</div>{TITLE}{OPENING}
+        <p class="notice">{OPINION}</p>{REST}<div class="promo"><p>{OPINION}</p></div>""",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{OPENING}{REST}<tr><td>&copy; Post | <a href=/c>Contact</a></table>",
 }
 
@@ -59,8 +61,9 @@ def labeller(spark, small_data) -> Labeller:
         ("<title>t</title><script>s='</p>'</script><style>p{}</style><!-- c --><p>a<noscript>n</noscript>", ["a"]),
         ("<p><b>a<br>b<br> <br>c<p>d</b>e</i></div>f", ["a b", "c", "de", "f"]),
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul><![odd]>", ["a", "b", "c", "d"]),
+        (f"&#xD800; &#{'9' * 5000}; &unknown;", ["\ufffd \ufffd &unknown;"]),
     ],
-    ids=["references and space", "unseen text", "broken tags", "nested lists"],
+    ids=["references and space", "unseen text", "broken tags", "nested lists", "impossible references"],
 )
 def test_leaf_blocks(page, blocks):
     assert [block.text for block in leaf_blocks(page)] == blocks

@@ -32,6 +32,8 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # As in "has-sidebar" or "tag-social", which do not say what the element itself is.
 _ASIDE_REMARK = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# A character number that is too long for Python to convert.
+_ENDLESS_NUMBER = re.compile("&#[0-9]{640,};?")
 
 
 @dataclass(slots=True, eq=False)
@@ -74,7 +76,7 @@ def leaf_blocks(html: str) -> list[Block]:
     """
     reader = _BlockReader()
     # Browsers read a marked section as a comment. The standard parser rejects those that it does not know.
-    reader.feed(html.replace("<![", "<!"))
+    reader.feed(_ENDLESS_NUMBER.sub("\ufffd", html.replace("<![", "<!")))
     reader.close()
     reader.end_block()
     return reader.blocks

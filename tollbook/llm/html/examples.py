@@ -15,9 +15,10 @@ from tollbook.llm.html.blocks import Block, leaf_blocks
 from tollbook.llm.html.markup import Part
 
 # A private-use character that flags the main text of a composed page until it is labelled.
-_MAIN = ""
+_MAIN = "\ue000"
 # The chance of each part that may follow a passage within an article.
-_INSERTS = {markup.ADVERT: 0.06, markup.SIDEBAR: 0.03, markup.FORM: 0.015, markup.NOTICE: 0.015, markup.MENU: 0.01}
+_INSERTS = {markup.ADVERT: 0.08, markup.SIDEBAR: 0.06, markup.NOTICE: 0.05, markup.FORM: 0.03, markup.SHARING: 0.02}
+_PLAIN_TAGS = ("div", "div", "div", "section")
 
 
 class Example(NamedTuple):
@@ -63,17 +64,22 @@ class _Composer:
         after = self._some({markup.ADVERT: 0.2, markup.FOOTER: 0.85, markup.NOTICE: 0.2})
         if article and self._chance(0.06):
             return article
+        if self._chance(0.1):
+            if self._chance(0.5):
+                before, after = self._remark(markup.HEADER, 10), self._remark(markup.FOOTER, 30)
+            rows = ("".join(f"<td>{cell}" for cell in cells) for cells in ([before], columns, [after]))
+            return self._line("table", "".join(f"<tr>{row}" for row in rows))
         return self._maybe_wrapped(before + self._maybe_wrapped("".join(columns), main=self._chance(0.2)) + after)
 
     def _article(self) -> str:
         title = self._line(self.random.choice(["h1", "h1", "h1", "h2"]), _MAIN + self._text(1, 14)) * self._chance(0.9)
         if self._chance(0.15):
-            title = self._box(markup.HEADER, title + self._some({markup.SHARING: 0.4}, marked=True))
+            title = self._box(markup.TITLE, title + self._some({markup.SHARING: 0.4}, marked=True))
         body = "".join(self._passage() for _ in range(self._count(1, 16)))
         if self._chance(0.3):
             body = self._box(markup.ARTICLE._replace(tags=()), body)
         end = self._some({markup.SHARING: 0.15, markup.FOOTER: 0.08, markup.COMMENTS: 0.15}, marked=True)
-        return title + body if self._chance(0.07) else self._box(markup.ARTICLE, title + body + end)
+        return title + body if self._chance(0.15) else self._box(markup.ARTICLE, title + body + end)
 
     def _passage(self) -> str:
         def lines(tag: str, most: int, longest: int) -> str:
@@ -95,7 +101,14 @@ class _Composer:
 
     def _some(self, chances: dict[Part, float], marked: bool = False) -> str:
         """Each of these parts with its chance. Within an article they are `marked`, or nothing could tell them."""
-        return "".join(self._box(part, self._filling(part), marked) for part in chances if self._chance(chances[part]))
+        return "".join(self._part(part, marked) for part, chance in chances.items() if self._chance(chance))
+
+    def _part(self, part: Part, marked: bool) -> str:
+        """Mostly a box with what is typical for the part, but sometimes only one line of text."""
+        if self._chance(0.5 if marked else 0.7):
+            return self._box(part, self._filling(part), marked)
+        line = self._links(part, 3) if part is markup.MENU else self._remark(part, 10) + " " + self._prose(100)
+        return self._box(part, line, marked, ("div", "p") if marked and part is not markup.MENU else ("div",))
 
     def _filling(self, part: Part) -> str:
         heading = self._line(self.random.choice(["h2", "h3", "h4"]), self._remark(part, 4)) * self._chance(0.6)
@@ -132,9 +145,9 @@ class _Composer:
             return self._line("ul", "".join(self._line("li", link) for link in links))
         return self.random.choice([" ", " | ", " > "]).join(links)
 
-    def _box(self, part: Part, content: str, marked: bool = False) -> str:
+    def _box(self, part: Part, content: str, marked: bool = False, plain_tags: Sequence[str] = _PLAIN_TAGS) -> str:
         has_tag = bool(part.tags) and self._chance(self.by_tag)
-        tag = self.random.choice(part.tags if has_tag else ("div", "div", "div", "section"))
+        tag = self.random.choice(part.tags if has_tag else plain_tags)
         names = []
         if self._chance(self.by_name) or not has_tag and (marked or self._chance(self.by_tag)):
             names = self.random.sample(part.names, self._count(1, 2))

@@ -38,7 +38,7 @@ def fit_labeller(
     return train_labeller(itertools.chain(filter(None, map(marked_example, sampled)), composed), seed=seed)
 
 
-def train_labeller(examples: Iterable[Example], epochs: int = 4, seed: int = 0) -> Labeller:
+def train_labeller(examples: Iterable[Example], epochs: int = 6, seed: int = 0) -> Labeller:
     """Train on pages whose blocks are labelled. Pages of like length share a batch, so that few steps are wasted."""
     described = [(describe([blocks]), np.array(labels, np.float32)) for blocks, labels in examples if blocks]
     random = np.random.default_rng(seed)

@@ -16,6 +16,7 @@ def _part(tags: str, names: str, phrases: str = "") -> Part:
 
 
 ARTICLE = _part("article", "article body content entry main post prose story text")
+TITLE = _part("header", "header headline title")
 LAYOUT = _part("div section", "block box col column container grid inner item layout outer page row site wrap wrapper")
 
 ADVERT = _part("", "ad ads advert advertisement promo sponsor sponsored", "Advertisement; Buy now; Sponsored; % off")
