@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.text import bare_path, endpoint
 from tollbook.operators.joins import broadcast_if_small
-from tollbook.workspace import checkpoint, checkpoint_with
+from tollbook.workspace import checkpoint, checkpoint_with, keeping_only_the_result
 
 # How many different values of one kind make a place in a path a variable. A token has digits in it, a slug
 # is several words, a file is one word with an extension, and a name is one without. Fixed endpoints are
@@ -23,6 +23,7 @@ _FIXED = r"\A(?:\.*+|\{[a-z]++\})\z"
 _PERCENT_ESCAPE = "%[0-9A-Fa-f]{2}"
 
 
+@keeping_only_the_result
 def mine_templates(logs: DataFrame, min_values: Mapping[str, int] = MIN_VALUES) -> DataFrame:
     """Per route and template such as `/guide/{slug}`: its requests, distinct bare paths and an example.
 

@@ -19,7 +19,7 @@ from tollbook.functions.logic import sum_if
 from tollbook.functions.requests import billable_bytes
 from tollbook.operators.joins import side_by_side, split_hot_keys
 from tollbook.operators.rollups import sum_by
-from tollbook.workspace import checkpoint, checkpoint_with, release, scratch_checkpoints
+from tollbook.workspace import checkpoint, checkpoint_with, keeping_only_the_result, release
 
 LIFETIMES_SECONDS = (60, 600, 3600)
 
@@ -112,26 +112,26 @@ def _misses_by_sorting(fetches: DataFrame, lifetimes: list[int]) -> DataFrame:
     )
 
 
+@keeping_only_the_result
 def _misses_by_doubling(fetches: DataFrame, lifetimes: list[int]) -> DataFrame:
     """After n passes, each chain's first 2**n misses are known, and each pointer leads 2**n misses ahead.
 
     Chains from different instants merge, so ever fewer instants are pointed at, and the others are dropped.
     """
-    with scratch_checkpoints() as keep:
-        instants = checkpoint(fetches.groupBy("object", "at").agg(F.min("bytes_sent").alias("bytes_sent")))
-        firsts = instants.groupBy("object").agg(F.min("at").alias("at"))
-        misses = firsts.select("object", F.explode(F.lit(lifetimes)).alias("ttl_seconds"), "at")
-        node, target = [*_CHAIN, "at"], [*_CHAIN, F.col("next").alias("at")]
-        pointers, left = checkpoint_with(_next_misses(instants, lifetimes), pointers=F.count("*"))
-        while left["pointers"]:
-            misses = checkpoint(misses.unionByName(pointers.join(misses, node).select(*target)))
-            possible = pointers.select(*target).distinct().unionByName(misses)
-            onward = pointers.select(*_CHAIN, F.col("at").alias("next"), F.col("next").alias("onward"))
-            doubled = pointers.join(possible, node, "left_semi").join(onward, [*_CHAIN, "next"])
-            outgrown, doubled = pointers, doubled.select(*node, F.col("onward").alias("next"))
-            pointers, left = checkpoint_with(doubled, pointers=F.count("*"))
-            release(outgrown)
-        return keep(misses.join(instants, ["object", "at"]))
+    instants = checkpoint(fetches.groupBy("object", "at").agg(F.min("bytes_sent").alias("bytes_sent")))
+    firsts = instants.groupBy("object").agg(F.min("at").alias("at"))
+    misses = firsts.select("object", F.explode(F.lit(lifetimes)).alias("ttl_seconds"), "at")
+    node, target = [*_CHAIN, "at"], [*_CHAIN, F.col("next").alias("at")]
+    pointers, left = checkpoint_with(_next_misses(instants, lifetimes), pointers=F.count("*"))
+    while left["pointers"]:
+        misses = checkpoint(misses.unionByName(pointers.join(misses, node).select(*target)))
+        possible = pointers.select(*target).distinct().unionByName(misses)
+        onward = pointers.select(*_CHAIN, F.col("at").alias("next"), F.col("next").alias("onward"))
+        doubled = pointers.join(possible, node, "left_semi").join(onward, [*_CHAIN, "next"])
+        outgrown, doubled = pointers, doubled.select(*node, F.col("onward").alias("next"))
+        pointers, left = checkpoint_with(doubled, pointers=F.count("*"))
+        release(outgrown)
+    return misses.join(instants, ["object", "at"])
 
 
 def _next_misses(instants: DataFrame, lifetimes: list[int]) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.logic import sum_if
 from tollbook.operators.joins import side_by_side
-from tollbook.workspace import checkpoint_with, release
+from tollbook.workspace import checkpoint_with, keeping_only_the_result, release
 
 _STEPS_PER_CHECKPOINT = 8
 _MOST_CHECKPOINTS = 500
 
 
+@keeping_only_the_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """A `component` for each `node` of the undirected edges `(a, b)`. It is the name of one of its nodes.
 

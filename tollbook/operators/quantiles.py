@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.operators.joins import broadcast_if_small, join_null_safe, split_hot_keys
+from tollbook.workspace import keeping_only_the_result
 
 # The first parts are logarithmic bins. Each is 6% wide, and all doubles fill fewer than 24,000.
 _BINS_PER_E_FOLD = 16
@@ -52,6 +53,7 @@ def _by_sorting(values: DataFrame, keys: Sequence[str], percentiles: Mapping[str
     )
 
 
+@keeping_only_the_result
 def _by_searching(
     values: DataFrame, keys: Sequence[str], percentiles: Mapping[str, int], most_sorted: int
 ) -> DataFrame:

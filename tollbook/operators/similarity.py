@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.logic import share_margin
 from tollbook.operators.graph import connected_components, relabel
-from tollbook.workspace import checkpoint, checkpoint_with
+from tollbook.workspace import checkpoint, checkpoint_with, keeping_only_the_result
 
 # What is filed under an item: a set, its size, the item's position in it, and the set's group so far.
 _ENTRY = ("id", "size", "position", "group")
@@ -41,6 +41,7 @@ class _LinkRule:
         return F.greatest(by_share, F.lit(self.min_common))
 
 
+@keeping_only_the_result
 def similar_set_groups(
     members: DataFrame, min_jaccard: Fraction, min_common: int = 1, first_probes: int = 16
 ) -> DataFrame:
@@ -61,7 +62,6 @@ def similar_set_groups(
         merged = connected_components(_linked_groups(_meet_probes(filed), sets, rule))
         if not left["waiting"]:
             return relabel(groups, "group", merged)
-        merged = checkpoint(merged)
         groups = relabel(groups, "group", merged)
         filed = relabel(filed.where(~F.col("is_probe")).select("item", *_ENTRY), "group", merged)
         probes *= _PROBE_GROWTH

@@ -1,5 +1,6 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
+import functools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -107,6 +108,17 @@ def scratch_checkpoints() -> Iterator[Callable[[DataFrame], DataFrame]]:
         release(*made)
 
 
+def keeping_only_the_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an iterative computation checkpoint its result and release the checkpoints of all its steps."""
+
+    @functools.wraps(compute)
+    def run(*args, **options) -> DataFrame:
+        with scratch_checkpoints() as keep:
+            return keep(compute(*args, **options))
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached within a block. Their lineage stays, so parts that get lost are computed again."""
