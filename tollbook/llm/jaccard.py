@@ -25,7 +25,7 @@ from tollbook.llm.hashing import shingle_sets
 from tollbook.llm.partenum import most_differences, parity_bitmap
 from tollbook.operators.graph import connected_components, relabel
 from tollbook.operators.joins import broadcast_if_small, join_null_safe
-from tollbook.workspace import checkpoint, checkpoint_with, release, scratch_checkpoints, unique_name
+from tollbook.workspace import checkpoint, checkpoint_with, keeping_only_the_result, release, unique_name
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 75
@@ -71,25 +71,25 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: i
     return marked.where(F.isnull(stays)).unionByName(repeated).drop(text_id, stays)
 
 
+@keeping_only_the_result
 def similar_pairs(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
     """Every link between two different texts, once: the least ids `a` and `b` of those texts, and their `jaccard`.
 
     A group of near copies has as many links as pairs, so prefer `near_duplicate_groups` where groups are enough.
     """
-    with scratch_checkpoints() as keep:
-        join = _Join(docs, width, percent)
-        members, ids = join.members(), ("a.doc_id", "b.doc_id")
-        links = join.links_among(join.proposals(members, _open_canopies(members), seed=0, every_tile=True, quota=None))
-        return keep(links.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"), "jaccard"))
+    join = _Join(docs, width, percent)
+    members, ids = join.members(), ("a.doc_id", "b.doc_id")
+    links = join.links_among(join.proposals(members, _open_canopies(members), seed=0, every_tile=True, quota=None))
+    return links.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"), "jaccard")
 
 
+@keeping_only_the_result
 def _grouped_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per row: `doc_id`, `text_id`, `n_shingles`, and a name for its `component` unless its set is empty."""
-    with scratch_checkpoints() as keep:
-        join = _Join(docs, width, percent)
-        component = F.when(F.col("size") > 0, F.col("text_id")).alias("component")
-        rows = join.rows.select("doc_id", "text_id", F.col("size").alias("n_shingles"), component)
-        return keep(relabel(rows, "component", join.components()))
+    join = _Join(docs, width, percent)
+    component = F.when(F.col("size") > 0, F.col("text_id")).alias("component")
+    rows = join.rows.select("doc_id", "text_id", F.col("size").alias("n_shingles"), component)
+    return relabel(rows, "component", join.components())
 
 
 def _text_id() -> Column:
@@ -143,7 +143,7 @@ class _Join:
             links, made = checkpoint_with(links.select("a.component", "b.component").toDF("a", "b"), links=F.count("*"))
             remaining = members
             if made["links"]:
-                merged = checkpoint(connected_components(links))
+                merged = connected_components(links)
                 components, remaining = (relabel(rows, "component", merged) for rows in (components, members))
             if not thinning:
                 if not found["waiting"]:
