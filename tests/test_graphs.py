@@ -3,9 +3,12 @@
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
+import pytest
 
 from tests.compare import assert_same_rows, records_of, rows_of
 from tests.rows import frame, request
@@ -14,6 +17,7 @@ from tollbook.operators.similarity import similar_set_groups
 from tollbook.operators.topology import flow_rank, route_arrivals
 from tollbook.operators.visitors import SESSION_GAP
 from tollbook.sources.dataset import access_logs
+from tollbook.workspace import shared_folder
 
 
 def partition(labelled) -> set[frozenset]:
@@ -85,3 +89,12 @@ def test_flow_rank_with_a_closed_cycle_a_dead_end_and_a_lone_route(spark):
         request(f"00:0{n}", route, remote_addr=address) for address in walks for n, route in enumerate(walks[address])
     ]
     assert_same_rows(flow_rank(frame(spark, rows)), flow_rank_by_solving(rows))
+
+
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+def test_components_of_a_graph_too_large_to_broadcast_leave_one_checkpoint(spark):
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.glob("**/rdd-*"))
+    edges = frame(spark, ({"a": node, "b": node + 3} for node in range(57)), {"a": "int", "b": "int"})
+    assert partition(rows_of(connected_components(edges))) == {frozenset(range(first, 60, 3)) for first in range(3)}
+    assert len(set(folder.glob("**/rdd-*")) - before) == 1

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.logic import sum_if
-from tollbook.operators.joins import side_by_side
+from tollbook.operators.joins import side_by_side, size_in_bytes, with_join_hint
 from tollbook.workspace import checkpoint_with, keeping_only_the_result, release
 
 _STEPS_PER_CHECKPOINT = 8
@@ -23,16 +23,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for seed in itertools.count():
-        edges, left = checkpoint_with(_without_loops_and_repeats(edges), edges=F.count("*"))
+        edges = _without_loops_and_repeats(edges)
+        edges, left = checkpoint_with(edges, size=size_in_bytes(edges))
         leaders = _leaders(edges, seed)
-        if not left["edges"]:
+        if not left["size"]:
             break
-        merges.append(leaders)
+        # There are at most two nodes to an edge. Once the graph is small, passes need not shuffle it for their joins.
+        merges.append((leaders, 2 * left["size"]))
+        leaders = with_join_hint(*merges[-1])
         edges = relabel(relabel(edges, "a", leaders), "b", leaders)
     # Going backwards, each join is only as large as the graph was in its pass.
-    components = merges.pop() if merges else leaders
-    for earlier in reversed(merges):
-        components = relabel(earlier, "component", components)
+    components, size = merges.pop() if merges else (leaders, 0)
+    for earlier, earlier_size in reversed(merges):
+        components, size = relabel(earlier, "component", with_join_hint(components, size)), earlier_size
     return components
 
 

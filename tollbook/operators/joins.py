@@ -25,8 +25,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Beyond the limit in `spark.tollbook.broadcastLimitBytes` it is marked for a sort-merge join. Being stored,
     it then gets a shuffle of its own, without which adaptive execution would not split the join's hot keys.
     """
-    rows, found = checkpoint_with(rows, size=_size_in_bytes(rows))
-    return _with_join_hint(rows, found["size"])
+    rows, found = checkpoint_with(rows, size=size_in_bytes(rows))
+    return with_join_hint(rows, found["size"])
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,10 +42,10 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], most_rows: int) -> tupl
     It costs one count of the keys, and lets all but the few hot ones take a plain and cheap plan.
     """
     hot_keys = rows.groupBy(*keys).count().where(F.col("count") > most_rows).select(*keys)
-    hot_keys, found = checkpoint_with(hot_keys, size=_size_in_bytes(hot_keys))
+    hot_keys, found = checkpoint_with(hot_keys, size=size_in_bytes(hot_keys))
     if not found["size"]:
         return rows, None
-    hot_keys = _with_join_hint(hot_keys, found["size"])
+    hot_keys = with_join_hint(hot_keys, found["size"])
     return join_null_safe(rows, hot_keys, keys, "left_anti"), join_null_safe(rows, hot_keys, keys, "left_semi")
 
 
@@ -86,23 +86,24 @@ def join_intervals(rows: DataFrame, intervals: DataFrame, on: Sequence[str] = ()
     any_hour = F.lit(_ANY_HOUR)
     hours = F.when(last - first < _MOST_FILED_HOURS, F.sequence(first, last)).otherwise(F.array(any_hour))
     filed = intervals.where(end.isNull() | (end > start)).withColumn("_hour", F.explode(hours))
-    filed, found = checkpoint_with(filed, size=_size_in_bytes(filed), any_long=F.bool_or(F.col("_hour") == any_hour))
+    filed, found = checkpoint_with(filed, size=size_in_bytes(filed), any_long=F.bool_or(F.col("_hour") == any_hour))
     if found["any_long"] and on:
         rows = keep_likely_matches(rows, F.struct(*on), filed.select(F.struct(*on)))
     own_hour = period_number(at, HOUR)
     return (
         rows.withColumn("_hour", F.explode(F.array(own_hour, any_hour)) if found["any_long"] else own_hour)
-        .join(_with_join_hint(filed, found["size"]), [*on, "_hour"])
+        .join(with_join_hint(filed, found["size"]), [*on, "_hour"])
         .where((F.col(at) >= start) & (end.isNull() | (F.col(at) < end)))
         .drop("_hour")
     )
 
 
-def _size_in_bytes(rows: DataFrame) -> Column:
+def size_in_bytes(rows: DataFrame) -> Column:
     """The size of the rows as JSON, which with its field names is more than they take in a broadcast."""
     return F.sum(F.octet_length(F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})))
 
 
-def _with_join_hint(rows: DataFrame, size: int | None) -> DataFrame:
+def with_join_hint(rows: DataFrame, size: int | None) -> DataFrame:
+    """Mark rows of at most `size` bytes for a broadcast if that is within the limit, or else for a sort-merge join."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES)))
     return rows.hint("broadcast" if (size or 0) <= limit else "merge")
