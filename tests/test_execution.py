@@ -60,7 +60,8 @@ def test_error_recovery_drops_most_requests_before_any_is_shuffled(spark, medium
 
 
 def test_a_bloom_filter_keeps_every_match_and_few_other_rows(spark):
-    kept = keep_likely_matches(spark.range(1_000_000), F.col("id"), spark.range(0, 1_000_000, 10))
+    tens = spark.range(0, 1_000_000, 10).select(F.col("id").cast("int"))
+    kept = keep_likely_matches(spark.range(1_000_000), F.col("id"), tens)
     matches, rows = kept.agg(F.count_if(F.col("id") % 10 == 0), F.count("*")).first()
     assert matches == 100_000 and rows < 101_000
 

@@ -223,3 +223,12 @@ def test_a_late_row_without_a_time_of_arrival_is_set_aside_and_not_lost(spark, n
     job = LateStatusStream(namespace)
     feed(job, spark, 0, [request("00:01", arrived_at=None)])
     assert (job.result().count(), job.too_late.read().count()) == (0, 1)
+
+
+def test_other_rows_under_the_name_of_an_earlier_load_are_refused(spark, namespace):
+    job = LateStatusStream(namespace)
+    for _ in range(2):
+        job.store(frame(spark, [request("00:00")]))
+    with pytest.raises(ValueError, match="does not repeat"):
+        job.store(frame(spark, [request("00:00")] * 2))
+    assert_same_rows(job.result().select("count"), [(1,)])

@@ -75,17 +75,14 @@ def late_hours(spark: SparkSession, args: Arguments) -> Report:
     return asdict(replace_late_hours(_source(spark, args), late_logs, _namespace(spark, args), run_time))
 
 
-def seed(spark: SparkSession, args: Arguments) -> Report:
+def seed(spark: SparkSession, args: Arguments) -> None:
     """Load whole hours of the log into the table of a job that merges late rows. No hour is loaded twice."""
     hours = _hours(args)
     hours.require_whole_hours()
     first = (hours.start - EPOCH) // HOUR if hours.start else -_FARTHEST_HOUR
     end = (hours.end - EPOCH) // HOUR if hours.end else _FARTHEST_HOUR
-    logs = _source(spark, args).read(hours)
-    requests = logs.count()
     job = SEEDED_JOBS[args.job](_namespace(spark, args))
-    job.store(logs, Batch(FIRST_LOAD.feed, first, end - first, str(requests)))
-    return {"input_rows": requests}
+    job.store(_source(spark, args).read(hours), Batch(FIRST_LOAD.feed, first, end - first))
 
 
 def late_routes(spark: SparkSession, args: Arguments) -> None:

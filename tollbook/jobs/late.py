@@ -47,7 +47,7 @@ class RouteUpserts:
         self.table = IncrementalTable(namespace, name, grain)
 
     def store(self, logs: DataFrame, batch: Batch = FIRST_LOAD) -> None:
-        """Add requests that came on time. Each further load needs a batch of its own."""
+        """Add requests that came on time. Each further load needs a batch of its own, or it is refused."""
         self._merge_requests(batch, logs, are_late=False)
 
     def merge(self, batch: Batch, late_logs: DataFrame) -> None:

@@ -62,7 +62,8 @@ def keep_likely_matches(rows: DataFrame, key: Column, keys: DataFrame) -> DataFr
         bits = (F.call_function("shiftleft", one, place) for place in places)
         return F.pmod(hashed, F.lit(_FILTER_WORDS)), reduce(lambda left, right: left.bitwiseOR(right), bits)
 
-    word, bits = word_and_bits(keys[0])
+    # Equal values have equal hashes only if they have the same type.
+    word, bits = word_and_bits(keys[0].try_cast(rows.select(key).schema[0].dataType))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     word, bits = word_and_bits(key)
     has_bits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)

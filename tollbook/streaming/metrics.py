@@ -23,7 +23,7 @@ from tollbook.sinks.incremental import FIRST_LOAD, Batch, IncrementalTable, Side
 from tollbook.sinks.partitioned import BY_HOUR, Grain, TimeTable
 from tollbook.sources.lines import is_accepted, parse_lines, without_accepted_text
 from tollbook.streaming.runner import StreamJob
-from tollbook.workspace import cached, concurrently
+from tollbook.workspace import cached, checkpoint_with, concurrently, scratch_checkpoints
 
 
 class MetricsStream(StreamJob):
@@ -93,10 +93,12 @@ class LateStatusStream(StreamJob):
         self.too_late = SideTable(namespace, "too_late_requests")
         self.grace = grace
 
+    @scratch_checkpoints()
     def store(self, logs: DataFrame, batch: Batch = FIRST_LOAD) -> None:
-        """Add requests that came on time. Each further load needs a batch of its own."""
+        """Add requests that came on time. Each further load needs a batch of its own, or it is refused."""
         counts = status_metrics(logs).withColumn("late_count", F.lit(0).cast("bigint"))
-        self.status.merge(batch, counts, merge_status_metrics)
+        counts, found = checkpoint_with(counts, digest=F.bit_xor(F.xxhash64(*counts.columns)))
+        self.status.merge(batch._replace(digest=str(found["digest"])), counts, merge_status_metrics)
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
         deadline = shift(window_start(), WINDOW + self.grace)
