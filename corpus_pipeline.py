@@ -5,6 +5,8 @@ filters learn from that dataset's labelled documents. Documents without words go
 judged alike and reduced to one with the near duplicates, and a null id, language or source is carried like any other.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _carried(docs: DataFrame, *more: str) -> DataFrame:
     """What an operator reads, beside the whole row as `document`, where no column that it adds can replace one."""
     return docs.select("doc_id", "text", *more, F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the layout of the sequences")
+    args = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.data_dir).write.parquet(args.output)

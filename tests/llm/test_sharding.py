@@ -2,10 +2,12 @@ import zlib
 from itertools import combinations
 from random import Random
 
+import pyarrow.parquet as pq
+
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import passes_through, with_clashing_columns
 from tollbook.llm import queries
-from tollbook.llm.sharding import assign_shards, links_between_equals
+from tollbook.llm.sharding import assign_shards, links_between_equals, write_shards
 
 
 def sized(spark, rows):
@@ -55,6 +57,13 @@ def test_a_group_too_large_for_a_shard_is_divided_and_reruns_agree(spark):
     assert found[found.content == 600].shard.value_counts().max() > 100
 
 
+def test_the_files_of_a_shard_hold_its_rows_in_the_order_of_their_slots(spark, tmp_path):
+    write_shards(spark.range(900).selectExpr("id % 3 AS shard", "299 - id div 3 AS slot"), f"{tmp_path}/shards")
+    for shard in range(3):
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
+        assert [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()] == list(range(300))
+
+
 def test_odd_rows_and_links(spark):
     rows = [(None, 3), (None, None), (1, 0), (2, 4), (2, 4), (3, -1), (4, 10**12), (5, 2)]
     links = linked(spark, [(2, 5), (5, 2), (2, 2), (None, 1), (3, 99)])

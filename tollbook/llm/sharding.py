@@ -63,6 +63,16 @@ def assign_shards(
     return with_total_before(placed, "slot", F.lit(1), ["shard"], lot_block(drawn, rows), [drawn, "doc_id"])
 
 
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Write rows with a `shard` and a `slot` to a new folder, as Parquet files in one subfolder per shard.
+
+    Many tasks can share a shard. Its files, in the order of their names, hold its rows in the order of their slots.
+    """
+    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.parquet(
+        folder, partitionBy="shard"
+    )
+
+
 def _size() -> Column:
     return F.greatest(F.col("size").cast("bigint"), F.lit(0))
 
