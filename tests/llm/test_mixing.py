@@ -2,7 +2,6 @@ import math
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, passes_through, with_clashing_columns

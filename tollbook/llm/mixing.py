@@ -31,7 +31,10 @@ def weights_by_name(weights: Mapping[str | None, float]) -> Weighting:
 
 
 def weights_in_turn(cycle: Sequence[float]) -> Weighting:
-    """Hand out these weights again and again to the sources in the order of their names, with null last."""
+    """Hand out these weights again and again to the sources in the order of their names, with null last.
+
+    Only the names are sorted together, one row for each source.
+    """
     turn = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % len(cycle)
     return lambda sources: sources.withColumn("weight", F.get(F.lit([float(weight) for weight in cycle]), turn))
 

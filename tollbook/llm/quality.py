@@ -7,7 +7,6 @@ drawn at a quantile of the strengths of the whole corpus.
 
 import math
 import string
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
