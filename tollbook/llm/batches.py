@@ -28,6 +28,7 @@ def text_udf(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(function, chunks(texts, chunk_bytes))
+        give_back_memory()
 
     prepare_workers(SparkSession.active())
     udf = F.arrow_udf(run, returns)
@@ -35,18 +36,25 @@ def text_udf(
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Keep Arrow batches small, unless the session says otherwise, and let local Python workers import the library.
+    """Keep the Python workers small, unless the session says otherwise, and let local ones import the library.
 
     The workers of a cluster get it through `--py-files`.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     environment = spark.sparkContext.environment
+    # With one allocator for both, Arrow reuses what numpy has freed.
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     if (own := str(Path(__file__).resolve().parents[2])) not in folders:
         environment["PYTHONPATH"] = os.pathsep.join([*folders, own])
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system. Workers are reused, and would otherwise keep the most they ever held."""
+    pa.default_memory_pool().release_unused()
+
+
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about `chunk_bytes`. A text is never divided."""
     _, offsets = utf8(texts)

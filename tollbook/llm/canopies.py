@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tollbook.llm.batches import (
     binaries,
     chunks,
+    give_back_memory,
     lists,
     offsets_of,
     prepare_workers,
@@ -118,6 +119,7 @@ def _distinct_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[di
                 sets, held = {}, 0
     if sets:
         yield sets
+    give_back_memory()
 
 
 def _signed(sets: dict[int, np.ndarray], scheme: Scheme) -> tuple[np.ndarray, np.ndarray]:
