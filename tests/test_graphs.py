@@ -96,5 +96,6 @@ def test_components_of_a_graph_too_large_to_broadcast_leave_one_checkpoint(spark
     folder = Path(urlparse(shared_folder(spark)).path)
     before = set(folder.glob("**/rdd-*"))
     edges = frame(spark, ({"a": node, "b": node + 3} for node in range(57)), {"a": "int", "b": "int"})
-    assert partition(rows_of(connected_components(edges))) == {frozenset(range(first, 60, 3)) for first in range(3)}
+    components = connected_components(edges).select("node", "component")
+    assert partition(rows_of(components)) == {frozenset(range(first, 60, 3)) for first in range(3)}
     assert len(set(folder.glob("**/rdd-*")) - before) == 1

@@ -194,6 +194,18 @@ def test_new_hours_of_a_merge_that_died_undecided_are_taken_back(spark, namespac
     assert_same_rows(table.read(), counts(spark, {"00:00": 11, "01:00": 12}))
 
 
+def test_names_that_spark_takes_for_secrets_do_not_hide_the_state_of_a_table(spark, namespace, monkeypatch):
+    # Spark blanks out a property if its key or value contains "url", as "hourly" does.
+    dying, table = (IncrementalTable(namespace, "hourly_counts", BY_DAY) for _ in range(2))
+    rows = counts(spark, {"00:00": 1})
+    table.merge(Batch("first", 0), rows, add_up)
+    monkeypatch.setattr(dying, "replace_partitions", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        dying.merge(Batch("hourly", 0), rows, add_up)
+    table.merge(Batch("hourly", 0), rows, add_up)
+    assert_same_rows(table.read(), counts(spark, {"00:00": 2}))
+
+
 def test_a_side_table_keeps_each_batch_once(spark, namespace):
     table = SideTable(namespace, "aside")
     for number in (0, 1, 1):

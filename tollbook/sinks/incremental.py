@@ -88,7 +88,7 @@ class IncrementalTable(RewritableTable):
         found = []
         for key, value in (self.properties() if self.exists() else {}).items():
             name, _, number = key.rpartition(".")
-            if name == f"{_APPLIED}.{feed}":
+            if name == _property_prefix(feed):
                 length, _, digest = value.partition(" ")
                 found.append(Batch(feed, int(number), int(length), digest))
         return sorted(found)
@@ -111,7 +111,7 @@ class IncrementalTable(RewritableTable):
         for earlier in self.applied(batch.feed):
             if earlier.end == batch.number and not (earlier.digest or batch.digest):
                 batch = earlier._replace(length=earlier.length + batch.length)
-        return {f"{_APPLIED}.{batch.feed}.{batch.number}": f"{batch.length} {batch.digest}".strip()}
+        return {f"{_property_prefix(batch.feed)}.{batch.number}": f"{batch.length} {batch.digest}".strip()}
 
     def _update(self, batch: Batch, rows: DataFrame, updated: Callable[[DataFrame], DataFrame]) -> None:
         if not self.begin(batch, like=rows):
@@ -119,3 +119,8 @@ class IncrementalTable(RewritableTable):
         with cached(rows):
             if partitions := self.partitions_touched_by(rows):
                 self.apply(batch, partitions, updated)
+
+
+def _property_prefix(feed: str) -> str:
+    """The feed is spelled in hexadecimal, because Spark hides a property that mentions "url", as "hourly" does."""
+    return f"{_APPLIED}.{feed.encode().hex()}"

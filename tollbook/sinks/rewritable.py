@@ -11,7 +11,7 @@ from tollbook.workspace import OwnFolder, concurrently
 
 log = logging.getLogger(__name__)
 
-# Table properties of a rewrite under way: the empty partitions being filled, the folder with the new rows of the
+# Table properties of a rewrite under way: the empty partitions being filled, the subfolder with the new rows of the
 # others, and those of them that get no rows.
 _FILLING = "tollbook.filling"
 _STAGED = "tollbook.staged"
@@ -33,8 +33,8 @@ class RewritableTable(TimeTable):
             self.empty(filling.split())
             self.set_properties({_FILLING: ""})
         if staged := properties.get(_STAGED):
-            self._publish(staged, properties[_EMPTIED].split())
-            log.warning("Finished an interrupted rewrite of %s. %s is no longer needed.", self.full_name, staged)
+            self._publish(self.location() + staged, properties[_EMPTIED].split())
+            log.warning("Finished an interrupted rewrite of %s, whose %s is now unused.", self.full_name, staged)
 
     def occupied(self, partitions: Collection[str]) -> list[str]:
         """Those of the partitions that may hold rows. The catalog lists those of a Parquet table."""
@@ -55,7 +55,8 @@ class RewritableTable(TimeTable):
         """
         occupied = self.occupied(partitions)
         rows = updated(self.read_partitions(occupied))
-        in_occupied, staged = self.partition().isin(occupied), OwnFolder(self.spark, self.location(), "_staged")
+        in_occupied, location = self.partition().isin(occupied), self.location()
+        staged = OwnFolder(self.spark, location, "_staged")
         if empty := sorted(set(partitions) - set(occupied)):
             self.set_properties({_FILLING: " ".join(empty)})
         _, refilled = concurrently(
@@ -64,7 +65,7 @@ class RewritableTable(TimeTable):
             lambda: occupied and self._stage(rows.where(in_occupied), staged.path),
         )
         emptied = sorted(set(occupied) - set(refilled))
-        pending = {_STAGED: staged.path, _EMPTIED: " ".join(emptied)} if occupied else {}
+        pending = {_STAGED: staged.path.removeprefix(location), _EMPTIED: " ".join(emptied)} if occupied else {}
         self.set_properties({**notes(), **pending, _FILLING: ""})
         if occupied:
             self._publish(staged.path, emptied)
