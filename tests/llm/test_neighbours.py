@@ -81,3 +81,10 @@ def test_unusable_vectors_take_no_part_and_repeated_rows_count_once(spark):
 @pytest.mark.parametrize("rows", [[], [(0, None)], [(0, [1.0])]], ids=["no rows", "no vectors", "one vector"])
 def test_nothing_to_find(spark, rows):
     assert search(build_index(table(spark, rows)), table(spark, rows)).count() == 0
+
+
+def test_a_search_survives_lost_executors(spark, small_data, start_losing_the_executor):
+    undisturbed = rows_of(nearest_neighbours(spark, small_data))
+    losses = start_losing_the_executor()
+    assert_same_rows(nearest_neighbours(spark, small_data), undisturbed)
+    assert losses

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, passes_through, with_clashing_columns
-from tests.test_lost_executors import lose_shuffle_output_and_cached_blocks
 from tollbook.llm import queries
 from tollbook.llm.jaccard import near_duplicate_groups
 from tollbook.llm.mixing import word_count
@@ -47,16 +46,8 @@ def test_the_mix_repeats_and_omits_documents_and_every_copy_is_packed(after):
     assert_same_rows(after["packing"].where("piece = 0").select("doc_id"), mixed.select("doc_id"))
 
 
-def test_a_run_that_keeps_losing_its_executor_gives_the_same_result(spark, medium_data, after, monkeypatch):
-    frames = type(spark.range(0))
-    store, losses = frames.checkpoint, []
-
-    def store_and_lose(rows):
-        stored = store(rows)
-        losses.append(lose_shuffle_output_and_cached_blocks(spark))
-        return stored
-
-    monkeypatch.setattr(frames, "checkpoint", store_and_lose)
+def test_a_run_survives_lost_executors(spark, medium_data, after, start_losing_the_executor):
+    losses = start_losing_the_executor()
     assert_same_rows(corpus_pipeline.run(spark, medium_data), after["packing"])
     assert len(losses) > 10
 

@@ -73,3 +73,10 @@ def test_odd_rows_and_links(spark):
     assert placed.where("doc_id IN (2, 5)").select("shard").distinct().count() == 1
     assert passes_through(placed, "a", "gain")
     assert assign_shards(sized(spark, []), linked(spark, []), 1).collect() == []
+
+
+def test_propagation_survives_lost_executors(spark, small_data, start_losing_the_executor):
+    undisturbed = rows_of(queries.balanced_shards(spark, small_data))
+    losses = start_losing_the_executor()
+    assert_same_rows(queries.balanced_shards(spark, small_data), undisturbed)
+    assert len(losses) > 5
