@@ -11,8 +11,8 @@ from tollbook.llm.pretokens import CachingEncoder, read_tokenizer, split_pretoke
 from tollbook.llm.token_counts import count_tokens, frequent_lengths
 
 # Bits of text around which tokenizers split, merge or normalise.
-SPACES = " \n\t\r\x1c\x85\xa0   　"
-TRICKY = [*SPACES, *"aZ7.,'\"!<|́ßΣİ€日😀", "'s", "'ll", "  ", "<|endoftext|>", "<|startoftext|>"]
+SPACES = " \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000"
+TRICKY = [*SPACES, *"aZ7.,'\"!<|\u0301ßΣİ€日😀", "'s", "'ll", "  ", "<|endoftext|>", "<|startoftext|>"]
 
 
 @pytest.fixture(scope="module")
