@@ -8,15 +8,17 @@ same anchors wherever they share a passage. Any `k - s` runs in a row include an
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.llm.batches import lists, offsets_of, text_udf, utf8
+from tollbook.llm.batches import chunks, lists, offsets_of, prepare_workers, utf8, whole_text
 from tollbook.llm.hashing import STEP, scramble, span_hashes
 
 ANCHOR_LENGTH = 20
 INNER_LENGTH = 5
 
+_CHUNK_BYTES = 2**16
+
 
 def fingerprint(text: Column | str, k: int = ANCHOR_LENGTH, s: int = INNER_LENGTH) -> Column:
     """A struct with the `positions` (in code points, from 0) and the `hashes` of all anchors of a text, in order.
@@ -25,8 +27,13 @@ def fingerprint(text: Column | str, k: int = ANCHOR_LENGTH, s: int = INNER_LENGT
     """
     if not 0 < s < k:
         raise ValueError("s must lie between 0 and k")
-    returns = "struct<positions: array<int>, hashes: array<bigint>>"
-    return text_udf(lambda texts: _anchors(texts, k, s), returns, chunk_bytes=2**16)(text)
+
+    def find(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_anchors(chunk, k, s) for chunk in chunks(texts, _CHUNK_BYTES)])
+
+    prepare_workers(SparkSession.active())
+    # Spark runs several functions of this kind in one worker. Each `text_udf` would get a worker of its own.
+    return F.arrow_udf(find, "struct<positions: array<int>, hashes: array<bigint>>")(whole_text(text))
 
 
 def with_fingerprints(docs: DataFrame, k: int = ANCHOR_LENGTH, s: int = INNER_LENGTH) -> DataFrame:
@@ -57,6 +64,7 @@ def shared_passages(left: Column, right: Column, k: int = ANCHOR_LENGTH) -> Colu
         fields = pa.StructArray.from_arrays(list(np.hstack(passages)), ["left_start", "right_start", "length"])
         return lists(fields, offsets_of([found.shape[1] for found in passages]))
 
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(match, "array<struct<left_start: int, right_start: int, length: int>>")(left, right)
 
 
