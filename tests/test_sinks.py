@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import at, frame, request
+from tollbook.functions.clock import instant
 from tollbook.interval import Interval
 from tollbook.operators.rollups import sum_by
 from tollbook.sinks.archive import LogArchive
@@ -226,3 +227,34 @@ def test_the_archive_keeps_every_row_and_reads_one_day_without_the_others(spark)
             with open(urlparse(file).path, "w") as other_day:
                 other_day.write("made unreadable for this test")
     assert_same_rows(archive.read(Interval(at("2024-01-01"), at("2024-01-02"))), frame(spark, day))
+
+
+@pytest.fixture
+def small_write_tasks(spark):
+    """Spark merges no shuffled parts of some size, however few cores the machine has."""
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(setting, "1m")
+    yield
+    spark.conf.unset(setting)
+
+
+@pytest.mark.usefixtures("small_write_tasks")
+@pytest.mark.parametrize("micros_apart", [80_000, 0], ids=["all day", "one instant"])
+def test_no_task_of_the_archive_sorts_a_large_input_partition_whole(spark, micros_apart):
+    archive, total = LogArchive(spark, new_folder(spark, "archive")), 1_000_000
+    time = F.timestamp_micros(F.unix_micros(instant(at("23:00"))) - F.col("id") * micros_apart)
+    fields = {name: F.lit(value) for name, value in request(None).items()}
+    logs = spark.range(total, numPartitions=1).withColumns(fields | {"timestamp": time, "bytes_sent": F.col("id")})
+    archive.add(logs)
+    files = [pq.ParquetFile(urlparse(file).path) for file in archive.read().inputFiles()]
+    assert max(file.metadata.num_rows for file in files) < 0.6 * total
+    assert all(file.read(["timestamp"])["timestamp"].to_pandas().is_monotonic_increasing for file in files)
+    assert_same_rows(archive.read().agg(F.count("*"), F.count_distinct("bytes_sent")), [(total, total)])
+
+
+def test_the_archive_gives_a_quiet_day_one_file_and_keeps_rows_without_a_time(spark):
+    archive = LogArchive(spark, new_folder(spark, "archive"))
+    logs = frame(spark, [request(f"{hour:02}:00") for hour in range(24)] + [request(None)] * 2)
+    archive.add(logs.repartition(4))
+    assert_same_rows(spark.read.parquet(archive.path).drop("day"), logs)
+    assert sum("day=2024-01-01" in file for file in archive.read().inputFiles()) == 1

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions.clock import hour_start, utc_day
@@ -11,6 +11,9 @@ from tollbook.interval import ALL_TIME, Interval
 from tollbook.operators.rollups import byte_totals
 from tollbook.schema import LOG_COLUMNS, conform, ddl
 
+# Sorting so many usual requests takes about 70 MB.
+ROWS_PER_PART = 250_000
+
 
 @dataclass(frozen=True)
 class LogArchive:
@@ -22,10 +25,12 @@ class LogArchive:
     def add(self, logs: DataFrame) -> None:
         """Add requests to the days of their timestamps. Archived files are not touched.
 
-        Nothing is shuffled: each task writes what it read, so a busy day is written by many tasks. Files are
-        sorted by time. If the session writes times as `TIMESTAMP_MICROS`, a read of one hour skips most of a day.
+        Days are cut into parts, which Spark gathers into tasks of its advisory partition size. So what a task
+        sorts follows neither the size of a day nor that of the source's partitions. Files are sorted by time.
+        If the session writes times as `TIMESTAMP_MICROS`, a read of one hour skips most of a day.
         """
-        by_day = conform(logs).select("*", utc_day()).sortWithinPartitions("day", "timestamp")
+        parts = _in_parts_of_days(conform(logs)).hint("rebalance", "day", "part")
+        by_day = parts.drop("part").sortWithinPartitions("day", "timestamp")
         by_day.write.parquet(self.path, mode="append", partitionBy="day", compression="zstd")
 
     def read(self, interval: Interval = ALL_TIME, *more: Interval) -> DataFrame:
@@ -48,3 +53,17 @@ class LogArchive:
 
     def _files(self) -> DataFrame:
         return self.spark.read.schema(ddl(LOG_COLUMNS | {"day": "date"})).parquet(self.path)
+
+
+def _in_parts_of_days(logs: DataFrame) -> DataFrame:
+    """The requests with their `day`, and the number of a `part` of it that has about `ROWS_PER_PART` rows at most.
+
+    A first pass over the times alone counts each hour. Quiet hours that follow each other share a part, and a busy
+    one is dealt over several by a hash of the row, which a retried task computes alike.
+    """
+    so_far = F.sum("count").over(Window.partitionBy(utc_day("hour_start")).orderBy("hour_start"))
+    hours = logs.groupBy(hour_start()).count().withColumn("earlier", so_far - F.col("count"))
+    place = F.col("earlier") + F.pmod(F.xxhash64(*LOG_COLUMNS), F.col("count"))
+    # A left join, since a live source can gain an hour after it was counted.
+    counted = logs.join(F.broadcast(hours), hour_start().eqNullSafe(F.col("hour_start")), "left")
+    return counted.select(*LOG_COLUMNS, utc_day(), F.floor(place / ROWS_PER_PART).alias("part"))
