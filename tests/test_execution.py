@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.rows import frame, request
+from tollbook.operators import quality
 from tollbook.operators.joins import BROADCAST_LIMIT_SETTING, join_intervals, keep_likely_matches
 from tollbook.operators.reliability import ticket_intervals
 from tollbook.plans.directory import ready_made_queries
@@ -29,6 +31,21 @@ def steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
+def shuffles_of(rows) -> list[tuple[list[str], int]]:
+    """Run a query, and list the columns and the number of rows of each of its shuffles, the last one first."""
+
+    def below(step):
+        if step.nodeName() == "Exchange":
+            yield list(step.schema().fieldNames()), step.metrics().apply("shuffleRecordsWritten").value()
+        if step.nodeName().endswith("QueryStage"):
+            yield from below(step.plan())
+        for position in range(step.children().size()):
+            yield from below(step.children().apply(position))
+
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -52,6 +69,25 @@ def test_concurrency_shuffles_its_events_once_and_then_only_minutes_and_hours(sp
     assert re.findall(r"hashpartitioning\((\w+)#", plan) == ["block", "block", "http_route"]
 
 
+def test_only_rows_that_may_have_a_copy_are_shuffled_whole(spark):
+    rows = [request("00:00", path=f"/{n}") for n in [*range(4000), *range(10), *[0] * 1000]]
+    report = quality.repeated_rows(frame(spark, rows).coalesce(4))
+    assert 10 <= sum(count for columns, count in shuffles_of(report) if "path" in columns) < 50
+
+
+@pytest.mark.parametrize(
+    ("repeated", "most_keys", "filters"),
+    [(10, 100, 1), (90, 100, 0), (10, 9, 0)],
+    ids=["few copies", "mostly copies", "full filter"],
+)
+def test_a_filter_of_copies_is_broadcast_only_where_it_helps(spark, plan_of, monkeypatch, repeated, most_keys, filters):
+    monkeypatch.setattr(quality, "MOST_FILTER_KEYS", most_keys)
+    rows = [request("00:00", path=f"/{n}") for n in [*range(100), *range(repeated)]]
+    report = quality.repeated_rows(frame(spark, rows))
+    assert steps(plan_of(report), "BroadcastExchange") == filters
+    assert_same_rows(report.select("distinct_rows", "surplus_rows"), [(100, repeated)])
+
+
 def test_error_recovery_drops_most_requests_before_any_is_shuffled(spark, medium_data, plan_of):
     plan = plan_of(QUERIES["visitor_error_recovery"](spark, medium_data))
     order = re.findall(r"hashpartitioning\((\w+)#|Join type: (\w+)", plan)

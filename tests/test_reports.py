@@ -1,5 +1,8 @@
 """Reports on the exact edges of their rules, with results worked out by hand."""
 
+import math
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +33,43 @@ def test_the_domain_audit_of_an_empty_log_lists_every_rule(spark):
     assert_same_rows(quality.domain_audit(frame(spark, [])).select("violations"), [(0,)] * 4)
 
 
+@pytest.mark.parametrize("singles", [1, 100], ids=["mostly copies", "few copies"])
+def test_copies_are_equal_in_every_column_where_null_equals_null_and_nan_equals_nan(spark, singles):
+    midnight_alone = dict.fromkeys(LOG_COLUMNS) | {"timestamp": at("00:00")}
+    rows = [
+        *[midnight_alone] * 2,
+        *(request("00:00", None, path=f"/{n}") for n in range(singles)),
+        *[dict.fromkeys(LOG_COLUMNS)] * 3,
+        *(request(None, None, path=path) for path in ("/a", "/A")),
+        *(request("01:00", response_time_ms=value) for value in (math.nan, -math.nan, 0.0, -0.0, None)),
+        *[request("1969-12-31 23:59", "", bytes_sent=-5)] * 4,
+        *[request("1969-12-31 23:59", "", bytes_sent=2**40)] * 2,
+        request("1969-12-31 23:59", "b"),
+    ]
+    expected = [
+        (date(2024, 1, 1), None, singles + 2, singles + 1, 1, 0, 2),
+        (None, None, 5, 3, 2, 0, 3),
+        (date(2024, 1, 1), "a", 5, 3, 2, 2, 2),
+        (date(1969, 12, 31), "", 6, 2, 4, 2**40 - 15, 4),
+        (date(1969, 12, 31), "b", 1, 1, 0, 0, 1),
+    ]
+    assert_same_rows(quality.repeated_rows(frame(spark, rows)), expected)
+
+
+def test_rows_that_only_share_a_digest_are_no_copies(spark):
+    # Spark's hashes skip nulls, so they cannot tell which of two columns holds a value.
+    logs = frame(spark, [request("00:00", bytes_sent=None), request("00:00", bytes_received=None)])
+    assert logs.select(F.xxhash64(*LOG_COLUMNS)).distinct().count() == 1
+    others = frame(spark, (request("00:00", path=f"/{n}") for n in range(8)))
+    assert_same_rows(quality.repeated_rows(logs.union(others)), [(date(2024, 1, 1), "a", 10, 10, 0, 0, 1)])
+
+
+def test_a_log_without_copies_has_no_surplus_and_an_empty_log_no_report(spark):
+    logs = frame(spark, [request("00:00"), request("00:01")])
+    assert_same_rows(quality.repeated_rows(logs), [(date(2024, 1, 1), "a", 2, 2, 0, 0, 1)])
+    assert_same_rows(quality.repeated_rows(frame(spark, [])), [])
+
+
 def test_a_burn_rate_of_exactly_the_threshold_is_no_alert(spark):
     rows = [
         request("00:00", route, status_code=500 if n < 9 else 200)

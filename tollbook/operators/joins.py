repeated_rows_report: shuffle only possible copies whole

Symptom: The report shuffled over four times the size of the log it read.
Evidence: On 3M requests (66 MB), grouping by all 11 columns combined almost nothing: 2,970,577 whole rows made up 286 of the 287 MB shuffled.
Fix: Count row digests first and mark the rows whose digest repeats with the Bloom filter of bounded size. Only those are compared whole, so results stay exact; the rest are counted by day and route. The filter is skipped when too many rows repeat for it to help.
Effect: at 1 GB of input CPU 422 -> 425 s, shuffle 3.04 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.34 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 772 -> 268 MB; at 6 GB of input CPU 2027 -> 1236 s, shuffle 18.84 -> 2.26 GB, spill 16.66 -> 0.00 GB, read 4.00 -> 8.01 GB, longest task 39 -> 19 s, peak JVM execution memory of a task 1040 -> 537 MB; with hot keys, at 1 GB of input CPU 542 -> 404 s, shuffle 3.01 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.28 GB, longest task 38 -> 17 s, peak JVM execution memory of a task 772 -> 268 MB.

@@ -17,6 +17,8 @@ _ANY_HOUR = -(2**62)
 # A Bloom filter has at most this many words of 64 bits, and each key sets three bits of one word.
 _FILTER_WORDS = 2**20
 _FILTER_BIT_SHIFTS = (40, 48, 56)
+# With this many keys, about half of all other rows pass the filter too.
+MOST_FILTER_KEYS = 32 * _FILTER_WORDS
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -55,7 +57,16 @@ def keep_likely_matches(rows: DataFrame, key: Column, keys: DataFrame) -> DataFr
     The keys become a Bloom filter, a broadcast table of bounded size. Beyond tens of millions of keys it lets more and
     more other rows pass, but it never loses a match.
     """
+    return _join_bloom_filter(rows, key, keys, "left_semi")
 
+
+def mark_likely_matches(rows: DataFrame, key: Column, keys: DataFrame, mark: str) -> DataFrame:
+    """All the rows, with a column `mark` that is true for those that `keep_likely_matches` would keep."""
+    joined = _join_bloom_filter(rows, key, keys, "left")
+    return joined.withColumn(mark, F.col("_word").isNotNull()).drop("_word", "_bits")
+
+
+def _join_bloom_filter(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
     def word_and_bits(value: Column) -> tuple[Column, Column]:
         hashed, one = F.xxhash64(value), F.lit(1).cast("bigint")
         places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in _FILTER_BIT_SHIFTS)
@@ -67,7 +78,7 @@ def keep_likely_matches(rows: DataFrame, key: Column, keys: DataFrame) -> DataFr
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     word, bits = word_and_bits(key)
     has_bits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), has_bits, "left_semi")
+    return rows.join(F.broadcast(words), has_bits, how)
 
 
 def side_by_side(*frames: DataFrame) -> DataFrame:

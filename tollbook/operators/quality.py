@@ -1,19 +1,21 @@
 """Checks on the log itself: impossible values, stray spellings, copies and empty fields."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tollbook.functions.clock import utc_day
+from tollbook.functions.clock import DAY, floor_time, utc_day
 from tollbook.functions.logic import any_of, sum_if
 from tollbook.functions.requests import domain_violations, rejection_rules
 from tollbook.functions.text import PLACEHOLDERS, canonical_host, canonical_route
-from tollbook.operators.joins import broadcast_if_small
+from tollbook.operators.joins import MOST_FILTER_KEYS, broadcast_if_small, mark_likely_matches
 from tollbook.operators.rollups import byte_totals, latency_stats, rollup
 from tollbook.schema import LOG_COLUMNS, ROUTE_COLUMNS, ROUTE_KEYS
 from tollbook.workspace import checkpoint
 
 # One column for the values of each type, so that numbers compare as numbers and are never formatted.
 _VALUE_SLOTS = {"string": "text", "bigint": "whole", "double": "real"}
+# If more than this share of the distinct rows repeat, most of the log has to be compared whole anyway.
+_MOST_REPEATED_SHARE = 1 / 3
 
 
 def domain_audit(logs: DataFrame) -> DataFrame:
@@ -72,20 +74,28 @@ def key_spellings(logs: DataFrame) -> DataFrame:
 def repeated_rows(logs: DataFrame) -> DataFrame:
     """Per day and route, how much exact copies of rows add to the requests and bytes.
 
-    Rows are compared whole, not by a digest. Copies are combined before the shuffle, so a row that is
-    repeated very often costs no more than any other.
+    A row can have a copy only if its digest repeats, so a first pass shuffles just the digests. The rows that it
+    leaves suspect are compared whole, and the others are only counted. Equal digests and rows are combined before
+    their shuffle, so a row that is repeated very often costs no more than any other. The log is read twice, and
+    must not change in between.
     """
-    copies = F.col("count")
+    count, suspect = F.col("count"), F.col("suspect")
+    # Left with just their day and route, the rows that have no copy combine before the shuffle.
+    compared = {name: F.when(suspect, F.col(name)) for name in LOG_COLUMNS if name != "http_route"}
+    compared["timestamp"] = compared["timestamp"].otherwise(floor_time("timestamp", DAY))
+    surplus = F.when(suspect, count - 1).otherwise(0)
     return (
-        logs.groupBy(*LOG_COLUMNS)
+        _mark_possible_copies(logs)
+        .withColumns(compared)
+        .groupBy(*LOG_COLUMNS, suspect)
         .count()
         .groupBy(utc_day(), "http_route")
         .agg(
-            F.sum(copies).alias("requests"),
-            F.count("*").alias("distinct_rows"),
-            F.sum(copies - 1).alias("surplus_rows"),
-            F.sum((copies - 1) * F.coalesce("bytes_sent", F.lit(0))).alias("surplus_bytes_sent"),
-            F.max(copies).alias("most_copies"),
+            F.sum(count).alias("requests"),
+            F.sum(count - surplus).alias("distinct_rows"),
+            F.sum(surplus).alias("surplus_rows"),
+            F.sum(surplus * F.coalesce("bytes_sent", F.lit(0))).alias("surplus_bytes_sent"),
+            F.max(surplus + 1).alias("most_copies"),
         )
     )
 
@@ -111,6 +121,18 @@ def column_completeness(logs: DataFrame) -> DataFrame:
     )
 
 
+def _mark_possible_copies(logs: DataFrame) -> DataFrame:
+    """The rows with `suspect`, which is true for all that have a copy. If too many have one, it is true for all."""
+    digested = logs.select(*LOG_COLUMNS, F.xxhash64(*LOG_COLUMNS).alias("digest"))
+    repeats, seen = F.col("count") > 1, Observation()
+    totals = F.count("*").alias("distinct"), F.count_if(repeats).alias("repeated")
+    repeated = checkpoint(digested.groupBy("digest").count().observe(seen, *totals).where(repeats).select("digest"))
+    found = seen.get
+    if found["repeated"] > min(found["distinct"] * _MOST_REPEATED_SHARE, MOST_FILTER_KEYS):
+        return digested.withColumn("suspect", F.lit(True))
+    return mark_likely_matches(digested, F.col("digest"), repeated, "suspect")
+
+
 def _one_row_per_value(logs: DataFrame, names: list[str]) -> DataFrame:
     """The `day`, the column's `position` in `names`, and its value in one of the `_VALUE_SLOTS`."""
     cells = []
