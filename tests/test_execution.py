@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import frame, request
-from tollbook.operators import quality
+from tollbook.operators import latency, quality
 from tollbook.operators.joins import BROADCAST_LIMIT_SETTING, join_intervals, keep_likely_matches
 from tollbook.operators.reliability import ticket_intervals
 from tollbook.plans.directory import ready_made_queries
@@ -69,6 +69,20 @@ def test_concurrency_shuffles_its_events_once_and_then_only_minutes_and_hours(sp
     assert re.findall(r"hashpartitioning\((\w+)#", plan) == ["block", "block", "http_route"]
 
 
+def test_concurrency_shuffles_a_request_twice_only_if_it_ends_in_another_minute(spark):
+    rows = [request("00:00")] * 100 + [request("00:00", response_time_ms=600_000.0)] * 5
+    columns, count = shuffles_of(latency.peak_concurrency(frame(spark, rows)))[-1]
+    assert (len(columns), count) == (4, 110)
+
+
+def test_concurrency_sorts_in_as_many_tasks_as_the_session_starts_a_shuffle_with(spark, plan_of):
+    session = spark.newSession()
+    for setting, tasks in {"shuffle.partitions": 13, "adaptive.coalescePartitions.initialPartitionNum": 17}.items():
+        session.conf.set(f"spark.sql.{setting}", str(tasks))
+        plan = plan_of(latency.peak_concurrency(frame(session, [request("00:00")])))
+        assert f", {tasks}), REPARTITION_BY_NUM" in plan
+
+
 def test_only_rows_that_may_have_a_copy_are_shuffled_whole(spark):
     rows = [request("00:00", path=f"/{n}") for n in [*range(4000), *range(10), *[0] * 1000]]
     report = quality.repeated_rows(frame(spark, rows).coalesce(4))

@@ -131,6 +131,31 @@ def test_concurrency_counts_requests_from_earlier_hours_but_not_those_that_just_
     assert_same_rows(latency.peak_concurrency(frame(spark, rows), most_sorted), expected)
 
 
+@pytest.mark.parametrize("most_sorted", [1, 4, 1000], ids=["hot", "mixed", "ordinary"])
+def test_concurrency_counts_a_request_once_in_whichever_minute_it_ends(spark, most_sorted):
+    rows = [
+        *(request("1969-12-31 23:59:59", None, response_time_ms=ms) for ms in (999.0, 1000.0, 1000.1, 61_001.0)),
+        *[request("1970-01-01 00:00", None)] * 2,
+        *[request("1970-01-01 00:01", None)] * 3,
+        request("1970-01-01 01:00", None),
+    ]
+    expected = [
+        (at("1969-12-31 23:00"), None, 4, 4, at("1969-12-31 23:59:59")),
+        (at("1970-01-01 00:00"), None, 5, 4, at("1970-01-01 00:00")),
+        (at("1970-01-01 01:00"), None, 1, 1, at("1970-01-01 01:00")),
+    ]
+    assert_same_rows(latency.peak_concurrency(frame(spark, rows), most_sorted), expected)
+
+
+def test_concurrency_skips_impossible_latencies_but_keeps_requests_without_a_time(spark):
+    skipped = [request("00:00", response_time_ms=ms) for ms in (None, math.nan, math.inf, 0.0, -1.0, 86_400_000.1)]
+    kept = [request("00:00", response_time_ms=86_400_000.0), request(None), request(None)]
+    expected = [(at("00:00"), "a", 1, 1, at("00:00")), (None, "a", 2, 0, None)]
+    assert_same_rows(latency.peak_concurrency(frame(spark, skipped + kept)), expected)
+    assert_same_rows(latency.peak_concurrency(frame(spark, skipped)), [])
+    assert_same_rows(latency.peak_concurrency(frame(spark, [])), [])
+
+
 def test_concurrency_is_exact_where_hot_and_ordinary_blocks_alternate(spark, awkward_data):
     peaks = latency.peak_concurrency(access_logs(spark, awkward_data), most_sorted=5)
     assert_matches_sql(peaks, awkward_data, ROUTE_PEAK_CONCURRENCY_SQL)

route_peak_concurrency: make events after the shuffle

Symptom: The report shuffled 171 MB for a log of 66 MB, although it needs only three columns.
Evidence: Each request became a start and an end event of seven columns before the shuffle; on 3M requests those 5,909,186 rows made up 150 MB.
Fix: Shuffle one row of four columns per request, or two if it ends in another minute, and derive the events and their peaks afterwards. That shuffle keeps the session's partition count, so no task sorts more than before, and hot minutes are still merged by instant and sliced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 525 -> 561 s, shuffle 1.69 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 302 -> 50 MB; at 6 GB of input CPU 1890 -> 1715 s, shuffle 10.18 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 2.77 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 566 -> 454 s, shuffle 1.69 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 302 -> 50 MB.

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions.clock import DAY, HOUR, floor_time, hour_start, utc_day, window_start
@@ -74,23 +74,27 @@ def peak_concurrency(logs: DataFrame, most_sorted: int = 1_000_000) -> DataFrame
 
     The number in flight is a running sum of starts and ends. Sorting a route's whole log for it would put
     the busiest route in one task, so the sum is taken in short blocks. Each block is reduced to its net
-    change and its peak above its opening level, and those summaries combine like single events. Events are
-    shuffled once. Only in blocks with more than `most_sorted` of them are they merged by instant and by slice first.
+    change and its peak above its opening level, and those summaries combine like single events. A request is
+    shuffled as one row, or as two if it ends in another block, and becomes events only afterwards. Only in blocks
+    that may have more than `most_sorted` events are they merged by instant and by slice first.
     """
     latency = F.col("response_time_ms")
-    end = F.timestamp_micros(F.unix_micros("timestamp") + F.ceil(latency) * 1000)
-    start_and_end = F.stack(F.lit(2), "timestamp", F.lit(1), end, F.lit(-1)).alias("at", "change")
-    events = (
+    first, last = floor_time("timestamp", _SWEEP_BLOCK), floor_time(_request_end(), _SWEEP_BLOCK)
+    own_blocks = F.when(first != last, F.array(first, last)).otherwise(F.array(first))
+    requests = (
         logs.where((latency > 0) & (latency <= LONGEST_REQUEST_MS))
-        .select("http_route", start_and_end)
-        .withColumns({"started": F.greatest("change", F.lit(0)), "block": floor_time("at", _SWEEP_BLOCK)})
+        .withColumn("duration_ms", F.ceil(latency))
+        .select(F.explode(own_blocks).alias("block"), "timestamp", "duration_ms", "http_route")
     )
     own_peak = {"peak": F.when(F.col("started") > 0, F.col("change")), "peak_at": F.col("at")}
-    ordinary, hot = split_hot_keys(events, ["block", "http_route"], most_sorted)
-    blocks = _combine_sweep_blocks(ordinary.withColumns(own_peak), _SWEEP_BLOCK)
+    # A request has up to two events in its block.
+    ordinary, hot = split_hot_keys(requests, ["block", "http_route"], most_sorted // 2)
+    blocks = _combine_sweep_blocks(_events_in_block(_shuffle_by_block(ordinary)).withColumns(own_peak))
     if hot is not None:
-        instants = sum_by(hot.drop("block"), ["http_route", "at"]).withColumns(own_peak)
-        blocks = blocks.unionByName(_combine_sweep_blocks(_combine_sweep_blocks(instants, _SWEEP_SLICE), _SWEEP_BLOCK))
+        instants = sum_by(_events_in_block(hot).drop("block"), ["http_route", "at"])
+        instants = _shuffle_by_block(instants.withColumn("block", floor_time("at", _SWEEP_SLICE)))
+        slices = _combine_sweep_blocks(instants.withColumns(own_peak))
+        blocks = blocks.unionByName(_combine_sweep_blocks(slices, _SWEEP_BLOCK))
     blocks = _combine_sweep_blocks(blocks, HOUR)
     opening_level = F.sum("change").over(Window.partitionBy("http_route").orderBy("at")) - F.col("change")
     return blocks.select(
@@ -169,15 +173,41 @@ def size_regression(logs: DataFrame, min_samples: int = 30) -> DataFrame:
     return fits.select("http_route", "samples", "base_ms", "ms_per_kib", F.sqrt("mean_square").alias("rmse_ms"))
 
 
-def _combine_sweep_blocks(parts: DataFrame, width: timedelta) -> DataFrame:
+def _request_end() -> Column:
+    return F.timestamp_micros(F.unix_micros("timestamp") + F.col("duration_ms") * 1000)
+
+
+def _events_in_block(requests: DataFrame) -> DataFrame:
+    """The start and the end of each request, as far as they fall in the `block` that it is filed under."""
+    start_and_end = F.stack(F.lit(2), "timestamp", F.lit(1), _request_end(), F.lit(-1)).alias("at", "change")
+    return (
+        requests.select("block", "http_route", start_and_end)
+        .where(floor_time("at", _SWEEP_BLOCK).eqNullSafe(F.col("block")))
+        .withColumn("started", F.greatest("change", F.lit(0)))
+    )
+
+
+def _shuffle_by_block(rows: DataFrame) -> DataFrame:
+    """Shuffle rows into all of the session's partitions.
+
+    They grow before they are sorted, so adaptive execution, which goes by shuffled bytes, would put too many in a task.
+    """
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(initial or conf.get("spark.sql.shuffle.partitions")), "block", "http_route")
+
+
+def _combine_sweep_blocks(parts: DataFrame, width: timedelta | None = None) -> DataFrame:
+    """One summary per route and block of `width`, or else per route and the `block` that the parts have already."""
+    if width:
+        parts = parts.withColumn("block", floor_time("at", width))
     # At one instant, requests end before others start.
     in_order = Window.partitionBy("block", "http_route").orderBy("at", "change")
     in_order = in_order.rowsBetween(Window.unboundedPreceding, 0)
     opening_level = F.sum("change").over(in_order) - F.col("change")
     best = F.max(F.struct("peak", (-F.unix_micros("peak_at")).alias("earliness")))
     return (
-        parts.withColumn("block", floor_time("at", width))
-        .withColumn("peak", opening_level + F.col("peak"))
+        parts.withColumn("peak", opening_level + F.col("peak"))
         .groupBy(F.col("block").alias("at"), "http_route")
         .agg(
             F.sum("started").alias("started"),
